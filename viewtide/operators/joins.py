@@ -5,11 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewtide.functions.metrics import total
+from viewtide.session import limit
 
-BROADCAST_SETTING = "spark.viewtide.broadcastBytes"
-BROADCAST_BYTES = 32 * 1024 * 1024
-
-ROWS_PER_SALT = 50_000
 MAX_SALTS = 4_096
 # A key outside the most frequent thousand holds less than a thousandth of the rows.
 MAX_SALTED_KEYS = 1_000
@@ -26,8 +23,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
         (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts),
         F.lit(_BYTES_PER_VALUE * len(rows.columns)),
     )
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    return rows.agg(total(row_bytes)).first()[0] <= limit
+    return rows.agg(total(row_bytes)).first()[0] <= limit(rows.sparkSession, "broadcastBytes")
 
 
 def lookup_join(
@@ -44,12 +40,7 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread_by: str,
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """An inner or left shuffle join that deals the rows of each hot key, null too, to many tasks.
 
@@ -58,6 +49,7 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
+    rows_per_salt = limit(rows.sparkSession, "rowsPerSalt")
     hot_keys = (
         rows.groupBy(F.col(key).alias("_hot_key"))
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))

@@ -28,13 +28,16 @@ def reach_by_tag(videos: DataFrame) -> DataFrame:
 
 def reach_by_category(videos: DataFrame) -> DataFrame:
     """The same figures per category and length band, per category, and in total."""
-    levels = ("category_id", "length_band")
-    banded = _measured(videos, category_or_unknown().alias(levels[0]), length_band().alias(levels[1]))
-    grain = F.when(F.grouping_id() == 0, "detail").when(F.grouping_id() == 1, "category")
-    rolled = _per_channel(banded, *levels).rollup(*levels).agg(
-        grain.otherwise("total").alias("grain"), *_reach()
+    levels = ["category_id", "length_band"]
+    banded = _measured(
+        videos, category_or_unknown().alias("category_id"), length_band().alias("length_band")
     )
-    return rolled.select("grain", *rolled.drop("grain").columns)
+    sums = _per_channel(banded, *levels)
+    parts = sums.groupingSets([levels, levels[:1]], *levels).agg(*_reach())
+    # Unlike that of a rollup, this total is there even without any video.
+    rolled = parts.unionByName(sums.agg(*_reach()), allowMissingColumns=True)
+    grain = F.when(F.isnull("category_id"), "total").when(F.isnull("length_band"), "category")
+    return rolled.select(grain.otherwise("detail").alias("grain"), "*")
 
 
 def best_of_channels(videos: DataFrame, channels: DataFrame, limit: int) -> DataFrame:

@@ -61,8 +61,16 @@ OPTIONAL_DETAILS = {
 
 
 def answer_items(item: T.StructType) -> Column:
-    """The ``items`` list of a response's ``body``; null if the call failed."""
-    return read_object("body", schemas.record(items=T.ArrayType(item)))["items"]
+    """The ``items`` list of a response's ``body``; null if the call failed.
+
+    An item that is no object voids the typed list, so such a list is read again item by item.
+    """
+
+    def items_of(kind: T.DataType) -> Column:
+        return read_object("body", schemas.record(items=T.ArrayType(kind)))["items"]
+
+    one_by_one = F.transform(items_of(schemas.TEXT), lambda text: read_object(text, item))
+    return F.coalesce(items_of(item), one_by_one)
 
 
 def video_answers(responses: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from viewtide.functions.columns import all_present
 from viewtide.functions.text import clean_tags
 from viewtide.operators.components import connected_components
-from viewtide.operators.joins import ROWS_PER_SALT, fits_broadcast, lookup_join
+from viewtide.operators.joins import fits_broadcast, lookup_join
 from viewtide.operators.ranking import top_per_group
 from viewtide.operators.sequences import number_rows
 from viewtide.plans.snapshots import channel_id
-from viewtide.session import cached, pin
+from viewtide.session import cached, limit, pin
 from viewtide.sources.datasets import read_dataset
 
 DAMPING = 0.85
@@ -116,7 +116,8 @@ def _page_rank(tags: DataFrame, members: DataFrame, iterations: int) -> tuple[Da
     profile = ["tag_no", "sets", "strength"]
     scores = tags.where(F.col("strength") > 0).select(*profile, F.lit(lone_score).alias("score"))
     is_small = fits_broadcast(scores)
-    salts = F.lit(1) if is_small else F.ceil(F.col("sets") / ROWS_PER_SALT)
+    rows_per_salt = limit(tags.sparkSession, "rowsPerSalt")
+    salts = F.lit(1) if is_small else F.ceil(F.col("sets") / rows_per_salt)
     members = members.withColumn("salt", F.pmod(F.hash("set_no"), salts))
     received = F.col("videos") * (F.sum("gift").over(Window.partitionBy("set_no")) - F.col("gift"))
 

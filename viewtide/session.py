@@ -20,6 +20,17 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The library's own limits and their defaults. A session sets them as ``spark.viewtide.<name>``.
+LIMITS = {
+    # The largest lookup table that is copied to every executor.
+    "broadcastBytes": 32 * 1024 * 1024,
+    # The rows of one join key that one task takes before the key is split.
+    "rowsPerSalt": 50_000,
+    # How much of a backlog a paced stream takes before it saves its progress.
+    "filesPerBatch": 10_000,
+    "recordsPerBatch": 500_000_000,
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,6 +40,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def limit(spark: SparkSession, name: str) -> int:
+    """The session's value for one of the ``LIMITS``."""
+    return int(spark.conf.get(f"spark.viewtide.{name}", str(LIMITS[name])))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives them.
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from viewtide import schemas
 from viewtide.functions.times import utc_date
 from viewtide.schemas import COUNT, DATE, TEXT, TIME, record
+from viewtide.session import limit
 from viewtide.sources import folders
 from viewtide.sources.tables import KeyedTable, Table
 
@@ -28,10 +29,6 @@ SCHEMAS = {
     "channel_analytics": schemas.CHANNEL_ANALYTICS,
 }
 
-# A paced stream takes a backlog in batches of this many files, saving its progress after each.
-FILES_PER_BATCH_SETTING = "spark.viewtide.filesPerBatch"
-FILES_PER_BATCH = 10_000
-
 # A current-state row remembers when and where it arrived, so that batches may come in any order.
 ARRIVAL = record(arrived_at=TIME, arrival_shard=COUNT, arrival_no=COUNT)
 
@@ -97,8 +94,7 @@ def stream_files(
     """Parquet files as a stream. Unless it is ``paced``, a backlog comes as one batch."""
     reader = spark.readStream.schema(schema)
     if paced:
-        limit = spark.conf.get(FILES_PER_BATCH_SETTING, str(FILES_PER_BATCH))
-        reader = reader.option("maxFilesPerTrigger", limit)
+        reader = reader.option("maxFilesPerTrigger", limit(spark, "filesPerBatch"))
     if folders.is_file(spark, path):
         # A file stream wants a folder or a pattern; this pattern matches just the one file.
         parent, _, file_name = path.rpartition("/")

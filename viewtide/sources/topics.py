@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtide.session import limit
 from viewtide.sources.datasets import read_dataset, stream_dataset
 
 RAW_TOPIC = "raw_stats"
@@ -25,8 +26,6 @@ BROKER_TOPICS = (
     "local-connect-status",
 )
 
-RECORDS_PER_BATCH = 500_000_000
-
 _ROWS_PER_ID_RANGE = 1 << 33
 
 
@@ -105,7 +104,7 @@ class KafkaTopics:
         else:
             options["startingOffsets"] = "earliest"
         if paced:
-            options["maxOffsetsPerTrigger"] = str(RECORDS_PER_BATCH)
+            options["maxOffsetsPerTrigger"] = str(limit(self.spark, "recordsPerBatch"))
         return options
 
 
