@@ -120,7 +120,8 @@ class RoughRows:
             yield {**self.details(0.05), **arrival, "polled_at": self.sometimes(None, polled, 0.05)}
 
     def message(self) -> bytes:
-        message = {**self.details(0.005), "timestamp": self.spelled(self.instant(11)), "extra": [{}]}
+        message = {**self.details(0.005), "timestamp": self.spelled(self.instant(11))}
+        message["extra"] = [{}]
         for section, member in (("statistics", "view_count"), ("channel_info", "video_count")):
             if message[section]:
                 odd = self.pick(["1.2K", "12", 1.0, 1.5, True, 2**63, [1], {"n": 1}])
@@ -148,7 +149,8 @@ class RoughRows:
     def body(self, sections: dict, *counts: str) -> str | None:
         figures = {name: str(abs(self.pick(COUNTS))) for name in counts}
         sections["statistics"] = {
-            name: self.sometimes(self.pick(ODD_COUNTS), text, 0.04) for name, text in figures.items()
+            name: self.sometimes(self.pick(ODD_COUNTS), text, 0.04)
+            for name, text in figures.items()
         }
         item = self.with_gaps({k: self.with_gaps(v, 0.02) for k, v in sections.items()}, 0.03)
         second = self.pick([{"snippet": {"title": "second"}}, 5])
@@ -168,9 +170,10 @@ class RoughRows:
                 "categoryId": video["category_id"],
             }
             duration = self.sometimes(self.pick(DURATIONS), "PT1S", 0.3)
+            content = {"duration": duration, "caption": "true", "licensedContent": True}
             sections = {
                 "snippet": snippet,
-                "contentDetails": {"duration": duration, "caption": "true", "licensedContent": True},
+                "contentDetails": content,
                 "status": {"privacyStatus": "public", "embeddable": False},
                 "topicDetails": {"topicCategories": video["topic_categories"]},
             }

@@ -30,12 +30,14 @@ def add_rows(folder: Path | str, name: str, rows: Iterable[dict] | pa.Table) ->
         rows = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
     dataset = Path(folder) / f"{name}.parquet"
     dataset.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, dataset / f"{uuid.uuid4().hex}.parquet")
+    # Spark skips hidden files, so a running stream never sees half of this one.
+    pq.write_table(rows, dataset / ".arriving")
+    (dataset / ".arriving").rename(dataset / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
 def statement_of(name: str) -> str | None:
-    """The SQL that states a job's result: the constant of its name in the module beside the job's."""
+    """The SQL that states a job's result: the constant of its name in the module beside it."""
     module = f"{JOBS[name].__module__}_sql"
     if importlib.util.find_spec(module) is None:
         return None

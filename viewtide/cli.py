@@ -12,7 +12,7 @@ from viewtide.session import build_session
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose options and help texts come from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="viewtide", description="Run one job and show its result.")
+    parser = argparse.ArgumentParser(prog="viewtide", description="Run a job and show its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about = inspect.getdoc(job).replace("``", "")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# ``monotonically_increasing_id`` numbers the rows of a partition from a multiple of this.
+IDS_PER_PARTITION = 1 << 33
+
 
 def column(value: ColumnOrName) -> Column:
     """The column itself, or the one of that name."""

@@ -57,7 +57,8 @@ def tokens(text: str) -> str:
 
 def json_object(text: str) -> str:
     """The text as JSON if it is one object."""
-    return f"CASE WHEN json_type(try_cast({text} AS JSON)) = 'OBJECT' THEN try_cast({text} AS JSON) END"
+    value = f"try_cast({text} AS JSON)"
+    return f"CASE WHEN json_type({value}) = 'OBJECT' THEN {value} END"
 
 
 def json_counter(document: str, path: str) -> str:

@@ -1,19 +1,23 @@
 """Strict decoding of untrusted JSON payloads.
 
 ``from_json`` stops after the first value and returns a struct of nulls for broken text, so alone it
-cannot tell ``{}`` from garbage. Decoding ``[<text>,null]`` can, in the same pass: the closing
-``null`` is the second of two elements only if the text was exactly one complete value.
+cannot tell ``{}`` from garbage. Here the text is decoded inside a wrapper that closes with an end
+mark. The mark is found in its place only if the text was exactly one complete value.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewtide.functions.columns import ColumnOrName, column
+from viewtide.schemas import FLAG, TEXT, TEXTS, all_of, record
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "the payload ends here"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "trouble",
+}
 
 
 def utf8_text(payload: ColumnOrName) -> Column:
@@ -21,24 +25,26 @@ def utf8_text(payload: ColumnOrName) -> Column:
     return F.try_validate_utf8(column(payload).cast("string"))
 
 
+def is_json(text: ColumnOrName) -> Column:
+    """True if the text is one complete JSON value of any kind, otherwise false."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), TEXTS, _STRICT)
+    return F.get(values, 1).eqNullSafe(_END)
+
+
 def read_object(text: ColumnOrName, schema: T.StructType) -> Column:
     """The declared members of a JSON object; null unless the text is one complete object.
 
     A member of the wrong type is null and leaves the others alone. One declared as text takes any
-    value, as its JSON spelling.
+    value, as its JSON spelling. Spark recovers from bad syntax within a member just as from a wrong
+    type, so the few texts that gave it trouble are checked a second time.
     """
-    return _decode(text, schema, lambda value: value)
-
-
-def is_json(text: ColumnOrName) -> Column:
-    """True if the text is one complete JSON value of any kind, otherwise false."""
-    return _decode(text, T.StringType(), lambda _: F.lit(True)).isNotNull()
-
 
-def _decode(text: ColumnOrName, kind: T.DataType, result: Callable[[Column], Column]) -> Column:
-    def if_complete(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), result(F.get(values, 0)))
+    def sole_object(decoded: Column) -> Column:
+        is_whole = decoded[_END] & (F.size(decoded["values"]) == 1)
+        is_sound = decoded["trouble"].isNull() | is_json(text)
+        return F.when(is_whole & is_sound, decoded["values"][0])
 
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(kind), _STRICT)
-    # As a lambda's argument the text is parsed once, however often the lambda uses it.
-    return F.transform(F.array(values), if_complete)[0]
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END}":true}}'))
+    wrapper = record(all_of(FLAG, _END), values=T.ArrayType(schema), trouble=TEXT)
+    # As a lambda's argument the text is decoded once, however often the lambda uses it.
+    return F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT)), sole_object)[0]

@@ -28,6 +28,7 @@ _JOBS = (
     messages.parse_snapshots,
     messages.publish_snapshots,
     messages.reconcile_topics,
+    messages.topic_inventory,
     snapshots.flatten_snapshots,
     snapshots.enrich_with_channel,
     snapshots.ingest_lag,
@@ -44,12 +45,14 @@ _JOBS = (
     windows.channel_hourly_by_video,
     documents.load_video_stats,
     documents.load_channel_stats,
+    documents.load_snapshot_documents,
     documents.normalize_timestamps,
     documents.prepare_video_documents,
     documents.prepare_channel_documents,
     indexes.sync_search_indexes,
     indexes.missing_documents,
     indexes.index_drift,
+    indexes.repair_video_index,
     indexes.backfill_video_index,
     indexes.upsert_video_windows,
     indexes.upsert_channel_windows,

@@ -12,10 +12,11 @@ from viewtide.functions.text import video_words
 from viewtide.functions.times import Instant, as_instant
 from viewtide.session import cached, output_folder
 from viewtide.sources.datasets import read_dataset
-from viewtide.sources.models import newest_model, save_model
+from viewtide.sources.models import load_model, save_model
 
-# The model holds a weight for each category and each of at most this many words, the commonest.
+# The model knows the commonest words, at most this many, that at least a few videos use.
 VOCABULARY_SIZE = 1 << 17
+MIN_VIDEOS = 2
 SMOOTHING = 0.3
 
 # No token is empty. Every video gets this word, so the vocabulary has one even if none has text.
@@ -34,12 +35,16 @@ def train_classifier(examples: DataFrame) -> PipelineModel | None:
     A word counts once per video, so a long and repetitive description cannot drown the title.
     """
     with cached(examples):
-        if examples.isEmpty():
+        if not (size := examples.count()):
             return None
         labels = StringIndexer(inputCol="actual_category", outputCol="label").fit(examples)
         stages = [
             CountVectorizer(
-                inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
+                inputCol="words",
+                outputCol="features",
+                vocabSize=VOCABULARY_SIZE,
+                minDF=min(MIN_VIDEOS, size),
+                binary=True,
             ),
             NaiveBayes(smoothing=SMOOTHING),
             IndexToString(
@@ -74,7 +79,7 @@ def classify_video_category(
         F.col("last_updated") < as_instant(train_before)
     )
     if not train:
-        model = PipelineModel.load(newest_model(spark, folder))
+        model = load_model(spark, PipelineModel, folder)
     elif model := train_classifier(with_words(videos.where(is_example))):
         save_model(spark, model, folder)
     predictions = predict_categories(with_words(videos.where(~is_example)), model)

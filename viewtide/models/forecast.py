@@ -15,7 +15,7 @@ from viewtide.functions.times import Instant, as_instant
 from viewtide.plans.snapshots import aged_views
 from viewtide.session import output_folder, pin
 from viewtide.sources.datasets import read_dataset
-from viewtide.sources.models import newest_model, save_model
+from viewtide.sources.models import load_model, save_model
 
 EARLY_AGES = (0, 6)
 FIRST_DAY_AGES = (18, 24)
@@ -27,7 +27,7 @@ MAX_LOG_FACTOR = 12.0
 
 
 def first_days(snapshots: DataFrame) -> DataFrame:
-    """Per video seen early: ``early_views``, ``actual_views`` and ``inputs`` from early rows only."""
+    """Per video seen early: ``early_views``, ``actual_views`` and ``inputs`` from early rows."""
 
     def at(ages: tuple[int, int], value: Column) -> Column:
         return F.when(F.col("age").between(*ages), value)
@@ -83,7 +83,7 @@ def forecast_first_day_views(
     days = pin(first_days(read_dataset(spark, data_dir, "snapshots")))
     is_past = F.col("published") < as_instant(train_before)
     if not train:
-        model = LinearRegressionModel.load(newest_model(spark, folder))
+        model = load_model(spark, LinearRegressionModel, folder)
     elif model := train_forecaster(days.where(is_past)):
         save_model(spark, model, folder)
     predictions = predict_views(days.where(~is_past), model)

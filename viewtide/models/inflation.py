@@ -52,12 +52,15 @@ def video_gains(readings: DataFrame) -> DataFrame:
         hours.select("video_id", *map(gain, TRACKED))
         .withColumn("burst", -_excess(F.col("likes"), own_rate * F.col("views")))
         .groupBy("video_id")
-        .agg(*(F.sum(name).alias(f"{name}_gained") for name in TRACKED), F.max("burst").alias("burst"))
+        .agg(
+            *(F.sum(name).alias(f"{name}_gained") for name in TRACKED),
+            F.max("burst").alias("burst"),
+        )
     )
 
 
 def learn_norms(gains: DataFrame) -> DataFrame:
-    """One row: for likes and comments the typical ``*_rate`` per view and the ``*_spread`` of its log."""
+    """One row: each reaction's typical ``*_rate`` per view and the ``*_spread`` of its log."""
     norms = []
     for name in REACTIONS:
         log_rate = F.log((F.col(f"{name}_gained") + 0.5) / F.col("views_gained"))

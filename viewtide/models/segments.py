@@ -23,7 +23,7 @@ TOLERANCE = 0.02
 
 
 def channel_points(channels: DataFrame) -> DataFrame:
-    """``ln(1 + counter)`` on three axes for each channel whose counters are known and not negative."""
+    """``ln(1 + counter)`` on three axes for each channel whose counters are all at least 0."""
     counters = schemas.CHANNEL_COUNTERS.names
     return channels.where(all_true(F.col(name) >= 0 for name in counters)).select(
         "channel_id",
@@ -52,13 +52,12 @@ def assign_segments(points: DataFrame, centers: list[Point]) -> DataFrame:
     """Add the ``segment`` of the nearest center, that ``center`` and the squared ``distance``."""
     table = F.lit([list(center) for center in centers]).cast("array<array<double>>")
 
-    def distance_to(segment: int) -> Column:
-        gaps = [F.col(axis) - table[segment][i] for i, axis in enumerate(AXES)]
+    def distance_to(center: Column) -> Column:
+        gaps = [F.col(axis) - center[i] for i, axis in enumerate(AXES)]
         return sum(gap * gap for gap in gaps)
 
-    distances = F.array(*map(distance_to, range(len(centers)))).cast("array<double>")
     return (
-        points.withColumn("distances", distances)
+        points.withColumn("distances", F.transform(table, distance_to))
         .withColumn("distance", F.array_min("distances"))
         .withColumn("segment", (F.array_position("distances", F.col("distance")) - 1).cast("int"))
         .withColumn("center", table[F.col("segment")])

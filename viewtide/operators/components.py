@@ -6,12 +6,11 @@ constant factor each time (Bögeholz, Brand and Todor, "In-database connected co
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.joins import lookup_join
@@ -40,37 +39,28 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _choose_names(links: DataFrame, seed: int) -> DataFrame:
     """Each task proposes names from the links it holds; a node takes the one of least hash."""
-    hashed = links.select(
-        "a",
-        "b",
-        F.xxhash64(F.lit(seed), "a").alias("a_hash"),
-        F.xxhash64(F.lit(seed), "b").alias("b_hash"),
-    )
-    proposals = hashed.mapInPandas(
-        partial(_propose_names, batches_at_once=BATCHES_AT_ONCE), "node string, name string"
-    )
-    least = F.min_by("name", F.xxhash64(F.lit(seed), "name"))
-    return proposals.groupBy("node").agg(least.alias("name"))
-
-
-def _propose_names(batches: Iterator[pd.DataFrame], batches_at_once: int) -> Iterator[pd.DataFrame]:
-    while chunk := list(islice(batches, batches_at_once)):
-        links = pd.concat(chunk)
-        ends = np.concatenate([links["a"], links["b"]])
-        hashes = np.concatenate([links["a_hash"], links["b_hash"]])
-        nodes = pd.Index(ends[np.argsort(hashes)]).unique()
-        roots = _least_connected(len(nodes), *np.split(nodes.get_indexer(ends), 2))
-        yield pd.DataFrame({"node": nodes, "name": nodes[roots]})
-
-
-def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each number below ``size``, the least one that the links ``a``-``b`` connect it to."""
-    roots = np.arange(size)
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
+
+    # Spark ships a nested function by value, so executors need not have this package installed.
+    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while chunk := list(islice(batches, BATCHES_AT_ONCE)):
+            held = pd.concat(chunk)
+            ends = np.concatenate([held["a"], held["b"]])
+            hashes = np.concatenate([held["a_hash"], held["b_hash"]])
+            nodes = pd.Index(ends[np.argsort(hashes)]).unique()
+            a, b = np.split(nodes.get_indexer(ends), 2)
+            roots = np.arange(len(nodes))
+            while (roots[a] != roots[b]).any():
+                np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+            yield pd.DataFrame({"node": nodes, "name": nodes[roots]})
+
+    def hash_of(name: str) -> Column:
+        return F.xxhash64(F.lit(seed), name)
+
+    hashed = links.withColumns({"a_hash": hash_of("a"), "b_hash": hash_of("b")})
+    proposals = hashed.mapInPandas(propose, "node string, name string")
+    return proposals.groupBy("node").agg(F.min_by("name", hash_of("name")).alias("name"))
 
 
 def _contract(links: DataFrame, names: DataFrame) -> DataFrame:
@@ -80,5 +70,6 @@ def _contract(links: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _rename(rows: DataFrame, end: str, names: DataFrame, spread_by: str) -> DataFrame:
-    renamed = lookup_join(rows, names.select("node", "name").toDF(end, "_new"), end, spread_by, "left")
+    new_names = names.select("node", "name").toDF(end, "_new")
+    renamed = lookup_join(rows, new_names, end, spread_by, "left")
     return renamed.withColumn(end, F.coalesce("_new", end)).select(*rows.columns)

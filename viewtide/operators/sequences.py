@@ -1,8 +1,8 @@
-"""Positions, neighbors and quantiles in ordered groups of any size.
+"""Positions, neighbors, runs and quantiles in ordered groups of any size.
 
 A plain window hands a whole group to one task. Here the rows are range-partitioned by group and
 order into *slices* of even size, so a large group spans many. Each slice is worked on alone, and a
-small table with one row per slice and group supplies what lies beyond its edges.
+row or two per slice and group supply what lies beyond its edges.
 
 ``order`` must be unique within a group. Null is a group key like any other.
 """
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.functions.columns import ColumnOrName, column
+from viewtide.functions.columns import IDS_PER_PARTITION, ColumnOrName, column
 from viewtide.session import pin
 
 _PART = ["_slice", "_group"]
@@ -23,65 +23,82 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
 
     Without keys the whole table is one group. The rows are sorted once.
     """
-    sliced = _slice(rows, keys, order)
-    parts = _with_offsets(
-        sliced.groupBy(*_PART).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+    sliced = _sorted_slices(rows, keys, order)
+    group = Window.partitionBy("_group")
+    parts = sliced.groupBy(*_PART).agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+    shifts = parts.select(
+        *_PART,
+        (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_last")).alias("_shift"),
+        F.sum("_rows").over(group).alias("group_size"),
     )
-    position = F.col("_before") + F.col("_place") - F.col("_first") + 1
-    return sliced.join(parts, _PART).select(*rows.columns, position.alias("position"), "group_size")
+    position = (F.col("_place") + F.col("_shift")).alias("position")
+    return sliced.join(shifts, _PART).select(*rows.columns, position, "group_size")
 
 
-def with_neighbors(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], values: Sequence[str]
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """Like ``number_rows``, and add the structs ``previous`` and ``following``.
+    """Add ``previous``: the ``values`` of the group's preceding row, null for its first.
 
-    They hold ``values`` of the adjacent rows in the group, and are null at its ends.
+    The rows are sorted backwards, since a slice's first row is easier to find than its last. A copy
+    of that one row is lent to the slice before, where it comes last.
     """
-    sliced = _slice(rows, keys, order)
-    value = F.struct(*values)
-    across = Window.partitionBy("_group").orderBy("_slice")
-    parts = sliced.groupBy(*_PART).agg(
-        F.count("*").alias("_rows"),
-        F.min_by(value, "_place").alias("_head"),
-        F.max_by(value, "_place").alias("_tail"),
+    sliced = _sorted_slices(rows, keys, [F.desc(name) for name in order])
+    heads = sliced.where(F.col("_place") % IDS_PER_PARTITION == 0)
+    lent = heads.withColumn("_slice", F.lag("_slice").over(Window.orderBy("_slice")))
+    backwards = Window.partitionBy(*keys, "_slice").orderBy("_place")
+    return (
+        sliced.withColumn("_own", F.lit(True))
+        .unionByName(lent.withColumn("_own", F.lit(False)))
+        .withColumn("previous", F.lead(F.struct(*values)).over(backwards))
+        .where("_own")
+        .select(*rows.columns, "previous")
     )
-    # Only the first and the last group of a slice can go on in another: two rows per slice at most.
-    edges = (
-        _with_offsets(parts)
-        .withColumn("_previous", F.lag("_tail").over(across))
-        .withColumn("_following", F.lead("_head").over(across))
-        .where(F.col("_rows") < F.col("group_size"))
+
+
+def collapse_runs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """One row per run of a group's consecutive rows with the same ``value``.
+
+    It has the keys, the value, the ``order`` columns of the run's first row and its ``run_size``.
+    """
+    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    pieces = pin(
+        sliced.withColumn("_row", F.row_number().over(within))
+        .withColumn("_before", F.lag(F.struct(value)).over(within))
+        .withColumn("_end", F.count("*").over(Window.partitionBy(*keys, "_slice")) + 1)
+        .where(~F.struct(value).eqNullSafe(F.col("_before")))
+        .withColumn("_next", F.lead("_row").over(within))
+        .withColumn("run_size", F.coalesce("_next", "_end") - F.col("_row"))
     )
-    part = Window.partitionBy("_slice", *keys)
-    within = part.orderBy("_place")
-    return sliced.join(F.broadcast(edges), _PART, "left").select(
-        *rows.columns,
-        (F.coalesce("_before", F.lit(0)) + F.row_number().over(within)).alias("position"),
-        F.coalesce("group_size", F.count("*").over(part)).alias("group_size"),
-        F.coalesce(F.lag(value).over(within), "_previous").alias("previous"),
-        F.coalesce(F.lead(value).over(within), "_following").alias("following"),
+    # Only a piece at either end of its slice can be part of a longer run: two per slice and group.
+    opens_slice = F.col("_row") == 1
+    is_edge = opens_slice | F.isnull("_next")
+    across = Window.partitionBy(*keys).orderBy("_slice", "_row")
+    goes_on = opens_slice & F.struct(value).eqNullSafe(F.lag(F.struct(value)).over(across))
+    joined = (
+        pieces.where(is_edge)
+        .withColumn("_starts", ~goes_on)
+        .withColumn("_run", F.count_if("_starts").over(across))
+        .groupBy(*keys, "_run", value)
+        .agg(F.min(F.struct(*order)).alias("_first"), F.sum("run_size").alias("run_size"))
+        .select(*keys, value, "_first.*", "run_size")
     )
+    return pieces.where(~is_edge).select(*joined.columns).union(joined)
 
 
 def nearest_rank(value: ColumnOrName, percent: int) -> Column:
-    """Aggregate over rows numbered by ``value``: the one at ``ceil(group_size * percent / 100)``."""
+    """Aggregate over rows numbered by ``value``: that at ``ceil(group_size * percent / 100)``."""
     place = F.call_function("div", F.col("group_size") * percent + 99, F.lit(100))
     return F.max(F.when(F.col("position") == place, column(value)))
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def _sorted_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
     # Range bounds come from a sample, so the slices are pinned before they are read twice.
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     return pin(ordered.withColumns(places)).withColumn("_group", F.struct(*keys))
-
-
-def _with_offsets(parts: DataFrame) -> DataFrame:
-    group = Window.partitionBy("_group")
-    return parts.withColumns(
-        {
-            "_before": F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows"),
-            "group_size": F.sum("_rows").over(group),
-        }
-    )

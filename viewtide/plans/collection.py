@@ -15,7 +15,7 @@ from viewtide.functions.payloads import read_object
 from viewtide.plans.messages import encode_snapshots
 from viewtide.session import output_folder
 from viewtide.sources.datasets import read_dataset
-from viewtide.sources.tables import Table
+from viewtide.sources.layouts import open_table
 from viewtide.sources.topics import open_topics
 
 WATCH_URL = "https://video.example/watch?v="
@@ -152,6 +152,10 @@ def _counters(item: Column, members: dict[str, str]) -> list[Column]:
     ]
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dataset(spark, data_dir, "api_responses", spread_by="poll_id")
+
+
 def collect_snapshots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, brokers: str | None = None
 ) -> DataFrame:
@@ -160,8 +164,8 @@ def collect_snapshots(
     The table ``polls`` records the run's polls in folders by outcome, failed ones included.
     """
     out_dir = output_folder(spark, out_dir)
-    polls = judge_polls(read_dataset(spark, data_dir, "api_responses"))
-    recorded = Table(spark, f"{out_dir}/polls", polls.schema, "outcome").replace(polls)
+    polls = judge_polls(_responses(spark, data_dir))
+    recorded = open_table(spark, out_dir, "polls").replace(polls)
     snapshots = recorded.where(F.col("outcome") == COLLECTED)
     open_topics(spark, out_dir, brokers).publish(encode_snapshots(snapshots))
     return snapshots.select(
@@ -183,7 +187,7 @@ def collect_snapshots(
 
 def failed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the polls that yield no snapshot, with the reason, to be retried or given up."""
-    polls = judge_polls(read_dataset(spark, data_dir, "api_responses"))
+    polls = judge_polls(_responses(spark, data_dir))
     return polls.where(F.col("outcome") != COLLECTED).select(
         "poll_id",
         "video_id",
@@ -194,7 +198,7 @@ def failed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_video_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the descriptive fields of each video answer as flat text, lists joined by ``|``."""
-    answers = video_answers(read_dataset(spark, data_dir, "api_responses"))
+    answers = video_answers(_responses(spark, data_dir))
     return answers.where(all_present(*REQUIRED_DETAILS)).select(
         "poll_id",
         "video_id",
@@ -216,5 +220,5 @@ def normalize_video_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the ISO 8601 duration of each video answer to whole seconds."""
-    answers = video_answers(read_dataset(spark, data_dir, "api_responses"))
+    answers = video_answers(_responses(spark, data_dir))
     return answers.where("found").select("poll_id", "duration_text", "duration_seconds")

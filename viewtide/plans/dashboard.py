@@ -130,7 +130,10 @@ def title_readings(stats: DataFrame, readings: DataFrame) -> DataFrame:
     """For every title, the readings of the channel it stands for, numbered in time order."""
     shown = ("title", "view_count", "like_count", "polled_at")
     points = readings.where(all_present("channel_id")).select("channel_id", "doc_no", *shown)
-    numbered = number_rows(points, ["channel_id"], POLL_ORDER)
+    # Any number of titles may stand for one channel, so its readings are dealt out before they
+    # are repeated for each.
+    tasks = readings.sparkSession.sparkContext.defaultParallelism
+    numbered = number_rows(points, ["channel_id"], POLL_ORDER).repartition(tasks, "doc_no")
     titles = pin(first_rows(stats).select("channel_title", "channel_id"))
     return lookup_join(numbered, titles, "channel_id", spread_by="doc_no").select(
         "channel_title", "channel_id", "doc_no", F.col("position").alias("point_no"), *shown

@@ -66,7 +66,8 @@ FROM ({_READINGS}) WHERE channel_id = '{DASHBOARD_CHANNEL}'
 OVERVIEW_BY_HOURS = f"""
 SELECT range_hours::INT AS range_hours, {_HEADLINE}
 FROM generate_series(1, 72) ranges(range_hours)
-JOIN ({_recent('channel_stats', 'written_at', 72)}) s ON written_at >= {_NOW} - to_hours(range_hours)
+JOIN ({_recent('channel_stats', 'written_at', 72)}) s
+    ON written_at >= {_NOW} - to_hours(range_hours)
 GROUP BY 1
 """
 

@@ -1,17 +1,23 @@
 """Offered documents: the rules of the validated collections, and preparation for the indexes."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewtide import schemas
-from viewtide.functions.columns import all_present
+from viewtide.functions.columns import all_present, evaluated_once
 from viewtide.functions.metrics import document_id
 from viewtide.functions.numbers import read_decimal, read_integer
-from viewtide.functions.times import normalize_time_text, read_time
+from viewtide.functions.times import normalize_time_text, read_time, time_text
+from viewtide.operators.sequences import number_rows
+from viewtide.plans.snapshots import flatten
+from viewtide.plans.windows import CHANNEL_GROUP, channel_hours
 from viewtide.session import output_folder, run_together
-from viewtide.sources.datasets import open_table, read_dataset, write_result
+from viewtide.sources.datasets import read_dataset, write_result
+from viewtide.sources.layouts import open_table
 
 DOCUMENT_TIMES = ("publish_date", *schemas.WINDOW_TIMES)
 
@@ -63,7 +69,11 @@ def convert_video_documents(documents: DataFrame) -> DataFrame:
     """Exported video hours with numbers for figures, and all that ``convert_documents`` adds."""
     readers = {schemas.COUNT: read_integer, schemas.FIGURE: read_decimal}
     figures = {field.name: readers[field.dataType](field.name) for field in schemas.VIDEO_FIGURES}
-    return convert_documents(documents.withColumns(figures), "video_id")
+    converted = F.struct(*(figure.alias(name) for name, figure in figures.items()))
+    typed = documents.withColumn("figures", evaluated_once(converted)).select(
+        *(f"figures.{name}" if name in figures else name for name in documents.columns)
+    )
+    return convert_documents(typed, "video_id")
 
 
 def convert_channel_documents(documents: DataFrame) -> DataFrame:
@@ -80,18 +90,54 @@ def convert_documents(documents: DataFrame, entity_id: str) -> DataFrame:
     )
 
 
+def as_documents(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows in the shape of a collection, their times spelled as text."""
+    times = {name: time_text(name) for name, kind in rows.dtypes if kind == "timestamp"}
+    return rows.withColumns(times).select(*schema.names)
+
+
+def documents_from_snapshots(snapshots: DataFrame) -> dict[str, DataFrame]:
+    """Documents for both collections: each reading, and each channel hour as of its end."""
+    readings = flatten(snapshots, "snapshot_id")
+    renamed = readings.withColumnsRenamed({"snapshot_id": "doc_no", "event_timestamp": "polled_at"})
+    hours = number_rows(channel_hours(readings), [], ["window_start", *CHANNEL_GROUP])
+    stamped = hours.withColumns({"doc_no": F.col("position"), "written_at": F.col("window_end")})
+    return {
+        "video_stats": as_documents(renamed, schemas.VIDEO_STATS),
+        "channel_stats": as_documents(stamped, schemas.CHANNEL_STATS),
+    }
+
+
 def load_video_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load offered video readings into their collection, turning away those that break its rules."""
+    """Load offered video readings into their collection, refusing those that break its rules."""
     documents = read_dataset(spark, data_dir, "video_stats")
     return load_collection(documents, output_folder(spark, out_dir), "video_stats")
 
 
 def load_channel_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load offered channel hours into their collection, turning away those that break its rules."""
+    """Load offered channel hours into their collection, refusing those that break its rules."""
     documents = read_dataset(spark, data_dir, "channel_stats")
     return load_collection(documents, output_folder(spark, out_dir), "channel_stats")
 
 
+def load_snapshot_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fill both collections straight from snapshots, so the dashboard can run on the live feed.
+
+    Returns how many documents each collection took or refused, and for what.
+    """
+    out_dir = output_folder(spark, out_dir)
+    offered = documents_from_snapshots(read_dataset(spark, data_dir, "snapshots"))
+
+    def load(name: str) -> DataFrame:
+        return load_collection(offered[name], out_dir, name).withColumn("collection", F.lit(name))
+
+    videos, channels = run_together(spark, *(partial(load, name) for name in offered))
+    verdicts = videos.union(channels).groupBy("collection", "accepted", "violations")
+    return verdicts.agg(F.count("*").alias("documents"))
+
+
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the times of video readings to one spelling, leaving what cannot be read as it is."""
     fields = ("publish_date", "polled_at")
@@ -104,7 +150,7 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_video_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make exported video hours fit for the index; drop those with a missing or unreadable figure."""
+    """Make exported video hours fit for the index; drop those with a gap or a bad figure."""
     documents = convert_video_documents(read_dataset(spark, data_dir, "video_windows"))
     return documents.where("complete").drop("doc_no", "doc_id", "complete")
 

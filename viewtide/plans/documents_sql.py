@@ -6,6 +6,8 @@ from viewtide.functions.fragments_sql import (
     read_integer,
     read_time,
 )
+from viewtide.plans.snapshots_sql import FLATTEN_SNAPSHOTS
+from viewtide.plans.windows_sql import CHANNEL_HOURLY
 
 LOAD_VIDEO_STATS = """
 SELECT doc_no, violations = '' AS accepted, violations
@@ -40,6 +42,18 @@ FROM (
 )
 """
 
+LOAD_SNAPSHOT_DOCUMENTS = f"""
+WITH video_stats AS (
+    SELECT *, snapshot_id AS doc_no, event_timestamp AS polled_at FROM ({FLATTEN_SNAPSHOTS})
+), channel_stats AS (SELECT *, 0 AS doc_no, window_end AS written_at FROM ({CHANNEL_HOURLY}))
+SELECT collection, accepted, violations, count(*) AS documents
+FROM (
+    SELECT 'video_stats' AS collection, * FROM ({LOAD_VIDEO_STATS})
+    UNION ALL SELECT 'channel_stats', * FROM ({LOAD_CHANNEL_STATS})
+)
+GROUP BY ALL
+"""
+
 NORMALIZE_TIMESTAMPS = f"""
 SELECT doc_no, {normalize_time_text('s.publish_date')} AS publish_date,
     {normalize_time_text('s.polled_at')} AS polled_at,

@@ -18,7 +18,7 @@ from viewtide.functions.times import (
     whole_hours_between,
 )
 from viewtide.operators.ranking import latest_per_group, top_per_group
-from viewtide.operators.sequences import nearest_rank, number_rows, with_neighbors
+from viewtide.operators.sequences import collapse_runs, nearest_rank, number_rows
 from viewtide.plans.snapshots import aged_views, channel_id, identified, viewed
 from viewtide.sources.datasets import read_dataset
 
@@ -104,28 +104,19 @@ def daily_channel_changes(snapshots: DataFrame) -> DataFrame:
 
 def title_periods(snapshots: DataFrame) -> DataFrame:
     """One row per run of a video's consecutive readings that bear the same title."""
-    readings = identified(snapshots).where(all_present("title"))
-    ordered = with_neighbors(
-        readings.select("video_id", "polled_at", "snapshot_id", "title"),
-        ["video_id"],
-        ["polled_at", "snapshot_id"],
-        ["title"],
+    order = ["polled_at", "snapshot_id"]
+    readings = identified(snapshots).where(all_present("title")).select("video_id", "title", *order)
+    runs = number_rows(collapse_runs(readings, ["video_id"], order, "title"), ["video_id"], order)
+    successors = runs.select(
+        "video_id", (F.col("position") - 1).alias("position"), F.col("polled_at").alias("valid_to")
     )
-    starts = ordered.where(~F.col("title").eqNullSafe(F.col("previous.title"))).select(
-        "video_id",
-        "title",
-        F.col("polled_at").alias("valid_from"),
-        (F.col("group_size") - F.col("position") + 1).alias("readings_left"),
-    )
-    order = [F.desc("readings_left")]
-    runs = with_neighbors(starts, ["video_id"], order, ["valid_from", "readings_left"])
-    return runs.select(
+    return runs.join(successors, ["video_id", "position"], "left").select(
         "video_id",
         F.col("position").alias("version_no"),
         "title",
-        "valid_from",
-        F.col("following.valid_from").alias("valid_to"),
-        (runs.readings_left - F.coalesce("following.readings_left", F.lit(0))).alias("data_points"),
+        F.col("polled_at").alias("valid_from"),
+        "valid_to",
+        F.col("run_size").alias("data_points"),
     )
 
 

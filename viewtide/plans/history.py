@@ -16,11 +16,11 @@ from viewtide.functions.times import (
     whole_hours_between,
 )
 from viewtide.operators.ranking import latest_per_group
-from viewtide.operators.sequences import with_neighbors
+from viewtide.operators.sequences import with_previous
 from viewtide.plans.snapshots import COUNTERS, identified
 from viewtide.session import output_folder, run_together
 from viewtide.sources.datasets import read_dataset, working_copy, write_result
-from viewtide.sources.tables import Table
+from viewtide.sources.layouts import open_table
 
 # The short names of the counters that are tracked over time.
 TRACKED = {"views": "view_count", "likes": "like_count", "comments": "comment_count"}
@@ -38,7 +38,7 @@ def all_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_per_instant(history: DataFrame) -> DataFrame:
-    """Per video and instant, the reading with the greatest counters and the number of ``copies``."""
+    """Per video and instant, the reading with the greatest counters and its ``copies``."""
     return identified(history).groupBy("video_id", "polled_at").agg(
         F.max(F.struct("statistics.*")).alias("statistics"), F.count("*").alias("copies")
     )
@@ -57,7 +57,7 @@ def reading_deltas(history: DataFrame) -> DataFrame:
     readings = identified(history).groupBy("video_id", "polled_at").agg(
         *(F.max(f"statistics.{counter}").alias(name) for name, counter in TRACKED.items())
     )
-    paired = with_neighbors(readings, ["video_id"], ["polled_at"], ["polled_at", *TRACKED])
+    paired = with_previous(readings, ["video_id"], ["polled_at"], ["polled_at", *TRACKED])
     return paired.select(
         *readings.columns,
         F.col("previous.polled_at").alias("previous_polled_at"),
@@ -119,7 +119,7 @@ def compact_video_history(
     history = read_dataset(spark, data_dir, "video_history")
     readings = one_per_instant(history).withColumn("poll_date", utc_date("polled_at"))
     unidentified = history.where(~all_present("video_id", "polled_at"))
-    table = Table(spark, f"{out_dir}/compacted_history", readings.schema, "poll_date")
+    table = open_table(spark, out_dir, "compacted_history")
     compacted, _ = run_together(
         spark,
         lambda: table.replace(readings.hint("rebalance", "poll_date")),

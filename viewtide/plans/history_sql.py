@@ -19,7 +19,8 @@ WHERE video_id IS NOT NULL AND polled_at IS NOT NULL
 """
 
 COMPACT_VIDEO_HISTORY = f"""
-SELECT DISTINCT ON (video_id, polled_at) *, count(*) OVER (PARTITION BY video_id, polled_at) AS copies
+SELECT DISTINCT ON (video_id, polled_at) *,
+    count(*) OVER (PARTITION BY video_id, polled_at) AS copies
 FROM ({_READINGS})
 ORDER BY view_count DESC NULLS LAST, like_count DESC NULLS LAST, comment_count DESC NULLS LAST,
     favorite_count DESC NULLS LAST

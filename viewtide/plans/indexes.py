@@ -4,13 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide import schemas
-from viewtide.functions.columns import all_present
-from viewtide.functions.metrics import engagement_ratio, total
-from viewtide.functions.times import read_time
+from viewtide.functions.columns import all_present, evaluated_once
+from viewtide.functions.metrics import document_id, engagement_ratio, total
+from viewtide.functions.numbers import read_integer
+from viewtide.functions.times import read_time, time_text
 from viewtide.operators.joins import with_membership, with_outcome
 from viewtide.operators.ranking import latest_per_group
 from viewtide.plans import windows
@@ -47,11 +48,11 @@ def insert_missing(documents: DataFrame, index: KeyedTable) -> DataFrame:
     present*, one with an unreadable time has *failed*, and all but the last stored of an id are
     *superseded*. Documents are counted per id before they meet the index, however many share one.
     """
-    readable = all_present(*map(read_time, DOCUMENT_TIMES))
+    is_usable = F.col("complete") & _has_readable_times()
     document = F.struct(*(name for name in index.schema.names if name != "doc_id"))
     before = index.read()
     per_id = (
-        documents.withColumn("usable_no", F.when(F.col("complete") & readable, F.col("doc_no")))
+        documents.withColumn("usable_no", F.when(is_usable, F.col("doc_no")))
         .groupBy(F.when(F.col("complete"), F.col("doc_id")).alias("doc_id"))
         .agg(
             F.count("*").alias("offered"),
@@ -66,7 +67,7 @@ def insert_missing(documents: DataFrame, index: KeyedTable) -> DataFrame:
     new = missing & (usable > 0)
     entries = ids.where(new).select("doc_id", "latest.*")
     if not entries.isEmpty():
-        index.upsert(entries.withColumns({name: read_time(name) for name in schemas.WINDOW_TIMES}))
+        index.upsert(_with_times(entries))
 
     return ids.agg(
         total(offered).alias("source_docs"),
@@ -103,29 +104,34 @@ def entries_from_history(history: DataFrame, videos: DataFrame) -> DataFrame:
         engagement_ratio().alias("engagement_ratio"),
     )
     labels = videos.select(
-        "video_id", "title", channel_id(), channel_title(), F.col("published_at").alias("publish_date")
-    )
+        "video_id", "title", channel_id(), channel_title(), "published_at"
+    ).toDF(*windows.VIDEO_GROUP)
     hours = windows.video_hours(readings, ["video_id"])
     return windows.video_entries(hours.join(labels, "video_id")).dropna()
 
 
 def find_missing(documents: DataFrame, index: DataFrame) -> DataFrame:
     """The ids of complete video documents that the index lacks, with their last version."""
+    version = F.struct(F.col("doc_no").alias("latest_doc_no"), "title", "total_views")
     ids = documents.where("complete").groupBy("doc_id").agg(
-        F.count("*").alias("versions"),
-        F.max(F.struct(F.col("doc_no").alias("latest_doc_no"), "title", "total_views")).alias("last"),
+        F.count("*").alias("versions"), F.max(version).alias("last")
     )
     return ids.join(index, "doc_id", "left_anti").select("doc_id", "versions", "last.*")
 
 
 def find_drift(documents: DataFrame, index: DataFrame) -> DataFrame:
-    """Compare the title and views of each id's last video document with the index."""
+    """Compare the title and views of each id's last exported document with the index."""
 
     def side(rows: DataFrame, order: list[str], name: str) -> DataFrame:
         last = latest_per_group(rows, ["doc_id"], order)
         return last.select("doc_id", F.struct("title", "total_views").alias(name))
 
-    dated = documents.where(all_present("video_id", read_time("window_start")))
+    doc_id = document_id("video_id", time_text(read_time("window_start")))
+    dated = (
+        documents.withColumn("doc_id", evaluated_once(doc_id))
+        .where(all_present("doc_id"))
+        .withColumn("total_views", read_integer("total_views"))
+    )
     source, entry = F.col("source"), F.col("entry")
     finding = (
         F.when(entry.isNull(), "source_only")
@@ -145,6 +151,24 @@ def find_drift(documents: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def find_repairs(documents: DataFrame, index: DataFrame) -> DataFrame:
+    """The last usable video document of each id whose stored entry has another title or total."""
+    usable = documents.where(F.col("complete") & _has_readable_times())
+    latest = latest_per_group(usable, ["doc_id"], ["doc_no"])
+    compared = F.struct("title", "total_views", "total_likes", "total_comments")
+    stored = index.select(F.col("doc_id").alias("stored_id"), compared.alias("stored"))
+    differs = (F.col("doc_id") == F.col("stored_id")) & (compared != F.col("stored"))
+    return _with_times(latest.join(stored, differs, "left_semi"))
+
+
+def _has_readable_times() -> Column:
+    return all_present(*map(read_time, DOCUMENT_TIMES))
+
+
+def _with_times(documents: DataFrame) -> DataFrame:
+    return documents.withColumns({name: read_time(name) for name in schemas.WINDOW_TIMES})
+
+
 def sync_search_indexes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -171,10 +195,17 @@ def missing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the video index with its source documents; a sync never repairs outdated entries."""
-    documents = convert_video_documents(read_dataset(spark, data_dir, "video_windows"))
+    documents = read_dataset(spark, data_dir, "video_windows")
     return find_drift(documents, read_dataset(spark, data_dir, "video_analytics"))
 
 
+def repair_video_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the video index entries whose title or totals differ from their last document."""
+    index = working_copy(spark, data_dir, output_folder(spark, out_dir), "video_analytics")
+    documents = convert_video_documents(read_dataset(spark, data_dir, "video_windows"))
+    return index.upsert(find_repairs(documents, index.read()))
+
+
 def backfill_video_index(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -198,7 +229,7 @@ def backfill_video_index(
 def upsert_video_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Recompute video hours from snapshots, replacing provisional entries of the video index."""
+    """Recompute video hours from snapshots, replacing provisional entries of their index."""
     index = working_copy(spark, data_dir, output_folder(spark, out_dir), "video_analytics")
     readings = flatten(read_dataset(spark, data_dir, "snapshots")).where(all_present("video_id"))
     return replace_entries(windows.video_entries(windows.video_hours(readings)), index).select(
@@ -215,7 +246,7 @@ def upsert_video_windows(
 def upsert_channel_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Recompute channel hours from snapshots, replacing provisional entries of the channel index."""
+    """Recompute channel hours from snapshots, replacing provisional entries of their index."""
     index = working_copy(spark, data_dir, output_folder(spark, out_dir), "channel_analytics")
     readings = flatten(read_dataset(spark, data_dir, "snapshots")).where(all_present("channel_id"))
     return replace_entries(windows.channel_entries(windows.channel_hours(readings)), index).select(

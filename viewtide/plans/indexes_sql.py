@@ -5,9 +5,11 @@ from viewtide.plans.documents_sql import COMPLETE_CHANNEL_DOCUMENTS, COMPLETE_VI
 from viewtide.plans.snapshots_sql import FLATTEN_SNAPSHOTS
 from viewtide.plans.windows_sql import channel_entries, video_entries
 
+_TIMES = ("window_start", "window_end", "written_at")
+_READABLE = f"list_count([{', '.join(map(read_time, ('publish_date', *_TIMES)))}]) = 4"
+
 
 def _sync_report(index: str, source: str, complete: str) -> str:
-    times = ", ".join(map(read_time, ("publish_date", "window_start", "window_end", "written_at")))
     return f"""
     SELECT '{index}' AS index_name, offered AS source_docs, offered - complete AS rejected,
         already_present, failed, remaining - inserted AS superseded, inserted,
@@ -21,7 +23,7 @@ def _sync_report(index: str, source: str, complete: str) -> str:
             count(DISTINCT doc_id) FILTER (NOT present AND readable) AS inserted
         FROM (
             SELECT doc_id, doc_id IN (SELECT doc_id FROM {index}) AS present,
-                list_count([{times}]) = 4 AS readable
+                {_READABLE} AS readable
             FROM ({complete})
         )
     )
@@ -67,6 +69,19 @@ FROM (
 FULL JOIN video_analytics i USING (doc_id)
 """
 
+REPAIR_VIDEO_INDEX = f"""
+SELECT d.* EXCLUDE (doc_no)
+    REPLACE ({', '.join(read_time('d.' + name) + ' AS ' + name for name in _TIMES)})
+FROM (
+    SELECT DISTINCT ON (doc_id) * FROM ({COMPLETE_VIDEO_DOCUMENTS}) WHERE {_READABLE}
+    ORDER BY doc_no DESC
+) d
+JOIN video_analytics i ON i.doc_id = d.doc_id
+WHERE i.title IS DISTINCT FROM d.title OR i.total_views IS DISTINCT FROM d.total_views
+    OR i.total_likes IS DISTINCT FROM d.total_likes
+    OR i.total_comments IS DISTINCT FROM d.total_comments
+"""
+
 _LABELLED_HISTORY = f"""
 SELECT h.*, title, channel_info.id AS channel_id, channel_info.title AS channel_title,
     published_at AS publish_date

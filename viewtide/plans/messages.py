@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from viewtide import schemas
 from viewtide.functions.columns import all_present, evaluated_once
+from viewtide.functions.metrics import total
 from viewtide.functions.payloads import read_object, utf8_text
 from viewtide.functions.times import read_time
 from viewtide.session import output_folder
@@ -69,6 +70,20 @@ def compare_topics(records: DataFrame) -> DataFrame:
     )
 
 
+def describe_shards(records: DataFrame) -> DataFrame:
+    """Per topic and shard: its records, their offsets and times, and the gaps in the offsets."""
+    first, last = F.min("record_offset"), F.max("record_offset")
+    return records.groupBy("topic", "shard_no").agg(
+        F.count("*").alias("records"),
+        total(F.octet_length("payload")).alias("payload_bytes"),
+        first.alias("first_offset"),
+        last.alias("last_offset"),
+        (last - first + 1 - F.count("*")).alias("missing_offsets"),
+        F.min("appended_at").alias("first_appended_at"),
+        F.max("appended_at").alias("last_appended_at"),
+    )
+
+
 def parse_snapshots(spark: SparkSession, data_dir: str, brokers: str | None = None) -> DataFrame:
     """Decode the processing topic into typed columns, surviving broken payloads."""
     records = open_topics(spark, data_dir, brokers).read([PROCESSING_TOPIC])
@@ -94,7 +109,8 @@ def publish_snapshots(
 ) -> DataFrame:
     """Replay stored snapshots to both topics, and show what the topics then hold."""
     topics = open_topics(spark, output_folder(spark, out_dir), brokers)
-    topics.publish(encode_snapshots(read_dataset(spark, data_dir, "snapshots")))
+    snapshots = read_dataset(spark, data_dir, "snapshots", spread_by="snapshot_id")
+    topics.publish(encode_snapshots(snapshots))
 
     member_count = F.array_size(F.json_object_keys(F.col("payload").cast("string")))
     written = topics.read(SNAPSHOT_TOPICS).withColumn("member_count", member_count)
@@ -114,3 +130,8 @@ def publish_snapshots(
 def reconcile_topics(spark: SparkSession, data_dir: str, brokers: str | None = None) -> DataFrame:
     """List the snapshots that were lost, damaged or repeated in one of the two topics."""
     return compare_topics(open_topics(spark, data_dir, brokers).read(SNAPSHOT_TOPICS))
+
+
+def topic_inventory(spark: SparkSession, data_dir: str, brokers: str | None = None) -> DataFrame:
+    """List the topics and what each shard holds, to spot idle, lopsided or incomplete ones."""
+    return describe_shards(open_topics(spark, data_dir, brokers).read())

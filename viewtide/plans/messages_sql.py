@@ -3,12 +3,14 @@
 from viewtide.functions.fragments_sql import json_counter, json_object, read_time
 
 MESSAGES = f"""
-SELECT *, {json_object('text')} AS doc FROM (SELECT *, try(decode(payload)) AS text FROM topic_records)
+SELECT *, {json_object('text')} AS doc
+FROM (SELECT *, try(decode(payload)) AS text FROM topic_records)
 """
 
 PARSE_SNAPSHOTS = f"""
 SELECT shard_no, record_offset, doc IS NOT NULL AS parsed,
-    doc ->> 'video_id' AS video_id, doc ->> 'title' AS title, doc ->> 'published_at' AS published_at,
+    doc ->> 'video_id' AS video_id, doc ->> 'title' AS title,
+    doc ->> 'published_at' AS published_at,
     doc ->> '$.channel_info.id' AS channel_id, doc ->> '$.channel_info.title' AS channel_title,
     {json_counter('doc', 'channel_info.subscriber_count')} AS subscriber_count,
     {json_counter('doc', 'channel_info.video_count')} AS channel_video_count,
@@ -39,3 +41,17 @@ WHERE topic IN ('raw_stats', 'stats_for_processing')
     AND json_type(doc, '$.video_id') = 'VARCHAR' AND json_type(doc, '$.timestamp') = 'VARCHAR'
 GROUP BY 1, 2 HAVING raw_copies <> 1 OR processing_copies <> 1
 """
+
+TOPIC_INVENTORY = """
+SELECT topic, shard_no, count(*) AS records,
+    coalesce(sum(octet_length(payload)), 0)::BIGINT AS payload_bytes,
+    min(record_offset) AS first_offset, max(record_offset) AS last_offset,
+    coalesce(sum(gap), 0)::BIGINT AS missing_offsets,
+    min(appended_at) AS first_appended_at, max(appended_at) AS last_appended_at
+FROM (
+    SELECT *, record_offset - 1
+        - lag(record_offset) OVER (PARTITION BY topic, shard_no ORDER BY record_offset) AS gap
+    FROM topic_records
+)
+GROUP BY topic, shard_no
+"""

@@ -17,7 +17,7 @@ from viewtide.session import cached, limit, pin
 from viewtide.sources.datasets import read_dataset
 
 DAMPING = 0.85
-ITERATIONS_PER_PIN = 4
+ITERATIONS_PER_PIN = 2
 
 _MASK_BITS = 64
 
@@ -112,19 +112,26 @@ def _page_rank(tags: DataFrame, members: DataFrame, iterations: int) -> tuple[Da
     """
     size, lone_tags = tags.agg(F.count("*"), F.count_if(F.col("strength") == 0)).first()
     size = max(size, 1)
+
+    def renewed(lone_score):
+        return (1 - DAMPING + DAMPING * lone_tags * lone_score) / size
+
     lone_score = 1 / size
     profile = ["tag_no", "sets", "strength"]
-    scores = tags.where(F.col("strength") > 0).select(*profile, F.lit(lone_score).alias("score"))
+    scores = tags.where(F.col("strength") > 0).select(*profile)
+    # As a column rather than a literal, ``lone`` lets all iterations share their generated code.
+    scores = scores.withColumns(dict.fromkeys(("score", "lone"), F.lit(lone_score)))
     is_small = fits_broadcast(scores)
     rows_per_salt = limit(tags.sparkSession, "rowsPerSalt")
     salts = F.lit(1) if is_small else F.ceil(F.col("sets") / rows_per_salt)
     members = members.withColumn("salt", F.pmod(F.hash("set_no"), salts))
     received = F.col("videos") * (F.sum("gift").over(Window.partitionBy("set_no")) - F.col("gift"))
+    lone = renewed(F.max("lone"))
 
     for done in range(1, iterations + 1):
-        lone_score = (1 - DAMPING + DAMPING * lone_tags * lone_score) / size
         gifts = scores.select(
             "tag_no",
+            "lone",
             (F.col("score") / F.col("strength")).alias("gift"),
             F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
         )
@@ -132,8 +139,9 @@ def _page_rank(tags: DataFrame, members: DataFrame, iterations: int) -> tuple[Da
             members.join(F.broadcast(gifts) if is_small else gifts, ["tag_no", "salt"])
             .withColumn("received", received)
             .groupBy(*profile)
-            .agg((lone_score + DAMPING * F.sum("received")).alias("score"))
+            .agg((lone + DAMPING * F.sum("received")).alias("score"), lone.alias("lone"))
         )
+        lone_score = renewed(lone_score)
         if done % ITERATIONS_PER_PIN == 0:
             scores = pin(scores)
     return scores.select("tag_no", "score"), lone_score

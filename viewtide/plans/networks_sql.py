@@ -1,4 +1,4 @@
-"""What the network jobs return, in DuckDB's SQL. It lists every pair, so it suits small tables only."""
+"""What the network jobs return, in DuckDB's SQL. Listing every pair suits only small tables."""
 
 from viewtide.functions.fragments_sql import TAGS
 

@@ -154,6 +154,7 @@ def discover_videos(
     data_dir: str,
     out_dir: str | None = None,
     phrases: Sequence[str] = (),
+    always: Sequence[str] = (),
     now: Instant = defaults.FEED_NOW,
     hours: int = 24,
     limit: int = 50,
@@ -161,12 +162,16 @@ def discover_videos(
     """Choose the videos of a collection cycle: the newest recent matches of each search phrase.
 
     The list goes to ``videos_to_poll``. ``phrases``, numbered from 1, stand in for the stored ones.
+    The video ids in ``always`` are on the list in any case, without a term.
     """
     if phrases:
         terms = spark.createDataFrame(list(enumerate(phrases, 1)), schemas.SEARCH_TERMS)
     else:
         terms = read_dataset(spark, data_dir, "search_terms")
     chosen = newest_matches(read_dataset(spark, data_dir, "snapshots"), terms, now, hours, limit)
+    if always:
+        watched = spark.createDataFrame([(video_id,) for video_id in always], "video_id string")
+        chosen = chosen.unionByName(watched, allowMissingColumns=True)
     return write_result(chosen, output_folder(spark, out_dir), "videos_to_poll")
 
 

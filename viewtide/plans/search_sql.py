@@ -42,7 +42,8 @@ postings AS (
     GROUP BY term_id, video_id
 )
 SELECT term_id, video_id,
-    row_number() OVER (PARTITION BY term_id ORDER BY round(score, 6) DESC, video_id)::INT AS rank_no,
+    row_number() OVER (PARTITION BY term_id ORDER BY round(score, 6) DESC, video_id)::INT
+        AS rank_no,
     score
 FROM scores QUALIFY rank_no <= 10
 """

@@ -10,7 +10,7 @@ from viewtide.functions.times import calendar_start, period_start, utc_date
 from viewtide.operators.joins import lookup_join
 from viewtide.session import output_folder, pin
 from viewtide.sources.datasets import read_dataset
-from viewtide.sources.tables import KeyedTable
+from viewtide.sources.layouts import open_table
 
 # 2^14 HyperLogLog buckets: 16 KB a sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -38,7 +38,8 @@ def estimate_tracked(sketches: DataFrame, grain: str) -> DataFrame:
     if grain == "all":
         periods = sketches.agg(F.lit(None).cast("timestamp").alias("period_start"), *figures)
     else:
-        periods = sketches.groupBy(calendar_start("hour", grain).alias("period_start")).agg(*figures)
+        period = calendar_start("hour", grain).alias("period_start")
+        periods = sketches.groupBy(period).agg(*figures)
     return periods.select(F.lit(grain).alias("grain"), "*")
 
 
@@ -85,11 +86,10 @@ def approx_tracked_counts(
     The hours of these snapshots replace their rows in ``hourly_sketches``. Estimates come from that
     table alone, so they also cover hours whose snapshots are gone.
     """
-    sketches = hourly_sketches(read_dataset(spark, data_dir, "snapshots"))
-    path = f"{output_folder(spark, out_dir)}/hourly_sketches"
-    table = KeyedTable(spark, path, sketches.schema, key=("hour",))
-    table.upsert(sketches)
-    hours, days, overall = (estimate_tracked(table.read(), grain) for grain in ("hour", "day", "all"))
+    table = open_table(spark, output_folder(spark, out_dir), "hourly_sketches")
+    table.upsert(hourly_sketches(read_dataset(spark, data_dir, "snapshots")))
+    sketches = table.read()
+    hours, days, overall = (estimate_tracked(sketches, grain) for grain in ("hour", "day", "all"))
     return hours.union(days).union(overall)
 
 

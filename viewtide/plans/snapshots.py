@@ -33,7 +33,7 @@ def channel_title() -> Column:
 
 
 def flatten(snapshots: DataFrame, *keep: str) -> DataFrame:
-    """The analysis table: labels, counters, event time and engagement, after the ``keep`` columns."""
+    """The analysis table: the ``keep`` columns, labels, counters, event time and engagement."""
     return snapshots.select(
         *keep,
         "video_id",

@@ -10,7 +10,8 @@ from viewtide.operators.joins import with_outcome
 from viewtide.operators.ranking import latest_per_group
 from viewtide.plans.snapshots import ARRIVAL_ORDER, COUNTERS, channel_id, identified
 from viewtide.session import output_folder
-from viewtide.sources.datasets import ARRIVAL, read_dataset, working_copy
+from viewtide.sources.datasets import read_dataset, working_copy
+from viewtide.sources.layouts import ARRIVAL
 
 
 def current_videos(arrivals: DataFrame) -> DataFrame:

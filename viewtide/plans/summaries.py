@@ -59,11 +59,9 @@ def engagement_buckets(snapshots: DataFrame, sizes: Sequence[str]) -> DataFrame:
         F.sum(engagement_ratio()).alias("ratio_sum"),
         F.count(engagement_ratio()).alias("ratio_count"),
     )
-    buckets = (
-        F.struct(F.lit(size).alias("bucket_size"), calendar_start("hour", size).alias("bucket_start"))
-        for size in dict.fromkeys(sizes)
-    )
-    return hours.select("*", F.inline(F.array(*buckets))).groupBy("bucket_size", "bucket_start").agg(
+    bucket, sizes = ("bucket_size", "bucket_start"), sorted(set(sizes))
+    buckets = F.array(*(F.struct(F.lit(size), calendar_start("hour", size)) for size in sizes))
+    return hours.select("*", F.inline(buckets).alias(*bucket)).groupBy(*bucket).agg(
         F.sum("readings").alias("doc_count"),
         F.try_divide(F.sum("ratio_sum"), F.sum("ratio_count")).alias("avg_engagement"),
     )

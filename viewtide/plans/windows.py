@@ -126,7 +126,7 @@ def channel_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_hourly_by_video(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one row per channel and hour in which each video weighs the same, however often polled."""
+    """Give channel hours in which each video weighs the same, however often it was polled."""
     group = ("channel_id", "video_id")
     readings = flatten(read_dataset(spark, data_dir, "snapshots")).where(all_present(*group))
     return video_hours(readings, group).groupBy("channel_id", "window_start").agg(

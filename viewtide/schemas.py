@@ -75,14 +75,8 @@ CHANNEL_ITEM = record(statistics=all_of(TEXT, "subscriberCount", "videoCount", "
 # Incoming feeds.
 
 SNAPSHOTS = record(record(snapshot_id=COUNT, received_at=TIME), VIDEO_DETAILS, polled_at=TIME)
-TOPIC_RECORDS = record(
-    topic=TEXT,
-    shard_no=COUNT,
-    record_offset=COUNT,
-    appended_at=TIME,
-    record_key=T.BinaryType(),
-    payload=T.BinaryType(),
-)
+RECORD_PLACE = record(topic=TEXT, shard_no=COUNT, record_offset=COUNT, appended_at=TIME)
+TOPIC_RECORDS = record(RECORD_PLACE, all_of(T.BinaryType(), "record_key", "payload"))
 API_RESPONSES = record(poll_id=COUNT, endpoint=TEXT, resource_id=TEXT, fetched_at=TIME, body=TEXT)
 SEARCH_TERMS = record(term_id=COUNT, phrase=TEXT)
 
@@ -92,6 +86,16 @@ VIDEOS = record(VIDEO_DETAILS, last_updated=TIME)
 CHANNELS = record(all_of(TEXT, "channel_id", "title"), CHANNEL_COUNTERS, last_updated=TIME)
 VIDEO_HISTORY = record(video_id=TEXT, polled_at=TIME, statistics=STATISTICS)
 
+# What is kept of a video's readings in a time window, such that two windows can be combined.
+
+SUMMARY = record(
+    all_of(COUNT, "least_views", "least_likes", "least_comments"),
+    all_of(COUNT, "total_views", "total_likes", "total_comments"),
+    ratio_sum=FIGURE,
+    ratio_count=COUNT,
+    data_points=COUNT,
+)
+
 # Documents, whose times are still text, and the search indexes made from them.
 
 VIDEO_LABELS = all_of(TEXT, "video_id", "title", "channel_id", "channel_title", "publish_date")

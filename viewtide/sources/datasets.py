@@ -9,10 +9,10 @@ from pyspark.sql import types as T
 
 from viewtide import schemas
 from viewtide.functions.times import utc_date
-from viewtide.schemas import COUNT, DATE, TEXT, TIME, record
 from viewtide.session import limit
 from viewtide.sources import folders
-from viewtide.sources.tables import KeyedTable, Table
+from viewtide.sources.layouts import LAYOUTS, open_table
+from viewtide.sources.tables import Table
 
 SCHEMAS = {
     "snapshots": schemas.SNAPSHOTS,
@@ -29,44 +29,37 @@ SCHEMAS = {
     "channel_analytics": schemas.CHANNEL_ANALYTICS,
 }
 
-# A current-state row remembers when and where it arrived, so that batches may come in any order.
-ARRIVAL = record(arrived_at=TIME, arrival_shard=COUNT, arrival_no=COUNT)
-
-
-def open_table(spark: SparkSession, folder: str, name: str) -> Table:
-    """The maintained table of a dataset, whether or not it exists yet."""
-    path, schema = f"{folder}/{name}", SCHEMAS[name]
-    by_arrival = tuple(ARRIVAL.names)
-    match name:
-        case "videos":
-            stored = record(schema, ARRIVAL, last_updated_text=TEXT)
-            return KeyedTable(spark, path, stored, key=("video_id",), precedence=by_arrival)
-        case "channels":
-            stored = record(schema, ARRIVAL)
-            return KeyedTable(spark, path, stored, key=("channel_id",), precedence=by_arrival)
-        case "video_history":
-            return Table(spark, path, record(schema, poll_date=DATE), partition_by="poll_date")
-        case "video_analytics" | "channel_analytics":
-            return KeyedTable(spark, path, schema, key=("doc_id",))
-    return Table(spark, path, schema)
-
 
 def find_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """A dataset with its declared schema, or None if the folder lacks it."""
-    table = open_table(spark, folder, name)
-    if table.exists():
+    if name in LAYOUTS and (table := open_table(spark, folder, name)).exists():
         return table.read().select(*SCHEMAS[name].names)
     if folders.exists(spark, path := f"{folder}/{name}.parquet"):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+        return spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].names)
     return None
 
 
-def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A dataset with its declared schema."""
+def read_dataset(
+    spark: SparkSession, folder: str, name: str, spread_by: str | None = None
+) -> DataFrame:
+    """A dataset with its declared schema.
+
+    Name a column in ``spread_by`` before costly work on each row; see ``spread``.
+    """
     rows = find_dataset(spark, folder, name)
     if rows is None:
         raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor a table {name}")
-    return rows
+    return spread(rows, rows, spread_by) if spread_by else rows
+
+
+def spread(rows: DataFrame, scan: DataFrame, by: str) -> DataFrame:
+    """Deal ``rows`` to all cores if their file ``scan`` would leave most of those idle.
+
+    JSON compresses so well that one file split can hold minutes of decoding. A large dataset has
+    splits enough and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() < cores else rows
 
 
 def working_copy(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> Table:
@@ -103,5 +96,12 @@ def stream_files(
 
 
 def write_result(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Make ``rows`` the new content of the table ``name``, and return them as written."""
+    """Make ``rows`` the new version of a result that is rebuilt whole; return them as written."""
     return Table(rows.sparkSession, f"{folder}/{name}", rows.schema).replace(rows)
+
+
+def read_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Whatever a job has written under ``name``: a maintained table or a rebuilt result."""
+    if name in LAYOUTS:
+        return open_table(spark, folder, name).read()
+    return spark.read.parquet(folders.last_finished(spark, f"{folder}/{name}"))

@@ -20,11 +20,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` whose writing came to its end."""
-    store, markers = _locate(spark, f"{parent}/*/{DONE_MARKER}")
-    found = store.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
+def list_names(spark: SparkSession, parent: str) -> list[str]:
+    """The sorted names of what ``parent`` holds; none if it does not exist."""
+    store, location = _locate(spark, parent)
+    entries = store.listStatus(location) if store.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the writing of a folder came to its end."""
+    return exists(spark, f"{folder}/{DONE_MARKER}")
+
+
+def last_finished(spark: SparkSession, parent: str) -> str:
+    """The path of the finished folder in ``parent`` whose name sorts last."""
+    for name in reversed(list_names(spark, parent)):
+        if is_finished(spark, f"{parent}/{name}"):
+            return f"{parent}/{name}"
+    raise FileNotFoundError(f"nothing has been written to {parent}")
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:

@@ -15,9 +15,6 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
     folders.mark_finished(spark, version)
 
 
-def newest_model(spark: SparkSession, folder: str) -> str:
-    """The path of the last version that was saved in full."""
-    versions = folders.finished_folders(spark, folder)
-    if not versions:
-        raise FileNotFoundError(f"no model has been saved in {folder}")
-    return f"{folder}/{versions[-1]}"
+def load_model(spark: SparkSession, kind: type[Model], folder: str) -> Model:
+    """The last version that was saved in full."""
+    return kind.load(folders.last_finished(spark, folder))

@@ -19,16 +19,17 @@ from viewtide import schemas
 from viewtide.functions.columns import all_true
 from viewtide.sources import folders
 
-# This many upserts of like span are folded into one, which keeps the number of folders to read
+# This many commits of like span are folded into one, which keeps the number of folders to read
 # logarithmic in the number of writes.
 FOLD_SIZE = 16
 
+_EMPTY = "created.empty"
 _COMMIT_NAME = re.compile(r"commit=(?P<last>\d+)-(?P<first>\d+)-[0-9a-f]+-(?P<label>[\w.-]*)")
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished folder. It stands for the writes numbered ``first`` to ``last``."""
+    """A folder of a table. It stands for the writes numbered ``first`` to ``last``."""
 
     name: str
     first: int
@@ -39,6 +40,9 @@ class Commit:
     def span(self) -> int:
         return self.last - self.first + 1
 
+    def covers(self, other: "Commit") -> bool:
+        return self.first <= other.first and other.last <= self.last
+
 
 @dataclass(frozen=True)
 class Table:
@@ -62,14 +66,20 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written."""
-        return self._resolve(self._live())
+        return self._resolve([commit for commit in self._live() if commit.label != _EMPTY])
+
+    def matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in ``key``, with the same columns.
 
-    def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The current rows of only those date partitions that ``rows`` fall into."""
-        if not self.partition_by or not self.exists():
-            return self.read()
-        dates = rows.agg(F.collect_set(self.partition_by)).first()[0]
-        return self.read().where(F.col(self.partition_by).isin(dates))
+        Only the date folders that ``rows`` fall into are read. Cache ``rows``: they are computed
+        here first, so that Spark plans the join from their real size.
+        """
+        stored = self.read()
+        if self.exists():
+            dates = rows.agg(F.collect_set(self.partition_by or F.lit(0))).first()[0]
+            if self.partition_by:
+                stored = stored.where(F.col(self.partition_by).isin(dates))
+        return _filter_keys(stored, rows, key, "left_semi").select(*rows.columns)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows without touching the stored ones, and return them as written."""
@@ -78,6 +88,13 @@ class Table:
         number = _next_number(live)
         return self._resolve(done or [self._commit(rows, number, number, label)])
 
+    def append_batch(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """``append`` for a writer that comes often: now and then it also folds recent commits."""
+        written = self.append(rows, label)
+        while len(tail := self._live()[-FOLD_SIZE:]) == FOLD_SIZE and tail[0].span <= tail[-1].span:
+            self._fold(tail)
+        return written
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         return self._resolve([self._commit(rows, 0, _next_number(self._live()), "")])
@@ -86,7 +103,10 @@ class Table:
         """Start the table, empty or as a copy of ``rows`` with null for the columns they lack."""
         if not self.exists():
             empty = self.read()
-            self.replace(empty if rows is None else empty.unionByName(rows, True))
+            if rows is None:
+                self.append(empty, _EMPTY)
+            else:
+                self.append(empty.unionByName(rows, allowMissingColumns=True))
 
     def compact(self) -> None:
         """Rewrite the table as one commit with the same rows."""
@@ -94,19 +114,27 @@ class Table:
             self._fold(live)
 
     def superseded_folders(self) -> list[str]:
-        """Commits that no longer count. They may be removed once their readers are done."""
-        live = set(self._live())
-        return [f"{self.path}/{commit.name}" for commit in self._commits() if commit not in live]
+        """Folders that no longer count, or never did. They may go once their readers are done."""
+        live = self._live()
+        return [
+            self._folder(commit)
+            for commit in self._commits()
+            if commit not in live and any(other.covers(commit) for other in live)
+        ]
+
+    def _folder(self, commit: Commit) -> str:
+        return f"{self.path}/{commit.name}"
 
     def _commits(self) -> list[Commit]:
-        names = map(_COMMIT_NAME.fullmatch, folders.finished_folders(self.spark, self.path))
+        names = map(_COMMIT_NAME.fullmatch, folders.list_names(self.spark, self.path))
         return [Commit(n[0], int(n["first"]), int(n["last"]), n["label"]) for n in names if n]
 
     def _live(self) -> list[Commit]:
-        """The commits that no wider one stands in for, oldest first."""
+        """The finished commits that no wider one stands in for, oldest first."""
         live: list[Commit] = []
         for commit in sorted(self._commits(), key=lambda c: (c.last, c.span), reverse=True):
-            if not live or commit.last < live[-1].first:
+            is_needed = not live or commit.last < live[-1].first
+            if is_needed and folders.is_finished(self.spark, self._folder(commit)):
                 live.append(commit)
         return live[::-1]
 
@@ -131,7 +159,7 @@ class Table:
         if not commits:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{commit.name}" for commit in commits))
+        return reader.parquet(*map(self._folder, commits))
 
     def _resolve(self, commits: Sequence[Commit]) -> DataFrame:
         return self._scan(commits).select(*self.schema.names)
@@ -145,37 +173,25 @@ class KeyedTable(Table):
     a key value like any other.
     """
 
-    key: tuple[str, ...]
-    precedence: tuple[str, ...] = ()
+    key: Sequence[str]
+    precedence: Sequence[str] = ()
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Insert or replace the keys of ``rows``, and return those rows as written."""
-        written = self.append(rows, label)
-        while len(tail := self._live()[-FOLD_SIZE:]) == FOLD_SIZE and tail[0].span <= tail[-1].span:
-            self._fold(tail)
-        return written
-
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with ``rows``, with the columns of ``rows``."""
-        return self._filter_keys(self.read_beside(rows), rows, "left_semi").select(*rows.columns)
+        return self.append_batch(rows, label)
 
     def _resolve(self, commits: Sequence[Commit]) -> DataFrame:
         if len(commits) < 2:
             return super()._resolve(commits)
         # The oldest commit is the large one: it is filtered by the changed keys and never ranked.
         base, changes = self._scan(commits[:1]), self._scan(commits[1:])
-        untouched = self._filter_keys(base, changes, "left_anti")
+        untouched = _filter_keys(base, changes, self.key, "left_anti")
         if self.precedence:
-            changes = changes.unionByName(self._filter_keys(base, changes, "left_semi"))
+            changes = changes.unionByName(_filter_keys(base, changes, self.key, "left_semi"))
         if self.precedence or len(commits) > 2:
             changes = self._winners(changes)
         return untouched.unionByName(changes).select(*self.schema.names)
 
-    def _filter_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        keys = others.select(*(F.col(name).alias(f"_{name}") for name in self.key))
-        same = all_true(F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key)
-        return rows.join(keys, same, how)
-
     def _winners(self, versions: DataFrame) -> DataFrame:
         # Naming the partition column lets a filter on it pass through the window.
         group = [*self.key, self.partition_by] if self.partition_by else self.key
@@ -184,5 +200,10 @@ class KeyedTable(Table):
         return versions.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def _filter_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    keys = others.select(*(F.col(name).alias(f"_{name}") for name in key))
+    return rows.join(keys, all_true(F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key), how)
+
+
 def _next_number(live: Sequence[Commit]) -> int:
     return live[-1].last + 1 if live else 0

@@ -11,8 +11,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtide.functions.columns import IDS_PER_PARTITION
 from viewtide.session import limit
-from viewtide.sources.datasets import read_dataset, stream_dataset
+from viewtide.sources.datasets import read_dataset, spread, stream_dataset
 
 RAW_TOPIC = "raw_stats"
 PROCESSING_TOPIC = "stats_for_processing"
@@ -26,8 +27,6 @@ BROKER_TOPICS = (
     "local-connect-status",
 )
 
-_ROWS_PER_ID_RANGE = 1 << 33
-
 
 @dataclass(frozen=True)
 class FolderTopics:
@@ -38,14 +37,16 @@ class FolderTopics:
 
     def read(self, topics: Sequence[str] = ()) -> DataFrame:
         """The records now in ``topics``, or in all topics if none is named."""
-        return _of_topics(read_dataset(self.spark, self.folder, "topic_records"), topics)
+        records = self._scan(topics)
+        return spread(records, records, by="record_offset")
 
     def subscribe(
         self, topics: Sequence[str] = (), since: datetime | None = None, paced: bool = False
     ) -> DataFrame:
         """The same records as a stream, from their start or from an instant on."""
-        records = _of_topics(stream_dataset(self.spark, self.folder, "topic_records", paced), topics)
-        return records.where(F.col("appended_at") >= since) if since else records
+        log = stream_dataset(self.spark, self.folder, "topic_records", paced)
+        records = _of_topics(log.where(F.col("appended_at") >= since) if since else log, topics)
+        return spread(records, self._scan(topics), by="record_offset")
 
     def publish(self, messages: DataFrame) -> None:
         """Append ``(topic, payload)`` rows as unkeyed records; each task writes its own shard.
@@ -54,7 +55,7 @@ class FolderTopics:
         records a second, so they rise from call to call without a look at the log.
         """
         now = F.current_timestamp()
-        place = F.monotonically_increasing_id() % _ROWS_PER_ID_RANGE
+        place = F.monotonically_increasing_id() % IDS_PER_PARTITION
         records = messages.select(
             "topic",
             F.spark_partition_id().cast("bigint").alias("shard_no"),
@@ -65,6 +66,9 @@ class FolderTopics:
         )
         records.write.parquet(f"{self.folder}/topic_records.parquet", "append", "topic")
 
+    def _scan(self, topics: Sequence[str]) -> DataFrame:
+        return _of_topics(read_dataset(self.spark, self.folder, "topic_records"), topics)
+
 
 @dataclass(frozen=True)
 class KafkaTopics:

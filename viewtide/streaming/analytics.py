@@ -5,82 +5,59 @@ window stays open for ``lateness`` after the newest poll seen; then its state is
 in the table is final.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from viewtide import defaults, schemas
-from viewtide.functions.times import Instant
+from viewtide.functions.times import Instant, utc_date
 from viewtide.plans import windows
 from viewtide.plans.collection import collect_snapshots
 from viewtide.plans.dashboard import rank_titles
 from viewtide.plans.messages import decode_snapshots
 from viewtide.plans.snapshots import flatten
 from viewtide.session import output_folder
-from viewtide.sources.tables import KeyedTable
-from viewtide.sources.topics import PROCESSING_TOPIC, open_topics
+from viewtide.sources.layouts import open_table
+from viewtide.sources.topics import PROCESSING_TOPIC, Topics, open_topics
 from viewtide.streaming.runner import await_streams, progress_folder, start_stream, starting_point
 
 
-@dataclass(frozen=True)
-class HourlyTable:
-    """A result table and how it follows from flat readings.
+def _video_entries(readings: DataFrame) -> DataFrame:
+    return windows.video_entries(windows.video_hours(readings))
 
-    Its key is the hour and the whole ``group``, since several groups can share a ``doc_id``.
-    """
 
-    name: str
-    schema: T.StructType
-    group: tuple[str, ...]
-    aggregate: Callable[[DataFrame], DataFrame]
+def _channel_entries(readings: DataFrame) -> DataFrame:
+    return windows.channel_entries(windows.channel_hours(readings))
 
-    def open(self, spark: SparkSession, out_dir: str) -> KeyedTable:
-        """The table in ``out_dir``, whether or not it exists yet."""
-        key = ("window_start", *self.group)
-        return KeyedTable(spark, f"{out_dir}/{self.name}", self.schema, key=key)
 
-
-VIDEO_HOURS = HourlyTable(
-    "video_hours",
-    schemas.VIDEO_ANALYTICS,
-    windows.VIDEO_GROUP,
-    lambda readings: windows.video_entries(windows.video_hours(readings)),
-)
-CHANNEL_HOURS = HourlyTable(
-    "channel_hours",
-    schemas.CHANNEL_ANALYTICS,
-    windows.CHANNEL_GROUP,
-    lambda readings: windows.channel_entries(windows.channel_hours(readings)),
-)
+HOURLY_TABLES = {"video_hours": _video_entries, "channel_hours": _channel_entries}
 
 
 def maintain_hourly_tables(
-    spark: SparkSession,
-    results: Sequence[HourlyTable],
-    data_dir: str,
+    names: Sequence[str],
+    topics: Topics,
     out_dir: str | None,
     start: Instant,
     lateness: str,
-    brokers: str | None,
     every: str | None,
 ) -> list[DataFrame]:
-    """Run a stream per result table side by side, each with its own progress; return the tables."""
+    """Run a stream per named table side by side, each with its own progress; return the tables."""
+    spark = topics.spark
     out_dir = output_folder(spark, out_dir)
-    topics = open_topics(spark, data_dir, brokers)
-    streams = []
-    for result in results:
-        table, progress_dir = result.open(spark, out_dir), progress_folder(out_dir, result.name)
+
+    def start_one(name: str) -> StreamingQuery:
+        table, progress_dir = open_table(spark, out_dir, name), progress_folder(out_dir, name)
         table.create_if_absent()
         records = topics.subscribe([PROCESSING_TOPIC], starting_point(spark, start, progress_dir))
         readings = flatten(decode_snapshots(records)).withWatermark("event_timestamp", lateness)
-        changed = result.aggregate(readings)
-        streams.append(start_stream(changed, progress_dir, table.upsert, every, "update"))
-    await_streams(*streams)
-    return [result.open(spark, out_dir).read() for result in results]
+        changed = HOURLY_TABLES[name](readings).withColumn("window_date", utc_date("window_start"))
+        return start_stream(changed, progress_dir, table.upsert, every, stateful_mode="update")
+
+    await_streams(map(start_one, names))
+    return [open_table(spark, out_dir, name).read() for name in names]
 
 
 def stream_video_analytics(
@@ -93,9 +70,8 @@ def stream_video_analytics(
     every: str | None = None,
 ) -> DataFrame:
     """Consume the processing topic and maintain ``video_hours``: hourly growth and engagement."""
-    (table,) = maintain_hourly_tables(
-        spark, [VIDEO_HOURS], data_dir, out_dir, start, lateness, brokers, every
-    )
+    topics = open_topics(spark, data_dir, brokers)
+    (table,) = maintain_hourly_tables(["video_hours"], topics, out_dir, start, lateness, every)
     return table.select(
         "doc_id",
         *windows.VIDEO_GROUP,
@@ -115,9 +91,8 @@ def stream_channel_analytics(
     every: str | None = None,
 ) -> DataFrame:
     """Consume the processing topic and maintain ``channel_hours``: hourly averages."""
-    (table,) = maintain_hourly_tables(
-        spark, [CHANNEL_HOURS], data_dir, out_dir, start, lateness, brokers, every
-    )
+    topics = open_topics(spark, data_dir, brokers)
+    (table,) = maintain_hourly_tables(["channel_hours"], topics, out_dir, start, lateness, every)
     bounds = ("window_start", "window_end")
     return table.select("doc_id", *windows.CHANNEL_GROUP, *bounds, *schemas.CHANNEL_FIGURES.names)
 
@@ -132,18 +107,16 @@ def stream_hourly_analytics(
     every: str | None = None,
 ) -> DataFrame:
     """Run the video and the channel stream side by side, and report what each table covers."""
-    results = (VIDEO_HOURS, CHANNEL_HOURS)
-    tables = maintain_hourly_tables(
-        spark, results, data_dir, out_dir, start, lateness, brokers, every
-    )
+    topics = open_topics(spark, data_dir, brokers)
+    tables = maintain_hourly_tables(list(HOURLY_TABLES), topics, out_dir, start, lateness, every)
     reports = (
         table.agg(
-            F.lit(result.name).alias("table_name"),
+            F.lit(name).alias("table_name"),
             F.count("*").alias("entries"),
             F.min("window_start").alias("covered_from"),
             F.max("window_end").alias("covered_to"),
         )
-        for result, table in zip(results, tables)
+        for name, table in zip(HOURLY_TABLES, tables)
     )
     return reduce(DataFrame.union, reports)
 

@@ -10,8 +10,9 @@ from viewtide.operators.joins import lookup_join
 from viewtide.plans.collection import answer_items
 from viewtide.session import output_folder, pin
 from viewtide.sources.datasets import read_dataset, stream_dataset
+from viewtide.sources.layouts import open_table
 from viewtide.sources.tables import Table
-from viewtide.streaming.runner import await_streams, progress_folder, start_stream
+from viewtide.streaming.runner import stream_into
 
 MAX_WAIT_SECONDS = 60
 
@@ -22,7 +23,7 @@ _STREAMED, _SETTLED = "streamed", "settled"
 def pair_answers(responses: DataFrame, lateness: str = defaults.LATENESS) -> DataFrame:
     """Each video answer with the channel answer of its poll, if that followed in time.
 
-    On a stream, the time bound and the watermarks let Spark free an answer once no partner can come.
+    On a stream, the time bound and watermarks let Spark free an answer once no partner can come.
     """
     statistics = F.get(answer_items(schemas.CHANNEL_ITEM), 0)["statistics"]
     videos = responses.where(F.col("endpoint") == "videos").select(
@@ -71,18 +72,15 @@ def stream_channel_lookup(
     With ``settle``, a run ends by writing the answers that still wait for a partner. Turn it off
     when more of the feed will follow, so that they can meet theirs in the next run.
     """
-    out_dir = output_folder(spark, out_dir)
-    pairs = pair_answers(stream_dataset(spark, data_dir, "api_responses"), lateness)
-    schema = schemas.record(pairs.schema, origin=schemas.TEXT)
-    table = Table(spark, f"{out_dir}/paired_answers", schema, partition_by="origin")
+    table = open_table(spark, output_folder(spark, out_dir), "paired_answers")
     settled = table.read().where(F.col("origin") == _SETTLED)
 
     def write(batch: DataFrame, label: str) -> None:
         unwritten = batch.join(settled, "poll_id", "left_anti")
-        table.append(unwritten.withColumn("origin", F.lit(_STREAMED)), label)
+        table.append_batch(unwritten.withColumn("origin", F.lit(_STREAMED)), label)
 
-    progress_dir = progress_folder(out_dir, "paired_answers")
-    await_streams(start_stream(pairs, progress_dir, write, every, stateful_mode="append"))
+    pairs = pair_answers(stream_dataset(spark, data_dir, "api_responses"), lateness)
+    stream_into(pairs, table, every, write, stateful_mode="append")
     if settle:
         settle_waiting(read_dataset(spark, data_dir, "api_responses"), table)
     return table.read().drop("origin")

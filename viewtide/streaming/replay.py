@@ -15,11 +15,11 @@ from viewtide.functions.times import Instant, as_instant
 from viewtide.plans import windows
 from viewtide.plans.snapshots import flatten
 from viewtide.session import output_folder
-from viewtide.sources.datasets import open_table, read_dataset, stream_dataset
-from viewtide.sources.tables import KeyedTable
+from viewtide.sources.datasets import read_dataset, stream_dataset
+from viewtide.sources.layouts import open_table
 from viewtide.sources.topics import RAW_TOPIC, open_topics
-from viewtide.streaming.runner import await_streams, progress_folder, start_stream
-from viewtide.streaming.store import store_snapshot_stream
+from viewtide.streaming.runner import stream_into
+from viewtide.streaming.store import run_store
 
 
 def deliver(feed: DataFrame, arrival: str, stops: Sequence[Instant], path: str) -> Iterator[int]:
@@ -41,12 +41,8 @@ def follow_video_windows(
     """
     readings = flatten(stream_dataset(spark, data_dir, "snapshots"))
     hours = windows.video_hours(readings.withWatermark("event_timestamp", lateness), ["video_id"])
-    key = ("window_start", "video_id")
-    changed = hours.select(*key, "data_points", "total_views", "views_growth")
-    table = KeyedTable(spark, f"{out_dir}/watermarked_windows", changed.schema, key=key)
-    progress_dir = progress_folder(out_dir, "watermarked_windows")
-    await_streams(start_stream(changed, progress_dir, table.upsert, stateful_mode="update"))
-    return table.read()
+    table = open_table(spark, out_dir, "watermarked_windows")
+    return stream_into(hours.select(*table.schema.names), table, stateful_mode="update")
 
 
 def stream_late_snapshots(
@@ -56,7 +52,7 @@ def stream_late_snapshots(
     stops: Sequence[Instant] = defaults.WINDOW_STOPS,
     lateness: str = defaults.LATENESS,
 ) -> DataFrame:
-    """Keep hourly video windows across restarts, taking in late snapshots only within ``lateness``."""
+    """Keep hourly video windows across restarts, dropping snapshots that come too late."""
     out_dir = output_folder(spark, out_dir)
     feed = read_dataset(spark, data_dir, "snapshots")
     feed = feed.select("received_at", "video_id", "polled_at", "statistics")
@@ -77,7 +73,7 @@ def store_stream_restart(
     feed = open_topics(spark, data_dir).read([RAW_TOPIC])
     landing = f"{out_dir}/landing"
     for _ in deliver(feed, "appended_at", stops, f"{landing}/topic_records.parquet"):
-        store_snapshot_stream(spark, landing, out_dir)
+        run_store(open_topics(spark, landing), landing, out_dir)
 
     history = open_table(spark, out_dir, "video_history").read()
     videos = open_table(spark, out_dir, "videos").read()

@@ -1,7 +1,7 @@
 """Starting a stream that writes to tables exactly once, and waiting for it."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewtide.functions.times import Instant, as_instant
 from viewtide.session import cached
 from viewtide.sources import folders
+from viewtide.sources.tables import Table
 
 WriteBatch = Callable[[DataFrame, str], object]
 
@@ -19,6 +20,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _START_FORMAT = "%Y%m%dT%H%M%S.%f"
@@ -59,15 +61,29 @@ def start_stream(
         return writer.option("checkpointLocation", progress_dir).start()
 
 
-def await_streams(*streams: StreamingQuery) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
-    try:
-        running = list(streams)
+def await_streams(streams: Iterable[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, or fails to start, stop the others."""
+    with ExitStack() as stack:
+        running = []
+        for stream in streams:
+            stack.callback(stream.stop)
+            running.append(stream)
         while running:
             running = [stream for stream in running if not stream.awaitTermination(1)]
-    finally:
-        for stream in streams:
-            stream.stop()
+
+
+def stream_into(
+    rows: DataFrame,
+    table: Table,
+    every: str | None = None,
+    write_batch: WriteBatch | None = None,
+    stateful_mode: str | None = None,
+) -> DataFrame:
+    """Run a stream into one table, by default writing its batches as they are; return the table."""
+    out_dir, _, name = table.path.rpartition("/")
+    write = write_batch or table.append_batch
+    await_streams([start_stream(rows, progress_folder(out_dir, name), write, every, stateful_mode)])
+    return table.read()
 
 
 def starting_point(spark: SparkSession, start: Instant, progress_dir: str) -> datetime | None:
@@ -81,9 +97,9 @@ def starting_point(spark: SparkSession, start: Instant, progress_dir: str) -> da
     if start != "latest":
         return as_instant(start)
     folder = f"{progress_dir}-start"
-    if not folders.finished_folders(spark, folder):
+    if not folders.list_names(spark, folder):
         folders.mark_finished(spark, f"{folder}/{datetime.now(timezone.utc):{_START_FORMAT}}")
-    return as_instant(folders.finished_folders(spark, folder)[0])
+    return as_instant(folders.list_names(spark, folder)[0])
 
 
 @contextmanager

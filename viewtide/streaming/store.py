@@ -15,13 +15,10 @@ from viewtide.plans.history import history_rows
 from viewtide.plans.state import current_channels, current_videos
 from viewtide.session import cached, output_folder, run_together
 from viewtide.sources.datasets import working_copy
+from viewtide.sources.layouts import STORE_TARGETS, open_table
 from viewtide.sources.tables import Table
-from viewtide.sources.topics import BROKER_TOPICS, RAW_TOPIC, open_topics
-from viewtide.streaming.runner import await_streams, progress_folder, start_stream
-
-TARGETS = ("videos", "channels", "video_history")
-
-_LEDGER = schemas.all_of(schemas.COUNT, "records", *TARGETS)
+from viewtide.sources.topics import BROKER_TOPICS, RAW_TOPIC, Topics, open_topics
+from viewtide.streaming.runner import await_streams, progress_folder, start_stream, stream_into
 
 
 def route_records(records: DataFrame) -> DataFrame:
@@ -44,7 +41,7 @@ def route_records(records: DataFrame) -> DataFrame:
     def has(*names: str, within: str = "spelled") -> Column:
         return is_whole | all_true(F.col(within)[name].isNotNull() for name in names)
 
-    has_channel = all_present(message.channel_info) & has(*channel_members, within="spelled_channel")
+    has_channel = message.channel_info.isNotNull() & has(*channel_members, within="spelled_channel")
     return (
         records.withColumn("message", evaluated_once(read_object(text, schemas.MESSAGE)))
         .withColumn("spelled", spelled)
@@ -73,7 +70,7 @@ def store_batch(tables: dict[str, Table], ledger: Table, batch: DataFrame, label
     def fit_for(target: str) -> DataFrame:
         return batch.where(F.col("fits")[target])
 
-    accepted = (F.count_if(F.col("fits")[target]).alias(target) for target in TARGETS)
+    accepted = (F.count_if(F.col("fits")[target]).alias(target) for target in STORE_TARGETS)
     with cached(batch):
         run_together(
             batch.sparkSession,
@@ -84,6 +81,40 @@ def store_batch(tables: dict[str, Table], ledger: Table, batch: DataFrame, label
         )
 
 
+def run_store(topics: Topics, data_dir: str, out_dir: str, every: str | None = None) -> None:
+    """Consume the raw topic into the tables of ``out_dir``, first copying any that it lacks."""
+    spark = topics.spark
+    copies = (partial(working_copy, spark, data_dir, out_dir, name) for name in STORE_TARGETS)
+    tables = dict(zip(STORE_TARGETS, run_together(spark, *copies)))
+    sizes = (_size(table).alias(name) for name, table in tables.items())
+    open_table(spark, out_dir, "store_opening").create_if_absent(spark.range(1).select(*sizes))
+
+    routed = route_records(topics.subscribe([RAW_TOPIC], paced=True))
+    write = partial(store_batch, tables, open_table(spark, out_dir, "store_ledger"))
+    await_streams([start_stream(routed, progress_folder(out_dir, "store"), write, every)])
+
+
+def store_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per table: its size at the first start and now, and the records it took and skipped since."""
+    opening = open_table(spark, out_dir, "store_opening").read()
+    ledger = open_table(spark, out_dir, "store_ledger").read()
+    reports = (
+        ledger.agg(total(name).alias("accepted"), total("records").alias("records")).select(
+            F.lit(name).alias("target"),
+            opening.select(name).scalar().alias("rows_before"),
+            "accepted",
+            (F.col("records") - F.col("accepted")).alias("skipped"),
+            _size(open_table(spark, out_dir, name)).alias("rows_after"),
+        )
+        for name in STORE_TARGETS
+    )
+    return reduce(DataFrame.union, reports)
+
+
+def _size(table: Table) -> Column:
+    return table.read().agg(F.count("*")).scalar()
+
+
 def store_snapshot_stream(
     spark: SparkSession,
     data_dir: str,
@@ -97,30 +128,8 @@ def store_snapshot_stream(
     all runs since that start.
     """
     out_dir = output_folder(spark, out_dir)
-    copies = (partial(working_copy, spark, data_dir, out_dir, target) for target in TARGETS)
-    tables = dict(zip(TARGETS, run_together(spark, *copies)))
-    opening = Table(spark, f"{out_dir}/store_opening", schemas.all_of(schemas.COUNT, *TARGETS))
-    if not opening.exists():
-        opening.replace(spark.range(1).select(*(_size(tables[n]).alias(n) for n in TARGETS)))
-    ledger = Table(spark, f"{out_dir}/store_ledger", _LEDGER)
-
-    records = open_topics(spark, data_dir, brokers).subscribe([RAW_TOPIC], paced=True)
-    write = partial(store_batch, tables, ledger)
-    await_streams(start_stream(route_records(records), progress_folder(out_dir, "store"), write, every))
-
-    reports = (
-        ledger.read()
-        .agg(total(target).alias("accepted"), total("records").alias("records"))
-        .select(
-            F.lit(target).alias("target"),
-            opening.read().select(target).scalar().alias("rows_before"),
-            "accepted",
-            (F.col("records") - F.col("accepted")).alias("skipped"),
-            _size(table).alias("rows_after"),
-        )
-        for target, table in tables.items()
-    )
-    return reduce(DataFrame.union, reports)
+    run_store(open_topics(spark, data_dir, brokers), data_dir, out_dir, every)
+    return store_report(spark, out_dir)
 
 
 def read_topics_excluding(
@@ -132,7 +141,6 @@ def read_topics_excluding(
     every: str | None = None,
 ) -> DataFrame:
     """Copy all but the excluded topics to the table ``messages``, as text where they are JSON."""
-    out_dir = output_folder(spark, out_dir)
     records = open_topics(spark, data_dir, brokers).subscribe(paced=True)
     messages = (
         records.where(~F.col("topic").isin(*excluded))
@@ -140,10 +148,5 @@ def read_topics_excluding(
         .withColumn("message", F.when(F.col("decoded"), F.col("payload").cast("string")))
         .drop("record_key", "payload")
     )
-    table = Table(spark, f"{out_dir}/messages", messages.schema)
-    await_streams(start_stream(messages, progress_folder(out_dir, "messages"), table.append, every))
-    return table.read()
-
-
-def _size(table: Table) -> Column:
-    return table.read().agg(F.count("*")).scalar()
+    table = open_table(spark, output_folder(spark, out_dir), "messages")
+    return stream_into(messages, table, every)

@@ -10,8 +10,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtide import schemas
-from viewtide.functions.columns import all_present
 from viewtide.functions.metrics import change
 from viewtide.functions.times import add_hours, period_start, utc_date
 from viewtide.operators.ranking import latest_per_group, top_per_group
@@ -19,14 +17,16 @@ from viewtide.plans import windows
 from viewtide.plans.snapshots import COUNTERS, channel_id, flatten, identified
 from viewtide.session import cached, output_folder
 from viewtide.sources.datasets import find_dataset, stream_dataset
-from viewtide.sources.tables import KeyedTable, Table
-from viewtide.streaming.runner import WriteBatch, await_streams, progress_folder, start_stream
+from viewtide.sources.layouts import open_table
+from viewtide.sources.tables import Table
+from viewtide.streaming.runner import stream_into
 
 MILESTONES = tuple(10**power for power in range(3, 10))
+SLIDING_HOURS = 3
 SESSION_GAP_HOURS = 1
 
 
-def sliding_summaries(readings: DataFrame, hours: int) -> DataFrame:
+def sliding_summaries(readings: DataFrame, hours: int = SLIDING_HOURS) -> DataFrame:
     """Each video's hourly summaries, combined into windows of ``hours`` that start every hour."""
     hourly = windows.hourly_summaries(readings, ["video_id"])
     steps_back = F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))
@@ -59,8 +59,9 @@ def merge_sessions(stretches: DataFrame) -> DataFrame:
     """Join each video's stretches that overlap or lie no more than the gap apart."""
     so_far = Window.partitionBy("video_id").orderBy("first_polled_at", "last_polled_at")
     reach = F.max("last_polled_at").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    is_break = F.col("first_polled_at") > add_hours(reach, SESSION_GAP_HOURS)
     return (
-        stretches.withColumn("is_break", F.col("first_polled_at") > add_hours(reach, SESSION_GAP_HOURS))
+        stretches.withColumn("is_break", is_break)
         .withColumn("session_no", F.count_if("is_break").over(so_far))
         .groupBy("video_id", "session_no")
         .agg(
@@ -101,92 +102,72 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified(stream_dataset(spark, data_dir, "snapshots", paced=True))
 
 
-def _follow(rows: DataFrame, table: Table, write: WriteBatch, every: str | None) -> DataFrame:
-    out_dir, _, name = table.path.rpartition("/")
-    await_streams(start_stream(rows, progress_folder(out_dir, name), write, every))
-    return table.read()
-
-
-def _merging_into(
-    table: KeyedTable,
+def _merge_into(
+    readings: DataFrame,
+    table: Table,
+    key: Sequence[str],
     summarize: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> WriteBatch:
-    """A batch writer that upserts ``merge(summary of the batch, stored rows of its keys)``."""
+    every: str | None,
+) -> DataFrame:
+    """For each batch, write ``merge(summarize(batch), the stored rows of its keys)``."""
 
     def write(batch: DataFrame, label: str) -> None:
-        if not table.holds(label):
-            with cached(summarize(batch)) as fresh:
-                table.upsert(merge(fresh, table.matching(fresh)), label)
+        with cached(summarize(batch)) as fresh:
+            table.append_batch(merge(fresh, table.matching(fresh, key)), label)
 
-    return write
+    return stream_into(readings, table, every, write)
 
 
 def stream_drop_redeliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Feed ``distinct_readings``, a history that holds each reading once however often it comes."""
+    table = open_table(spark, output_folder(spark, out_dir), "distinct_readings")
     readings = _feed(spark, data_dir).select(
         "video_id", "polled_at", *COUNTERS, utc_date("polled_at").alias("poll_date")
     )
-    path = f"{output_folder(spark, out_dir)}/distinct_readings"
-    table = Table(spark, path, readings.schema, partition_by="poll_date")
-
-    def write(batch: DataFrame, label: str) -> None:
-        table.append(batch.subtract(table.read_beside(batch)), label)
-
-    return _follow(readings, table, write, every).drop("poll_date")
+    history = _merge_into(
+        readings,
+        table,
+        readings.columns,
+        lambda batch: batch.distinct(),
+        lambda fresh, stored: fresh.subtract(stored),
+        every,
+    )
+    return history.drop("poll_date")
 
 
 def stream_newest_video_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Maintain ``newest_videos`` by poll time, so that a late snapshot never replaces a newer one."""
-    newest = ("last_updated", "snapshot_id")
-    table = KeyedTable(
-        spark,
-        f"{output_folder(spark, out_dir)}/newest_videos",
-        schemas.record(schemas.VIDEOS, snapshot_id=schemas.COUNT),
-        key=("video_id",),
-        precedence=newest,
-    )
+    """Maintain ``newest_videos`` by poll time, so a late snapshot never replaces a newer one."""
+    table = open_table(spark, output_folder(spark, out_dir), "newest_videos")
     table.create_if_absent(find_dataset(spark, data_dir, "videos"))
     videos = _feed(spark, data_dir).withColumnRenamed("polled_at", "last_updated")
 
     def write(batch: DataFrame, label: str) -> None:
-        table.upsert(latest_per_group(batch, ["video_id"], newest), label)
+        table.upsert(latest_per_group(batch, table.key, table.precedence), label)
 
-    current = _follow(videos, table, write, every)
+    current = stream_into(videos, table, every, write)
     return current.select("video_id", "title", channel_id(), *COUNTERS, "last_updated")
 
 
 def stream_sliding_growth(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    hours: int = 3,
-    every: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each video's growth over the last few hours, refreshed hourly, as a smoother trend."""
-    if hours < 1:
-        raise ValueError("a window lasts at least one hour")
+    """Keep in ``sliding_growth`` each video's growth over three hours, refreshed every hour."""
+    table = open_table(spark, output_folder(spark, out_dir), "sliding_growth")
     readings = flatten(_feed(spark, data_dir)).drop("title", *windows.CHANNEL_GROUP)
-    table = KeyedTable(
-        spark,
-        f"{output_folder(spark, out_dir)}/growth_over_{hours}_hours",
-        sliding_summaries(readings, hours).schema,
-        partition_by="window_date",
-        key=("video_id", "window_start"),
-    )
-    write = _merging_into(
-        table,
-        lambda batch: sliding_summaries(batch, hours),
-        lambda fresh, stored: merge_windows(fresh.union(stored)),
-    )
-    return windows.with_figures(_follow(readings, table, write, every), hours).select(
+
+    def merge(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+        merged = windows.with_figures(merge_windows(fresh.union(stored)), SLIDING_HOURS)
+        return merged.withColumn("window_end", add_hours("window_start", SLIDING_HOURS))
+
+    return _merge_into(readings, table, table.key, sliding_summaries, merge, every).select(
         "video_id",
         "window_start",
-        add_hours("window_start", hours).alias("window_end"),
+        "window_end",
         "data_points",
         "views_growth",
         "likes_growth",
@@ -201,39 +182,28 @@ def stream_tracking_sessions(
 
     Open sessions are in the table too, and a late row that bridges two merges them.
     """
+    table = open_table(spark, output_folder(spark, out_dir), "tracking_sessions")
     readings = _feed(spark, data_dir).select("video_id", "polled_at", "statistics.view_count")
-    path = f"{output_folder(spark, out_dir)}/tracking_sessions"
-    table = KeyedTable(spark, path, hourly_stretches(readings).schema, key=("video_id",))
-    write = _merging_into(
-        table, hourly_stretches, lambda fresh, stored: merge_sessions(fresh.union(stored))
-    )
-    return _follow(readings, table, write, every).select(
-        "video_id",
-        "first_polled_at",
-        "last_polled_at",
-        "data_points",
-        change("least_views", "most_views").alias("views_growth"),
-    )
+
+    def merge(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+        sessions = merge_sessions(fresh.union(stored))
+        return sessions.withColumn("views_growth", change("least_views", "most_views"))
+
+    sessions = _merge_into(readings, table, table.key, hourly_stretches, merge, every)
+    return sessions.drop("least_views", "most_views")
 
 
 def stream_view_milestones(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Record in ``view_milestones`` when each video was first seen at each power of ten of views."""
-    readings = _feed(spark, data_dir).where(all_present("statistics.view_count"))
-    readings = readings.select(
+    """Record in ``view_milestones`` when each video first had each power of ten of views."""
+    table = open_table(spark, output_folder(spark, out_dir), "view_milestones")
+    readings = _feed(spark, data_dir).select(
         "video_id", F.col("polled_at").alias("reached_at"), "statistics.view_count"
     )
-    table = KeyedTable(
-        spark,
-        f"{output_folder(spark, out_dir)}/view_milestones",
-        schemas.record(readings.schema, milestone=schemas.COUNT),
-        key=("video_id", "milestone"),
-    )
-    write = _merging_into(
-        table,
-        reached_milestones,
-        lambda fresh, stored: merge_milestones(fresh.union(stored)).subtract(stored),
-    )
-    milestones = _follow(readings, table, write, every)
-    return milestones.select("video_id", "milestone", "reached_at", "view_count")
+
+    def new_or_corrected(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+        return merge_milestones(fresh.union(stored)).subtract(stored)
+
+    reached = readings.where(F.col("view_count") >= min(MILESTONES))
+    return _merge_into(reached, table, table.key, reached_milestones, new_or_corrected, every)
