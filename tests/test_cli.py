@@ -35,3 +35,14 @@ def test_a_result_is_saved_but_never_over_another(spark, sample_dir, tmp_path, m
     assert_same_rows(saved, JOBS["top_channels"](spark, sample_dir, now, limit=3))
     with pytest.raises(Exception, match="already exists"):
         cli.main(arguments)
+
+
+def test_a_table_is_compacted_and_exported(spark, rough_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    live, spent, export = (str(tmp_path / name) for name in ("live", "spent", "export"))
+    channels = JOBS["upsert_channels"](spark, rough_dir, live).count()
+    cli.main(["compact_table", live, "channels", "--save", spent])
+    assert spark.read.parquet(spent).count() == 2
+    as_csv = ["--format", "csv", "--option", "header=true"]
+    cli.main(["show_table", live, "channels", "--save", export, *as_csv])
+    assert spark.read.csv(export, header=True).select("channel_id").count() == channels

@@ -1,5 +1,6 @@
 """What the batch jobs leave behind, and what a second run does to it."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,13 @@ from viewtide import schemas
 from viewtide.jobs import JOBS
 from viewtide.plans import collection, dashboard, documents, history, indexes, messages, search
 from viewtide.sources.datasets import read_dataset, read_result
-from viewtide.sources.topics import SNAPSHOT_TOPICS, KafkaTopics, from_kafka, open_topics
+from viewtide.sources.topics import (
+    SNAPSHOT_TOPICS,
+    KafkaTopics,
+    all_except,
+    from_kafka,
+    open_topics,
+)
 
 FIELDS = (*schemas.VIDEO_DETAILS.names, "polled_at")
 
@@ -37,8 +44,9 @@ def test_published_records_are_unkeyed_and_never_share_a_place(spark, rough_dir,
     assert len(places) == 4 * read_dataset(spark, rough_dir, "snapshots").count()
 
 
-def test_collecting_publishes_whole_snapshots_and_records_failures(spark, rough_dir, tmp_path):
+def test_collecting_sends_whole_snapshots_once_and_records_failures(spark, rough_dir, tmp_path):
     collected = collection.collect_snapshots(spark, rough_dir, tmp_path).count()
+    assert collection.collect_snapshots(spark, rough_dir, tmp_path).count() == collected
     for topic in SNAPSHOT_TOPICS:
         assert published(spark, tmp_path, topic).dropna().count() == collected
     failures = read_result(spark, tmp_path, "polls").where("outcome <> 'collected'")
@@ -53,6 +61,8 @@ def test_kafka_options_and_columns(spark):
     options = topics.options(["a", "b"], since=at("00:00"), paced=True)
     assert options.items() >= {("subscribe", "a,b"), ("startingTimestamp", "1741564800000")}
     assert "maxOffsetsPerTrigger" in options and "kafka.group.id" not in options
+    names = ["a.b", "aXb", "a.b2", "c"]
+    assert [name for name in names if re.fullmatch(all_except(["a.b", "c"]), name)] == names[1:3]
 
     columns = """key binary, value binary, topic string, partition int, offset long,
         timestamp timestamp"""

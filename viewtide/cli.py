@@ -7,38 +7,59 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from viewtide.jobs import JOBS
+from viewtide.maintenance import compact_table, show_table
 from viewtide.session import build_session
 
+COMMANDS = {**JOBS, "show_table": show_table, "compact_table": compact_table}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose options and help texts come from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="viewtide", description="Run a job and show its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder that holds the input datasets")
         _add_job_options(command, job)
-        command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
-        command.add_argument("--format", default="parquet", help="the format of --save")
-        command.add_argument("--show", type=int, default=20, help="rows to print without --save")
+        _add_output_options(command)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    name, save, file_format, show = (options.pop(key) for key in ("job", "save", "format", "show"))
-    result = JOBS[name](build_session(), **options)
-    if save:
-        result.write.format(file_format).option("header", True).save(save)
-    elif show:
-        result.show(show, truncate=40)
+    given = build_parser().parse_args(arguments)
+    job = COMMANDS[given.job]
+    options = {parameter.name: getattr(given, parameter.name) for parameter in _options_of(job)}
+    result = job(build_session(), given.data_dir, **options)
+    if given.save:
+        writer = result.write.format(given.format).mode("append" if given.append else "error")
+        writer.options(**dict(pair.split("=", 1) for pair in given.option)).save(given.save)
+    elif given.show:
+        result.show(given.show, truncate=40)
+
+
+def _options_of(job: Callable) -> list[inspect.Parameter]:
+    _spark, _data_dir, *options = inspect.signature(job).parameters.values()
+    return options
+
+
+def _add_output_options(command: argparse.ArgumentParser) -> None:
+    output = command.add_argument_group("what to do with the result")
+    output.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many rows")
+    output.add_argument("--save", metavar="PATH", help="write it there instead")
+    output.add_argument("--format", default="parquet", help="a file format or Spark connector")
+    output.add_argument("--append", action="store_true", help="allow PATH to exist")
+    output.add_argument(
+        "--option", action="append", default=[], metavar="KEY=VALUE", help="an option of the format"
+    )
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    _spark, _data_dir, *parameters = inspect.signature(job).parameters.values()
-    for parameter in parameters:
+    for parameter in _options_of(job):
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name)
+            continue
         kind = parameter.annotation
         settings = {"default": parameter.default, "help": "default: %(default)s"}
         if parameter.name == "now":

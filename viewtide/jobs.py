@@ -11,6 +11,7 @@ from viewtide.plans import (
     indexes,
     messages,
     networks,
+    polling,
     search,
     sketches,
     snapshots,
@@ -88,6 +89,8 @@ _JOBS = (
     sketches.frequent_tags,
     networks.channel_communities,
     networks.tag_influence,
+    polling.plan_next_polls,
+    polling.lateness_losses,
     store.store_snapshot_stream,
     store.read_topics_excluding,
     analytics.stream_video_analytics,

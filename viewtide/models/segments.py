@@ -1,8 +1,8 @@
 """Peer groups of channels: k-means on the logarithms of their three counters.
 
 The search starts from equal groups by audience, the split an analyst would make by hand, and each
-step can only improve on it. That makes the result repeatable and keeps segment 0 the smallest
-channels. MLlib's k-means takes no starting centers, so the steps are aggregates here.
+step can only improve on it. That also makes the result repeatable. MLlib's k-means takes no
+starting centers, so each step is an aggregate here, which returns one row per segment.
 """
 
 import math
@@ -20,6 +20,9 @@ Point = tuple[float, ...]
 AXES = ("subscribers", "videos", "views")
 # The search ends when no center is further than this, 2% of a counter, from the mean of its points.
 TOLERANCE = 0.02
+MAX_STEPS = 300
+# A squared distance below this is only the error of floating-point means.
+_NOISE = 1e-14
 
 
 def channel_points(channels: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def fit_centers(points: DataFrame, segments: int) -> list[Point]:
     ranked = number_rows(points, [], ["subscriber_count", "channel_id"])
     share = F.call_function("div", (F.col("position") - 1) * segments, F.col("group_size"))
     centers = _means(ranked.withColumn("segment", share))
-    while centers:
+    for _ in range(MAX_STEPS if centers else 0):
         assigned = assign_segments(points, centers)
         means = _means(assigned)
         if len(means) < segments and (outlier := _farthest(assigned)):
@@ -71,7 +74,7 @@ def _means(assigned: DataFrame) -> list[Point]:
 
 def _farthest(assigned: DataFrame) -> Point | None:
     """The point served worst, to start a segment that has emptied; None if all sit on a center."""
-    apart = assigned.where(F.col("distance") > 1e-18)
+    apart = assigned.where(F.col("distance") > _NOISE)
     row = apart.orderBy(F.desc("distance"), "channel_id").select(*AXES).first()
     return tuple(row) if row else None
 

@@ -1,5 +1,7 @@
 """Joins that choose their strategy from measured sizes and split hot keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,18 +71,16 @@ def salted_join(
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def null_safe_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on columns of the same names, null matching null."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(others.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
 def with_membership(rows: DataFrame, others: DataFrame, key: str, name: str) -> DataFrame:
     """Add the flag ``name``: whether ``others`` has a row with the same key."""
     known = others.select(key).distinct().withColumn(name, F.lit(True))
     return rows.join(known, key, "left").withColumn(name, F.col(name).isNotNull())
-
-
-def with_outcome(
-    after: DataFrame, before: DataFrame, upserted: DataFrame, key: str, matched: str
-) -> DataFrame:
-    """Add to a table's rows what an upsert did to their key: kept, inserted or ``matched``."""
-    touched = with_membership(upserted.select(key).distinct(), before, key, "_stored")
-    outcome = F.when(F.col("_stored"), matched).when(~F.col("_stored"), "inserted")
-    return after.join(touched, key, "left").select(
-        *after.columns, outcome.otherwise("kept").alias("outcome")
-    )

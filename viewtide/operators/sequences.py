@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import IDS_PER_PARTITION, ColumnOrName, column
+from viewtide.operators.joins import fits_broadcast, null_safe_join
 from viewtide.session import pin
 
-_PART = ["_slice", "_group"]
+# A column with one value, the group of all rows. Windows over it see one row per slice.
+_TABLE = "_table"
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -24,15 +26,24 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     Without keys the whole table is one group. The rows are sorted once.
     """
     sliced = _sorted_slices(rows, keys, order)
-    group = Window.partitionBy("_group")
-    parts = sliced.groupBy(*_PART).agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+    group = Window.partitionBy(_TABLE, *keys)
+    parts = sliced.groupBy(_TABLE, "_slice", *keys).agg(
+        F.count("*").alias("_rows"), F.max("_place").alias("_last")
+    )
     shifts = parts.select(
-        *_PART,
+        "_slice",
+        *keys,
         (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_last")).alias("_shift"),
         F.sum("_rows").over(group).alias("group_size"),
     )
-    position = (F.col("_place") + F.col("_shift")).alias("position")
-    return sliced.join(shifts, _PART).select(*rows.columns, position, "group_size")
+    if keys:
+        shifts = pin(shifts)
+    # Without keys there is one shift per slice.
+    if not keys or fits_broadcast(shifts):
+        shifts = F.broadcast(shifts)
+    return null_safe_join(sliced, shifts, ["_slice", *keys]).select(
+        *rows.columns, (F.col("_place") + F.col("_shift")).alias("position"), "group_size"
+    )
 
 
 def with_previous(
@@ -45,7 +56,8 @@ def with_previous(
     """
     sliced = _sorted_slices(rows, keys, [F.desc(name) for name in order])
     heads = sliced.where(F.col("_place") % IDS_PER_PARTITION == 0)
-    lent = heads.withColumn("_slice", F.lag("_slice").over(Window.orderBy("_slice")))
+    slice_before = F.lag("_slice").over(Window.partitionBy(_TABLE).orderBy("_slice"))
+    lent = heads.withColumn("_slice", slice_before)
     backwards = Window.partitionBy(*keys, "_slice").orderBy("_place")
     return (
         sliced.withColumn("_own", F.lit(True))
@@ -101,4 +113,4 @@ def _sorted_slices(
     # Range bounds come from a sample, so the slices are pinned before they are read twice.
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return pin(ordered.withColumns(places)).withColumn("_group", F.struct(*keys))
+    return pin(ordered.withColumns(places).withColumn(_TABLE, F.lit(0)))

@@ -161,13 +161,17 @@ def collect_snapshots(
 ) -> DataFrame:
     """Turn raw answers into snapshots and publish each to both topics.
 
-    The table ``polls`` records the run's polls in folders by outcome, failed ones included.
+    The table ``polls`` records the run's polls in folders by outcome, failed ones included. Polls
+    are noted in ``published_polls`` once they are sent, and a later run does not send them again.
     """
     out_dir = output_folder(spark, out_dir)
     polls = judge_polls(_responses(spark, data_dir))
     recorded = open_table(spark, out_dir, "polls").replace(polls)
     snapshots = recorded.where(F.col("outcome") == COLLECTED)
-    open_topics(spark, out_dir, brokers).publish(encode_snapshots(snapshots))
+    published = open_table(spark, out_dir, "published_polls")
+    unsent = snapshots.join(published.read(), "poll_id", "left_anti")
+    open_topics(spark, out_dir, brokers).publish(encode_snapshots(unsent))
+    published.append_batch(unsent)
     return snapshots.select(
         "poll_id",
         "video_id",

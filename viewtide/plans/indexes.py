@@ -12,7 +12,7 @@ from viewtide.functions.columns import all_present, evaluated_once
 from viewtide.functions.metrics import document_id, engagement_ratio, total
 from viewtide.functions.numbers import read_integer
 from viewtide.functions.times import read_time, time_text
-from viewtide.operators.joins import with_membership, with_outcome
+from viewtide.operators.joins import lookup_join, with_membership
 from viewtide.operators.ranking import latest_per_group
 from viewtide.plans import windows
 from viewtide.plans.documents import (
@@ -87,12 +87,16 @@ def insert_missing(documents: DataFrame, index: KeyedTable) -> DataFrame:
 def replace_entries(entries: DataFrame, index: KeyedTable) -> DataFrame:
     """Upsert entries and return the index with each entry's ``outcome``.
 
-    Several entries may share a ``doc_id``, as after a change of title. All of them are kept, and
-    together they replace what was stored under it.
+    Several entries may share a ``doc_id``, one for each publish date in a channel's hour. All
+    of them are kept, and together they replace what was stored under it.
     """
     before = index.read()
     written = index.upsert(entries)
-    return with_outcome(index.read(), before, written, "doc_id", matched="replaced")
+    kept = before.join(written.select("doc_id").distinct(), "doc_id", "left_anti")
+    stored_ids = before.select("doc_id").distinct().withColumn("outcome", F.lit("replaced"))
+    marked = lookup_join(written, stored_ids, "doc_id", spread_by="publish_date", how="left")
+    marked = marked.fillna({"outcome": "inserted"})
+    return marked.unionByName(kept.withColumn("outcome", F.lit("kept")))
 
 
 def entries_from_history(history: DataFrame, videos: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from viewtide import schemas
 from viewtide.functions.columns import all_present
 from viewtide.functions.metrics import change
-from viewtide.operators.joins import with_outcome
+from viewtide.operators.joins import with_membership
 from viewtide.operators.ranking import latest_per_group
 from viewtide.plans.snapshots import ARRIVAL_ORDER, COUNTERS, channel_id, identified
 from viewtide.session import output_folder
 from viewtide.sources.datasets import read_dataset, working_copy
 from viewtide.sources.layouts import ARRIVAL
+from viewtide.sources.tables import KeyedTable
 
 
 def current_videos(arrivals: DataFrame) -> DataFrame:
@@ -48,6 +49,15 @@ def as_arrivals(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def merge_state(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """Upsert one row per key, and return the table with each row's ``outcome``."""
+    (key,) = table.key
+    before = table.read()
+    touched = with_membership(table.upsert(rows).select(key), before, key, "stored")
+    outcome = F.when(F.col("stored"), "updated").when(~F.col("stored"), "inserted")
+    return table.read().join(touched, key, "left").withColumn("outcome", outcome.otherwise("kept"))
+
+
 def find_stale_videos(snapshots: DataFrame) -> DataFrame:
     """The videos whose last arrival was polled before their newest snapshot."""
     reading = F.struct("polled_at", "snapshot_id", "statistics.view_count")
@@ -67,9 +77,8 @@ def find_stale_videos(snapshots: DataFrame) -> DataFrame:
 def upsert_videos(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge a batch of snapshots into the table of current videos; the last arrival wins."""
     table = working_copy(spark, data_dir, output_folder(spark, out_dir), "videos")
-    before = table.read()
-    written = table.upsert(current_videos(as_arrivals(read_dataset(spark, data_dir, "snapshots"))))
-    return with_outcome(table.read(), before, written, "video_id", matched="updated").select(
+    arrivals = as_arrivals(read_dataset(spark, data_dir, "snapshots"))
+    return merge_state(table, current_videos(arrivals)).select(
         "video_id",
         "title",
         channel_id(),
@@ -85,11 +94,8 @@ def upsert_videos(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def upsert_channels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the channels embedded in snapshots into the table of current channels."""
     table = working_copy(spark, data_dir, output_folder(spark, out_dir), "channels")
-    before = table.read()
     arrivals = as_arrivals(read_dataset(spark, data_dir, "snapshots"))
-    written = table.upsert(current_channels(arrivals))
-    merged = with_outcome(table.read(), before, written, "channel_id", matched="updated")
-    return merged.select(*schemas.CHANNELS.names, "outcome")
+    return merge_state(table, current_channels(arrivals)).select(*schemas.CHANNELS.names, "outcome")
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:

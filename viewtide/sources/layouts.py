@@ -93,6 +93,7 @@ LAYOUTS = {
     ),
     # Records of collecting and consuming.
     "polls": _plain(record(_POLL, schemas.VIDEO_DETAILS, polled_at=TIME, outcome=TEXT), "outcome"),
+    "published_polls": _plain(_POLL),
     "paired_answers": _plain(
         record(
             _POLL,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewtide import schemas
-from viewtide.functions.columns import all_true
+from viewtide.operators.joins import null_safe_join
 from viewtide.sources import folders
 
 # This many commits of like span are folded into one, which keeps the number of folders to read
@@ -79,7 +79,7 @@ class Table:
             dates = rows.agg(F.collect_set(self.partition_by or F.lit(0))).first()[0]
             if self.partition_by:
                 stored = stored.where(F.col(self.partition_by).isin(dates))
-        return _filter_keys(stored, rows, key, "left_semi").select(*rows.columns)
+        return null_safe_join(stored, rows, key, "left_semi").select(*rows.columns)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows without touching the stored ones, and return them as written."""
@@ -185,9 +185,9 @@ class KeyedTable(Table):
             return super()._resolve(commits)
         # The oldest commit is the large one: it is filtered by the changed keys and never ranked.
         base, changes = self._scan(commits[:1]), self._scan(commits[1:])
-        untouched = _filter_keys(base, changes, self.key, "left_anti")
+        untouched = null_safe_join(base, changes, self.key, "left_anti")
         if self.precedence:
-            changes = changes.unionByName(_filter_keys(base, changes, self.key, "left_semi"))
+            changes = changes.unionByName(null_safe_join(base, changes, self.key, "left_semi"))
         if self.precedence or len(commits) > 2:
             changes = self._winners(changes)
         return untouched.unionByName(changes).select(*self.schema.names)
@@ -200,10 +200,5 @@ class KeyedTable(Table):
         return versions.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def _filter_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = others.select(*(F.col(name).alias(f"_{name}") for name in key))
-    return rows.join(keys, all_true(F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key), how)
-
-
 def _next_number(live: Sequence[Commit]) -> int:
     return live[-1].last + 1 if live else 0

@@ -4,6 +4,7 @@ Both give records as ``schemas.TOPIC_RECORDS`` and deliver what is published at
 saves its progress in its own folder, so it never affects another.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -48,6 +49,10 @@ class FolderTopics:
         records = _of_topics(log.where(F.col("appended_at") >= since) if since else log, topics)
         return spread(records, self._scan(topics), by="record_offset")
 
+    def subscribe_except(self, excluded: Sequence[str]) -> DataFrame:
+        """All other topics, from their start, as a paced stream."""
+        return self.subscribe(paced=True).where(~F.col("topic").isin(*excluded))
+
     def publish(self, messages: DataFrame) -> None:
         """Append ``(topic, payload)`` rows as unkeyed records; each task writes its own shard.
 
@@ -88,6 +93,11 @@ class KafkaTopics:
         options = self.options(topics, since, paced)
         return from_kafka(self.spark.readStream.load(format="kafka", **options))
 
+    def subscribe_except(self, excluded: Sequence[str]) -> DataFrame:
+        """All other topics, from their start, as a paced stream."""
+        options = self.options(paced=True) | {"subscribePattern": all_except(excluded)}
+        return from_kafka(self.spark.readStream.load(format="kafka", **options))
+
     def publish(self, messages: DataFrame) -> None:
         """Send ``(topic, payload)`` rows as unkeyed records."""
         writer = messages.select("topic", F.col("payload").alias("value")).write
@@ -120,6 +130,11 @@ def open_topics(spark: SparkSession, folder: str, brokers: str | None = None) ->
     return KafkaTopics(spark, brokers) if brokers else FolderTopics(spark, folder)
 
 
+def all_except(excluded: Sequence[str]) -> str:
+    """A pattern that matches every topic name but these."""
+    return "".join(f"(?!{re.escape(topic)}$)" for topic in excluded) + ".*"
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """The Kafka connector's columns as topic records."""
     return records.select(

@@ -141,10 +141,9 @@ def read_topics_excluding(
     every: str | None = None,
 ) -> DataFrame:
     """Copy all but the excluded topics to the table ``messages``, as text where they are JSON."""
-    records = open_topics(spark, data_dir, brokers).subscribe(paced=True)
+    records = open_topics(spark, data_dir, brokers).subscribe_except(excluded)
     messages = (
-        records.where(~F.col("topic").isin(*excluded))
-        .withColumn("decoded", is_json(utf8_text("payload")))
+        records.withColumn("decoded", is_json(utf8_text("payload")))
         .withColumn("message", F.when(F.col("decoded"), F.col("payload").cast("string")))
         .drop("record_key", "payload")
     )

@@ -6,6 +6,7 @@ of those keys and written back. Batch boundaries, arrival order and restarts the
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -113,7 +114,8 @@ def _merge_into(
     """For each batch, write ``merge(summarize(batch), the stored rows of its keys)``."""
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(summarize(batch)) as fresh:
+        fresh = summarize(batch)
+        with cached(fresh) if table.exists() else nullcontext():
             table.append_batch(merge(fresh, table.matching(fresh, key)), label)
 
     return stream_into(readings, table, every, write)
