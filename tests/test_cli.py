@@ -46,3 +46,11 @@ def test_a_table_is_compacted_and_exported(spark, rough_dir, tmp_path, monkeypat
     as_csv = ["--format", "csv", "--option", "header=true"]
     cli.main(["show_table", live, "channels", "--save", export, *as_csv])
     assert spark.read.csv(export, header=True).select("channel_id").count() == channels
+
+
+@pytest.mark.parametrize("arguments", [["top_channels"], ["compact_table", "nothing"]])
+def test_a_mistake_ends_in_one_line(spark, tmp_path, monkeypatch, arguments):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    command, *rest = arguments
+    with pytest.raises(SystemExit, match=f"viewtide {command}: .*channel_stats"):
+        cli.main([command, str(tmp_path), *rest])

@@ -11,23 +11,15 @@ from pyspark.sql import functions as F
 from tests.builders import snapshot
 from tests.support import add_rows, assert_same_rows, at, rows_of, run_sql
 from viewtide import defaults, schemas
-from viewtide.functions.fragments_sql import instant
 from viewtide.functions.times import as_instant, hours_between, read_time
 from viewtide.models.categories import classify_video_category
 from viewtide.models.forecast import forecast_first_day_views
+from viewtide.models.forecast_sql import FIRST_DAYS
 from viewtide.models.inflation import suspicious_engagement
 from viewtide.models.segments import segment_channels
 from viewtide.models.topics import NO_TOPIC, title_topics
-from viewtide.plans.growth_sql import AGED_VIEWS
 from viewtide.sources.datasets import read_dataset, read_result
 
-FIRST_DAYS = f"""
-SELECT video_id, max(views) FILTER (age BETWEEN 0 AND 6) AS early_views,
-    max(views) FILTER (age BETWEEN 18 AND 24) AS actual_views
-FROM ({AGED_VIEWS}) WHERE published >= {instant(defaults.FORECAST_TRAIN_BEFORE)}
-GROUP BY video_id HAVING early_views IS NOT NULL
-"""
-
 
 def test_the_forecast_beats_no_growth_on_held_out_videos(spark, sample_dir):
     forecast = forecast_first_day_views(spark, sample_dir)

@@ -5,23 +5,8 @@ import pytest
 
 from tests.builders import snapshot
 from tests.support import add_rows, at, rows_of, run_sql
-from viewtide.functions.fragments_sql import CATEGORY, RATIO
 from viewtide.plans import sketches
-
-EXACT_COUNTS = """
-SELECT grain, CASE grain WHEN 'hour' THEN date_trunc('hour', polled_at)
-                         WHEN 'day' THEN date_trunc('day', polled_at) END AS period_start,
-    count(*) AS readings, count(DISTINCT video_id) AS videos,
-    count(DISTINCT channel_info.id) AS channels
-FROM (SELECT *, unnest(['hour', 'day', 'all']) AS grain FROM snapshots WHERE polled_at IS NOT NULL)
-GROUP BY 1, 2
-"""
-
-RATIOS = f"""
-SELECT category, list(ratio) AS ratios
-FROM (SELECT {CATEGORY} AS category, {RATIO} AS ratio FROM snapshots)
-WHERE ratio IS NOT NULL GROUP BY 1
-"""
+from viewtide.plans.sketches_sql import ENGAGEMENT_RATIOS, EXACT_TRACKED_COUNTS
 
 
 @pytest.fixture(params=["large", "rough"])
@@ -31,7 +16,7 @@ def folder(request, samples, rough_dir) -> str:
 
 def test_distinct_counts_are_within_five_percent(spark, folder):
     found = rows_of(sketches.approx_tracked_counts(spark, folder))
-    exact = rows_of(run_sql(EXACT_COUNTS, folder))
+    exact = rows_of(run_sql(EXACT_TRACKED_COUNTS, folder))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     for estimates, truths in zip(found, exact):
         assert estimates[3:] == pytest.approx(truths[3:], rel=0.05, abs=2)
@@ -46,7 +31,8 @@ def test_stored_sketches_outlive_their_snapshots(spark, tmp_path):
 
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, folder):
-    exact = {name: np.array(ratios) for name, ratios in rows_of(run_sql(RATIOS, folder))}
+    categories = rows_of(run_sql(ENGAGEMENT_RATIOS, folder))
+    exact = {name: np.array(ratios) for name, ratios in categories}
     found = rows_of(sketches.approx_engagement_quantiles(spark, folder))
     assert [row[:2] for row in found] == [(name, len(ratios)) for name, ratios in exact.items()]
     for category, size, *estimates in found:

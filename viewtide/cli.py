@@ -6,12 +6,22 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+from viewtide.functions.times import as_instant
 from viewtide.jobs import JOBS
 from viewtide.maintenance import compact_table, show_table
 from viewtide.session import build_session
 
 COMMANDS = {**JOBS, "show_table": show_table, "compact_table": compact_table}
 
+OPTION_HELP = {
+    "out_dir": "where tables and progress are kept; default: a new folder on shared storage",
+    "brokers": "Kafka's bootstrap servers; default: a log of Parquet files",
+    "every": "keep running, with a batch this often, as in '1 minute'",
+    "start": "where in the topic to begin: earliest (default), latest or an ISO 8601 time",
+    "lateness": "how long to wait for late rows; default: %(default)s",
+    "now": "an ISO 8601 time; default: the current time",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose options and help texts come from the jobs' signatures and docstrings."""
@@ -31,12 +41,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
     job = COMMANDS[given.job]
     options = {parameter.name: getattr(given, parameter.name) for parameter in _options_of(job)}
-    result = job(build_session(), given.data_dir, **options)
+    try:
+        result = job(build_session(), given.data_dir, **options)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"viewtide {given.job}: {error}") from error
     if given.save:
         writer = result.write.format(given.format).mode("append" if given.append else "error")
         writer.options(**dict(pair.split("=", 1) for pair in given.option)).save(given.save)
     elif given.show:
-        result.show(given.show, truncate=40)
+        result.show(given.show, truncate=40 if len(result.columns) > 1 else False)
 
 
 def _options_of(job: Callable) -> list[inspect.Parameter]:
@@ -61,9 +74,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(parameter.name)
             continue
         kind = parameter.annotation
-        settings = {"default": parameter.default, "help": "default: %(default)s"}
+        about = OPTION_HELP.get(parameter.name, "default: %(default)s")
+        settings = {"default": parameter.default, "help": about}
         if parameter.name == "now":
-            settings = {"default": datetime.now(timezone.utc), "help": "default: the current time"}
+            settings |= {"default": datetime.now(timezone.utc), "type": as_instant}
         if typing.get_origin(kind) is Sequence:
             (kind,) = typing.get_args(kind)
             settings["nargs"] = "*"

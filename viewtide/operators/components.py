@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``component`` is an arbitrary node of the component, the same in all its rows.
     """
-    links = pin(links.select("a", "b"))
+    links = pin(links.select("a", "b").distinct())
     renamings = []
     while not renamings or not links.isEmpty():
         renamings.append(pin(_choose_names(links, seed=len(renamings))))

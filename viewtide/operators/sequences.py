@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.columns import IDS_PER_PARTITION, ColumnOrName, column
 from viewtide.operators.joins import fits_broadcast, null_safe_join
-from viewtide.session import pin
+from viewtide.session import pin, shuffle_tasks
 
 # A column with one value, the group of all rows. Windows over it see one row per slice.
 _TABLE = "_table"
@@ -62,6 +62,7 @@ def with_previous(
     return (
         sliced.withColumn("_own", F.lit(True))
         .unionByName(lent.withColumn("_own", F.lit(False)))
+        .transform(_one_task_per_slice)
         .withColumn("previous", F.lead(F.struct(*values)).over(backwards))
         .where("_own")
         .select(*rows.columns, "previous")
@@ -78,7 +79,8 @@ def collapse_runs(
     sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     pieces = pin(
-        sliced.withColumn("_row", F.row_number().over(within))
+        _one_task_per_slice(sliced)
+        .withColumn("_row", F.row_number().over(within))
         .withColumn("_before", F.lag(F.struct(value)).over(within))
         .withColumn("_end", F.count("*").over(Window.partitionBy(*keys, "_slice")) + 1)
         .where(~F.struct(value).eqNullSafe(F.col("_before")))
@@ -114,3 +116,8 @@ def _sorted_slices(
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     return pin(ordered.withColumns(places).withColumn(_TABLE, F.lit(0)))
+
+
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    # A window would hash the slices, and might put several of one large group back together.
+    return sliced.repartitionById(shuffle_tasks(sliced.sparkSession), "_slice")

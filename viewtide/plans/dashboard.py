@@ -16,7 +16,7 @@ from viewtide.operators.joins import lookup_join
 from viewtide.operators.periods import in_last_hours
 from viewtide.operators.ranking import top_per_group, top_rows
 from viewtide.operators.sequences import number_rows
-from viewtide.session import output_folder, pin, run_together
+from viewtide.session import output_folder, pin, run_together, shuffle_tasks
 from viewtide.sources.datasets import read_dataset, write_result
 
 MAX_HOURS = 72
@@ -132,7 +132,7 @@ def title_readings(stats: DataFrame, readings: DataFrame) -> DataFrame:
     points = readings.where(all_present("channel_id")).select("channel_id", "doc_no", *shown)
     # Any number of titles may stand for one channel, so its readings are dealt out before they
     # are repeated for each.
-    tasks = readings.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_tasks(readings.sparkSession)
     numbered = number_rows(points, ["channel_id"], POLL_ORDER).repartition(tasks, "doc_no")
     titles = pin(first_rows(stats).select("channel_title", "channel_id"))
     return lookup_join(numbered, titles, "channel_id", spread_by="doc_no").select(

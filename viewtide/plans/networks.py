@@ -59,7 +59,8 @@ def rank_tags(videos: DataFrame, iterations: int) -> DataFrame:
     """Each tag's number of ``neighbors`` and its PageRank ``score`` among tags used together."""
     lists = videos.select(F.sort_array(clean_tags("tags")).alias("tags"))
     tag_sets = lists.groupBy("tags").agg(F.count("*").alias("videos"))
-    uses = pin(tag_sets.withColumn("set_no", F.monotonically_increasing_id())).select(
+    tag_sets = pin(tag_sets.withColumn("set_no", F.monotonically_increasing_id()))
+    uses = tag_sets.select(
         "set_no", "videos", (F.size("tags") - 1).alias("others"), F.explode("tags").alias("tag")
     )
     profiles = uses.groupBy("tag").agg(
@@ -73,8 +74,9 @@ def rank_tags(videos: DataFrame, iterations: int) -> DataFrame:
     tags = pin(numbered.select(*profiles.columns, F.col("position").alias("tag_no")))
     lookup = tags.select("tag", "tag_no", "sets", "strength")
     members = lookup_join(uses.where(F.col("others") > 0), lookup, "tag", spread_by="set_no")
+    members = members.drop("tag", "others").repartition(tag_sets.rdd.getNumPartitions(), "set_no")
 
-    with cached(members.drop("tag", "others").repartition("set_no")) as members:
+    with cached(members):
         scores, lone_score = _page_rank(tags, members, iterations)
         ranked = (
             tags.join(_count_neighbors(members), "tag_no", "left")

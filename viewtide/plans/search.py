@@ -32,15 +32,15 @@ def phrase_tokens(terms: DataFrame) -> DataFrame:
     )
 
 
-def match_titles(entities: DataFrame, terms: DataFrame, entity_id: str) -> DataFrame:
+def match_titles(entities: DataFrame, terms: DataFrame, entity_id: str, *keep: str) -> DataFrame:
     """Pair distinct ``entities`` with the terms that share a token with their ``title``.
 
-    Adds ``term_id``, ``matched_tokens`` and ``all_matched``.
+    A pair has ``term_id``, the ``keep`` columns, the id, ``matched_tokens`` and ``all_matched``.
     """
     words = entities.withColumn("tokens", F.array_distinct(tokens("title")))
-    postings = words.select(*entities.columns, F.explode("tokens").alias("token"))
+    postings = words.select(*keep, entity_id, F.explode("tokens").alias("token"))
     shared = lookup_join(postings, phrase_tokens(terms), "token", spread_by=entity_id)
-    return shared.groupBy("term_id", *entities.columns).agg(
+    return shared.groupBy("term_id", *keep, entity_id).agg(
         F.count("*").cast("int").alias("matched_tokens"),
         (F.count("*") == F.max("phrase_size")).alias("all_matched"),
     )
@@ -85,7 +85,8 @@ def newest_matches(
 ) -> DataFrame:
     """Per term, the ``limit`` most recently published matches of the ``hours`` up to ``now``."""
     videos = last_arrivals(snapshots).select("video_id", "title", "published_at")
-    matches = match_titles(in_last_hours(videos, "published_at", now, hours), terms, "video_id")
+    fresh = in_last_hours(videos, "published_at", now, hours)
+    matches = match_titles(fresh, terms, "video_id", "title", "published_at")
     ranked = top_per_group(matches, ["term_id"], [F.desc("published_at"), "video_id"], limit)
     return ranked.select("term_id", "video_id", "rank_no", "title", "published_at")
 
@@ -100,7 +101,7 @@ def term_yields(snapshots: DataFrame, terms: DataFrame) -> DataFrame:
     )
     is_exclusive = F.count("*").over(Window.partitionBy("video_id")) == 1
     yields = (
-        match_titles(videos, terms, "video_id")
+        match_titles(videos, terms, "video_id", "polls", "gain")
         .withColumn("exclusive", is_exclusive)
         .groupBy("term_id")
         .agg(
@@ -126,7 +127,7 @@ def search_titles(spark: SparkSession, data_dir: str) -> DataFrame:
         read_dataset(spark, data_dir, "videos"), read_dataset(spark, data_dir, "channels")
     )
     terms = read_dataset(spark, data_dir, "search_terms")
-    return match_titles(entities, terms, "entity_id").drop("title")
+    return match_titles(entities, terms, "entity_id", "entity_kind")
 
 
 def search_keyword(spark: SparkSession, data_dir: str) -> DataFrame:

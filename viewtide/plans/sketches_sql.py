@@ -1,6 +1,21 @@
-"""The one exact result among the sketch jobs, in DuckDB's SQL."""
+"""The exact figures that the sketch jobs estimate, in DuckDB's SQL."""
 
-from viewtide.functions.fragments_sql import TAGS
+from viewtide.functions.fragments_sql import CATEGORY, RATIO, TAGS
+
+EXACT_TRACKED_COUNTS = """
+SELECT grain, CASE grain WHEN 'hour' THEN date_trunc('hour', polled_at)
+                         WHEN 'day' THEN date_trunc('day', polled_at) END AS period_start,
+    count(*) AS readings, count(DISTINCT video_id) AS videos,
+    count(DISTINCT channel_info.id) AS channels
+FROM (SELECT *, unnest(['hour', 'day', 'all']) AS grain FROM snapshots WHERE polled_at IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+ENGAGEMENT_RATIOS = f"""
+SELECT category, list(ratio) AS ratios
+FROM (SELECT {CATEGORY} AS category, {RATIO} AS ratio FROM snapshots)
+WHERE ratio IS NOT NULL GROUP BY 1
+"""
 
 FREQUENT_TAGS = f"""
 SELECT poll_date, tag, day_snapshots, count(*) AS approx_count

@@ -103,8 +103,10 @@ def video_window_metrics(
         raise ValueError("window sizes must be whole hours, at least one")
     hourly = hourly_summaries(flatten(read_dataset(spark, data_dir, "snapshots")))
     size = F.col("window_hours")
+    # A video's hours are brought together first, so they are shuffled once and not once per size.
     windows = (
-        hourly.withColumn("window_hours", F.explode(F.lit(sorted(set(window_hours)))))
+        hourly.repartition(*VIDEO_GROUP)
+        .withColumn("window_hours", F.explode(F.lit(sorted(set(window_hours)))))
         .groupBy(size, period_start("window_start", size).alias("window_start"), *VIDEO_GROUP)
         .agg(*combine_summaries())
     )

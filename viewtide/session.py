@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 # Tuning only: no result depends on these, so the jobs also run in a session built elsewhere.
 SETTINGS = {
@@ -45,6 +46,21 @@ def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.viewtide.{name}", str(LIMITS[name])))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The width of a shuffle that Spark cannot narrow by itself once it has seen the data.
+
+    That is the session's setting, except that Spark's default of 200 would swamp a single machine.
+    """
+    if is_local(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_SETTING))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives them.
 
@@ -53,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
         folder = tempfile.mkdtemp(prefix="viewtide-")
     if not context.getCheckpointDir():

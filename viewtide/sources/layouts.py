@@ -113,4 +113,6 @@ LAYOUTS = {
 
 def open_table(spark: SparkSession, folder: str, name: str) -> Table:
     """The maintained table ``name`` in a folder, whether or not it exists yet."""
+    if name not in LAYOUTS:
+        raise ValueError(f"{name!r} is none of the maintained tables: {', '.join(LAYOUTS)}")
     return LAYOUTS[name](spark, f"{folder}/{name}")

@@ -1,6 +1,6 @@
 """Starting a stream that writes to tables exactly once, and waiting for it."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import datetime, timezone
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.functions.times import Instant, as_instant
-from viewtide.session import cached
+from viewtide.session import SHUFFLE_SETTING, cached, shuffle_tasks
 from viewtide.sources import folders
 from viewtide.sources.tables import Table
 
@@ -57,7 +57,7 @@ def start_stream(
 
     writer = rows.writeStream.foreachBatch(handle).outputMode(stateful_mode or "append")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _default_settings(rows.sparkSession, STATE_SETTINGS):
+    with _state_settings(rows.sparkSession):
         return writer.option("checkpointLocation", progress_dir).start()
 
 
@@ -103,8 +103,9 @@ def starting_point(spark: SparkSession, start: Instant, progress_dir: str) -> da
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings for a block. A stream copies the session's settings as it starts."""
+    settings = STATE_SETTINGS | {SHUFFLE_SETTING: str(shuffle_tasks(spark))}
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

@@ -32,7 +32,8 @@ def sliding_summaries(readings: DataFrame, hours: int = SLIDING_HOURS) -> DataFr
     hourly = windows.hourly_summaries(readings, ["video_id"])
     steps_back = F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))
     return merge_windows(
-        hourly.withColumn("steps_back", steps_back)
+        hourly.repartition("video_id")
+        .withColumn("steps_back", steps_back)
         .withColumn("window_start", add_hours("window_start", -F.col("steps_back")))
         .withColumn("window_date", utc_date("window_start"))
     )
