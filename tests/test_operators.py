@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, settings
+from tests.support import AS_IF_LARGE, add_rows, assert_same_rows, rows_of, run_sql, settings
 from viewtide.operators import joins, sequences
 from viewtide.operators.components import connected_components
+from viewtide.plans.networks import tag_influence
+from viewtide.plans.networks_sql import TAG_INFLUENCE
 
 TASKS = 12
 
@@ -101,3 +103,12 @@ def test_components_of_a_long_chain_a_star_and_small_islands(spark):
         members = groupby(rows_of(found, "component", "node"), key=lambda row: row[0])
         components = sorted([node for _, node in rows] for _, rows in members)
     assert components == sorted(map(sorted, [chain, star, *islands]))
+
+
+def test_tag_ranks_with_long_overlapping_tag_lists(spark, tmp_path):
+    chance = random.Random(9)
+    lists = [range(300), range(250, 420), range(250, 420), [999], []]
+    lists += [chance.sample(range(600), 3) for _ in range(150)]
+    videos = [{"video_id": str(n), "tags": list(map(str, tags))} for n, tags in enumerate(lists)]
+    folder = add_rows(tmp_path, "videos", videos)
+    assert_same_rows(tag_influence(spark, folder), run_sql(TAG_INFLUENCE, folder))

@@ -86,6 +86,13 @@ def test_hourly_windows_take_an_hour_of_lateness_and_then_free_their_state(spark
     assert stamps[at("11:00")] == stamps[at("13:00")] < stamps[at("12:00")]
 
 
+def test_a_backlog_keeps_times_before_1970(deliver):
+    readings = [snapshot("a", at("10:00").replace(year=year)) for year in (1, 1969, 2025)]
+    records = processing(*readings, appended_at=at("10:00"))
+    table = deliver(analytics.stream_video_analytics, "topic_records", records)
+    assert [doc_id[:6] for (doc_id,) in rows_of(table, "doc_id")] == ["a_0001", "a_1969", "a_2025"]
+
+
 def test_state_is_kept_off_the_heap_without_changing_the_session(spark, deliver, out):
     setting = "spark.sql.streaming.stateStore.providerClass"
     records = processing(snapshot("a", at("10:00")))

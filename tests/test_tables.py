@@ -5,12 +5,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import add_rows, rows_of
 from viewtide import schemas
 from viewtide.session import output_folder, run_together, shared_folder
-from viewtide.sources import tables
+from viewtide.sources import folders, tables
 from viewtide.sources.datasets import read_dataset, read_result, write_result
 from viewtide.sources.tables import KeyedTable, Table
 
@@ -89,12 +90,26 @@ def test_a_write_that_fails_midway_changes_nothing(spark, keyed, rows, write):
 def test_files_without_the_finishing_mark_do_not_count(keyed, rows, tmp_path):
     keyed.upsert(rows(("a", 1)))
     keyed.upsert(rows(("a", 2)), "cut-short")
-    (next(tmp_path.glob("*cut-short")) / "_SUCCESS").unlink()
+    (next(tmp_path.glob("*cut-short")) / folders.DONE_MARKER).unlink()
     assert rows_of(keyed.read()) == [("a", 1)]
     keyed.upsert(rows(("a", 2)), "cut-short")
     assert rows_of(keyed.read()) == [("a", 2)]
 
 
+def test_an_overtaken_write_fails_and_the_other_stays(keyed, rows, monkeypatch):
+    write_files = DataFrameWriter.parquet
+
+    def overtaken(*arguments, **options):
+        monkeypatch.undo()
+        keyed.upsert(rows(("quick", 1)))
+        write_files(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(RuntimeError, match="another job"):
+        keyed.upsert(rows(("slow", 2)))
+    assert rows_of(keyed.read()) == [("quick", 1)]
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(keyed, rows):
     keyed.upsert(rows(("a", 1)))
     before = keyed.read()

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
@@ -39,6 +40,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     given = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("viewtide").setLevel(logging.INFO)
     job = COMMANDS[given.job]
     options = {parameter.name: getattr(given, parameter.name) for parameter in _options_of(job)}
     try:

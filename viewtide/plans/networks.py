@@ -56,53 +56,60 @@ def find_communities(videos: DataFrame, max_channels: int) -> DataFrame:
 
 
 def rank_tags(videos: DataFrame, iterations: int) -> DataFrame:
-    """Each tag's number of ``neighbors`` and its PageRank ``score`` among tags used together."""
+    """Each tag's number of ``neighbors`` and its PageRank ``score`` among tags used together.
+
+    Videos with the same tags form one *set*. A tag's *home* is the largest set it is a member of,
+    and its *strength* the sum of the weights of its links.
+    """
     lists = videos.select(F.sort_array(clean_tags("tags")).alias("tags"))
     tag_sets = lists.groupBy("tags").agg(F.count("*").alias("videos"))
     tag_sets = pin(tag_sets.withColumn("set_no", F.monotonically_increasing_id()))
-    uses = tag_sets.select(
-        "set_no", "videos", (F.size("tags") - 1).alias("others"), F.explode("tags").alias("tag")
+    uses = tag_sets.withColumn("others", F.size("tags") - 1).select(
+        "set_no", "videos", "others", F.explode("tags").alias("tag")
     )
+    home = F.max(F.struct("others", "set_no"))
     profiles = uses.groupBy("tag").agg(
         F.count("*").alias("sets"),
-        F.min("set_no").alias("first_set"),
-        F.max("others").alias("most_others"),
+        home["set_no"].alias("home"),
+        home["others"].alias("neighbors_at_home"),
         F.sum(F.col("videos") * F.col("others")).alias("strength"),
     )
-    # Common tags get adjacent numbers, and so do the rare tags of one set: both fill few masks.
-    numbered = number_rows(profiles, [], [F.desc("sets"), "first_set", "tag"])
+    # Common tags get adjacent numbers, and so do the rare tags of one home: both fill few masks.
+    numbered = number_rows(profiles, [], [F.desc("sets"), "home", "tag"])
     tags = pin(numbered.select(*profiles.columns, F.col("position").alias("tag_no")))
-    lookup = tags.select("tag", "tag_no", "sets", "strength")
-    members = lookup_join(uses.where(F.col("others") > 0), lookup, "tag", spread_by="set_no")
-    members = members.drop("tag", "others").repartition(tag_sets.rdd.getNumPartitions(), "set_no")
+    members = lookup_join(uses.where(F.col("others") > 0), tags, "tag", spread_by="set_no")
+    members = members.drop("tag").repartition(tag_sets.rdd.getNumPartitions() or 1, "set_no")
 
     with cached(members):
         scores, lone_score = _page_rank(tags, members, iterations)
-        ranked = (
-            tags.join(_count_neighbors(members), "tag_no", "left")
+        neighbors = F.col("neighbors_at_home") + F.coalesce("neighbors_elsewhere", F.lit(0))
+        score = F.coalesce("score", F.lit(lone_score))
+        return pin(
+            tags.join(_neighbors_elsewhere(members), "tag_no", "left")
             .join(scores, "tag_no", "left")
-            .select(
-                "tag",
-                F.coalesce("neighbors", "most_others").alias("neighbors"),
-                F.coalesce("score", F.lit(lone_score)).alias("score"),
-            )
+            .select("tag", neighbors.alias("neighbors"), score.alias("score"))
         )
-        return pin(ranked)
 
 
-def _count_neighbors(members: DataFrame) -> DataFrame:
-    """The exact number of neighbors of each tag in several sets: the bits in the union of those."""
+def _neighbors_elsewhere(members: DataFrame) -> DataFrame:
+    """Exactly how many tags each tag meets only outside its home.
+
+    A set is a few bit masks of tag numbers. A tag unites the masks of its other sets and counts the
+    bits that its home lacks, so a video with a huge tag list is not spelled out for each of them.
+    """
     word = F.call_function("div", F.col("tag_no"), F.lit(_MASK_BITS))
     place = (F.col("tag_no") % _MASK_BITS).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
     masks = members.groupBy("set_no", word.alias("word")).agg(F.bit_or(bit).alias("mask"))
+    unmet_at_home = F.col("met").bitwiseAND(F.bitwise_not(F.coalesce("at_home", F.lit(0))))
     return (
-        members.where(F.col("sets") > 1)
+        members.where(F.col("set_no") != F.col("home"))
         .join(masks, "set_no")
-        .groupBy("tag_no", "word")
-        .agg(F.bit_count(F.bit_or("mask")).alias("tags"))
+        .groupBy("tag_no", "home", "word")
+        .agg(F.bit_or("mask").alias("met"))
+        .join(masks.toDF("home", "word", "at_home"), ["home", "word"], "left")
         .groupBy("tag_no")
-        .agg((F.sum("tags") - 1).alias("neighbors"))
+        .agg(F.sum(F.bit_count(unmet_at_home)).alias("neighbors_elsewhere"))
     )
 
 

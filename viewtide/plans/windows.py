@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewtide import schemas
 from viewtide.functions.columns import all_present
 from viewtide.functions.metrics import change, document_id
-from viewtide.functions.times import period_start, time_text
+from viewtide.functions.times import add_hours, period_start, time_text
 from viewtide.plans.history import TRACKED
 from viewtide.plans.snapshots import flatten
 from viewtide.sources.datasets import read_dataset
@@ -20,10 +20,25 @@ from viewtide.sources.datasets import read_dataset
 VIDEO_GROUP = tuple(schemas.VIDEO_LABELS.names)
 CHANNEL_GROUP = tuple(schemas.CHANNEL_LABELS.names)
 
+_OPEN_HOUR = "open_hour"
+
+
+def with_lateness(readings: DataFrame, lateness: str) -> DataFrame:
+    """Let a stream's hourly aggregates close an hour once polls are ``lateness`` past its end.
+
+    Spark's first watermark is the start of 1970, which would drop earlier times, such as that of an
+    unset clock, even from a backlog. For the watermark alone, they count as that instant.
+    """
+    return (
+        readings.withColumn("clock", F.greatest("event_timestamp", F.timestamp_seconds(F.lit(0))))
+        .withWatermark("clock", lateness)
+        .withColumn(_OPEN_HOUR, F.window("clock", "1 hour"))
+    )
+
 
 def hourly_summaries(readings: DataFrame, group: Sequence[str] = VIDEO_GROUP) -> DataFrame:
     """The summary of flat readings per clock hour and ``group``. Undated ones are left out."""
-    return _per_hour(
+    return _per_window(
         readings,
         group,
         *(F.min(counter).alias(f"least_{name}") for name, counter in TRACKED.items()),
@@ -60,9 +75,9 @@ def video_hours(readings: DataFrame, group: Sequence[str] = VIDEO_GROUP) -> Data
     return with_figures(hourly_summaries(readings, group))
 
 
-def channel_hours(readings: DataFrame) -> DataFrame:
-    """Mean counters per hour, channel and publish date. ``video_count`` counts readings."""
-    return _per_hour(
+def channel_hours(readings: DataFrame, hours: int = 1) -> DataFrame:
+    """Mean counters per window, channel and publish date. ``video_count`` counts readings."""
+    return _per_window(
         readings,
         CHANNEL_GROUP,
         F.avg("engagement_ratio").alias("avg_engagement"),
@@ -70,6 +85,7 @@ def channel_hours(readings: DataFrame) -> DataFrame:
         F.avg("view_count").alias("avg_views"),
         F.avg("comment_count").alias("avg_comments"),
         F.count("video_id").alias("video_count"),
+        hours=hours,
     )
 
 
@@ -84,10 +100,15 @@ def channel_entries(hours: DataFrame) -> DataFrame:
     return _as_entries(hours, "channel_id").select(*schemas.CHANNEL_ANALYTICS.names)
 
 
-def _per_hour(readings: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:
-    hours = readings.groupBy(F.window("event_timestamp", "1 hour"), *group).agg(*aggregates)
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    return hours.select(*bounds, *hours.drop("window").columns)
+def _per_window(
+    readings: DataFrame, group: Sequence[str], *aggregates: Column, hours: int = 1
+) -> DataFrame:
+    start = period_start("event_timestamp", hours).alias("window_start")
+    watermarked = [_OPEN_HOUR] if _OPEN_HOUR in readings.columns else []
+    dated = readings.where(all_present("event_timestamp"))
+    figures = dated.groupBy(*watermarked, start, *group).agg(*aggregates).drop(_OPEN_HOUR)
+    end = add_hours("window_start", hours).alias("window_end")
+    return figures.select("window_start", end, *figures.columns[1:])
 
 
 def _as_entries(hours: DataFrame, entity_id: str) -> DataFrame:
@@ -122,9 +143,9 @@ def video_window_metrics(
     )
 
 
-def channel_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_hourly(spark: SparkSession, data_dir: str, hours: int = 1) -> DataFrame:
     """Compute in one batch the hourly channel averages that the channel stream maintains."""
-    return channel_hours(flatten(read_dataset(spark, data_dir, "snapshots")))
+    return channel_hours(flatten(read_dataset(spark, data_dir, "snapshots")), hours)
 
 
 def channel_hourly_by_video(spark: SparkSession, data_dir: str) -> DataFrame:

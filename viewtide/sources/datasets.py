@@ -2,6 +2,7 @@
 
 A dataset is either plain Parquet at ``<folder>/<name>.parquet`` or a table that a job maintains at
 ``<folder>/<name>``. Jobs read both, so the ``out_dir`` of one can be the ``data_dir`` of the next.
+Where a folder holds both, the table is the later state and is the one read.
 """
 
 from pyspark.sql import DataFrame, SparkSession

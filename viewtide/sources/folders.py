@@ -5,7 +5,7 @@ They go through Hadoop, so they reach every store that the session can read, wit
 
 from pyspark.sql import SparkSession
 
-DONE_MARKER = "_SUCCESS"
+DONE_MARKER = "_FINISHED"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -41,7 +41,7 @@ def last_finished(spark: SparkSession, parent: str) -> str:
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Mark a folder as complete, the way Spark's own writers do."""
+    """Mark a folder as complete. Creating one empty file is atomic on every store."""
     store, marker = _locate(spark, f"{folder}/{DONE_MARKER}")
     store.create(marker, False).close()
 

@@ -1,11 +1,13 @@
 """Parquet tables that can be appended to, upserted and replaced safely.
 
-Every write goes to a new folder, a *commit*, which counts once Spark has marked it as finished.
-Nothing is renamed, overwritten or deleted. So a failed write leaves the table as it was, a
-DataFrame keeps showing the state it was read from, and a write costs what it adds, however large
-the table is. A table takes one writer at a time.
+Every write goes to a new folder, a *commit*, which counts once it is marked as finished. Nothing is
+renamed, overwritten or deleted. So a failed write leaves the table as it was, a DataFrame keeps
+showing the state it was read from, and a write costs what it adds, however large the table is.
+
+A table takes one writer at a time. A write that finds it has been overtaken fails, unmarked.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -19,6 +21,8 @@ from viewtide import schemas
 from viewtide.operators.joins import null_safe_join
 from viewtide.sources import folders
 
+logger = logging.getLogger(__name__)
+
 # This many commits of like span are folded into one, which keeps the number of folders to read
 # logarithmic in the number of writes.
 FOLD_SIZE = 16
@@ -60,25 +64,19 @@ class Table:
         """Whether any write has finished."""
         return bool(self._live())
 
-    def holds(self, label: str) -> bool:
-        """Whether the write with this label has finished."""
-        return any(commit.label == label for commit in self._live())
-
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written."""
-        return self._resolve([commit for commit in self._live() if commit.label != _EMPTY])
+        return self._resolve(self._filled())
 
     def matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in ``key``, with the same columns.
 
-        Only the date folders that ``rows`` fall into are read. Cache ``rows``: they are computed
-        here first, so that Spark plans the join from their real size.
+        Only the date folders that ``rows`` fall into are read.
         """
         stored = self.read()
-        if self.exists():
-            dates = rows.agg(F.collect_set(self.partition_by or F.lit(0))).first()[0]
-            if self.partition_by:
-                stored = stored.where(F.col(self.partition_by).isin(dates))
+        if self.exists() and self.partition_by:
+            dates = rows.agg(F.collect_set(self.partition_by)).first()[0]
+            stored = stored.where(F.col(self.partition_by).isin(dates))
         return null_safe_join(stored, rows, key, "left_semi").select(*rows.columns)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -89,10 +87,15 @@ class Table:
         return self._resolve(done or [self._commit(rows, number, number, label)])
 
     def append_batch(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """``append`` for a writer that comes often: now and then it also folds recent commits."""
+        """``append`` for a writer that comes often: now and then it also folds recent commits.
+
+        The oldest one, a large copy or backlog as a rule, is left to ``compact``.
+        """
         written = self.append(rows, label)
-        while len(tail := self._live()[-FOLD_SIZE:]) == FOLD_SIZE and tail[0].span <= tail[-1].span:
-            self._fold(tail)
+        while len(recent := self._filled()[1:][-FOLD_SIZE:]) == FOLD_SIZE:
+            if recent[0].span > recent[-1].span:
+                break
+            self._fold(recent)
         return written
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -138,14 +141,21 @@ class Table:
                 live.append(commit)
         return live[::-1]
 
+    def _filled(self) -> list[Commit]:
+        return [commit for commit in self._live() if commit.label != _EMPTY]
+
     def _commit(self, rows: DataFrame, first: int, last: int, label: str) -> Commit:
         name = f"commit={last:010d}-{first:010d}-{uuid.uuid4().hex[:8]}-{label}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
-        writer = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
-        return Commit(name, first, last, label)
+        commit, before = Commit(name, first, last, label), self._live()
+        typed = rows.select(*self.schema.names).to(self.schema)
+        typed.write.parquet(self._folder(commit), partitionBy=self.partition_by)
+        if self._live() != before:
+            raise RuntimeError(f"another job wrote to {self.path} meanwhile; run this one again")
+        folders.mark_finished(self.spark, self._folder(commit))
+        logger.info("wrote %s", self._folder(commit))
+        return commit
 
     def _fold(self, commits: Sequence[Commit]) -> None:
         # A stream repeats only its last batch, so the newest label is the one to keep.
@@ -157,7 +167,8 @@ class Table:
         """The commits' rows, with a column ``commit`` that sorts in the order of writing."""
         schema = schemas.record(self.schema, commit=schemas.TEXT)
         if not commits:
-            return self.spark.createDataFrame([], schema).limit(0)
+            no_rows = self.spark.range(1).limit(0)
+            return no_rows.select(F.lit(None).cast(schema).alias("row")).select("row.*")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, commits))
 

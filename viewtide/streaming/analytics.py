@@ -2,7 +2,8 @@
 
 A backlog is taken as one batch, before there is a watermark, so none of it is late. From then on a
 window stays open for ``lateness`` after the newest poll seen; then its state is freed and its row
-in the table is final.
+in the table is final. So a collector whose clock runs far ahead makes the polls of all others late;
+``ingest_lag`` counts such polls as ``ahead``.
 """
 
 from collections.abc import Sequence
@@ -52,7 +53,7 @@ def maintain_hourly_tables(
         table, progress_dir = open_table(spark, out_dir, name), progress_folder(out_dir, name)
         table.create_if_absent()
         records = topics.subscribe([PROCESSING_TOPIC], starting_point(spark, start, progress_dir))
-        readings = flatten(decode_snapshots(records)).withWatermark("event_timestamp", lateness)
+        readings = windows.with_lateness(flatten(decode_snapshots(records)), lateness)
         changed = HOURLY_TABLES[name](readings).withColumn("window_date", utc_date("window_start"))
         return start_stream(changed, progress_dir, table.upsert, every, stateful_mode="update")
 

@@ -40,7 +40,7 @@ def follow_video_windows(
     A row is dropped if its hour ended at least ``lateness`` before the newest poll of earlier runs.
     """
     readings = flatten(stream_dataset(spark, data_dir, "snapshots"))
-    hours = windows.video_hours(readings.withWatermark("event_timestamp", lateness), ["video_id"])
+    hours = windows.video_hours(windows.with_lateness(readings, lateness), ["video_id"])
     table = open_table(spark, out_dir, "watermarked_windows")
     return stream_into(hours.select(*table.schema.names), table, stateful_mode="update")
 

@@ -66,6 +66,7 @@ def store_batch(tables: dict[str, Table], ledger: Table, batch: DataFrame, label
 
     The writes are independent: if one fails the others finish, and the replay does only that one.
     """
+    videos, channels, history = (tables[target] for target in STORE_TARGETS)
 
     def fit_for(target: str) -> DataFrame:
         return batch.where(F.col("fits")[target])
@@ -74,10 +75,10 @@ def store_batch(tables: dict[str, Table], ledger: Table, batch: DataFrame, label
     with cached(batch):
         run_together(
             batch.sparkSession,
-            lambda: tables["videos"].upsert(current_videos(fit_for("videos")), label),
-            lambda: tables["channels"].upsert(current_channels(fit_for("channels")), label),
-            lambda: tables["video_history"].append(history_rows(fit_for("video_history")), label),
-            lambda: ledger.append(batch.agg(F.count("*").alias("records"), *accepted), label),
+            lambda: videos.upsert(current_videos(fit_for("videos")), label),
+            lambda: channels.upsert(current_channels(fit_for("channels")), label),
+            lambda: history.append_batch(history_rows(fit_for("video_history")), label),
+            lambda: ledger.append_batch(batch.agg(F.count("*").alias("records"), *accepted), label),
         )
 
 

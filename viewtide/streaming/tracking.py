@@ -6,7 +6,7 @@ of those keys and written back. Batch boundaries, arrival order and restarts the
 """
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -116,7 +116,10 @@ def _merge_into(
 
     def write(batch: DataFrame, label: str) -> None:
         fresh = summarize(batch)
-        with cached(fresh) if table.exists() else nullcontext():
+        with ExitStack() as stack:
+            if table.exists():
+                # Computed up front, so that Spark plans the lookup from the summary's real size.
+                stack.enter_context(cached(fresh)).count()
             table.append_batch(merge(fresh, table.matching(fresh, key)), label)
 
     return stream_into(readings, table, every, write)
