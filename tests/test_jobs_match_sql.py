@@ -1,40 +1,64 @@
 """Every job whose result SQL can state gives that result, on ordinary and on awkward data."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings, statement_of
 from viewtide.jobs import JOBS
 
 stated_jobs = pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
+other_jobs = pytest.mark.parametrize("name", [name for name in JOBS if not statement_of(name)])
+
+
+def run_jobs(request, spark, folder: str) -> dict[str, Future]:
+    """Run the jobs of the selected tests that use the requesting fixture, a few at a time."""
+    users = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name])
+            for name in (test.callspec.params["name"] for test in users)
+        }
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return run_jobs(request, spark, sample_dir)
 
 
-def check(spark, name: str, folder: str) -> int:
-    expected = run_sql(statement_of(name), folder)
-    assert_same_rows(JOBS[name](spark, folder), expected)
-    return expected.num_rows
+@pytest.fixture(scope="module")
+def rough_results(request, spark, rough_dir):
+    with settings(spark, AS_IF_LARGE):
+        return run_jobs(request, spark, rough_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_jobs(request, spark, empty_dir)
 
 
 @stated_jobs
-def test_sample_tables(spark, sample_dir, name):
-    assert check(spark, name, sample_dir) > 0
+def test_sample_tables(sample_results, sample_dir, name):
+    found = sample_results[name].result()
+    assert_same_rows(found, run_sql(statement_of(name), sample_dir))
+    assert found.num_rows > 0
 
 
 @stated_jobs
-def test_rough_tables_on_the_paths_of_large_data(spark, rough_dir, name):
-    with settings(spark, AS_IF_LARGE):
-        assert check(spark, name, rough_dir) > 0
+def test_rough_tables_on_the_paths_of_large_data(rough_results, rough_dir, name):
+    found = rough_results[name].result()
+    assert_same_rows(found, run_sql(statement_of(name), rough_dir))
+    assert found.num_rows > 0
 
 
 @stated_jobs
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_empty_tables(empty_results, empty_dir, name):
+    assert_same_rows(empty_results[name].result(), run_sql(statement_of(name), empty_dir))
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if not statement_of(name)])
-def test_other_jobs_run_on_rough_and_empty_tables(spark, rough_dir, empty_dir, name):
-    with settings(spark, AS_IF_LARGE):
-        rough = JOBS[name](spark, rough_dir)
-        assert rough.toArrow().num_rows > 0
-    empty = JOBS[name](spark, empty_dir)
-    assert empty.dtypes == rough.dtypes
-    assert empty.toArrow().num_rows == (1 if name == "approx_tracked_counts" else 0)
+@other_jobs
+def test_other_jobs_run_on_rough_and_empty_tables(rough_results, empty_results, name):
+    rough, empty = rough_results[name].result(), empty_results[name].result()
+    assert rough.num_rows > 0
+    assert (empty.schema.names, empty.schema.types) == (rough.schema.names, rough.schema.types)
+    assert empty.num_rows == (1 if name == "approx_tracked_counts" else 0)

@@ -1,6 +1,7 @@
 """Streams across stops, failures and late data."""
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
@@ -158,6 +159,14 @@ def test_a_window_closes_exactly_when_the_watermark_reaches_its_end(spark, tmp_p
     assert rows_of(table, "video_id") == [("newest",), ("open",), ("same_delivery",)]
 
 
+def test_a_replay_leaves_the_live_tables_alone(spark, deliver, out):
+    records = [record(RAW_TOPIC, snapshot("a", at("10:00")))]
+    deliver(store.store_snapshot_stream, "topic_records", records)
+    replayed = deliver(replay.store_stream_restart, "topic_records", [])
+    assert rows_of(replayed, "history_rows") == [(1,)]
+    assert read_result(spark, out, "video_history").count() == 1
+
+
 def test_topics_to_exclude_can_be_chosen(deliver):
     topics = ("a", "b", "__consumer_offsets")
     records = [record(topic, snapshot("a", at("10:00"))) for topic in topics]
@@ -173,6 +182,15 @@ def test_repeats_are_recognized_after_a_restart_however_old(deliver):
     assert rows_of(table, "polled_at", "like_count") == [(old, None), (old, 1), (new, 10)]
 
 
+def test_a_restored_file_with_an_old_date_is_read(deliver, tmp_path):
+    job = tracking.stream_drop_redeliveries
+    deliver(job, "snapshots", [snapshot("a", at("10:00"))])
+    add_rows(tmp_path / "in", "snapshots", [snapshot("restored", at("10:00"))])
+    for file in (tmp_path / "in" / "snapshots.parquet").iterdir():
+        os.utime(file, (1e9, 1e9))
+    assert rows_of(deliver(job, "snapshots", []), "video_id") == [("a",), ("restored",)]
+
+
 def test_the_newest_state_never_goes_back(deliver):
     job = tracking.stream_newest_video_state
     deliver(job, "snapshots", [snapshot("a", at("12:00"), 2), snapshot("b", at("12:00"), 2)])

@@ -68,9 +68,9 @@ def classify_video_category(
     train_before: Instant = defaults.CATEGORY_TRAIN_BEFORE,
     train: bool = True,
 ) -> DataFrame:
-    """Predict the category of videos that lack one or were updated from ``train_before`` on.
+    """Guess the category of the videos that lack one or were updated from ``train_before`` on.
 
-    The model learns from all others and is saved. Without ``train`` the saved one is used.
+    The model learns from all other videos and is saved. Without ``train`` the saved one is used.
     """
     folder = f"{output_folder(spark, out_dir)}/models/video_category"
     videos = read_dataset(spark, data_dir, "videos")

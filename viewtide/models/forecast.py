@@ -75,9 +75,10 @@ def forecast_first_day_views(
     train_before: Instant = defaults.FORECAST_TRAIN_BEFORE,
     train: bool = True,
 ) -> DataFrame:
-    """Predict the first-day views of the videos published from ``train_before`` on.
+    """Estimate at six hours of age how many views a video will have after a day.
 
-    The model learns from the earlier ones and is saved. Without ``train`` the saved one is used.
+    The model learns from the videos published before ``train_before``, is saved, and scores the
+    later ones; ``actual_views`` is there to check it. Without ``train`` the saved model is used.
     """
     folder = f"{output_folder(spark, out_dir)}/models/first_day_views"
     days = pin(first_days(read_dataset(spark, data_dir, "snapshots")))

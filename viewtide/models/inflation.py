@@ -102,9 +102,10 @@ def _excess(observed: Column, expected: Column) -> Column:
 def suspicious_engagement(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 3.0
 ) -> DataFrame:
-    """Learn how views, likes and comments normally grow together, and score every video against it.
+    """Score every watched video for signs of bought views, likes or comments.
 
-    What was learned goes to ``engagement_norms``.
+    From ``threshold`` on a video is ``suspicious``, and ``suspect`` names the counter. The learned
+    rates go to ``engagement_norms``.
     """
     gains = pin(video_gains(all_readings(spark, data_dir)))
     norms = write_result(learn_norms(gains), output_folder(spark, out_dir), "engagement_norms")

@@ -80,7 +80,11 @@ def _farthest(assigned: DataFrame) -> Point | None:
 
 
 def segment_channels(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
-    """Cluster channels into peer groups by audience, uploads and views."""
+    """Sort channels into size classes, so that each is measured against its peers.
+
+    Every row has its segment's center, as ``ln(1 + counter)``. A channel with a null or negative
+    counter is left out.
+    """
     points = channel_points(read_dataset(spark, data_dir, "channels"))
     return assign_segments(points, fit_centers(points, segments)).select(
         "channel_id",

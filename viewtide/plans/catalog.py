@@ -89,17 +89,28 @@ def _reach() -> list[Column]:
 
 
 def tag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the reach and engagement of every tag across the current videos."""
+    """Compare tags by the current videos that carry them.
+
+    Tags count without case or outer spaces, and once per video. All counts are exact.
+    """
     return reach_by_tag(read_dataset(spark, data_dir, "videos"))
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break views and engagement down by category and length, with subtotals and a grand total."""
+    """Tabulate the current videos by category and length band.
+
+    ``grain`` tells the detail rows from a category's subtotal and from the total. A channel counts
+    once in each row, so channel counts do not add up.
+    """
     return reach_by_category(read_dataset(spark, data_dir, "videos"))
 
 
 def channel_top_videos(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
-    """Give each channel's most viewed videos, their share of its views and reach per subscriber."""
+    """Name the hits of each channel, and show how much it depends on them.
+
+    ``view_share`` is a part of the views of all the channel's videos. ``views_per_subscriber`` is
+    null where the channel or its audience is unknown.
+    """
     return best_of_channels(
         read_dataset(spark, data_dir, "videos"), read_dataset(spark, data_dir, "channels"), limit
     )

@@ -159,10 +159,11 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_snapshots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, brokers: str | None = None
 ) -> DataFrame:
-    """Turn raw answers into snapshots and publish each to both topics.
+    """Build a snapshot from every sound poll and send it to the raw and the processing topic.
 
-    The table ``polls`` records the run's polls in folders by outcome, failed ones included. Polls
-    are noted in ``published_polls`` once they are sent, and a later run does not send them again.
+    Returns the main fields of each snapshot, by ``poll_id``. The table ``polls`` records the run's
+    polls in folders by outcome, failed ones included. Polls are noted in ``published_polls`` once
+    they are sent, and a later run does not send them again.
     """
     out_dir = output_folder(spark, out_dir)
     polls = judge_polls(_responses(spark, data_dir))
@@ -190,7 +191,11 @@ def collect_snapshots(
 
 
 def failed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the polls that yield no snapshot, with the reason, to be retried or given up."""
+    """Explain every poll that came to nothing, for whoever decides on retries.
+
+    ``reason`` is the first fault that ``judge_polls`` finds. A poll whose video answer never came
+    has no ``video_id``.
+    """
     polls = judge_polls(_responses(spark, data_dir))
     return polls.where(F.col("outcome") != COLLECTED).select(
         "poll_id",
@@ -201,7 +206,11 @@ def failed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_video_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the descriptive fields of each video answer as flat text, lists joined by ``|``."""
+    """Tabulate what the service says about each polled video, for export as flat text.
+
+    One row per answer that describes a video, whatever its counters. Gaps take the defaults of
+    ``OPTIONAL_DETAILS``, so nothing is null, and lists are joined by ``|``.
+    """
     answers = video_answers(_responses(spark, data_dir))
     return answers.where(all_present(*REQUIRED_DETAILS)).select(
         "poll_id",
@@ -223,6 +232,9 @@ def normalize_video_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the ISO 8601 duration of each video answer to whole seconds."""
+    """Show each polled video's length as the service spelled it and in seconds.
+
+    A missing length counts as ``PT0S``. Null seconds mark the spellings that cannot be read.
+    """
     answers = video_answers(_responses(spark, data_dir))
     return answers.where("found").select("poll_id", "duration_text", "duration_seconds")

@@ -159,7 +159,11 @@ def refresh_channel_dashboard(
     hours: int = 24,
     title: str | None = None,
 ) -> DataFrame:
-    """Write every panel of the channel dashboard under ``dashboard/``; return the headline row."""
+    """Write the five panels of the dashboard under ``dashboard/``, and return the overview.
+
+    The detail panel shows the channel of ``title``, by default the first title seen. A range
+    without rows empties all panels.
+    """
     if not 1 <= hours <= MAX_HOURS:
         raise ValueError(f"the dashboard shows 1 to {MAX_HOURS} hours, not {hours}")
     folder = f"{output_folder(spark, out_dir)}/dashboard"
@@ -189,7 +193,11 @@ def refresh_channel_dashboard(
 def channel_stats_range(
     spark: SparkSession, data_dir: str, now: Instant = DASHBOARD_NOW, hours: int = 24
 ) -> DataFrame:
-    """Fetch the channel hours written lately, numbered in time order."""
+    """Return the rows behind the dashboard: channel hours written in the ``hours`` up to ``now``.
+
+    ``row_no`` orders them by write time, then ``doc_no``. A row whose time is unreadable is in no
+    range.
+    """
     shown = (
         *("written_at", "channel_id", "channel_title"),
         *("avg_engagement", "avg_likes", "avg_views", "video_count", "window_start", "window_end"),
@@ -206,14 +214,20 @@ def video_stats_range(
     now: Instant = DASHBOARD_NOW,
     hours: int = 24,
 ) -> DataFrame:
-    """Fetch one channel's recent video readings, numbered in time order."""
+    """Return the rows behind one channel's detail page: its readings in the range.
+
+    ``row_no`` orders them by poll time, then ``doc_no``.
+    """
     return channel_readings(recent_video_stats(spark, data_dir, now, hours), channel_id)
 
 
 def overview_by_hours(
     spark: SparkSession, data_dir: str, now: Instant = DASHBOARD_NOW, max_hours: int = MAX_HOURS
 ) -> DataFrame:
-    """Precompute the headline figures for every setting of the dashboard's range."""
+    """Compute the overview for all range lengths at once, so that moving the slider costs nothing.
+
+    One row per length that has any data. The count of channels is exact.
+    """
     return overviews(recent_channel_stats(spark, data_dir, now, max_hours), now, max_hours)
 
 
@@ -224,28 +238,38 @@ def top_channels(
     hours: int = 24,
     limit: int = 10,
 ) -> DataFrame:
-    """Rank the channel titles with the highest recent mean engagement."""
+    """Build the leaderboard of channel titles by their mean engagement in the range.
+
+    Every channel hour weighs the same. Ties go to the title that sorts first.
+    """
     return rank_titles(recent_channel_stats(spark, data_dir, now, hours), limit)
 
 
 def engagement_series(
     spark: SparkSession, data_dir: str, now: Instant = DASHBOARD_NOW, hours: int = 24
 ) -> DataFrame:
-    """Give the points of the engagement-over-time chart, one line per channel title."""
+    """Plot engagement against write time: a line per channel title, a point per channel hour.
+
+    Nothing is averaged, and a null figure is a gap in the line.
+    """
     return title_series(recent_channel_stats(spark, data_dir, now, hours))
 
 
 def channel_options(
     spark: SparkSession, data_dir: str, now: Instant = DASHBOARD_NOW, hours: int = 24
 ) -> DataFrame:
-    """List the channel titles that can be selected, in the order they were first seen."""
+    """Fill the dashboard's channel picker: each title in the range once, earliest first."""
     return title_options(recent_channel_stats(spark, data_dir, now, hours))
 
 
 def channel_drilldown(
     spark: SparkSession, data_dir: str, now: Instant = DASHBOARD_NOW, hours: int = 24
 ) -> DataFrame:
-    """Give the views and likes series of the detail page of every selectable title."""
+    """Prepare the detail pages of all titles in the picker in one run.
+
+    A title stands for the channel of its earliest row, and gets that channel's readings in the
+    range. Two titles of a renamed channel both get them.
+    """
     return title_readings(
         recent_channel_stats(spark, data_dir, now, hours),
         recent_video_stats(spark, data_dir, now, hours),

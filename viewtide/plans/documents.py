@@ -109,13 +109,21 @@ def documents_from_snapshots(snapshots: DataFrame) -> dict[str, DataFrame]:
 
 
 def load_video_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load offered video readings into their collection, refusing those that break its rules."""
+    """Rebuild the ``video_stats`` collection from the offered readings that pass its rules.
+
+    Returns a verdict per document. The rules are in ``COLLECTION_RULES``, and the refused documents
+    in ``refused_video_stats``.
+    """
     documents = read_dataset(spark, data_dir, "video_stats")
     return load_collection(documents, output_folder(spark, out_dir), "video_stats")
 
 
 def load_channel_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load offered channel hours into their collection, refusing those that break its rules."""
+    """Rebuild the ``channel_stats`` collection from the offered hours that pass its rules.
+
+    Returns a verdict per document. The rules are in ``COLLECTION_RULES``, and the refused documents
+    in ``refused_channel_stats``.
+    """
     documents = read_dataset(spark, data_dir, "channel_stats")
     return load_collection(documents, output_folder(spark, out_dir), "channel_stats")
 
@@ -139,7 +147,11 @@ def load_snapshot_documents(
 
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the times of video readings to one spelling, leaving what cannot be read as it is."""
+    """Respell the two times of each video reading as ``yyyy-MM-ddTHH:mm:ssZ``.
+
+    Equal seconds then compare as equal text. What cannot be read stays as it is, and is counted in
+    ``unreadable_fields``.
+    """
     fields = ("publish_date", "polled_at")
     unreadable = ((all_present(name) & read_time(name).isNull()).cast("int") for name in fields)
     return read_dataset(spark, data_dir, "video_stats").select(
@@ -150,12 +162,19 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_video_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make exported video hours fit for the index; drop those with a gap or a bad figure."""
+    """Convert the text export of video hours into typed documents for the index.
+
+    A document with a null field or a figure that is no number is left out. Times are normalized
+    where they can be read; repeats stay.
+    """
     documents = convert_video_documents(read_dataset(spark, data_dir, "video_windows"))
     return documents.where("complete").drop("doc_no", "doc_id", "complete")
 
 
 def prepare_channel_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make channel hours fit for the index, under their document id; drop incomplete ones."""
+    """Give each complete channel hour its normalized times and its ``doc_id``.
+
+    A document with a null field is left out. Versions of one hour share an id, and all stay.
+    """
     documents = convert_channel_documents(read_dataset(spark, data_dir, "channel_stats"))
     return documents.where("complete").select(*schemas.CHANNEL_ANALYTICS.names)

@@ -170,32 +170,54 @@ def fit_power_laws(snapshots: DataFrame) -> DataFrame:
 
 
 def trending_videos(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Chart the fastest-growing videos of every hour, with their place in the hour before."""
+    """Publish an hourly chart of the ``limit`` videos that gained most views within the hour.
+
+    ``previous_rank`` is null for a video that was not in the chart one hour earlier.
+    """
     return hourly_charts(read_dataset(spark, data_dir, "snapshots"), limit)
 
 
 def view_spikes(
     spark: SparkSession, data_dir: str, min_gain: int = 100, factor: int = 3
 ) -> DataFrame:
-    """Flag the hours in which a video suddenly gains views much faster than just before."""
+    """Catch videos as they take off: hours whose view rate jumps above their recent pace.
+
+    The pace is that of the three steps between observed hours before. A spike beats it more than
+    ``factor`` times and gains at least ``min_gain`` views.
+    """
     return find_spikes(read_dataset(spark, data_dir, "snapshots"), min_gain, factor)
 
 
 def channel_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each channel's subscribers, uploads and total views from day to day."""
+    """Keep a daily ledger of each channel's three counters and how they moved.
+
+    A day closes with its last poll; one that did not find the channel is ignored. Changes are
+    measured from ``previous_date``, the last day with a poll.
+    """
     return daily_channel_changes(read_dataset(spark, data_dir, "snapshots"))
 
 
 def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the periods in which each video bore each title, which its current state forgets."""
+    """Reconstruct each video's titles as consecutive versions, from snapshots in poll order.
+
+    A version is valid until the next begins, and the last stays open. Going back to an old title
+    starts a new version.
+    """
     return title_periods(read_dataset(spark, data_dir, "snapshots"))
 
 
 def views_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each category's typical views by hours since publishing, a yardstick for new videos."""
+    """Say what is normal for a video of a given category and age: median and 90th percentile views.
+
+    A video counts once per whole hour of age, with its greatest count in that hour.
+    """
     return age_quantiles(read_dataset(spark, data_dir, "snapshots"))
 
 
 def growth_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a power law of views against age to every video, to compare how fast they level off."""
+    """Describe each video's growth by one number, the exponent in views ~ age ^ exponent.
+
+    Near 1 a video still gains at a steady rate; near 0 it has run its course. ``fitted_views`` is
+    the curve's value at the last poll.
+    """
     return fit_power_laws(read_dataset(spark, data_dir, "snapshots"))

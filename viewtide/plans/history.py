@@ -98,9 +98,11 @@ def resample_hourly(history: DataFrame, carry_hours: int = 24) -> DataFrame:
 def append_video_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, label: str = ""
 ) -> DataFrame:
-    """Append a batch of snapshots to the day-by-day history, repeats included.
+    """Add the readings of a batch of snapshots to ``video_history``, and return the history.
 
-    Give the batch a ``label`` to make a retry of the job harmless.
+    A snapshot needs a video, a time and counters; repeats are added too. Rows lie in folders by
+    ``poll_date``, and stored files are never rewritten. Give the batch a ``label`` to make a retry
+    of the job harmless.
     """
     table = working_copy(spark, data_dir, output_folder(spark, out_dir), "video_history")
     snapshots = identified(read_dataset(spark, data_dir, "snapshots"))
@@ -111,9 +113,11 @@ def append_video_history(
 def compact_video_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the history with one reading per video and instant, as ``compacted_history``.
+    """Write ``compacted_history``, the history without the repeats that redelivery causes.
 
-    Rows without a video or a time go to ``unidentified_readings``.
+    Of a video's readings at one instant the one with the greatest counters stays, views first, and
+    ``copies`` says how many there were. Rows without a video or a time go to
+    ``unidentified_readings``.
     """
     out_dir = output_folder(spark, out_dir)
     history = read_dataset(spark, data_dir, "video_history")
@@ -129,12 +133,19 @@ def compact_video_history(
 
 
 def videos_as_of(spark: SparkSession, data_dir: str, at: Instant = defaults.REWIND_TO) -> DataFrame:
-    """Rebuild every video's counters as they stood at a past instant."""
+    """Look back in time: each video's last known counters at the instant ``at``.
+
+    History and snapshots both count, by poll time. Of readings at one instant the greatest wins.
+    """
     return counters_as_of(all_readings(spark, data_dir), at)
 
 
 def counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn running totals into signed changes between readings, and flag counters that fell."""
+    """Compare each reading in the history with the one before it.
+
+    Repeats of an instant merge into their greatest counters. ``counter_fell`` marks corrections by
+    the service, which window growth would count as gains. A first reading has null changes.
+    """
     deltas = [f"{name}_delta" for name in TRACKED]
     hours = hours_between("previous_polled_at", "polled_at")
     return reading_deltas(read_dataset(spark, data_dir, "video_history")).select(
@@ -148,5 +159,9 @@ def counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_counter_grid(spark: SparkSession, data_dir: str, carry_hours: int = 24) -> DataFrame:
-    """Resample irregular readings to an hourly series, so that growth between hours is not lost."""
+    """Lay each video's views on an even hourly grid, for charts and for sums over any range.
+
+    An hour closes with its last reading. Up to ``carry_hours`` of a gap are filled with that value
+    and marked ``carried``. A video's ``net_growth`` adds up to its last close minus its first.
+    """
     return resample_hourly(read_dataset(spark, data_dir, "video_history"), carry_hours)

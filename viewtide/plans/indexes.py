@@ -176,8 +176,9 @@ def _with_times(documents: DataFrame) -> DataFrame:
 def sync_search_indexes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Copy the hourly documents that the two indexes lack, and report the counts.
+    """Fill the gaps of the video and the channel index from their source documents.
 
+    Returns a row per index that accounts for every document, as ``insert_missing`` describes.
     Stored entries never change, so a second run inserts nothing and a rerun completes a failed one.
     """
     out_dir = output_folder(spark, out_dir)
@@ -192,19 +193,29 @@ def sync_search_indexes(
 
 
 def missing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the video documents whose id the index lacks: what the next sync would attempt."""
+    """Preview a sync of the video index without writing anything.
+
+    One row per id that has complete documents and no entry: how many, and what the last one says.
+    """
     documents = convert_video_documents(read_dataset(spark, data_dir, "video_windows"))
     return find_missing(documents, read_dataset(spark, data_dir, "video_analytics"))
 
 
 def index_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the video index with its source documents; a sync never repairs outdated entries."""
+    """Check the video index against the export it was filled from, id by id.
+
+    ``finding`` is same, differs, source_only or index_only, going by title and total views. A sync
+    only inserts, so entries that differ need ``repair_video_index``.
+    """
     documents = read_dataset(spark, data_dir, "video_windows")
     return find_drift(documents, read_dataset(spark, data_dir, "video_analytics"))
 
 
 def repair_video_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite the video index entries whose title or totals differ from their last document."""
+    """Rewrite the video index entries whose title or totals differ from their last document.
+
+    Only a document that a sync would accept can replace an entry. Returns the new entries.
+    """
     index = working_copy(spark, data_dir, output_folder(spark, out_dir), "video_analytics")
     documents = convert_video_documents(read_dataset(spark, data_dir, "video_windows"))
     return index.upsert(find_repairs(documents, index.read()))
@@ -213,7 +224,11 @@ def repair_video_index(spark: SparkSession, data_dir: str, out_dir: str | None =
 def backfill_video_index(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Build hourly entries from the stored history, and add those that the video index lacks."""
+    """Recover hours that the video index missed from the readings in the history.
+
+    Titles and channels are those of the current videos. An hour with any field unknown is left out,
+    and stored entries never change. Returns the added entries.
+    """
     index = working_copy(spark, data_dir, output_folder(spark, out_dir), "video_analytics")
     entries = entries_from_history(
         read_dataset(spark, data_dir, "video_history"), read_dataset(spark, data_dir, "videos")
@@ -233,7 +248,11 @@ def backfill_video_index(
 def upsert_video_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Recompute video hours from snapshots, replacing provisional entries of their index."""
+    """Overwrite the video index with the final figures of the hours that the snapshots cover.
+
+    Returns the index; ``outcome`` is inserted, replaced or kept. Pass all snapshots of an hour
+    together, since its figures are replaced and not added to.
+    """
     index = working_copy(spark, data_dir, output_folder(spark, out_dir), "video_analytics")
     readings = flatten(read_dataset(spark, data_dir, "snapshots")).where(all_present("video_id"))
     return replace_entries(windows.video_entries(windows.video_hours(readings)), index).select(
@@ -250,7 +269,10 @@ def upsert_video_windows(
 def upsert_channel_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Recompute channel hours from snapshots, replacing provisional entries of their index."""
+    """Overwrite the channel index with the final figures of the hours that the snapshots cover.
+
+    It works and reports like ``upsert_video_windows``.
+    """
     index = working_copy(spark, data_dir, output_folder(spark, out_dir), "channel_analytics")
     readings = flatten(read_dataset(spark, data_dir, "snapshots")).where(all_present("channel_id"))
     return replace_entries(windows.channel_entries(windows.channel_hours(readings)), index).select(

@@ -85,7 +85,11 @@ def describe_shards(records: DataFrame) -> DataFrame:
 
 
 def parse_snapshots(spark: SparkSession, data_dir: str, brokers: str | None = None) -> DataFrame:
-    """Decode the processing topic into typed columns, surviving broken payloads."""
+    """Give every record of the processing topic a row of typed columns.
+
+    ``parsed`` is false, and the rest null, unless the payload is one JSON object in UTF-8. Within
+    an object, a bad counter or time costs only its own column.
+    """
     records = open_topics(spark, data_dir, brokers).read([PROCESSING_TOPIC])
     return decode_snapshots(records).select(
         "shard_no",
@@ -107,7 +111,11 @@ def parse_snapshots(spark: SparkSession, data_dir: str, brokers: str | None = No
 def publish_snapshots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, brokers: str | None = None
 ) -> DataFrame:
-    """Replay stored snapshots to both topics, and show what the topics then hold."""
+    """Send stored snapshots through both topics again, as when a consumer must be rebuilt.
+
+    Returns a few fields of every message that the topics then hold, decoded from the log, as proof
+    that they arrived intact.
+    """
     topics = open_topics(spark, output_folder(spark, out_dir), brokers)
     snapshots = read_dataset(spark, data_dir, "snapshots", spread_by="snapshot_id")
     topics.publish(encode_snapshots(snapshots))
@@ -128,10 +136,18 @@ def publish_snapshots(
 
 
 def reconcile_topics(spark: SparkSession, data_dir: str, brokers: str | None = None) -> DataFrame:
-    """List the snapshots that were lost, damaged or repeated in one of the two topics."""
+    """Audit the double send: which snapshots are not in each topic exactly once?
+
+    One row per such snapshot, with its copies in either topic. A copy too damaged to be recognized
+    counts as missing.
+    """
     return compare_topics(open_topics(spark, data_dir, brokers).read(SNAPSHOT_TOPICS))
 
 
 def topic_inventory(spark: SparkSession, data_dir: str, brokers: str | None = None) -> DataFrame:
-    """List the topics and what each shard holds, to spot idle, lopsided or incomplete ones."""
+    """Take stock of the log, one row per topic and shard.
+
+    It shows topics that have gone quiet, shards that carry more than their share, and records that
+    are gone from the middle of a shard.
+    """
     return describe_shards(open_topics(spark, data_dir, brokers).read())

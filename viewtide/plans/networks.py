@@ -157,10 +157,17 @@ def _page_rank(tags: DataFrame, members: DataFrame, iterations: int) -> tuple[Da
 
 
 def channel_communities(spark: SparkSession, data_dir: str, max_channels: int = 3) -> DataFrame:
-    """Group channels into networks linked, directly or through others, by rare tags they share."""
+    """Uncover channels that probably belong together because they use the same unusual tags.
+
+    A tag links its channels if there are at most ``max_channels``. A community is everything that
+    links connect, and is named by its smallest channel id. An unlinked channel is one by itself.
+    """
     return find_communities(read_dataset(spark, data_dir, "videos"), max_channels)
 
 
 def tag_influence(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Rank tags by how central they are among tags used together, to suggest search phrases."""
+    """Propose search phrases: the tags to which all others lead, by PageRank.
+
+    Two tags are linked once for each video that has both. The scores add up to 1.
+    """
     return rank_tags(read_dataset(spark, data_dir, "videos"), iterations)

@@ -66,7 +66,10 @@ def plan_next_polls(
     hours: int = 48,
     quota: int = 100,
 ) -> DataFrame:
-    """Spend a quota of polls on the videos whose stored view count is furthest out of date."""
+    """Spend a quota of polls on the videos whose stored view count is furthest out of date.
+
+    A video is taken to have kept, since its last poll, the pace it had in the last ``hours``.
+    """
     videos = unseen_views(read_dataset(spark, data_dir, "snapshots"), now, hours)
     return top_rows(videos, [F.desc("unseen_views"), "last_polled_at", "video_id"], quota)
 
@@ -77,5 +80,8 @@ def lateness_losses(
     allowances: Sequence[int] = (0, 1, 2, 6, 12, 24, 48),
     batch_minutes: int = 5,
 ) -> DataFrame:
-    """Count the snapshots that the hourly streams would drop under each lateness allowance."""
+    """Count the snapshots that the hourly streams would drop under each lateness allowance.
+
+    The watermark moves every ``batch_minutes`` of arrival time. Allowances are in hours.
+    """
     return late_rows(read_dataset(spark, data_dir, "snapshots"), allowances, batch_minutes)

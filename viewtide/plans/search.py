@@ -115,14 +115,21 @@ def term_yields(snapshots: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def analyze_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split video titles into lower-case, accent-free tokens with their places."""
+    """Show video titles as search sees them: one row per token, numbered from 1.
+
+    Tokens have neither case nor accents. There is no stemming, and no word is too common to count.
+    """
     videos = read_dataset(spark, data_dir, "videos").withColumn("tokens", tokens("title"))
     placed = videos.select("video_id", F.posexplode("tokens").alias("place", "token"))
     return placed.select("video_id", (F.col("place") + 1).alias("token_no"), "token")
 
 
 def search_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the videos and channels whose titles match each phrase, ignoring case and accents."""
+    """Answer all search phrases at once against the titles of videos and channels.
+
+    One shared token makes a match. ``all_matched`` marks the titles that hold the whole phrase, in
+    any order.
+    """
     entities = titled_entities(
         read_dataset(spark, data_dir, "videos"), read_dataset(spark, data_dir, "channels")
     )
@@ -131,7 +138,10 @@ def search_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up videos and channels by their exact title."""
+    """Answer all search phrases as exact titles, with case, accents and spaces as given.
+
+    A title of more than 256 characters cannot be found this way.
+    """
     entities = titled_entities(
         read_dataset(spark, data_dir, "videos"), read_dataset(spark, data_dir, "channels")
     )
@@ -141,7 +151,10 @@ def search_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_ranked(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Return the most relevant videos for each search phrase, ranked by BM25."""
+    """Give each search phrase its result page: the ``limit`` best video titles by BM25.
+
+    Rare words and short titles score higher. Ties go to the smaller video id.
+    """
     scores = score_titles(
         read_dataset(spark, data_dir, "videos"), read_dataset(spark, data_dir, "search_terms")
     )
@@ -160,10 +173,12 @@ def discover_videos(
     hours: int = 24,
     limit: int = 50,
 ) -> DataFrame:
-    """Choose the videos of a collection cycle: the newest recent matches of each search phrase.
+    """Tell the collectors what to poll next: fresh uploads that match the search phrases.
 
-    The list goes to ``videos_to_poll``. ``phrases``, numbered from 1, stand in for the stored ones.
-    The video ids in ``always`` are on the list in any case, without a term.
+    A video is judged by its last arrival. Each phrase gets the ``limit`` newest of those published
+    in the ``hours`` up to ``now``, and the list goes to ``videos_to_poll``. ``phrases``, numbered
+    from 1, stand in for the stored ones. The video ids in ``always`` are listed in any case,
+    without a term.
     """
     if phrases:
         terms = spark.createDataFrame(list(enumerate(phrases, 1)), schemas.SEARCH_TERMS)
@@ -177,7 +192,10 @@ def discover_videos(
 
 
 def search_term_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each search phrase brings in, to decide which are worth polling for."""
+    """Weigh each search phrase's cost in polls against the videos and views it finds.
+
+    Every phrase has a row. One without ``exclusive_videos`` can be retired without losing a video.
+    """
     return term_yields(
         read_dataset(spark, data_dir, "snapshots"), read_dataset(spark, data_dir, "search_terms")
     )

@@ -81,10 +81,10 @@ def dominant_tags(snapshots: DataFrame, min_share: float) -> DataFrame:
 def approx_tracked_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate how many videos and channels were polled per hour, per day and overall.
+    """Monitor coverage: about how many distinct videos and channels each hour and day saw.
 
-    The hours of these snapshots replace their rows in ``hourly_sketches``. Estimates come from that
-    table alone, so they also cover hours whose snapshots are gone.
+    The hours of these snapshots replace their rows in ``hourly_sketches``. Estimates, one of them
+    for all time, come from that table alone, so they also cover hours whose snapshots are gone.
     """
     table = open_table(spark, output_folder(spark, out_dir), "hourly_sketches")
     table.upsert(hourly_sketches(read_dataset(spark, data_dir, "snapshots")))
@@ -94,10 +94,13 @@ def approx_tracked_counts(
 
 
 def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of engagement per category, to tell ordinary from outstanding."""
+    """Set the bar for good engagement in each category: its median, 90th and 99th percentile.
+
+    They are estimated in one pass, without sorting the snapshots.
+    """
     return engagement_quantiles(read_dataset(spark, data_dir, "snapshots"))
 
 
 def frequent_tags(spark: SparkSession, data_dir: str, min_share: float = 0.02) -> DataFrame:
-    """Find the tags that dominate each day's snapshots."""
+    """List the tags of the day: those on at least ``min_share`` of that day's snapshots."""
     return dominant_tags(read_dataset(spark, data_dir, "snapshots"), min_share)

@@ -131,17 +131,28 @@ def hourly_lags(snapshots: DataFrame) -> DataFrame:
 
 
 def flatten_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten nested snapshots into the analysis table, with each one's engagement ratio."""
+    """Present the feed as one flat row per snapshot, the form that the window jobs work on.
+
+    Nothing is dropped or cleaned, so a bad counter can give an engagement below 0 or above 1.
+    """
     return flatten(read_dataset(spark, data_dir, "snapshots"), "snapshot_id")
 
 
 def enrich_with_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the stored counters of its channel to every snapshot."""
+    """Put the size of its channel, as stored in ``channels``, beside every snapshot.
+
+    No snapshot is lost: ``channel_known`` tells a real zero from a channel that is not stored. The
+    channel title stays that of the snapshot.
+    """
     return attach_channels(
         read_dataset(spark, data_dir, "snapshots"), read_dataset(spark, data_dir, "channels")
     )
 
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure hour by hour how late snapshots arrive, to judge the lateness that streams allow."""
+    """Profile the delay between poll and arrival for each hour of arrival.
+
+    ``ahead`` counts snapshots that arrived before their own poll time, a sign of a wrong clock.
+    ``over_one_hour`` counts those that the hourly streams may drop.
+    """
     return hourly_lags(read_dataset(spark, data_dir, "snapshots"))

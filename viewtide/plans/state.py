@@ -75,7 +75,11 @@ def find_stale_videos(snapshots: DataFrame) -> DataFrame:
 
 
 def upsert_videos(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge a batch of snapshots into the table of current videos; the last arrival wins."""
+    """Bring the ``videos`` table up to date from a batch of snapshots.
+
+    A video's last arrival replaces its whole row, nulls included, even if it was polled earlier.
+    Returns the table's main columns; ``outcome`` is inserted, updated or kept.
+    """
     table = working_copy(spark, data_dir, output_folder(spark, out_dir), "videos")
     arrivals = as_arrivals(read_dataset(spark, data_dir, "snapshots"))
     return merge_state(table, current_videos(arrivals)).select(
@@ -92,12 +96,19 @@ def upsert_videos(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def upsert_channels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the channels embedded in snapshots into the table of current channels."""
+    """Bring the ``channels`` table up to date from the channel that each snapshot carries.
+
+    The rule and the ``outcome`` are those of ``upsert_videos``. A snapshot needs no video id to
+    count.
+    """
     table = working_copy(spark, data_dir, output_folder(spark, out_dir), "channels")
     arrivals = as_arrivals(read_dataset(spark, data_dir, "snapshots"))
     return merge_state(table, current_channels(arrivals)).select(*schemas.CHANNELS.names, "outcome")
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the videos whose current state is out of date because an older snapshot came last."""
+    """Show the price of "last arrival wins": videos left with an older reading than one seen.
+
+    ``views_behind`` is how many views the newest snapshot has over the one that would be stored.
+    """
     return find_stale_videos(read_dataset(spark, data_dir, "snapshots"))

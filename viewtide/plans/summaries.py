@@ -68,17 +68,28 @@ def engagement_buckets(snapshots: DataFrame, sizes: Sequence[str]) -> DataFrame:
 
 
 def channel_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll all channel hours up into one engagement summary per channel and title."""
+    """Condense the whole ``channel_stats`` collection to a row per channel and title.
+
+    The figures are means of hourly means. ``total_videos`` counts readings, as ``video_count``
+    does.
+    """
     return summarize_channels(read_dataset(spark, data_dir, "channel_stats"))
 
 
 def video_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each video's tracked life: mean counters, growth, readings and time span."""
+    """Condense the whole ``video_stats`` collection to a row per video.
+
+    A change of title, channel or publish date starts another row. Readings with an unreadable time
+    still count in the figures.
+    """
     return summarize_videos(read_dataset(spark, data_dir, "video_stats"))
 
 
 def top_videos(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Rank the video titles with the highest view count ever seen."""
+    """Build the all-time chart of titles by their peak view count.
+
+    Videos that share a title share a place. Titles of more than 256 characters are left out.
+    """
     return most_viewed_titles(read_dataset(spark, data_dir, "snapshots"), limit)
 
 
@@ -89,7 +100,11 @@ def engagement_histogram(
     days: int = 365,
     sizes: Sequence[str] = ("hour", "day", "week"),
 ) -> DataFrame:
-    """Give mean engagement over the last year for each zoom level of the trend chart."""
+    """Feed the trend chart: snapshots and their mean engagement per hour, day and week.
+
+    It covers the ``days`` up to ``now``. Buckets follow the UTC calendar, and empty ones have no
+    row.
+    """
     end = as_instant(now)
     in_range = F.col("polled_at").between(end - timedelta(days=days), end)
     return engagement_buckets(read_dataset(spark, data_dir, "snapshots").where(in_range), sizes)

@@ -119,7 +119,11 @@ def _as_entries(hours: DataFrame, entity_id: str) -> DataFrame:
 def video_window_metrics(
     spark: SparkSession, data_dir: str, window_hours: Sequence[int] = (1, 6, 24)
 ) -> DataFrame:
-    """Compute each video's growth, hourly rates and engagement for several window sizes."""
+    """Compute the video figures of the hourly stream in one batch, at several window sizes.
+
+    One row per size, window and video; sizes that divide a day start at UTC midnight. A change of
+    title, channel or publish date within a window gives the video a second row.
+    """
     if not window_hours or min(window_hours) < 1:
         raise ValueError("window sizes must be whole hours, at least one")
     hourly = hourly_summaries(flatten(read_dataset(spark, data_dir, "snapshots")))
@@ -144,12 +148,19 @@ def video_window_metrics(
 
 
 def channel_hourly(spark: SparkSession, data_dir: str, hours: int = 1) -> DataFrame:
-    """Compute in one batch the hourly channel averages that the channel stream maintains."""
+    """Compute the channel averages of the hourly stream in one batch, with no row too late.
+
+    One row per window, channel, channel title and publish date.
+    """
     return channel_hours(flatten(read_dataset(spark, data_dir, "snapshots")), hours)
 
 
 def channel_hourly_by_video(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give channel hours in which each video weighs the same, however often it was polled."""
+    """Rate each channel's hour by its videos rather than by its readings.
+
+    In ``channel_hourly`` a live video that is polled every minute outweighs all others. Here each
+    video is summed up first and then counts once, and a channel has a single row per hour.
+    """
     group = ("channel_id", "video_id")
     readings = flatten(read_dataset(spark, data_dir, "snapshots")).where(all_present(*group))
     return video_hours(readings, group).groupBy("channel_id", "window_start").agg(

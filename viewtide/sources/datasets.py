@@ -6,7 +6,6 @@ Where a folder holds both, the table is the later state and is the one read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from viewtide import schemas
 from viewtide.functions.times import utc_date
@@ -78,21 +77,18 @@ def working_copy(spark: SparkSession, data_dir: str, out_dir: str, name: str) ->
 
 
 def stream_dataset(spark: SparkSession, folder: str, name: str, paced: bool = False) -> DataFrame:
-    """A plain Parquet dataset as a stream of the files that land in it."""
-    return stream_files(spark, f"{folder}/{name}.parquet", SCHEMAS[name], paced)
+    """A plain Parquet dataset as a stream of the files that land in it.
 
-
-def stream_files(
-    spark: SparkSession, path: str, schema: T.StructType, paced: bool = False
-) -> DataFrame:
-    """Parquet files as a stream. Unless it is ``paced``, a backlog comes as one batch."""
-    reader = spark.readStream.schema(schema)
+    Unless the stream is ``paced``, a backlog comes as one batch.
+    """
+    path = f"{folder}/{name}.parquet"
+    # By default Spark skips a file that is a week older than the newest, such as a restored one.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if paced:
         reader = reader.option("maxFilesPerTrigger", limit(spark, "filesPerBatch"))
     if folders.is_file(spark, path):
         # A file stream wants a folder or a pattern; this pattern matches just the one file.
-        parent, _, file_name = path.rpartition("/")
-        path = f"{parent}/{{{file_name}}}"
+        path = f"{folder}/{{{name}}}.parquet"
     return reader.parquet(path)
 
 

@@ -70,7 +70,10 @@ def stream_video_analytics(
     brokers: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Consume the processing topic and maintain ``video_hours``: hourly growth and engagement."""
+    """Keep ``video_hours`` current: totals, growth and engagement per video and clock hour.
+
+    Messages without a readable time are skipped, and repeats count. Returns the table.
+    """
     topics = open_topics(spark, data_dir, brokers)
     (table,) = maintain_hourly_tables(["video_hours"], topics, out_dir, start, lateness, every)
     return table.select(
@@ -91,7 +94,10 @@ def stream_channel_analytics(
     brokers: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Consume the processing topic and maintain ``channel_hours``: hourly averages."""
+    """Keep ``channel_hours`` current: mean counters per channel, publish date and clock hour.
+
+    Messages without a readable time are skipped, and repeats count. Returns the table.
+    """
     topics = open_topics(spark, data_dir, brokers)
     (table,) = maintain_hourly_tables(["channel_hours"], topics, out_dir, start, lateness, every)
     bounds = ("window_start", "window_end")
@@ -129,7 +135,10 @@ def responses_to_top_channels(
     brokers: str | None = None,
     limit: int = 10,
 ) -> DataFrame:
-    """Run the whole chain: raw answers, the topic, the hourly channel table, the top channels."""
+    """Go from raw answers to the leaderboard of channels in one command.
+
+    It collects and publishes, lets the channel stream catch up, and ranks all of ``channel_hours``.
+    """
     out_dir = output_folder(spark, out_dir)
     collect_snapshots(spark, data_dir, out_dir, brokers)
     return rank_titles(stream_channel_analytics(spark, out_dir, out_dir, brokers=brokers), limit)

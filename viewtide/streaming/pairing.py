@@ -67,10 +67,11 @@ def stream_channel_lookup(
     settle: bool = True,
     every: str | None = None,
 ) -> DataFrame:
-    """Append every video answer once to ``paired_answers``, with its channel answer if one comes.
+    """Join the two answers of each poll as they stream in, and append them to ``paired_answers``.
 
-    With ``settle``, a run ends by writing the answers that still wait for a partner. Turn it off
-    when more of the feed will follow, so that they can meet theirs in the next run.
+    Every video answer gets one row, with nulls if no channel answer followed within a minute. With
+    ``settle``, a run ends by writing the answers that still wait for a partner. Turn it off when
+    more of the feed will follow, so that they can meet theirs in the next run.
     """
     table = open_table(spark, output_folder(spark, out_dir), "paired_answers")
     settled = table.read().where(F.col("origin") == _SETTLED)

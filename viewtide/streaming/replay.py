@@ -1,7 +1,8 @@
 """Replaying a stored feed as it arrived, with the consumer stopped and restarted along the way.
 
 This shows on real data what an outage does: that a restart loses and doubles nothing, and which
-rows a given lateness allowance would drop.
+rows a given lateness allowance would drop. A replay works in a new subfolder of ``out_dir``, apart
+from any live tables there.
 """
 
 from collections.abc import Iterator, Sequence
@@ -52,8 +53,12 @@ def stream_late_snapshots(
     stops: Sequence[Instant] = defaults.WINDOW_STOPS,
     lateness: str = defaults.LATENESS,
 ) -> DataFrame:
-    """Keep hourly video windows across restarts, dropping snapshots that come too late."""
-    out_dir = output_folder(spark, out_dir)
+    """Rehearse outages of an hourly stream: replay the snapshots, stopping at each of ``stops``.
+
+    Returns the video hours that result. They lack the rows that came after the watermark had closed
+    their hour; open hours carry on across each restart.
+    """
+    out_dir = f"{output_folder(spark, out_dir)}/window_replay"
     feed = read_dataset(spark, data_dir, "snapshots")
     feed = feed.select("received_at", "video_id", "polled_at", "statistics")
     landing = f"{out_dir}/landing"
@@ -68,8 +73,12 @@ def store_stream_restart(
     out_dir: str | None = None,
     stops: Sequence[Instant] = defaults.STORE_STOPS,
 ) -> DataFrame:
-    """Store the raw topic in empty tables with restarts midway; show what they hold per video."""
-    out_dir = output_folder(spark, out_dir)
+    """Rehearse an outage of the store: replay the raw topic, stopping at each of ``stops``.
+
+    The tables start empty. Returns each video's history size and current state, which are the same
+    as without any stop.
+    """
+    out_dir = f"{output_folder(spark, out_dir)}/store_replay"
     feed = open_topics(spark, data_dir).read([RAW_TOPIC])
     landing = f"{out_dir}/landing"
     for _ in deliver(feed, "appended_at", stops, f"{landing}/topic_records.parquet"):

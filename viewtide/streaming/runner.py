@@ -1,5 +1,6 @@
 """Starting a stream that writes to tables exactly once, and waiting for it."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import datetime, timezone
@@ -23,6 +24,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
 _START_FORMAT = "%Y%m%dT%H%M%S.%f"
 
 
@@ -57,7 +59,7 @@ def start_stream(
 
     writer = rows.writeStream.foreachBatch(handle).outputMode(stateful_mode or "append")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_settings(rows.sparkSession):
+    with _STARTING, _state_settings(rows.sparkSession):
         return writer.option("checkpointLocation", progress_dir).start()
 
 

@@ -123,10 +123,11 @@ def store_snapshot_stream(
     brokers: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Consume the raw topic into current videos, current channels and the history of readings.
+    """Run the store: feed ``videos``, ``channels`` and ``video_history`` from the raw topic.
 
-    The tables start as copies of those in ``data_dir``. The report has a row per table, and covers
-    all runs since that start.
+    The tables start as copies of those in ``data_dir``. Each takes the records that have the
+    members it needs, so one that a table skips may still reach the others. The report has a row per
+    table, and covers all runs since that start.
     """
     out_dir = output_folder(spark, out_dir)
     run_store(open_topics(spark, data_dir, brokers), data_dir, out_dir, every)
@@ -141,7 +142,10 @@ def read_topics_excluding(
     brokers: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Copy all but the excluded topics to the table ``messages``, as text where they are JSON."""
+    """Dump the log into the table ``messages`` for inspection, except the ``excluded`` topics.
+
+    Every record gets a row. ``message`` is its payload if that is valid JSON of any kind.
+    """
     records = open_topics(spark, data_dir, brokers).subscribe_except(excluded)
     messages = (
         records.withColumn("decoded", is_json(utf8_text("payload")))

@@ -128,7 +128,11 @@ def _merge_into(
 def stream_drop_redeliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Feed ``distinct_readings``, a history that holds each reading once however often it comes."""
+    """Keep ``distinct_readings``, a history to which redelivery adds nothing.
+
+    Readings are the same if video, poll time, views, likes and comments all agree. A repeat is
+    recognized at any age.
+    """
     table = open_table(spark, output_folder(spark, out_dir), "distinct_readings")
     readings = _feed(spark, data_dir).select(
         "video_id", "polled_at", *COUNTERS, utc_date("polled_at").alias("poll_date")
@@ -147,7 +151,11 @@ def stream_drop_redeliveries(
 def stream_newest_video_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Maintain ``newest_videos`` by poll time, so a late snapshot never replaces a newer one."""
+    """Keep ``newest_videos``, the variant of ``videos`` in which the latest poll wins.
+
+    It starts as a copy of ``videos``. At equal times the greater ``snapshot_id`` wins, and any
+    snapshot beats a copied row.
+    """
     table = open_table(spark, output_folder(spark, out_dir), "newest_videos")
     table.create_if_absent(find_dataset(spark, data_dir, "videos"))
     videos = _feed(spark, data_dir).withColumnRenamed("polled_at", "last_updated")
@@ -162,7 +170,10 @@ def stream_newest_video_state(
 def stream_sliding_growth(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep in ``sliding_growth`` each video's growth over three hours, refreshed every hour."""
+    """Keep ``sliding_growth``: video figures for three-hour windows that start every hour.
+
+    The overlap evens out the bursts in which videos are polled.
+    """
     table = open_table(spark, output_folder(spark, out_dir), "sliding_growth")
     readings = flatten(_feed(spark, data_dir)).drop("title", *windows.CHANNEL_GROUP)
 
@@ -184,9 +195,10 @@ def stream_sliding_growth(
 def stream_tracking_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep ``tracking_sessions``: the stretches in which each video was polled without a break.
+    """Keep ``tracking_sessions``: a video's polls grouped until one is over an hour from the next.
 
-    Open sessions are in the table too, and a late row that bridges two merges them.
+    What lies between two sessions was not watched. Open sessions are in the table too, and a late
+    row that bridges two merges them.
     """
     table = open_table(spark, output_folder(spark, out_dir), "tracking_sessions")
     readings = _feed(spark, data_dir).select("video_id", "polled_at", "statistics.view_count")
@@ -202,7 +214,11 @@ def stream_tracking_sessions(
 def stream_view_milestones(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Record in ``view_milestones`` when each video first had each power of ten of views."""
+    """Keep ``view_milestones``: the first poll at which a video had 1,000 views, 10,000, and so on.
+
+    A milestone is reached once, whatever the counter does later. A late snapshot can move it
+    earlier.
+    """
     table = open_table(spark, output_folder(spark, out_dir), "view_milestones")
     readings = _feed(spark, data_dir).select(
         "video_id", F.col("polled_at").alias("reached_at"), "statistics.view_count"
