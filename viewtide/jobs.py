@@ -63,6 +63,7 @@ _JOBS = (
     search.search_ranked,
     search.discover_videos,
     search.search_term_performance,
+    search.search_term_trends,
     dashboard.refresh_channel_dashboard,
     dashboard.channel_stats_range,
     dashboard.video_stats_range,
@@ -79,6 +80,7 @@ _JOBS = (
     growth.view_spikes,
     growth.channel_daily_growth,
     growth.title_history,
+    growth.retitle_effects,
     growth.views_by_age,
     growth.growth_curve_fit,
     catalog.tag_engagement,

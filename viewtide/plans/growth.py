@@ -120,6 +120,34 @@ def title_periods(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def pace_around_retitles(snapshots: DataFrame, hours: int) -> DataFrame:
+    """Per video and hour with a new title, its views per hour in the ``hours`` on either side.
+
+    A side runs from its first to its last observed hour, and both include the hour of the change.
+    """
+    changes = (
+        title_periods(snapshots)
+        .where(F.col("version_no") > 1)
+        .groupBy("video_id", period_start("valid_from").alias("changed_in"))
+        .agg(F.max_by("title", "version_no").alias("new_title"))
+    )
+    nearby = (
+        changes.withColumn("step", F.explode(F.sequence(F.lit(-hours), F.lit(hours))))
+        .withColumn("window_start", add_hours("changed_in", F.col("step")))
+        .join(hourly_views(snapshots), ["video_id", "window_start"], "left")
+    )
+
+    def pace(on_side: Column) -> Column:
+        point = F.when(on_side & all_present("total_views"), F.struct("step", "total_views"))
+        first, last = F.min(point), F.max(point)
+        return F.try_divide(last.total_views - first.total_views, last.step - first.step)
+
+    return nearby.groupBy(*changes.columns).agg(
+        pace(F.col("step") <= 0).alias("views_per_hour_before"),
+        pace(F.col("step") >= 0).alias("views_per_hour_after"),
+    )
+
+
 def age_quantiles(snapshots: DataFrame) -> DataFrame:
     """Exact quantiles of the videos' views per category and whole hours since publishing."""
     group = ["category_id", "age_hours"]
@@ -206,6 +234,14 @@ def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_periods(read_dataset(spark, data_dir, "snapshots"))
 
 
+def retitle_effects(spark: SparkSession, data_dir: str, hours: int = 6) -> DataFrame:
+    """Show whether a new title helped: the video's pace in the ``hours`` before and after it.
+
+    Several changes within an hour count as one. A pace is null without two observed hours.
+    """
+    return pace_around_retitles(read_dataset(spark, data_dir, "snapshots"), hours)
+
+
 def views_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what is normal for a video of a given category and age: median and 90th percentile views.
 

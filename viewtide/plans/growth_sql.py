@@ -74,6 +74,30 @@ FROM (
 WINDOW by_start AS (PARTITION BY video_id ORDER BY start)
 """
 
+
+def _pace(side: str) -> str:
+    return f"""
+    (arg_max(total_views, window_start) FILTER ({side})
+        - arg_min(total_views, window_start) FILTER ({side}))
+    / nullif(
+        date_diff('hour', min(window_start) FILTER ({side}), max(window_start) FILTER ({side})), 0)
+    """
+
+
+RETITLE_EFFECTS = f"""
+SELECT c.video_id, changed_in, new_title,
+    {_pace('window_start <= changed_in')} AS views_per_hour_before,
+    {_pace('window_start >= changed_in')} AS views_per_hour_after
+FROM (
+    SELECT video_id, date_trunc('hour', valid_from) AS changed_in,
+        arg_max(title, version_no) AS new_title
+    FROM ({TITLE_HISTORY}) WHERE version_no > 1 GROUP BY 1, 2
+) c
+LEFT JOIN ({_HOURLY_VIEWS}) h ON h.video_id = c.video_id
+    AND window_start BETWEEN changed_in - INTERVAL 6 HOURS AND changed_in + INTERVAL 6 HOURS
+GROUP BY 1, 2, 3
+"""
+
 VIEWS_BY_AGE = f"""
 SELECT category AS category_id, age_hours, count(*) AS video_count,
     list(views ORDER BY views)[(count(*) + 1) // 2] AS median_views,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtide import defaults, schemas
 from viewtide.functions.columns import all_present
-from viewtide.functions.metrics import growth, total
+from viewtide.functions.metrics import growth, total, without_nan
 from viewtide.functions.text import is_keyword, tokens
 from viewtide.functions.times import Instant
 from viewtide.operators.joins import lookup_join
@@ -114,6 +114,27 @@ def term_yields(snapshots: DataFrame, terms: DataFrame) -> DataFrame:
     return terms.select("term_id").join(yields, "term_id", "left").fillna(0)
 
 
+def term_hours(index: DataFrame, terms: DataFrame, field: str) -> DataFrame:
+    """Per term and hour, the figures of the video index entries whose ``field`` matches it.
+
+    Entries are summed per text and hour first, and each distinct text is analyzed only once.
+    """
+    entries = index.where(all_present(field, "window_start")).withColumn("title", F.col(field))
+    matches = match_titles(entries.select("title").distinct(), terms, "title")
+    hours = entries.groupBy("title", "window_start").agg(
+        F.count("*").alias("entries"),
+        F.sum(without_nan("views_per_hour")).alias("views"),
+        F.sum(without_nan("engagement_rate")).alias("rate_sum"),
+        F.count(without_nan("engagement_rate")).alias("rate_count"),
+    )
+    found = lookup_join(hours, pin(matches.select("title", "term_id")), "title", "window_start")
+    return found.groupBy("term_id", "window_start").agg(
+        total("entries").alias("entries"),
+        F.sum("views").alias("views_per_hour"),
+        F.try_divide(F.sum("rate_sum"), F.sum("rate_count")).alias("engagement_rate"),
+    )
+
+
 def analyze_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show video titles as search sees them: one row per token, numbered from 1.
 
@@ -199,3 +220,12 @@ def search_term_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_yields(
         read_dataset(spark, data_dir, "snapshots"), read_dataset(spark, data_dir, "search_terms")
     )
+
+
+def search_term_trends(spark: SparkSession, data_dir: str, field: str = "title") -> DataFrame:
+    """Filter the hourly video index by each search phrase, and chart what remains hour by hour.
+
+    ``field`` is the text to search: ``title`` or ``channel_title``.
+    """
+    index = read_dataset(spark, data_dir, "video_analytics")
+    return term_hours(index, read_dataset(spark, data_dir, "search_terms"), field)

@@ -1,7 +1,7 @@
 """What the search jobs return, in DuckDB's SQL."""
 
 from viewtide import defaults
-from viewtide.functions.fragments_sql import instant, read_time, tokens, total
+from viewtide.functions.fragments_sql import instant, mean, read_time, tokens, total
 from viewtide.plans.snapshots_sql import LAST_ARRIVALS
 
 _TERMS = f"SELECT term_id, list_distinct({tokens('phrase')}) AS wanted FROM search_terms"
@@ -76,3 +76,12 @@ SELECT term_id, count(video_id) AS matched_videos, count(*) FILTER (terms = 1) A
     {total('polls')} AS data_points, {total('gain')} AS views_gained
 FROM search_terms LEFT JOIN matches USING (term_id) GROUP BY term_id
 """
+
+SEARCH_TERM_TRENDS = f"""
+SELECT term_id, window_start, count(*) AS entries,
+    sum(e.views_per_hour) FILTER (NOT isnan(e.views_per_hour)) AS views_per_hour,
+    {mean('e.engagement_rate')} AS engagement_rate
+FROM (SELECT *, {tokens('title')} AS words FROM video_analytics WHERE window_start IS NOT NULL) e
+JOIN ({_TERMS}) ON list_has_any(words, wanted)
+GROUP BY term_id, window_start
+"""
