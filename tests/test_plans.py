@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.support import assert_same_rows, run_sql, settings, statement_of
 from viewtide.jobs import JOBS
 
 
@@ -60,3 +61,9 @@ def test_all_window_sizes_come_from_one_scan(plan_of, name):
 )
 def test_row_by_row_jobs_need_no_shuffle_and_no_python(plan_of, name):
     assert not re.search(r"partitioning\(|Python|Pandas", plan_of(name))
+
+
+def test_pinned_rows_join_back_to_their_source_without_adaptive_execution(spark, rough_dir):
+    name = "search_term_trends"
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert_same_rows(JOBS[name](spark, rough_dir), run_sql(statement_of(name), rough_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewtide.functions.columns import ColumnOrName
 from viewtide.functions.metrics import total
 from viewtide.session import limit
 
@@ -29,7 +30,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: ColumnOrName, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, whose key may be skewed, to a ``lookup`` that has few rows per key.
 
@@ -42,7 +43,7 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: ColumnOrName, how: str = "inner"
 ) -> DataFrame:
     """An inner or left shuffle join that deals the rows of each hot key, null too, to many tasks.
 

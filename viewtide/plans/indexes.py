@@ -94,7 +94,8 @@ def replace_entries(entries: DataFrame, index: KeyedTable) -> DataFrame:
     written = index.upsert(entries)
     kept = before.join(written.select("doc_id").distinct(), "doc_id", "left_anti")
     stored_ids = before.select("doc_id").distinct().withColumn("outcome", F.lit("replaced"))
-    marked = lookup_join(written, stored_ids, "doc_id", spread_by="publish_date", how="left")
+    labels = F.struct(*(name for name, kind in written.dtypes if kind == "string"))
+    marked = lookup_join(written, stored_ids, "doc_id", spread_by=labels, how="left")
     marked = marked.fillna({"outcome": "inserted"})
     return marked.unionByName(kept.withColumn("outcome", F.lit("kept")))
 

@@ -3,7 +3,7 @@
 Neither job lists the pairs within a tag or a video, whose number grows with the square of its size.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import all_present
@@ -122,7 +122,7 @@ def _page_rank(tags: DataFrame, members: DataFrame, iterations: int) -> tuple[Da
     size, lone_tags = tags.agg(F.count("*"), F.count_if(F.col("strength") == 0)).first()
     size = max(size, 1)
 
-    def renewed(lone_score):
+    def renewed(lone_score: float | Column) -> float | Column:
         return (1 - DAMPING + DAMPING * lone_tags * lone_score) / size
 
     lone_score = 1 / size

@@ -85,7 +85,8 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them on shared storage, where no lost executor affects them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, so the result can be joined back to its source.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 @contextmanager
