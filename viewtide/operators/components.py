@@ -21,7 +21,7 @@ BATCHES_AT_ONCE = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """One row ``(node, component)`` per node of the undirected text ``links`` ``(a, b)``.
+    """One row ``(node, component)`` per node of the undirected ``links`` ``(a, b)``.
 
     ``component`` is an arbitrary node of the component, the same in all its rows.
     """
@@ -59,7 +59,8 @@ def _choose_names(links: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), name)
 
     hashed = links.withColumns({"a_hash": hash_of("a"), "b_hash": hash_of("b")})
-    proposals = hashed.mapInPandas(propose, "node string, name string")
+    kind = links.schema["a"].dataType.simpleString()
+    proposals = hashed.mapInPandas(propose, f"node {kind}, name {kind}")
     return proposals.groupBy("node").agg(F.min_by("name", hash_of("name")).alias("name"))
 
 
