@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 
 from viewtide.functions.times import as_instant
@@ -24,11 +24,11 @@ OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """A parser whose options and help texts come from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="viewtide", description="Run a job and show its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder that holds the input datasets")
@@ -37,12 +37,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    given = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS) -> None:
+    """Run that one of the ``jobs`` which the arguments name."""
+    given = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("viewtide").setLevel(logging.INFO)
-    job = COMMANDS[given.job]
+    job = jobs[given.job]
     options = {parameter.name: getattr(given, parameter.name) for parameter in _options_of(job)}
     try:
         result = job(build_session(), given.data_dir, **options)
