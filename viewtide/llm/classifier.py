@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,11 +100,16 @@ def score_quality(docs: DataFrame, model: NeighborModel, neighbors: int = NEIGHB
 
     def scores(texts: pa.Array) -> pa.Array:
         vote = partial(_vote, model=NeighborModel(*shared.value), neighbors=neighbors)
-        return pa.array(np.concatenate([vote(_terms(part)) for part in _few_at_a_time(texts)]))
+        return pa.array(np.concatenate([vote(part) for part in _few_at_a_time(texts)]))
 
     return docs.withColumn("score", map_texts("text", scores, "double"))
 
 
+def latent_vectors(texts: pa.Array, model: NeighborModel) -> np.ndarray:
+    """The texts as unit vectors in the model's space; zero for those without words."""
+    return _unit(_terms(texts) * model.term_weights @ model.directions)
+
+
 def _few_at_a_time(texts: pa.Array) -> list[pa.Array]:
     return [texts[start:][:_TEXTS_AT_ONCE] for start in range(0, len(texts) or 1, _TEXTS_AT_ONCE)]
 
@@ -155,9 +161,9 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def _vote(terms: np.ndarray, model: NeighborModel, neighbors: int) -> np.ndarray:
-    vectors = _unit(terms * model.term_weights @ model.directions)
-    scores = np.where(terms.any(axis=1), 0.5, 0.0)
+def _vote(texts: pa.Array, model: NeighborModel, neighbors: int) -> np.ndarray:
+    vectors = latent_vectors(texts, model)
+    scores = np.where(pc.binary_length(pc.ascii_trim_whitespace(texts)).to_numpy(), 0.5, 0.0)
     if not (examples := len(model.labels)):
         return scores
     last, step = max(0, examples - neighbors), max(1, _PRODUCTS_AT_ONCE // examples)

@@ -213,3 +213,20 @@ def text_length() -> Column:
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        group_near_duplicates,
+        shard_documents,
+        extract_articles,
+        measure_repetition,
+        classify_quality,
+        find_secrets,
+        mix_sources,
+        cut_repeated_passages,
+        find_neighbors,
+        pack_sequences,
+    )
+}
