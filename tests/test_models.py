@@ -93,6 +93,29 @@ def test_categories_without_any_text(spark, tmp_path, known, predicted):
     assert rows_of(result.where("video_id = 'b'")) == [("b", None, predicted)]
 
 
+def test_a_rare_word_tells_a_category_among_many_commoner_ones(spark, tmp_path):
+    common = " ".join(f"w{number}" for number in range(140_000))
+    examples = [("1", common), ("2", common)] * 2 + [("1", "")] * 3 + [("2", "rare scarce")] * 2
+    videos = [
+        {"video_id": str(n), "category_id": label, "title": text, "last_updated": at("00:00", 1)}
+        for n, (label, text) in enumerate(examples)
+    ]
+    videos += [{"video_id": "mute"}, {"video_id": "telling", "title": "Rare, scarce"}]
+    result = classify_video_category(spark, add_rows(tmp_path, "videos", videos))
+    assert rows_of(result) == [("mute", None, "1"), ("telling", None, "2")]
+
+
+def test_a_rare_word_gives_a_topic_among_many_commoner_ones(spark, tmp_path):
+    titles = [" ".join(f"w{number}" for number in range(70_000))] * 3 + ["rare"] * 2 + [""] * 20
+    readings = [
+        snapshot(str(number), at("10:00"), title=title, description=None)
+        for number, title in enumerate(titles)
+    ]
+    title_topics(spark, add_rows(tmp_path, "snapshots", readings), tmp_path, topics=2, passes=2)
+    assigned = read_result(spark, tmp_path, "video_topics").where(F.col("topic") != NO_TOPIC)
+    assert rows_of(assigned, "video_id") == [(video_id,) for video_id in "01234"]
+
+
 def lopsided_channels() -> list[dict]:
     """Nine in ten are the same point, so that three of the four starting centers coincide."""
     chance = random.Random(4)

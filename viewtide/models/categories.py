@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +10,12 @@ from viewtide import defaults
 from viewtide.functions.columns import all_present
 from viewtide.functions.text import video_words
 from viewtide.functions.times import Instant, as_instant
+from viewtide.models.features import bucket_of, bucket_vectorizer
 from viewtide.session import cached, output_folder
 from viewtide.sources.datasets import read_dataset
 from viewtide.sources.models import load_model, save_model
 
-# The model knows the commonest words, at most this many, that at least a few videos use.
-VOCABULARY_SIZE = 1 << 17
+# A word says something about a category if at least this many videos use it.
 MIN_VIDEOS = 2
 SMOOTHING = 0.3
 
@@ -24,9 +24,9 @@ _EVERY_VIDEO = ""
 
 
 def with_words(videos: DataFrame) -> DataFrame:
-    """``video_id``, ``actual_category`` and ``words``: all that the model ever sees of a video."""
-    words = F.array_append(video_words(), _EVERY_VIDEO)
-    return videos.select("video_id", "actual_category", words.alias("words"))
+    """``video_id``, ``actual_category`` and the ``buckets`` of its words, which the model sees."""
+    buckets = F.transform(F.array_append(video_words(), _EVERY_VIDEO), bucket_of)
+    return videos.select("video_id", "actual_category", buckets.alias("buckets"))
 
 
 def train_classifier(examples: DataFrame) -> PipelineModel | None:
@@ -39,13 +39,7 @@ def train_classifier(examples: DataFrame) -> PipelineModel | None:
             return None
         labels = StringIndexer(inputCol="actual_category", outputCol="label").fit(examples)
         stages = [
-            CountVectorizer(
-                inputCol="words",
-                outputCol="features",
-                vocabSize=VOCABULARY_SIZE,
-                minDF=min(MIN_VIDEOS, size),
-                binary=True,
-            ),
+            bucket_vectorizer(minDF=min(MIN_VIDEOS, size)),
             NaiveBayes(smoothing=SMOOTHING),
             IndexToString(
                 inputCol="prediction", outputCol="predicted_category", labels=labels.labels

@@ -20,7 +20,6 @@ Point = tuple[float, ...]
 AXES = ("subscribers", "videos", "views")
 # The search ends when no center is further than this, 2% of a counter, from the mean of its points.
 TOLERANCE = 0.02
-MAX_STEPS = 300
 # A squared distance below this is only the error of floating-point means.
 _NOISE = 1e-14
 
@@ -36,11 +35,14 @@ def channel_points(channels: DataFrame) -> DataFrame:
 
 
 def fit_centers(points: DataFrame, segments: int) -> list[Point]:
-    """Lloyd's iteration. There are fewer centers only if there are fewer distinct points."""
+    """Lloyd's iteration, which ends because every step lowers the sum of squared distances.
+
+    There are fewer centers than ``segments`` only if there are fewer distinct points.
+    """
     ranked = number_rows(points, [], ["subscriber_count", "channel_id"])
     share = F.call_function("div", (F.col("position") - 1) * segments, F.col("group_size"))
     centers = _means(ranked.withColumn("segment", share))
-    for _ in range(MAX_STEPS if centers else 0):
+    while centers:
         assigned = assign_segments(points, centers)
         means = _means(assigned)
         if len(means) < segments and (outlier := _farthest(assigned)):
