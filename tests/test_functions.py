@@ -135,6 +135,7 @@ def test_json_strictness_agrees_with_python_on_damaged_messages(apply):
     )
     chance = random.Random(3)
     texts = [sound[:end] for end in range(len(sound) + 1)] + [sound[n:] for n in range(len(sound))]
+    texts += ['{"video_id":"a"}],"x":[1', '1,"the payload ends here"', '{},{}]}', '1],"values":[{}']
     for _ in range(6_000):
         place = chance.randrange(len(sound) + 1)
         patch = chance.choice(["", *"{}[],:\"'\\ x0\t", "null", "NaN", "//"])

@@ -2,9 +2,12 @@
 
 ``from_json`` stops after the first value and returns a struct of nulls for broken text, so alone it
 cannot tell ``{}`` from garbage. Here the text is decoded inside a wrapper that closes with an end
-mark. The mark is found in its place only if the text was exactly one complete value.
+mark. No payload can guess the mark, so it is found right after the first value only if the text was
+exactly one complete value.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +15,7 @@ from pyspark.sql import types as T
 from viewtide.functions.columns import ColumnOrName, column
 from viewtide.schemas import FLAG, TEXT, TEXTS, all_of, record
 
-_END = "the payload ends here"
+_END = f"end_{uuid.uuid4().hex}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -40,11 +43,12 @@ def read_object(text: ColumnOrName, schema: T.StructType) -> Column:
     """
 
     def sole_object(decoded: Column) -> Column:
-        is_whole = decoded[_END] & (F.size(decoded["values"]) == 1)
+        values = decoded[_END]
         is_sound = decoded["trouble"].isNull() | is_json(text)
-        return F.when(is_whole & is_sound, decoded["values"][0])
+        return F.when(F.get(values, 1)[_END] & is_sound, values[0].dropFields(_END))
 
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END}":true}}'))
-    wrapper = record(all_of(FLAG, _END), values=T.ArrayType(schema), trouble=TEXT)
+    wrapped = F.concat(F.lit(f'{{"{_END}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    values = T.ArrayType(record(schema, all_of(FLAG, _END)))
+    wrapper = record(all_of(values, _END), trouble=TEXT)
     # As a lambda's argument the text is decoded once, however often the lambda uses it.
     return F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT)), sole_object)[0]
