@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_LARGE, add_rows, assert_same_rows, rows_of, run_sql, settings
 from viewtide.operators import joins, sequences
 from viewtide.operators.components import connected_components
-from viewtide.plans.networks import tag_influence
+from viewtide.plans import networks
 from viewtide.plans.networks_sql import TAG_INFLUENCE
 
 TASKS = 12
@@ -105,10 +105,28 @@ def test_components_of_a_long_chain_a_star_and_small_islands(spark):
     assert components == sorted(map(sorted, [chain, star, *islands]))
 
 
-def test_tag_ranks_with_long_overlapping_tag_lists(spark, tmp_path):
+@pytest.mark.parametrize("tags_per_part", [40, 500])
+def test_tag_ranks_with_long_overlapping_tag_lists(spark, tmp_path, monkeypatch, tags_per_part):
+    monkeypatch.setattr(networks, "TAGS_PER_PART", tags_per_part)
     chance = random.Random(9)
     lists = [range(300), range(250, 420), range(250, 420), [999], []]
     lists += [chance.sample(range(600), 3) for _ in range(150)]
     videos = [{"video_id": str(n), "tags": list(map(str, tags))} for n, tags in enumerate(lists)]
     folder = add_rows(tmp_path, "videos", videos)
-    assert_same_rows(tag_influence(spark, folder), run_sql(TAG_INFLUENCE, folder))
+    assert_same_rows(networks.tag_influence(spark, folder), run_sql(TAG_INFLUENCE, folder))
+
+
+def test_huge_tag_lists_are_dealt_evenly_to_tasks(spark, tmp_path, monkeypatch):
+    shares, count_neighbors = [], networks._neighbors_elsewhere
+
+    def watched(members):
+        shares.extend(size for _, size in members.groupBy(F.spark_partition_id()).count().collect())
+        return count_neighbors(members)
+
+    monkeypatch.setattr(networks, "_neighbors_elsewhere", watched)
+    lists = [range(start, start + 10_000) for start in (0, 4_000, 8_000)]
+    videos = [{"video_id": str(n), "tags": list(map(str, tags))} for n, tags in enumerate(lists)]
+    ranked = networks.tag_influence(spark, add_rows(tmp_path, "videos", videos), iterations=1)
+    counts = rows_of(ranked.groupBy("neighbors").count())
+    assert counts == [(9_999, 8_000), (13_999, 8_000), (17_999, 2_000)]
+    assert len(shares) == TASKS and max(shares) <= 2 * 30_000 / TASKS

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from viewtide.functions.columns import ColumnOrName
 from viewtide.functions.metrics import total
-from viewtide.session import limit
+from viewtide.session import limit, pin
 
 MAX_SALTS = 4_096
 # A key outside the most frequent thousand holds less than a thousandth of the rows.
@@ -30,16 +30,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: ColumnOrName, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: ColumnOrName,
+    how: str = "inner",
+    costly: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose key may be skewed, to a ``lookup`` that has few rows per key.
 
     The lookup is broadcast if it measures small; otherwise the join is salted. It is evaluated
-    twice, so pin one that is costly to compute.
+    twice, so pin one that is costly to compute. A salted join reads ``rows`` twice as well, and
+    pins them first if told that they are ``costly``.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, spread_by, how)
+    return salted_join(pin(rows) if costly else rows, lookup, key, spread_by, how)
 
 
 def salted_join(

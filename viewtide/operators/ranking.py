@@ -6,28 +6,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import ColumnOrName, column
+from viewtide.operators.sequences import number_rows
+
+# Up to this limit, Spark cuts a group to its first rows in every map task. A greater one would
+# bring too many rows to one task, so the rows are numbered by a distributed sort instead.
+MAP_SIDE_LIMIT = 1_000
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
-    """The first ``limit`` rows with ``rank_no`` from 1. Only those few are numbered in one task."""
+    """The first ``limit`` rows with ``rank_no`` from 1."""
+    if limit > MAP_SIDE_LIMIT:
+        return top_per_group(rows, [], order, limit)
     rank = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(limit).withColumn("rank_no", rank)
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], limit: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int
 ) -> DataFrame:
-    """Each group's first ``limit`` rows with ``rank_no`` from 1.
-
-    Spark applies the limit in every map task before the shuffle, so a huge group sends few rows.
-    That holds for limits up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000).
-    """
+    """Each group's first ``limit`` rows with ``rank_no`` from 1, however large the group is."""
+    if limit > MAP_SIDE_LIMIT:
+        first = number_rows(rows, keys, order).where(F.col("position") <= limit)
+        return first.select(*rows.columns, F.col("position").cast("int").alias("rank_no"))
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= limit)
 
 
 def latest_per_group(
-    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """Each group's row with the greatest ``order`` values, null ranking lowest."""
     descending = [column(value).desc_nulls_last() for value in order]

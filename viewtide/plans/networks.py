@@ -13,13 +13,15 @@ from viewtide.operators.joins import fits_broadcast, lookup_join
 from viewtide.operators.ranking import top_per_group
 from viewtide.operators.sequences import number_rows
 from viewtide.plans.snapshots import channel_id
-from viewtide.session import cached, limit, pin
+from viewtide.session import cached, limit, pin, shuffle_tasks
 from viewtide.sources.datasets import read_dataset
 
 DAMPING = 0.85
-ITERATIONS_PER_PIN = 2
+ITERATIONS_PER_PIN = 4
+TAGS_PER_PART = 500
 
 _MASK_BITS = 64
+_PART = ["set_no", "part"]
 
 
 def link_channels(videos: DataFrame, max_channels: int) -> DataFrame:
@@ -59,7 +61,8 @@ def rank_tags(videos: DataFrame, iterations: int) -> DataFrame:
     """Each tag's number of ``neighbors`` and its PageRank ``score`` among tags used together.
 
     Videos with the same tags form one *set*. A tag's *home* is the largest set it is a member of,
-    and its *strength* the sum of the weights of its links.
+    and its *strength* the sum of the weights of its links. The members of a large set are dealt to
+    several *parts*, so that no task has to pair all of them with the set's masks.
     """
     lists = videos.select(F.sort_array(clean_tags("tags")).alias("tags"))
     tag_sets = lists.groupBy("tags").agg(F.count("*").alias("videos"))
@@ -78,10 +81,14 @@ def rank_tags(videos: DataFrame, iterations: int) -> DataFrame:
     numbered = number_rows(profiles, [], [F.desc("sets"), "home", "tag"])
     tags = pin(numbered.select(*profiles.columns, F.col("position").alias("tag_no")))
     members = lookup_join(uses.where(F.col("others") > 0), tags, "tag", spread_by="set_no")
-    members = members.drop("tag").repartition(tag_sets.rdd.getNumPartitions() or 1, "set_no")
+    members = members.drop("tag").withColumn("parts", F.ceil(F.col("others") / TAGS_PER_PART))
+    members = members.withColumn("part", F.col("tag_no") % F.col("parts"))
+    is_parted = not tags.where(F.col("neighbors_at_home") > TAGS_PER_PART).isEmpty()
+    tasks = shuffle_tasks(videos.sparkSession) if is_parted else tag_sets.rdd.getNumPartitions()
+    members = members.repartition(tasks or 1, *_PART)
 
     with cached(members):
-        scores, lone_score = _page_rank(tags, members, iterations)
+        scores, lone_score = _page_rank(tags, members, iterations, is_parted)
         neighbors = F.col("neighbors_at_home") + F.coalesce("neighbors_elsewhere", F.lit(0))
         score = F.coalesce("score", F.lit(lone_score))
         return pin(
@@ -91,6 +98,18 @@ def rank_tags(videos: DataFrame, iterations: int) -> DataFrame:
         )
 
 
+def _for_each_part(per_set: DataFrame) -> DataFrame:
+    return per_set.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+
+
+def _with_set_gifts(given: DataFrame, is_parted: bool) -> DataFrame:
+    """Add ``set_gift``: what all members of the set give. Whole sets can sum it where they lie."""
+    if not is_parted:
+        return given.withColumn("set_gift", F.sum("gift").over(Window.partitionBy(*_PART)))
+    sums = given.groupBy("set_no", "parts").agg(F.sum("gift").alias("set_gift"))
+    return given.join(_for_each_part(sums), _PART)
+
+
 def _neighbors_elsewhere(members: DataFrame) -> DataFrame:
     """Exactly how many tags each tag meets only outside its home.
 
@@ -100,20 +119,22 @@ def _neighbors_elsewhere(members: DataFrame) -> DataFrame:
     word = F.call_function("div", F.col("tag_no"), F.lit(_MASK_BITS))
     place = (F.col("tag_no") % _MASK_BITS).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    masks = members.groupBy("set_no", word.alias("word")).agg(F.bit_or(bit).alias("mask"))
+    masks = members.groupBy("set_no", "parts", word.alias("word")).agg(F.bit_or(bit).alias("mask"))
     unmet_at_home = F.col("met").bitwiseAND(F.bitwise_not(F.coalesce("at_home", F.lit(0))))
     return (
         members.where(F.col("set_no") != F.col("home"))
-        .join(masks, "set_no")
+        .join(_for_each_part(masks), _PART)
         .groupBy("tag_no", "home", "word")
         .agg(F.bit_or("mask").alias("met"))
-        .join(masks.toDF("home", "word", "at_home"), ["home", "word"], "left")
+        .join(masks.drop("parts").toDF("home", "word", "at_home"), ["home", "word"], "left")
         .groupBy("tag_no")
         .agg(F.sum(F.bit_count(unmet_at_home)).alias("neighbors_elsewhere"))
     )
 
 
-def _page_rank(tags: DataFrame, members: DataFrame, iterations: int) -> tuple[DataFrame, float]:
+def _page_rank(
+    tags: DataFrame, members: DataFrame, iterations: int, is_parted: bool
+) -> tuple[DataFrame, float]:
     """The scores of the tags that have neighbors, and the one score that all lone tags share.
 
     From each of its sets a tag receives what all members give, less its own gift, so an iteration
@@ -134,7 +155,7 @@ def _page_rank(tags: DataFrame, members: DataFrame, iterations: int) -> tuple[Da
     rows_per_salt = limit(tags.sparkSession, "rowsPerSalt")
     salts = F.lit(1) if is_small else F.ceil(F.col("sets") / rows_per_salt)
     members = members.withColumn("salt", F.pmod(F.hash("set_no"), salts))
-    received = F.col("videos") * (F.sum("gift").over(Window.partitionBy("set_no")) - F.col("gift"))
+    received = F.col("videos") * (F.col("set_gift") - F.col("gift"))
     lone = renewed(F.max("lone"))
 
     for done in range(1, iterations + 1):
@@ -144,14 +165,16 @@ def _page_rank(tags: DataFrame, members: DataFrame, iterations: int) -> tuple[Da
             (F.col("score") / F.col("strength")).alias("gift"),
             F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
         )
+        given = members.join(F.broadcast(gifts) if is_small else gifts, ["tag_no", "salt"])
         scores = (
-            members.join(F.broadcast(gifts) if is_small else gifts, ["tag_no", "salt"])
+            _with_set_gifts(given, is_parted)
             .withColumn("received", received)
             .groupBy(*profile)
             .agg((lone + DAMPING * F.sum("received")).alias("score"), lone.alias("lone"))
         )
         lone_score = renewed(lone_score)
-        if done % ITERATIONS_PER_PIN == 0:
+        # With parts, an iteration reads the scores twice, which would double the plan each time.
+        if is_parted or done % ITERATIONS_PER_PIN == 0:
             scores = pin(scores)
     return scores.select("tag_no", "score"), lone_score
 

@@ -39,7 +39,7 @@ def match_titles(entities: DataFrame, terms: DataFrame, entity_id: str, *keep: s
     """
     words = entities.withColumn("tokens", F.array_distinct(tokens("title")))
     postings = words.select(*keep, entity_id, F.explode("tokens").alias("token"))
-    shared = lookup_join(postings, phrase_tokens(terms), "token", spread_by=entity_id)
+    shared = lookup_join(postings, phrase_tokens(terms), "token", entity_id, costly=True)
     return shared.groupBy("term_id", *keep, entity_id).agg(
         F.count("*").cast("int").alias("matched_tokens"),
         (F.count("*") == F.max("phrase_size")).alias("all_matched"),
