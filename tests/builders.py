@@ -43,3 +43,28 @@ def record(topic: str, reading: dict, without: tuple[str, ...] = (), **fields) -
         "payload": json.dumps(message).encode(),
         **fields,
     }
+
+
+def answers(poll_id: int, video_id: str, when: datetime, views=100, likes=10, title="Channel"):
+    """The service's sound answers to a poll: that about the video, then that about its channel."""
+    snippet = {
+        "title": "Video",
+        "channelId": title.lower(),
+        "channelTitle": title,
+        "publishedAt": "2025-03-10T00:00:00Z",
+    }
+    statistics = {"viewCount": str(views), "likeCount": str(likes)}
+    items = {
+        ("videos", video_id): {"snippet": snippet, "statistics": statistics},
+        ("channels", title.lower()): {"statistics": {"subscriberCount": "5"}},
+    }
+    return [
+        {
+            "poll_id": poll_id,
+            "endpoint": endpoint,
+            "resource_id": resource_id,
+            "fetched_at": when,
+            "body": json.dumps({"items": [item]}),
+        }
+        for (endpoint, resource_id), item in items.items()
+    ]

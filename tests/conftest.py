@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

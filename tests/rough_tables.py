@@ -38,6 +38,7 @@ BROKEN_PAYLOADS = [
     *(None, b"", b" ", b"ping 7", b"12 monkeys", b"\xff\xfe{}", b'{"video_id": "\xff"}'),
     *(b"{'video_id': 'hot'}", b'{"video_id": "hot"} tail', b'{"a": 1},{"a": 2}', b'{"a": 1}]'),
     *(b"null", b"12", b'"ping"', b"[]", b'[{"video_id": "hot"}]', b"{}", b" {} \n"),
+    *(b'{"video_id":"a"}],"x":[1', b'1,"the payload ends here"', b'1],"values":[{"video_id":"a"}'),
 ]
 
 
@@ -146,6 +147,19 @@ class RoughRows:
                     "payload": self.sometimes(broken, message, 0.2),
                 }
 
+    def offset_commits(self):
+        for commit_id in self.random.sample(range(5_000), 60):
+            consumer = dict.fromkeys(("member_id", "client_id", "client_host"), str(commit_id))
+            yield {
+                "commit_id": commit_id,
+                "group_id": self.skewed(["store", "Store", "", "audit"]),
+                "topic": self.pick([*SNAPSHOT_TOPICS, "RAW_STATS", "gone"]),
+                "shard_no": self.pick(range(4)),
+                "committed_offset": self.pick([-1, 0, 9_000, *range(1_000, 5_000, 250)]),
+                "committed_at": self.pick([at("10:00"), at("11:00")]),
+                **self.with_nulls(consumer, 0.2),
+            }
+
     def body(self, sections: dict, *counts: str) -> str | None:
         figures = {name: str(abs(self.pick(COUNTS))) for name in counts}
         sections["statistics"] = {
@@ -169,6 +183,8 @@ class RoughRows:
                 "publishedAt": self.pick(["", "2025-03-10T00:00:00Z"]),
                 "categoryId": video["category_id"],
             }
+            mixed = {"a": "u", "b": {"url": "u"}}
+            snippet["thumbnails"] = self.sometimes(mixed, video["thumbnails"])
             duration = self.sometimes(self.pick(DURATIONS), "PT1S", 0.3)
             content = {"duration": duration, "caption": "true", "licensedContent": True}
             sections = {

@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_same_rows
 from viewtide import cli
 from viewtide.jobs import JOBS
+from viewtide.sources.datasets import read_result
 
 
 def test_every_job_has_a_command_with_all_its_options():
@@ -40,7 +41,8 @@ def test_a_result_is_saved_but_never_over_another(spark, sample_dir, tmp_path, m
 def test_a_table_is_compacted_and_exported(spark, rough_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     live, spent, export = (str(tmp_path / name) for name in ("live", "spent", "export"))
-    channels = JOBS["upsert_channels"](spark, rough_dir, live).count()
+    JOBS["store_snapshot_stream"](spark, rough_dir, live)
+    channels = read_result(spark, live, "channels").count()
     cli.main(["compact_table", live, "channels", "--save", spent])
     assert spark.read.parquet(spent).count() == 2
     as_csv = ["--format", "csv", "--option", "header=true"]

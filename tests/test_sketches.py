@@ -30,6 +30,16 @@ def test_stored_sketches_outlive_their_snapshots(spark, tmp_path):
     assert rows_of(counts.where("grain = 'all'")) == [("all", None, 5, 4, 1)]
 
 
+@pytest.mark.parametrize("late_folder", ["feed", "elsewhere"])
+def test_a_late_snapshot_adds_to_its_hour_and_a_retry_adds_nothing(spark, tmp_path, late_folder):
+    hour = [snapshot(f"video{number}", at("10:00")) for number in range(100)]
+    sketches.approx_tracked_counts(spark, add_rows(tmp_path / "feed", "snapshots", hour), tmp_path)
+    late = add_rows(tmp_path / late_folder, "snapshots", [snapshot("late", at("10:30"))])
+    for _ in range(2):
+        counts = sketches.approx_tracked_counts(spark, late, tmp_path)
+        assert set(rows_of(counts, "data_points", "approx_videos")) == {(101, 101)}
+
+
 def test_quantiles_are_within_half_a_percent_in_rank(spark, folder):
     categories = rows_of(run_sql(ENGAGEMENT_RATIOS, folder))
     exact = {name: np.array(ratios) for name, ratios in categories}

@@ -87,6 +87,14 @@ def test_hourly_windows_take_an_hour_of_lateness_and_then_free_their_state(spark
     assert stamps[at("11:00")] == stamps[at("13:00")] < stamps[at("12:00")]
 
 
+def test_a_poll_dated_far_ahead_closes_no_hour(deliver):
+    job = analytics.stream_video_analytics
+    ahead = [snapshot("ahead", at("10:00", day=30), n, received_at=at(f"0{n}:00")) for n in (1, 9)]
+    deliver(job, "topic_records", processing(snapshot("a", at("10:00"), 100), *ahead))
+    table = deliver(job, "topic_records", processing(snapshot("a", at("10:30"), 150)))
+    assert rows_of(table, "video_id", "views_per_hour") == [("a", 50.0), ("ahead", 8.0)]
+
+
 def test_a_backlog_keeps_times_before_1970(deliver):
     readings = [snapshot("a", at("10:00").replace(year=year)) for year in (1, 1969, 2025)]
     records = processing(*readings, appended_at=at("10:00"))
@@ -219,6 +227,36 @@ def test_a_late_row_bridges_two_sessions(deliver):
     ]
 
 
+def test_a_session_grows_across_midnight_in_both_directions(deliver):
+    for clock, day in (("23:30", 9), ("00:30", 10), ("22:30", 9), ("00:10", 10)):
+        rows = [snapshot("a", at(clock, day))]
+        table = deliver(tracking.stream_tracking_sessions, "snapshots", rows)
+    assert rows_of(table) == [("a", at("22:30", 9), at("00:30", 10), 4, 0)]
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (tracking.stream_drop_redeliveries, "distinct_readings"),
+        (tracking.stream_sliding_growth, "sliding_growth"),
+        (tracking.stream_tracking_sessions, "tracking_sessions"),
+        (tracking.stream_view_milestones, "view_milestones"),
+        (tracking.stream_newest_video_state, "newest_videos"),
+    ],
+)
+def test_a_small_batch_does_not_read_the_stored_table(deliver, out, job, table):
+    for day in (1, 2, 3):
+        before = deliver(job, "snapshots", [snapshot(f"old{day}", at("10:00", day), 1_000)]).count()
+    stored = {file: file.read_bytes() for file in (out / table).rglob("*.parquet")}
+    for file in stored:
+        file.write_bytes(b"unreadable for now")
+    result = deliver(job, "snapshots", [snapshot("new", at("10:00"), 1_000)])
+    assert stored and len(result.inputFiles()) > 1
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert 3 * deliver(job, "snapshots", []).count() == 4 * before
+
+
 def test_a_batch_replayed_after_its_write_is_not_counted_twice(deliver, out):
     job = tracking.stream_tracking_sessions
     deliver(job, "snapshots", [snapshot("a", at("10:00"))])
@@ -247,18 +285,24 @@ def answer(poll_id: int, endpoint: str, clock: str) -> dict:
 
 def test_an_answer_waits_for_its_partner_across_a_restart_and_is_then_freed(spark, deliver, out):
     job = pairing.stream_channel_lookup
-    first = [answer(1, "videos", "10:00"), answer(2, "videos", "10:00")]
-    assert rows_of(deliver(job, "api_responses", first, settle=False)) == []
+    first = deliver(job, "api_responses", [answer(n, "videos", "10:00") for n in (1, 2)])
+    assert rows_of(first, "poll_id", "wait_us") == [(1, None), (2, None)]
+    assert read_result(spark, out, "paired_answers").isEmpty()
+
     second = [answer(1, "channels", "10:01"), answer(3, "videos", "15:00")]
-    table = deliver(job, "api_responses", [*second, answer(4, "channels", "15:00")], settle=False)
-    assert rows_of(table, "poll_id", "wait_us") == [(1, 60_000_000), (2, None)]
+    result = deliver(job, "api_responses", [*second, answer(4, "channels", "15:00")])
+    final = [(1, 60_000_000), (2, None)]
+    assert rows_of(result, "poll_id", "wait_us") == [*final, (3, None)]
+    assert rows_of(read_result(spark, out, "paired_answers"), "poll_id", "wait_us") == final
     assert state_rows(spark, out / "progress" / "paired_answers", joinSide="left") == 1
 
 
-def test_settled_and_very_late_answers_are_appended_once(deliver):
+def test_given_up_and_very_late_answers_are_appended_once(spark, deliver, out):
     job = pairing.stream_channel_lookup
     deliver(job, "api_responses", [answer(1, "videos", "10:00")])
     deliver(job, "api_responses", [answer(2, "videos", "15:00"), answer(2, "channels", "15:00")])
     late = [answer(3, "videos", "01:00"), answer(3, "channels", "01:00:01")]
-    table = deliver(job, "api_responses", late)
-    assert rows_of(table, "poll_id", "wait_us") == [(1, None), (2, 0), (3, 1_000_000)]
+    deliver(job, "api_responses", [*late, answer(4, "videos", "02:00")])
+    expected = [(1, None), (2, 0), (3, 1_000_000), (4, None)]
+    for table in (deliver(job, "api_responses", []), read_result(spark, out, "paired_answers")):
+        assert rows_of(table, "poll_id", "wait_us") == expected

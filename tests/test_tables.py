@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import add_rows, rows_of
+from tests.support import AS_IF_LARGE, add_rows, rows_of, settings
 from viewtide import schemas
 from viewtide.session import output_folder, run_together, shared_folder
 from viewtide.sources import folders, tables
@@ -47,10 +47,10 @@ def test_all_rows_of_a_key_replace_all_its_stored_rows(keyed, rows):
 def test_many_upserts_equal_a_dict_and_leave_few_commits(
     spark, tmp_path, rows, monkeypatch, precedence
 ):
-    monkeypatch.setattr(tables, "FOLD_SIZE", 3)
+    monkeypatch.setattr(tables, "MERGE_EVERY", 4)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["key"], precedence=precedence)
     chance, expected = random.Random(2), {}
-    for batch_no in range(11):
+    for batch_no in range(12):
         batch = {key: chance.randrange(5) for key in chance.sample("abcdefgh", 3)}
         for _attempt in range(2):
             table.upsert(rows(*batch.items()), label=f"batch{batch_no}")
@@ -64,6 +64,24 @@ def test_many_upserts_equal_a_dict_and_leave_few_commits(
     assert rows_of(table.read()) == sorted(expected.items())
 
 
+@pytest.mark.parametrize("precedence", [(), ("value",)])
+def test_a_read_scans_the_oldest_commit_once(spark, tmp_path, rows, capsys, precedence):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["key"], precedence=precedence)
+    for value, label in enumerate(["oldest", "second", "third"]):
+        table.upsert(rows(("a", value)), label)
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": 10_000}):
+        table.read().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("-oldest") == 1 and plan.count("Join") <= 1
+
+
+def test_a_merge_writes_the_whole_table_and_tells_what_it_did(keyed, rows):
+    merged = keyed.merge(rows(("a", 3), ("c", 4)), start=rows(("a", 1), (None, 2)))
+    assert rows_of(merged) == [(None, 2, "kept"), ("a", 3, "updated"), ("c", 4, "inserted")]
+    assert rows_of(keyed.read()) == [(None, 2), ("a", 3), ("c", 4)]
+    assert set(keyed.read().inputFiles()) == set(merged.inputFiles())
+
+
 def test_a_repeated_label_appends_nothing_even_after_compacting(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), SCHEMA, partition_by="key")
     table.append(rows(("a", 1), (None, 2)), "first")
@@ -76,7 +94,7 @@ def test_a_repeated_label_appends_nothing_even_after_compacting(spark, tmp_path,
         table.append(rows(("a", 1)), "../elsewhere")
 
 
-@pytest.mark.parametrize("write", [KeyedTable.upsert, KeyedTable.replace])
+@pytest.mark.parametrize("write", [KeyedTable.upsert, KeyedTable.merge, KeyedTable.replace])
 def test_a_write_that_fails_midway_changes_nothing(spark, keyed, rows, write):
     keyed.upsert(rows(("0", 1)))
     value = F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("out of disk"))

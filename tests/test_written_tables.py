@@ -19,6 +19,7 @@ from viewtide.sources.topics import (
     from_kafka,
     open_topics,
 )
+from viewtide.streaming import collector
 
 FIELDS = (*schemas.VIDEO_DETAILS.names, "polled_at")
 
@@ -45,12 +46,14 @@ def test_published_records_are_unkeyed_and_never_share_a_place(spark, rough_dir,
 
 
 def test_collecting_sends_whole_snapshots_once_and_records_failures(spark, rough_dir, tmp_path):
-    collected = collection.collect_snapshots(spark, rough_dir, tmp_path).count()
-    assert collection.collect_snapshots(spark, rough_dir, tmp_path).count() == collected
+    collected = collector.collect_snapshots(spark, rough_dir, tmp_path).count()
+    assert collector.collect_snapshots(spark, rough_dir, tmp_path).count() == collected
     for topic in SNAPSHOT_TOPICS:
         assert published(spark, tmp_path, topic).dropna().count() == collected
-    failures = read_result(spark, tmp_path, "polls").where("outcome <> 'collected'")
-    expected = rows_of(collection.failed_polls(spark, rough_dir), "poll_id", "reason")
+    failures = collector.recorded_polls(spark, tmp_path).where("outcome <> 'collected'")
+    asked = read_dataset(spark, rough_dir, "api_responses").where("endpoint <> 'search'")
+    failed = collection.failed_polls(spark, rough_dir).join(asked, "poll_id", "left_semi")
+    expected = rows_of(failed, "poll_id", "reason")
     assert rows_of(failures, "poll_id", "outcome") == expected
     assert len({reason for _, reason in expected}) == 6
 
@@ -114,6 +117,48 @@ def test_hourly_entries_worked_by_hand(spark, tmp_path):
     assert one == ("a_2025-03-10T13:00:00Z", *rates, 3_000_000_000, None, 0, None, *rates)
 
 
+def test_an_id_keeps_the_group_that_arrived_last_and_the_others_go_aside(spark, tmp_path):
+    readings = [
+        snapshot("a", at("12:30"), title="Polled last"),
+        snapshot("a", at("12:10"), title=None, received_at=at("13:00")),
+        snapshot("a", at("12:00"), title="Arrived last", received_at=at("13:00")),
+    ]
+    add_rows(tmp_path, "snapshots", readings)
+    losers = [(None,), ("Polled last",)]
+    for outcome in ("inserted", "replaced"):
+        result = indexes.upsert_video_windows(spark, tmp_path, tmp_path)
+        assert rows_of(result, "outcome", "title") == [
+            (outcome, "Arrived last"),
+            *(("superseded", *title) for title in losers),
+        ]
+    assert rows_of(read_dataset(spark, tmp_path, "video_analytics"), "title") == [("Arrived last",)]
+    assert rows_of(read_result(spark, tmp_path, "superseded_video_analytics"), "title") == losers
+
+
+@pytest.mark.parametrize("name", ["video_stats", "channel_stats"])
+def test_a_second_load_into_the_same_folder_judges_all_offered_documents(spark, tmp_path, name):
+    whole = dict.fromkeys([*schemas.VIDEO_LABELS.names, *schemas.WINDOW_TIMES, "polled_at"], "text")
+    for offered in ([{"doc_no": 1, **whole}, {"doc_no": 2}], [{"doc_no": 3, **whole}]):
+        verdicts = JOBS[f"load_{name}"](spark, add_rows(tmp_path, name, offered), tmp_path)
+    assert rows_of(verdicts, "doc_no", "accepted") == [(1, True), (2, False), (3, True)]
+
+
+def test_a_repair_goes_by_write_time_and_never_replaces_a_newer_entry(spark, tmp_path):
+    def document(doc_no: int, video_id: str, views: int, clock: str) -> dict:
+        texts = dict.fromkeys(schemas.VIDEO_WINDOWS.names, "1")
+        texts |= dict.fromkeys(documents.DOCUMENT_TIMES, "2025-03-10T10:00:00")
+        own = {"doc_no": doc_no, "video_id": video_id, "total_views": str(views)}
+        return texts | own | {"written_at": f"2025-03-10T{clock}:00"}
+
+    offered = [(1, "a", 70, "10:50"), (2, "a", 20, "10:10"), (3, "b", 20, "10:10")]
+    add_rows(tmp_path, "video_windows", [document(*row) for row in offered])
+    entry = {"total_views": 50, "written_at": at("10:30")}
+    stored = [{"doc_id": f"{video_id}_2025-03-10T10:00:00Z", **entry} for video_id in "ab"]
+    indexes.repair_video_index(spark, add_rows(tmp_path, "video_analytics", stored), tmp_path)
+    index = read_dataset(spark, tmp_path, "video_analytics")
+    assert [views for _, views in rows_of(index, "doc_id", "total_views")] == [70, 50]
+
+
 def test_history_is_appended_in_date_folders_and_a_retry_is_harmless(spark, rough_dir, tmp_path):
     first = history.append_video_history(spark, rough_dir, tmp_path, label="monday")
     retried = history.append_video_history(spark, rough_dir, tmp_path, label="monday")

@@ -10,6 +10,8 @@ FEED_NOW = "2025-03-15T00:00:00Z"
 REWIND_TO = "2025-03-10T00:00:00Z"
 
 STORE_STOPS = ("2025-03-11T12:00:00Z",)
+VIDEO_ANSWERS_STOP = "2025-03-11T12:00:00Z"
+CHANNEL_ANSWERS_STOP = "2025-03-11T06:00:00Z"
 WINDOW_STOPS = ("2025-03-10T12:30:00Z", "2025-03-12T12:30:00Z")
 
 FORECAST_TRAIN_BEFORE = "2025-03-12T00:00:00Z"

@@ -4,11 +4,13 @@ from viewtide.models import categories, forecast, inflation, segments, topics
 from viewtide.plans import (
     catalog,
     collection,
+    consumers,
     dashboard,
     documents,
     growth,
     history,
     indexes,
+    members,
     messages,
     networks,
     polling,
@@ -19,10 +21,10 @@ from viewtide.plans import (
     summaries,
     windows,
 )
-from viewtide.streaming import analytics, pairing, replay, store, tracking
+from viewtide.streaming import analytics, collector, landing, pairing, replay, store, tracking
 
 _JOBS = (
-    collection.collect_snapshots,
+    collector.collect_snapshots,
     collection.failed_polls,
     collection.normalize_video_details,
     collection.duration_seconds,
@@ -30,6 +32,8 @@ _JOBS = (
     messages.publish_snapshots,
     messages.reconcile_topics,
     messages.topic_inventory,
+    members.message_schema_drift,
+    consumers.consumer_lag,
     snapshots.flatten_snapshots,
     snapshots.enrich_with_channel,
     snapshots.ingest_lag,
@@ -92,7 +96,7 @@ _JOBS = (
     networks.channel_communities,
     networks.tag_influence,
     polling.plan_next_polls,
-    polling.lateness_losses,
+    landing.land_snapshot_stream,
     store.store_snapshot_stream,
     store.read_topics_excluding,
     analytics.stream_video_analytics,
@@ -107,6 +111,7 @@ _JOBS = (
     pairing.stream_channel_lookup,
     replay.stream_late_snapshots,
     replay.store_stream_restart,
+    replay.collect_new_responses,
     forecast.forecast_first_day_views,
     categories.classify_video_category,
     segments.segment_channels,

@@ -12,11 +12,8 @@ from viewtide import schemas
 from viewtide.functions.columns import all_present, evaluated_once
 from viewtide.functions.numbers import read_count, read_duration
 from viewtide.functions.payloads import read_object
-from viewtide.plans.messages import encode_snapshots
-from viewtide.session import output_folder
+from viewtide.operators.ranking import top_per_group
 from viewtide.sources.datasets import read_dataset
-from viewtide.sources.layouts import open_table
-from viewtide.sources.topics import open_topics
 
 WATCH_URL = "https://video.example/watch?v="
 COLLECTED = "collected"
@@ -123,7 +120,10 @@ def channel_answers(responses: DataFrame) -> DataFrame:
 
 
 def judge_polls(responses: DataFrame) -> DataFrame:
-    """One row per poll: its ``outcome`` and the 21 snapshot fields, as far as they are known."""
+    """One row per poll: its ``outcome`` and the 21 snapshot fields, as far as they are known.
+
+    A poll is ``closed`` if no answer that is still to come could change its outcome.
+    """
     channel_info = F.struct(
         F.col("channel_id").alias("id"), F.col("channel_title").alias("title"), *CHANNEL_COUNTS
     )
@@ -137,14 +137,26 @@ def judge_polls(responses: DataFrame) -> DataFrame:
         .when(~all_present(*counters), "bad_count")
         .otherwise(COLLECTED)
     )
+    is_useless = F.col("answered").isNotNull() & ~all_present(*REQUIRED_DETAILS)
+    derived = {
+        "url": F.concat(F.lit(WATCH_URL), "video_id"),
+        "channel_info": channel_info,
+        "thumbnails": F.transform_values("thumbnails", lambda _, text: _thumbnail(text)),
+        "outcome": outcome,
+        "closed": is_useless | all_present("answered", "channel_answered"),
+    }
     return (
-        video_answers(responses)
+        top_per_group(video_answers(responses), ["poll_id"], ["polled_at"], 1)
         .join(channel_answers(responses), "poll_id", "full")
-        .withColumns({"url": F.concat(F.lit(WATCH_URL), "video_id"), "channel_info": channel_info})
-        .select("poll_id", *schemas.VIDEO_DETAILS.names, "polled_at", outcome.alias("outcome"))
+        .withColumns(derived)
+        .select("poll_id", *schemas.VIDEO_DETAILS.names, "polled_at", "outcome", "closed")
     )
 
 
+def _thumbnail(text: Column) -> Column:
+    return F.when(text.startswith("{"), F.from_json(text, schemas.THUMBNAIL))
+
+
 def _counters(item: Column, members: dict[str, str]) -> list[Column]:
     return [
         read_count(F.coalesce(item["statistics"][member], F.lit("0"))).alias(name)
@@ -156,40 +168,6 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "api_responses", spread_by="poll_id")
 
 
-def collect_snapshots(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, brokers: str | None = None
-) -> DataFrame:
-    """Build a snapshot from every sound poll and send it to the raw and the processing topic.
-
-    Returns the main fields of each snapshot, by ``poll_id``. The table ``polls`` records the run's
-    polls in folders by outcome, failed ones included. Polls are noted in ``published_polls`` once
-    they are sent, and a later run does not send them again.
-    """
-    out_dir = output_folder(spark, out_dir)
-    polls = judge_polls(_responses(spark, data_dir))
-    recorded = open_table(spark, out_dir, "polls").replace(polls)
-    snapshots = recorded.where(F.col("outcome") == COLLECTED)
-    published = open_table(spark, out_dir, "published_polls")
-    unsent = snapshots.join(published.read(), "poll_id", "left_anti")
-    open_topics(spark, out_dir, brokers).publish(encode_snapshots(unsent))
-    published.append_batch(unsent)
-    return snapshots.select(
-        "poll_id",
-        "video_id",
-        "polled_at",
-        "url",
-        "title",
-        F.col("channel_info.id").alias("channel_id"),
-        F.col("channel_info.title").alias("channel_title"),
-        "published_at",
-        "duration_seconds",
-        "statistics.*",
-        "channel_info.subscriber_count",
-        F.col("channel_info.video_count").alias("channel_video_count"),
-        F.col("channel_info.view_count").alias("channel_view_count"),
-    )
-
-
 def failed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every poll that came to nothing, for whoever decides on retries.
 

@@ -35,7 +35,7 @@ SELECT *,
 FROM ({ANSWERS}) WHERE endpoint = 'videos'
 """
 
-_POLLS = f"""
+POLLS = f"""
 SELECT poll_id, v.resource_id AS video_id, v.fetched_at AS polled_at,
     'https://video.example/watch?v=' || v.resource_id AS url,
     title, channel_id, channel_title, published_at, duration_seconds,
@@ -59,10 +59,8 @@ LEFT JOIN ({_VIDEO_ANSWERS}) v USING (poll_id)
 LEFT JOIN (FROM ({ANSWERS}) WHERE endpoint = 'channels') c USING (poll_id)
 """
 
-COLLECT_SNAPSHOTS = f"SELECT * EXCLUDE (reason) FROM ({_POLLS}) WHERE reason IS NULL"
-
 FAILED_POLLS = f"""
-SELECT poll_id, video_id, polled_at AS fetched_at, reason FROM ({_POLLS}) WHERE reason IS NOT NULL
+SELECT poll_id, video_id, polled_at AS fetched_at, reason FROM ({POLLS}) WHERE reason IS NOT NULL
 """
 
 NORMALIZE_VIDEO_DETAILS = f"""

@@ -16,7 +16,7 @@ from viewtide.operators.sequences import number_rows
 from viewtide.plans.snapshots import flatten
 from viewtide.plans.windows import CHANNEL_GROUP, channel_hours
 from viewtide.session import output_folder, run_together
-from viewtide.sources.datasets import read_dataset, write_result
+from viewtide.sources.datasets import read_dataset, read_plain, write_result
 from viewtide.sources.layouts import open_table
 
 DOCUMENT_TIMES = ("publish_date", *schemas.WINDOW_TIMES)
@@ -114,7 +114,7 @@ def load_video_stats(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Returns a verdict per document. The rules are in ``COLLECTION_RULES``, and the refused documents
     in ``refused_video_stats``.
     """
-    documents = read_dataset(spark, data_dir, "video_stats")
+    documents = read_plain(spark, data_dir, "video_stats")
     return load_collection(documents, output_folder(spark, out_dir), "video_stats")
 
 
@@ -124,7 +124,7 @@ def load_channel_stats(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns a verdict per document. The rules are in ``COLLECTION_RULES``, and the refused documents
     in ``refused_channel_stats``.
     """
-    documents = read_dataset(spark, data_dir, "channel_stats")
+    documents = read_plain(spark, data_dir, "channel_stats")
     return load_collection(documents, output_folder(spark, out_dir), "channel_stats")
 
 

@@ -12,7 +12,7 @@ from viewtide.functions.columns import all_present, evaluated_once
 from viewtide.functions.metrics import document_id, engagement_ratio, total
 from viewtide.functions.numbers import read_integer
 from viewtide.functions.times import read_time, time_text
-from viewtide.operators.joins import lookup_join, with_membership
+from viewtide.operators.joins import with_membership
 from viewtide.operators.ranking import latest_per_group
 from viewtide.plans import windows
 from viewtide.plans.documents import (
@@ -20,9 +20,10 @@ from viewtide.plans.documents import (
     convert_channel_documents,
     convert_video_documents,
 )
-from viewtide.plans.snapshots import COUNTERS, channel_id, channel_title, flatten, identified
+from viewtide.plans.snapshots import COUNTERS, channel_id, channel_title, identified
 from viewtide.session import output_folder, pin, run_together
-from viewtide.sources.datasets import read_dataset, working_copy
+from viewtide.sources.datasets import find_dataset, read_dataset, working_copy
+from viewtide.sources.layouts import open_table
 from viewtide.sources.tables import KeyedTable
 
 
@@ -84,20 +85,24 @@ def insert_missing(documents: DataFrame, index: KeyedTable) -> DataFrame:
     )
 
 
-def replace_entries(entries: DataFrame, index: KeyedTable) -> DataFrame:
-    """Upsert entries and return the index with each entry's ``outcome``.
+def replace_entries(groups: DataFrame, data_dir: str, out_dir: str, name: str) -> DataFrame:
+    """Merge hourly groups into an index; return it and the losing groups, with their ``outcome``.
 
-    Several entries may share a ``doc_id``, one for each publish date in a channel's hour. All
-    of them are kept, and together they replace what was stored under it.
+    Several groups may share a ``doc_id``, as those of a channel's publish dates do. The one with
+    the ``last_arrival`` becomes the entry, and the others go to the table ``superseded_<name>``.
     """
-    before = index.read()
-    written = index.upsert(entries)
-    kept = before.join(written.select("doc_id").distinct(), "doc_id", "left_anti")
-    stored_ids = before.select("doc_id").distinct().withColumn("outcome", F.lit("replaced"))
-    labels = F.struct(*(name for name, kind in written.dtypes if kind == "string"))
-    marked = lookup_join(written, stored_ids, "doc_id", spread_by=labels, how="left")
-    marked = marked.fillna({"outcome": "inserted"})
-    return marked.unionByName(kept.withColumn("outcome", F.lit("kept")))
+    spark, groups = groups.sparkSession, pin(groups)
+    index, losers = (open_table(spark, out_dir, table) for table in (name, f"superseded_{name}"))
+    winners = latest_per_group(groups, ["doc_id"], [windows.LAST_ARRIVAL])
+    # An arrival belongs to one group, so this join spreads the groups of a crowded id.
+    beaten = groups.join(winners, windows.LAST_ARRIVAL, "left_anti")
+    merged, superseded = run_together(
+        spark,
+        lambda: index.merge(winners, find_dataset(spark, data_dir, name)),
+        lambda: losers.upsert(beaten),
+    )
+    merged = merged.replace("updated", "replaced", "outcome")
+    return merged.union(superseded.withColumn("outcome", F.lit("superseded")))
 
 
 def entries_from_history(history: DataFrame, videos: DataFrame) -> DataFrame:
@@ -127,9 +132,8 @@ def find_missing(documents: DataFrame, index: DataFrame) -> DataFrame:
 def find_drift(documents: DataFrame, index: DataFrame) -> DataFrame:
     """Compare the title and views of each id's last exported document with the index."""
 
-    def side(rows: DataFrame, order: list[str], name: str) -> DataFrame:
-        last = latest_per_group(rows, ["doc_id"], order)
-        return last.select("doc_id", F.struct("title", "total_views").alias(name))
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("doc_id", F.struct("title", "total_views").alias(name))
 
     doc_id = document_id("video_id", time_text(read_time("window_start")))
     dated = (
@@ -145,8 +149,8 @@ def find_drift(documents: DataFrame, index: DataFrame) -> DataFrame:
         .otherwise("differs")
     )
     return (
-        side(dated, ["doc_no"], "source")
-        .join(side(index, ["total_views", "title"], "entry"), "doc_id", "full")
+        side(latest_per_group(dated, ["doc_id"], ["doc_no"]), "source")
+        .join(side(index, "entry"), "doc_id", "full")
         .select(
             "doc_id",
             finding.alias("finding"),
@@ -157,13 +161,17 @@ def find_drift(documents: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def find_repairs(documents: DataFrame, index: DataFrame) -> DataFrame:
-    """The last usable video document of each id whose stored entry has another title or total."""
-    usable = documents.where(F.col("complete") & _has_readable_times())
-    latest = latest_per_group(usable, ["doc_id"], ["doc_no"])
+    """Each id's newest usable video document, where the entry differs from it and is no newer."""
+    usable = _with_times(documents.where(F.col("complete") & _has_readable_times()))
+    newest = latest_per_group(usable, ["doc_id"], ["written_at", "doc_no"])
     compared = F.struct("title", "total_views", "total_likes", "total_comments")
-    stored = index.select(F.col("doc_id").alias("stored_id"), compared.alias("stored"))
-    differs = (F.col("doc_id") == F.col("stored_id")) & (compared != F.col("stored"))
-    return _with_times(latest.join(stored, differs, "left_semi"))
+    stored = index.select("doc_id", "written_at", compared).toDF("stored_id", "stored_at", "stored")
+    is_outdated = [
+        F.col("doc_id") == F.col("stored_id"),
+        compared != F.col("stored"),
+        F.isnull("stored_at") | (F.col("stored_at") <= F.col("written_at")),
+    ]
+    return newest.join(stored, is_outdated, "left_semi")
 
 
 def _has_readable_times() -> Column:
@@ -213,9 +221,10 @@ def index_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_video_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite the video index entries whose title or totals differ from their last document.
+    """Rewrite the video index entries whose title or totals are behind their newest document.
 
-    Only a document that a sync would accept can replace an entry. Returns the new entries.
+    Only a document that a sync would accept can replace an entry, and never one that was written
+    after it. Returns the new entries.
     """
     index = working_copy(spark, data_dir, output_folder(spark, out_dir), "video_analytics")
     documents = convert_video_documents(read_dataset(spark, data_dir, "video_windows"))
@@ -251,12 +260,15 @@ def upsert_video_windows(
 ) -> DataFrame:
     """Overwrite the video index with the final figures of the hours that the snapshots cover.
 
-    Returns the index; ``outcome`` is inserted, replaced or kept. Pass all snapshots of an hour
-    together, since its figures are replaced and not added to.
+    An id keeps one entry. Returns the index and the groups that lost their id; ``outcome`` is
+    inserted, replaced, kept or superseded. Pass all snapshots of an hour together, since its
+    figures are replaced and not added to.
     """
-    index = working_copy(spark, data_dir, output_folder(spark, out_dir), "video_analytics")
-    readings = flatten(read_dataset(spark, data_dir, "snapshots")).where(all_present("video_id"))
-    return replace_entries(windows.video_entries(windows.video_hours(readings)), index).select(
+    readings = windows.with_arrival(read_dataset(spark, data_dir, "snapshots"))
+    hours = windows.video_hours(readings.where(all_present("video_id")))
+    groups = windows.video_entries(hours, windows.LAST_ARRIVAL)
+    out_dir = output_folder(spark, out_dir)
+    return replace_entries(groups, data_dir, out_dir, "video_analytics").select(
         "doc_id",
         *windows.VIDEO_GROUP,
         "window_start",
@@ -274,8 +286,10 @@ def upsert_channel_windows(
 
     It works and reports like ``upsert_video_windows``.
     """
-    index = working_copy(spark, data_dir, output_folder(spark, out_dir), "channel_analytics")
-    readings = flatten(read_dataset(spark, data_dir, "snapshots")).where(all_present("channel_id"))
-    return replace_entries(windows.channel_entries(windows.channel_hours(readings)), index).select(
+    readings = windows.with_arrival(read_dataset(spark, data_dir, "snapshots"))
+    hours = windows.channel_hours(readings.where(all_present("channel_id")))
+    groups = windows.channel_entries(hours, windows.LAST_ARRIVAL)
+    out_dir = output_folder(spark, out_dir)
+    return replace_entries(groups, data_dir, out_dir, "channel_analytics").select(
         "doc_id", *windows.CHANNEL_GROUP, "window_start", *schemas.CHANNEL_FIGURES.names, "outcome"
     )

@@ -4,6 +4,7 @@ from viewtide.functions.fragments_sql import RATIO, normalize_time_text, read_in
 from viewtide.plans.documents_sql import COMPLETE_CHANNEL_DOCUMENTS, COMPLETE_VIDEO_DOCUMENTS
 from viewtide.plans.snapshots_sql import FLATTEN_SNAPSHOTS
 from viewtide.plans.windows_sql import channel_entries, video_entries
+from viewtide.schemas import CHANNEL_LABELS, VIDEO_LABELS
 
 _TIMES = ("window_start", "window_end", "written_at")
 _READABLE = f"list_count([{', '.join(map(read_time, ('publish_date', *_TIMES)))}]) = 4"
@@ -30,10 +31,24 @@ def _sync_report(index: str, source: str, complete: str) -> str:
     """
 
 
-def _upserted(index: str, entries: str, columns: str) -> str:
+def _upserted(index: str, entries: str, labels: list[str], columns: str) -> str:
+    group = f"({', '.join(labels)})"
     return f"""
-    WITH incoming AS (FROM ({entries}) WHERE doc_id IS NOT NULL)
-    SELECT {columns}, if(doc_id IN (SELECT doc_id FROM {index}), 'replaced', 'inserted') AS outcome
+    WITH last AS (
+        SELECT {labels[0]}, date_trunc('hour', polled_at) AS window_start,
+            arg_max({group}, (received_at, snapshot_id)) AS winner
+        FROM (
+            SELECT *, channel_info.id AS channel_id, channel_info.title AS channel_title,
+                published_at AS publish_date
+            FROM snapshots
+        )
+        GROUP BY 1, 2
+    ),
+    incoming AS (FROM ({entries}) JOIN last USING ({labels[0]}, window_start))
+    SELECT {columns},
+        CASE WHEN {group} IS DISTINCT FROM winner THEN 'superseded'
+             WHEN doc_id IN (SELECT doc_id FROM {index}) THEN 'replaced' ELSE 'inserted' END
+            AS outcome
     FROM incoming
     UNION ALL
     SELECT {columns}, 'kept' FROM {index} ANTI JOIN incoming USING (doc_id)
@@ -74,9 +89,10 @@ SELECT d.* EXCLUDE (doc_no)
     REPLACE ({', '.join(read_time('d.' + name) + ' AS ' + name for name in _TIMES)})
 FROM (
     SELECT DISTINCT ON (doc_id) * FROM ({COMPLETE_VIDEO_DOCUMENTS}) WHERE {_READABLE}
-    ORDER BY doc_no DESC
+    ORDER BY written_at DESC, doc_no DESC
 ) d
-JOIN video_analytics i ON i.doc_id = d.doc_id
+JOIN video_analytics i
+    ON i.doc_id = d.doc_id AND coalesce(i.written_at <= {read_time('d.written_at')}, true)
 WHERE i.title IS DISTINCT FROM d.title OR i.total_views IS DISTINCT FROM d.total_views
     OR i.total_likes IS DISTINCT FROM d.total_likes
     OR i.total_comments IS DISTINCT FROM d.total_comments
@@ -102,6 +118,7 @@ WHERE doc_id NOT IN (SELECT doc_id FROM video_analytics)
 UPSERT_VIDEO_WINDOWS = _upserted(
     "video_analytics",
     video_entries(FLATTEN_SNAPSHOTS),
+    VIDEO_LABELS.names,
     """doc_id, video_id, title, channel_id, channel_title, publish_date, window_start,
     total_views, views_growth_rate, engagement_rate""",
 )
@@ -109,6 +126,7 @@ UPSERT_VIDEO_WINDOWS = _upserted(
 UPSERT_CHANNEL_WINDOWS = _upserted(
     "channel_analytics",
     channel_entries(FLATTEN_SNAPSHOTS),
+    CHANNEL_LABELS.names,
     """doc_id, channel_id, channel_title, publish_date, window_start,
     avg_engagement, avg_likes, avg_views, avg_comments, video_count""",
 )

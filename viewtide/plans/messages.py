@@ -1,5 +1,7 @@
 """Snapshots as JSON messages: encoding, decoding, and checks on the topics that carry them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,14 +24,13 @@ _ENCODING = {
 }
 
 
-def encode_snapshots(snapshots: DataFrame, topics: tuple[str, ...] = SNAPSHOT_TOPICS) -> DataFrame:
-    """One ``(topic, payload)`` per snapshot and topic: the 21 snapshot fields as a JSON object."""
+def encode_snapshots(snapshots: DataFrame) -> DataFrame:
+    """One ``payload`` per snapshot: the 21 snapshot fields as a JSON object."""
     message = F.struct(*schemas.VIDEO_DETAILS.names, F.col("polled_at").alias("timestamp"))
-    payloads = snapshots.select(F.to_json(message, _ENCODING).cast("binary").alias("payload"))
-    return payloads.select(F.explode(F.lit(list(topics))).alias("topic"), "payload")
+    return snapshots.select(F.to_json(message, _ENCODING).cast("binary").alias("payload"))
 
 
-def decode_snapshots(records: DataFrame, members: tuple[str, ...] = ANALYZED_MEMBERS) -> DataFrame:
+def decode_snapshots(records: DataFrame, members: Sequence[str] = ANALYZED_MEMBERS) -> DataFrame:
     """Replace ``payload`` by the named members, ``polled_at`` and the flag ``parsed``.
 
     Every record stays, in batch and in a stream; a broken one has only nulls.
@@ -118,7 +119,7 @@ def publish_snapshots(
     """
     topics = open_topics(spark, output_folder(spark, out_dir), brokers)
     snapshots = read_dataset(spark, data_dir, "snapshots", spread_by="snapshot_id")
-    topics.publish(encode_snapshots(snapshots))
+    topics.publish(encode_snapshots(snapshots), SNAPSHOT_TOPICS)
 
     member_count = F.array_size(F.json_object_keys(F.col("payload").cast("string")))
     written = topics.read(SNAPSHOT_TOPICS).withColumn("member_count", member_count)

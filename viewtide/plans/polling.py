@@ -1,61 +1,45 @@
-"""Tuning collectors and streams: where to spend a poll quota, and how much lateness to allow."""
-
-from collections.abc import Sequence
-from datetime import timedelta
+"""Where the collectors should spend their quota of polls."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtide import defaults
-from viewtide.functions.columns import all_present
-from viewtide.functions.metrics import growth, total
-from viewtide.functions.times import Instant, add_hours, as_instant, hours_between, period_start
+from viewtide.functions.metrics import change
+from viewtide.functions.times import Instant, as_instant, hours_between, period_start, read_time
 from viewtide.operators.ranking import top_rows
 from viewtide.plans.snapshots import viewed
 from viewtide.sources.datasets import read_dataset
 
-# Growth seen over a shorter time is spread over this, so that one burst of polls sets no wild rate.
-MIN_WATCHED_HOURS = 1.0
+# One burst of polls says little about a pace: it takes this long a watch, or this great an age.
+MIN_HOURS = 1.0
 
 
 def unseen_views(snapshots: DataFrame, now: Instant, hours: int) -> DataFrame:
-    """For each video polled in the last ``hours``: the views it has likely gained since."""
+    """For each video ever polled by ``now``: the views it has likely gained since its last poll."""
     end = as_instant(now)
-    recent = viewed(snapshots).where(F.col("polled_at").between(end - timedelta(hours=hours), end))
-    last_poll = F.max("polled_at")
-    watched = F.greatest(hours_between(F.min("polled_at"), last_poll), F.lit(MIN_WATCHED_HOURS))
-    rate = growth("views") / watched
-    return recent.groupBy("video_id").agg(
-        last_poll.alias("last_polled_at"),
-        rate.alias("views_per_hour"),
-        (rate * hours_between(last_poll, F.lit(end))).alias("unseen_views"),
+    polled = viewed(snapshots).where(F.col("polled_at") <= end)
+    hour = period_start("polled_at").alias("hour")
+    hourly = polled.groupBy("video_id", hour, "published_at").agg(
+        F.min("polled_at").alias("first_poll"),
+        F.max("polled_at").alias("last_poll"),
+        F.min("views").alias("least"),
+        F.max("views").alias("most"),
     )
-
-
-def late_rows(snapshots: DataFrame, allowances: Sequence[int], batch_minutes: int) -> DataFrame:
-    """Per allowance in hours, the snapshots that came after a watermark had closed their hour.
-
-    Snapshots are first counted per batch and hour polled. The size of that table depends on the
-    calendar alone, so one task can carry the watermark through it.
-    """
-    batch_no = F.floor(F.unix_seconds("received_at") / (60 * batch_minutes)).alias("batch_no")
-    hour_end = add_hours(period_start("polled_at"), 1).alias("hour_end")
-    counts = snapshots.where(all_present("polled_at")).groupBy(batch_no, hour_end).agg(
-        F.count("*").alias("readings"), F.max("polled_at").alias("newest")
+    video = Window.partitionBy("video_id")
+    recent = (
+        hourly.withColumn("published", F.min(read_time("published_at")).over(video))
+        .withColumn("hours_back", hours_between("hour", F.max("hour").over(video)))
+        .where(F.col("hours_back") <= hours)
     )
-    allowance = F.col("lateness_hours")
-    by_batch = Window.partitionBy(allowance).orderBy("batch_no")
-    newest_before = F.max("newest").over(by_batch.rangeBetween(Window.unboundedPreceding, -1))
-    dropped = total(F.when(F.col("hour_end") <= F.col("watermark"), F.col("readings")))
-    return (
-        counts.withColumn("lateness_hours", F.explode(F.lit(sorted(set(allowances)))))
-        .withColumn("watermark", add_hours(newest_before, -allowance))
-        .groupBy(allowance)
-        .agg(
-            total("readings").alias("snapshots"),
-            dropped.alias("dropped"),
-            (dropped / F.sum("readings")).alias("dropped_share"),
-        )
+    last_poll, views = F.max("last_poll"), F.max("most")
+    watched, age = (hours_between(F.min(since), last_poll) for since in ("first_poll", "published"))
+    by_watch = change(F.min("least"), views) / F.greatest(watched, F.lit(MIN_HOURS))
+    by_age = views / F.greatest(age, F.lit(MIN_HOURS))
+    pace = F.when((watched < MIN_HOURS) & (age >= 0), by_age).otherwise(by_watch)
+    return recent.groupBy("video_id").agg(
+        last_poll.alias("last_polled_at"),
+        pace.alias("views_per_hour"),
+        (pace * hours_between(last_poll, F.lit(end))).alias("unseen_views"),
     )
 
 
@@ -68,20 +52,8 @@ def plan_next_polls(
 ) -> DataFrame:
     """Spend a quota of polls on the videos whose stored view count is furthest out of date.
 
-    A video is taken to have kept, since its last poll, the pace it had in the last ``hours``.
+    Every video competes, however long ago it was polled. It is taken to have kept the pace of the
+    clock ``hours`` up to its own last poll or, if it was hardly watched then, that of its life.
     """
     videos = unseen_views(read_dataset(spark, data_dir, "snapshots"), now, hours)
     return top_rows(videos, [F.desc("unseen_views"), "last_polled_at", "video_id"], quota)
-
-
-def lateness_losses(
-    spark: SparkSession,
-    data_dir: str,
-    allowances: Sequence[int] = (0, 1, 2, 6, 12, 24, 48),
-    batch_minutes: int = 5,
-) -> DataFrame:
-    """Count the snapshots that the hourly streams would drop under each lateness allowance.
-
-    The watermark moves every ``batch_minutes`` of arrival time. Allowances are in hours.
-    """
-    return late_rows(read_dataset(spark, data_dir, "snapshots"), allowances, batch_minutes)

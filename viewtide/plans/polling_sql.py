@@ -1,38 +1,28 @@
-"""What the tuning jobs return, in DuckDB's SQL."""
+"""What the plan of polls returns, in DuckDB's SQL."""
 
 from viewtide.defaults import FEED_NOW
-from viewtide.functions.fragments_sql import instant
+from viewtide.functions.fragments_sql import instant, read_time
 from viewtide.plans.snapshots_sql import VIEWED
 
 _NOW = instant(FEED_NOW)
 
 PLAN_NEXT_POLLS = f"""
-SELECT *, row_number() OVER (ORDER BY unseen_views DESC, last_polled_at, video_id)::INT AS rank_no
-FROM (
+WITH recent AS (
+    SELECT *, min({read_time('published_at')}) OVER video AS published
+    FROM ({VIEWED}) WHERE polled_at <= {_NOW}
+    WINDOW video AS (PARTITION BY video_id)
+    QUALIFY polled_at >= date_trunc('hour', max(polled_at) OVER video) - INTERVAL 48 HOURS
+),
+paces AS (
     SELECT video_id, max(polled_at) AS last_polled_at,
-        (max(views) - min(views))
-            / greatest((epoch_us(last_polled_at) - epoch_us(min(polled_at))) / 3.6e9, 1)
-            AS views_per_hour,
-        views_per_hour * ((epoch_us({_NOW}) - epoch_us(last_polled_at)) / 3.6e9) AS unseen_views
-    FROM ({VIEWED}) WHERE polled_at BETWEEN {_NOW} - INTERVAL 48 HOURS AND {_NOW}
-    GROUP BY video_id
+        (epoch_us(last_polled_at) - epoch_us(min(polled_at))) / 3.6e9 AS watched,
+        (epoch_us(last_polled_at) - epoch_us(min(published))) / 3.6e9 AS age,
+        CASE WHEN watched < 1 AND age >= 0 THEN max(views) / greatest(age, 1)
+             ELSE (max(views) - min(views)) / greatest(watched, 1) END AS views_per_hour
+    FROM recent GROUP BY video_id
 )
-QUALIFY rank_no <= 100
-"""
-
-LATENESS_LOSSES = """
-SELECT lateness_hours, count(*) AS snapshots,
-    count(*) FILTER (date_trunc('hour', polled_at) + to_hours(1 + lateness_hours) <= newest_before)
-        AS dropped,
-    dropped / count(*) AS dropped_share
-FROM (
-    SELECT *, unnest([0, 1, 2, 6, 12, 24, 48]) AS lateness_hours
-    FROM (
-        SELECT polled_at, max(polled_at) OVER (
-            ORDER BY time_bucket(INTERVAL 5 MINUTES, received_at)
-            RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MINUTE PRECEDING) AS newest_before
-        FROM snapshots WHERE polled_at IS NOT NULL
-    )
-)
-GROUP BY lateness_hours
+SELECT video_id, last_polled_at, views_per_hour,
+    views_per_hour * ((epoch_us({_NOW}) - epoch_us(last_polled_at)) / 3.6e9) AS unseen_views,
+    row_number() OVER (ORDER BY unseen_views DESC, last_polled_at, video_id)::INT AS rank_no
+FROM paces QUALIFY rank_no <= 100
 """

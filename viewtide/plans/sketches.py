@@ -9,8 +9,9 @@ from viewtide.functions.text import clean_tags
 from viewtide.functions.times import calendar_start, period_start, utc_date
 from viewtide.operators.joins import lookup_join
 from viewtide.session import output_folder, pin
-from viewtide.sources.datasets import read_dataset
+from viewtide.sources.datasets import read_dataset, source_id, stream_dataset
 from viewtide.sources.layouts import open_table
+from viewtide.streaming.runner import await_streams, progress_folder, start_stream
 
 # 2^14 HyperLogLog buckets: 16 KB a sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -83,11 +84,20 @@ def approx_tracked_counts(
 ) -> DataFrame:
     """Monitor coverage: about how many distinct videos and channels each hour and day saw.
 
-    The hours of these snapshots replace their rows in ``hourly_sketches``. Estimates, one of them
-    for all time, come from that table alone, so they also cover hours whose snapshots are gone.
+    A run adds the sketches of the files that it has not read before to ``hourly_sketches``, so late
+    snapshots add to their hour and a retry adds nothing. Estimates, one of them for all time, come
+    from that table alone, so they also cover hours whose snapshots are gone.
     """
-    table = open_table(spark, output_folder(spark, out_dir), "hourly_sketches")
-    table.upsert(hourly_sketches(read_dataset(spark, data_dir, "snapshots")))
+    out_dir = output_folder(spark, out_dir)
+    table = open_table(spark, out_dir, "hourly_sketches")
+
+    def add(batch: DataFrame, label: str) -> None:
+        table.append(hourly_sketches(batch), label)
+
+    feed = stream_dataset(spark, data_dir, "snapshots", paced=True)
+    feed = feed.select("polled_at", "video_id", F.struct("channel_info.id").alias("channel_info"))
+    stream_name = f"hourly_sketches/{source_id(spark, data_dir, 'snapshots')}"
+    await_streams([start_stream(feed, progress_folder(out_dir, stream_name), add)])
     sketches = table.read()
     hours, days, overall = (estimate_tracked(sketches, grain) for grain in ("hour", "day", "all"))
     return hours.union(days).union(overall)

@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from viewtide import schemas
 from viewtide.functions.columns import all_present
 from viewtide.functions.metrics import change
-from viewtide.operators.joins import with_membership
 from viewtide.operators.ranking import latest_per_group
 from viewtide.plans.snapshots import ARRIVAL_ORDER, COUNTERS, channel_id, identified
 from viewtide.session import output_folder
-from viewtide.sources.datasets import read_dataset, working_copy
-from viewtide.sources.layouts import ARRIVAL
-from viewtide.sources.tables import KeyedTable
+from viewtide.sources.datasets import find_dataset, read_dataset
+from viewtide.sources.layouts import ARRIVAL, open_table
 
 
 def current_videos(arrivals: DataFrame) -> DataFrame:
@@ -49,15 +47,6 @@ def as_arrivals(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(table: KeyedTable, rows: DataFrame) -> DataFrame:
-    """Upsert one row per key, and return the table with each row's ``outcome``."""
-    (key,) = table.key
-    before = table.read()
-    touched = with_membership(table.upsert(rows).select(key), before, key, "stored")
-    outcome = F.when(F.col("stored"), "updated").when(~F.col("stored"), "inserted")
-    return table.read().join(touched, key, "left").withColumn("outcome", outcome.otherwise("kept"))
-
-
 def find_stale_videos(snapshots: DataFrame) -> DataFrame:
     """The videos whose last arrival was polled before their newest snapshot."""
     reading = F.struct("polled_at", "snapshot_id", "statistics.view_count")
@@ -80,9 +69,9 @@ def upsert_videos(spark: SparkSession, data_dir: str, out_dir: str | None = None
     A video's last arrival replaces its whole row, nulls included, even if it was polled earlier.
     Returns the table's main columns; ``outcome`` is inserted, updated or kept.
     """
-    table = working_copy(spark, data_dir, output_folder(spark, out_dir), "videos")
+    table = open_table(spark, output_folder(spark, out_dir), "videos")
     arrivals = as_arrivals(read_dataset(spark, data_dir, "snapshots"))
-    return merge_state(table, current_videos(arrivals)).select(
+    return table.merge(current_videos(arrivals), find_dataset(spark, data_dir, "videos")).select(
         "video_id",
         "title",
         channel_id(),
@@ -101,9 +90,10 @@ def upsert_channels(spark: SparkSession, data_dir: str, out_dir: str | None = No
     The rule and the ``outcome`` are those of ``upsert_videos``. A snapshot needs no video id to
     count.
     """
-    table = working_copy(spark, data_dir, output_folder(spark, out_dir), "channels")
+    table = open_table(spark, output_folder(spark, out_dir), "channels")
     arrivals = as_arrivals(read_dataset(spark, data_dir, "snapshots"))
-    return merge_state(table, current_channels(arrivals)).select(*schemas.CHANNELS.names, "outcome")
+    merged = table.merge(current_channels(arrivals), find_dataset(spark, data_dir, "channels"))
+    return merged.select(*schemas.CHANNELS.names, "outcome")
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,26 +14,36 @@ from viewtide.functions.columns import all_present
 from viewtide.functions.metrics import change, document_id
 from viewtide.functions.times import add_hours, period_start, time_text
 from viewtide.plans.history import TRACKED
-from viewtide.plans.snapshots import flatten
+from viewtide.plans.snapshots import ARRIVAL_ORDER, flatten
 from viewtide.sources.datasets import read_dataset
 
 VIDEO_GROUP = tuple(schemas.VIDEO_LABELS.names)
 CHANNEL_GROUP = tuple(schemas.CHANNEL_LABELS.names)
+LAST_ARRIVAL = "last_arrival"
 
 _OPEN_HOUR = "open_hour"
 
 
-def with_lateness(readings: DataFrame, lateness: str) -> DataFrame:
+def with_lateness(readings: DataFrame, lateness: str, arrival: str | None = None) -> DataFrame:
     """Let a stream's hourly aggregates close an hour once polls are ``lateness`` past its end.
 
+    Given the column of ``arrival`` times, a poll moves the watermark no further than to when it
+    arrived, so one that is dated far ahead cannot close the hours of all others.
+
     Spark's first watermark is the start of 1970, which would drop earlier times, such as that of an
     unset clock, even from a backlog. For the watermark alone, they count as that instant.
     """
-    return (
-        readings.withColumn("clock", F.greatest("event_timestamp", F.timestamp_seconds(F.lit(0))))
-        .withWatermark("clock", lateness)
-        .withColumn(_OPEN_HOUR, F.window("clock", "1 hour"))
-    )
+    polled = F.greatest("event_timestamp", F.timestamp_seconds(F.lit(0)))
+    clock = F.least(polled, arrival) if arrival else polled
+    marked = readings.withColumn("clock", clock).withWatermark("clock", lateness)
+    # With the clock's metadata, the hours of the poll times are those that the watermark closes.
+    marked = marked.select("*", polled.alias("polled", metadata=marked.schema["clock"].metadata))
+    return marked.drop("clock").withColumn(_OPEN_HOUR, F.window("polled", "1 hour"))
+
+
+def with_arrival(snapshots: DataFrame) -> DataFrame:
+    """Flat readings whose hours will also tell their ``last_arrival``."""
+    return flatten(snapshots.withColumn(LAST_ARRIVAL, F.struct(*ARRIVAL_ORDER)), LAST_ARRIVAL)
 
 
 def hourly_summaries(readings: DataFrame, group: Sequence[str] = VIDEO_GROUP) -> DataFrame:
@@ -89,15 +99,16 @@ def channel_hours(readings: DataFrame, hours: int = 1) -> DataFrame:
     )
 
 
-def video_entries(hours: DataFrame) -> DataFrame:
+def video_entries(hours: DataFrame, *keep: str) -> DataFrame:
     """Hourly video figures as entries of the ``video_analytics`` index, stamped with the time."""
     rates = {f"{name}_growth_rate": F.col(f"{name}_per_hour") for name in TRACKED}
-    return _as_entries(hours.withColumns(rates), "video_id").select(*schemas.VIDEO_ANALYTICS.names)
+    entries = _as_entries(hours.withColumns(rates), "video_id")
+    return entries.select(*schemas.VIDEO_ANALYTICS.names, *keep)
 
 
-def channel_entries(hours: DataFrame) -> DataFrame:
+def channel_entries(hours: DataFrame, *keep: str) -> DataFrame:
     """Hourly channel figures as entries of the ``channel_analytics`` index, stamped likewise."""
-    return _as_entries(hours, "channel_id").select(*schemas.CHANNEL_ANALYTICS.names)
+    return _as_entries(hours, "channel_id").select(*schemas.CHANNEL_ANALYTICS.names, *keep)
 
 
 def _per_window(
@@ -105,6 +116,8 @@ def _per_window(
 ) -> DataFrame:
     start = period_start("event_timestamp", hours).alias("window_start")
     watermarked = [_OPEN_HOUR] if _OPEN_HOUR in readings.columns else []
+    if LAST_ARRIVAL in readings.columns:
+        aggregates = (*aggregates, F.max(LAST_ARRIVAL).alias(LAST_ARRIVAL))
     dated = readings.where(all_present("event_timestamp"))
     figures = dated.groupBy(*watermarked, start, *group).agg(*aggregates).drop(_OPEN_HOUR)
     end = add_hours("window_start", hours).alias("window_end")

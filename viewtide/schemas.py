@@ -27,7 +27,7 @@ def all_of(kind: T.DataType, *names: str) -> T.StructType:
 STATISTICS = all_of(COUNT, "view_count", "like_count", "comment_count", "favorite_count")
 CHANNEL_COUNTERS = all_of(COUNT, "subscriber_count", "video_count", "view_count")
 CHANNEL_INFO = record(all_of(TEXT, "id", "title"), CHANNEL_COUNTERS)
-THUMBNAILS = T.MapType(TEXT, record(url=TEXT, width=T.IntegerType(), height=T.IntegerType()))
+THUMBNAIL = record(url=TEXT, width=T.IntegerType(), height=T.IntegerType())
 
 VIDEO_DETAILS = record(
     video_id=TEXT,
@@ -36,7 +36,7 @@ VIDEO_DETAILS = record(
     url=TEXT,
     channel_info=CHANNEL_INFO,
     published_at=TEXT,
-    thumbnails=THUMBNAILS,
+    thumbnails=T.MapType(TEXT, THUMBNAIL),
     category_id=TEXT,
     tags=TEXTS,
     duration_seconds=COUNT,
@@ -53,12 +53,13 @@ VIDEO_DETAILS = record(
 )
 MESSAGE = record(VIDEO_DETAILS, timestamp=TEXT)
 
-# Items of the video service's answers. The service sends counts as JSON strings.
+# Items of the video service's answers. The service sends counts as JSON strings. Thumbnails are
+# read as text first, so that one of the wrong type does not void the others.
 
 VIDEO_ITEM = record(
     snippet=record(
         all_of(TEXT, "title", "description", "channelId", "channelTitle", "publishedAt"),
-        thumbnails=THUMBNAILS,
+        thumbnails=T.MapType(TEXT, TEXT),
         categoryId=TEXT,
         tags=TEXTS,
     ),
@@ -78,6 +79,11 @@ SNAPSHOTS = record(record(snapshot_id=COUNT, received_at=TIME), VIDEO_DETAILS, p
 RECORD_PLACE = record(topic=TEXT, shard_no=COUNT, record_offset=COUNT, appended_at=TIME)
 TOPIC_RECORDS = record(RECORD_PLACE, all_of(T.BinaryType(), "record_key", "payload"))
 API_RESPONSES = record(poll_id=COUNT, endpoint=TEXT, resource_id=TEXT, fetched_at=TIME, body=TEXT)
+OFFSET_COMMITS = record(
+    record(commit_id=COUNT, group_id=TEXT, topic=TEXT, shard_no=COUNT),
+    record(committed_offset=COUNT, committed_at=TIME),
+    all_of(TEXT, "member_id", "client_id", "client_host"),
+)
 SEARCH_TERMS = record(term_id=COUNT, phrase=TEXT)
 
 # Stored state.

@@ -5,6 +5,8 @@ A dataset is either plain Parquet at ``<folder>/<name>.parquet`` or a table that
 Where a folder holds both, the table is the later state and is the one read.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide import schemas
@@ -17,6 +19,7 @@ from viewtide.sources.tables import Table
 SCHEMAS = {
     "snapshots": schemas.SNAPSHOTS,
     "topic_records": schemas.TOPIC_RECORDS,
+    "offset_commits": schemas.OFFSET_COMMITS,
     "api_responses": schemas.API_RESPONSES,
     "search_terms": schemas.SEARCH_TERMS,
     "videos": schemas.VIDEOS,
@@ -34,9 +37,15 @@ def find_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame | Non
     """A dataset with its declared schema, or None if the folder lacks it."""
     if name in LAYOUTS and (table := open_table(spark, folder, name)).exists():
         return table.read().select(*SCHEMAS[name].names)
-    if folders.exists(spark, path := f"{folder}/{name}.parquet"):
-        return spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].names)
-    return None
+    is_plain = folders.exists(spark, f"{folder}/{name}.parquet")
+    return read_plain(spark, folder, name) if is_plain else None
+
+
+def read_plain(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A dataset as it was given, even where a job has made a table of it in the same folder."""
+    if not folders.exists(spark, path := f"{folder}/{name}.parquet"):
+        raise FileNotFoundError(f"{folder} holds no {name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].names)
 
 
 def read_dataset(
@@ -92,6 +101,12 @@ def stream_dataset(spark: SparkSession, folder: str, name: str, paced: bool = Fa
     return reader.parquet(path)
 
 
+def source_id(spark: SparkSession, folder: str, name: str) -> str:
+    """A short name for a plain dataset, for jobs that keep their progress in each of several."""
+    source = folders.identify(spark, f"{folder}/{name}.parquet")
+    return hashlib.sha256(source.encode()).hexdigest()[:16]
+
+
 def write_result(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Make ``rows`` the new version of a result that is rebuilt whole; return them as written."""
     return Table(rows.sparkSession, f"{folder}/{name}", rows.schema).replace(rows)

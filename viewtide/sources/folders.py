@@ -27,6 +27,37 @@ def list_names(spark: SparkSession, parent: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder and below it."""
+    store, location = _locate(spark, folder)
+    return store.getContentSummary(location).getLength()
+
+
+def identify(spark: SparkSession, path: str) -> str:
+    """The path in full. That of a single file ends in its date, since it may be replaced."""
+    store, location = _locate(spark, path)
+    status = store.getFileStatus(location)
+    return f"{status.getPath()}@{status.getModificationTime() if status.isFile() else ''}"
+
+
+def make(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it is there."""
+    store, location = _locate(spark, folder)
+    store.mkdirs(location)
+
+
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files that Spark wrote to ``source`` to the same places under ``target``."""
+    make(spark, target)
+    for name in list_names(spark, source):
+        if "=" in name:
+            move_data_files(spark, f"{source}/{name}", f"{target}/{name}")
+        elif name.startswith("part-"):
+            store, location = _locate(spark, f"{source}/{name}")
+            if not store.rename(location, _locate(spark, f"{target}/{name}")[1]):
+                raise OSError(f"could not move {source}/{name} to {target}")
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the writing of a folder came to its end."""
     return exists(spark, f"{folder}/{DONE_MARKER}")

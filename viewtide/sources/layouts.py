@@ -24,8 +24,10 @@ def _plain(schema: T.StructType, partition_by: str | None = None):
     return partial(Table, schema=schema, partition_by=partition_by)
 
 
-def _keyed(schema: T.StructType, *key: str, **options):
-    return partial(KeyedTable, schema=schema, key=key, **options)
+def _keyed(schema: T.StructType, *key: str, partition_by: str | None = None, **options):
+    # As part of the key, the partition column lets a filter on it reach the scans of all commits.
+    key = (*key, partition_by) if partition_by else key
+    return partial(KeyedTable, schema=schema, key=key, partition_by=partition_by, **options)
 
 
 def _hourly(entries: T.StructType, labels: T.StructType):
@@ -57,6 +59,12 @@ LAYOUTS = {
     "channel_stats": _plain(schemas.CHANNEL_STATS),
     "video_analytics": _keyed(schemas.VIDEO_ANALYTICS, "doc_id"),
     "channel_analytics": _keyed(schemas.CHANNEL_ANALYTICS, "doc_id"),
+    "superseded_video_analytics": _keyed(
+        schemas.VIDEO_ANALYTICS, "doc_id", *schemas.VIDEO_LABELS.names
+    ),
+    "superseded_channel_analytics": _keyed(
+        schemas.CHANNEL_ANALYTICS, "doc_id", *schemas.CHANNEL_LABELS.names
+    ),
     # Figures over time.
     "video_hours": _hourly(schemas.VIDEO_ANALYTICS, schemas.VIDEO_LABELS),
     "channel_hours": _hourly(schemas.CHANNEL_ANALYTICS, schemas.CHANNEL_LABELS),
@@ -66,11 +74,9 @@ LAYOUTS = {
     ),
     "sliding_growth": _keyed(
         record(
-            _VIDEO_WINDOW,
-            schemas.SUMMARY,
-            all_of(COUNT, "views_growth", "likes_growth"),
+            record(video_id=TEXT, window_start=TIME, window_end=TIME),
+            all_of(COUNT, "data_points", "views_growth", "likes_growth"),
             engagement_rate=FIGURE,
-            window_end=TIME,
             window_date=DATE,
         ),
         *_VIDEO_WINDOW.names,
@@ -80,20 +86,28 @@ LAYOUTS = {
         record(
             record(video_id=TEXT, first_polled_at=TIME, last_polled_at=TIME),
             all_of(COUNT, "data_points", "views_growth", "least_views", "most_views"),
+            end_date=DATE,
         ),
         "video_id",
+        "last_polled_at",
+        partition_by="end_date",
+        kept_if="data_points IS NOT NULL",
     ),
     "view_milestones": _keyed(
         record(video_id=TEXT, milestone=COUNT, reached_at=TIME, view_count=COUNT),
         "video_id",
         "milestone",
     ),
-    "hourly_sketches": _keyed(
-        record(hour=TIME, readings=COUNT, videos=T.BinaryType(), channels=T.BinaryType()), "hour"
+    "hourly_sketches": _plain(
+        record(hour=TIME, readings=COUNT, videos=T.BinaryType(), channels=T.BinaryType())
     ),
     # Records of collecting and consuming.
-    "polls": _plain(record(_POLL, schemas.VIDEO_DETAILS, polled_at=TIME, outcome=TEXT), "outcome"),
-    "published_polls": _plain(_POLL),
+    "polls": _plain(
+        record(_POLL, schemas.VIDEO_DETAILS, polled_at=TIME, run_no=T.IntegerType(), outcome=TEXT),
+        "outcome",
+    ),
+    "waiting_answers": _plain(schemas.API_RESPONSES),
+    "undecodable_records": _plain(schemas.TOPIC_RECORDS),
     "paired_answers": _plain(
         record(
             _POLL,

@@ -18,35 +18,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewtide import schemas
-from viewtide.operators.joins import null_safe_join
 from viewtide.sources import folders
 
 logger = logging.getLogger(__name__)
 
-# This many commits of like span are folded into one, which keeps the number of folders to read
-# logarithmic in the number of writes.
-FOLD_SIZE = 16
+# After every so many upserts, the writer merges them into the table if together they outweigh it.
+MERGE_EVERY = 16
 
 _EMPTY = "created.empty"
-_COMMIT_NAME = re.compile(r"commit=(?P<last>\d+)-(?P<first>\d+)-[0-9a-f]+-(?P<label>[\w.-]*)")
+_COMMIT_NAME = re.compile(r"commit=(?P<number>\d+)-(?P<first>\d+)-[0-9a-f]+-(?P<label>[\w.-]*)")
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A folder of a table. It stands for the writes numbered ``first`` to ``last``."""
+    """A folder of a table. One that ``is_whole`` stands in for all earlier ones."""
 
     name: str
-    first: int
-    last: int
+    number: int
+    is_whole: bool
     label: str
 
-    @property
-    def span(self) -> int:
-        return self.last - self.first + 1
-
-    def covers(self, other: "Commit") -> bool:
-        return self.first <= other.first and other.last <= self.last
-
 
 @dataclass(frozen=True)
 class Table:
@@ -68,87 +59,65 @@ class Table:
         """The current rows; none if the table was never written."""
         return self._resolve(self._filled())
 
-    def matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in ``key``, with the same columns.
-
-        Only the date folders that ``rows`` fall into are read.
-        """
-        stored = self.read()
-        if self.exists() and self.partition_by:
-            dates = rows.agg(F.collect_set(self.partition_by)).first()[0]
-            stored = stored.where(F.col(self.partition_by).isin(dates))
-        return null_safe_join(stored, rows, key, "left_semi").select(*rows.columns)
-
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows without touching the stored ones, and return them as written."""
-        live = self._live()
-        done = [commit for commit in live if label and commit.label == label]
-        number = _next_number(live)
-        return self._resolve(done or [self._commit(rows, number, number, label)])
-
-    def append_batch(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """``append`` for a writer that comes often: now and then it also folds recent commits.
-
-        The oldest one, a large copy or backlog as a rule, is left to ``compact``.
-        """
-        written = self.append(rows, label)
-        while len(recent := self._filled()[1:][-FOLD_SIZE:]) == FOLD_SIZE:
-            if recent[0].span > recent[-1].span:
-                break
-            self._fold(recent)
-        return written
+        done = [commit for commit in self._live() if label and commit.label == label]
+        return self._resolve(done or [self._commit(rows, label, is_whole=False)])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._resolve([self._commit(rows, 0, _next_number(self._live()), "")])
+        return self._resolve([self._commit(rows, "", is_whole=True)])
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Start the table, empty or as a copy of ``rows`` with null for the columns they lack."""
         if not self.exists():
-            empty = self.read()
-            if rows is None:
-                self.append(empty, _EMPTY)
-            else:
-                self.append(empty.unionByName(rows, allowMissingColumns=True))
+            self.append(self._or_copy_of(rows), _EMPTY if rows is None else "")
 
     def compact(self) -> None:
         """Rewrite the table as one commit with the same rows."""
         if len(live := self._live()) > 1:
-            self._fold(live)
+            rows = self.read().hint("rebalance", *filter(None, [self.partition_by]))
+            # A stream repeats only its last batch, so the newest label is the one to keep.
+            self._commit(rows, live[-1].label, is_whole=True)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no longer count, or never did. They may go once their readers are done."""
         live = self._live()
-        return [
-            self._folder(commit)
-            for commit in self._commits()
-            if commit not in live and any(other.covers(commit) for other in live)
-        ]
+        settled = (c for c in self._commits() if live and c.number <= live[-1].number)
+        return [self._folder(commit) for commit in settled if commit not in live]
+
+    def _or_copy_of(self, rows: DataFrame | None) -> DataFrame:
+        if rows is None or self.exists():
+            return self.read()
+        return self.read().unionByName(rows, allowMissingColumns=True)
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/{commit.name}"
 
     def _commits(self) -> list[Commit]:
-        names = map(_COMMIT_NAME.fullmatch, folders.list_names(self.spark, self.path))
-        return [Commit(n[0], int(n["first"]), int(n["last"]), n["label"]) for n in names if n]
+        names = filter(None, map(_COMMIT_NAME.fullmatch, folders.list_names(self.spark, self.path)))
+        return [Commit(n[0], int(n["number"]), int(n["first"]) == 0, n["label"]) for n in names]
 
     def _live(self) -> list[Commit]:
-        """The finished commits that no wider one stands in for, oldest first."""
-        live: list[Commit] = []
-        for commit in sorted(self._commits(), key=lambda c: (c.last, c.span), reverse=True):
-            is_needed = not live or commit.last < live[-1].first
-            if is_needed and folders.is_finished(self.spark, self._folder(commit)):
+        """The finished commits from the last whole one on."""
+        live = []
+        for commit in reversed(self._commits()):
+            if folders.is_finished(self.spark, self._folder(commit)):
                 live.append(commit)
+                if commit.is_whole:
+                    break
         return live[::-1]
 
     def _filled(self) -> list[Commit]:
         return [commit for commit in self._live() if commit.label != _EMPTY]
 
-    def _commit(self, rows: DataFrame, first: int, last: int, label: str) -> Commit:
-        name = f"commit={last:010d}-{first:010d}-{uuid.uuid4().hex[:8]}-{label}"
+    def _commit(self, rows: DataFrame, label: str, is_whole: bool) -> Commit:
+        number = before[-1].number + 1 if (before := self._live()) else 0
+        first = 0 if is_whole else number
+        name = f"commit={number:010d}-{first:010d}-{uuid.uuid4().hex[:8]}-{label}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
-        commit, before = Commit(name, first, last, label), self._live()
+        commit = Commit(name, number, first == 0, label)
         typed = rows.select(*self.schema.names).to(self.schema)
         typed.write.parquet(self._folder(commit), partitionBy=self.partition_by)
         if self._live() != before:
@@ -157,12 +126,6 @@ class Table:
         logger.info("wrote %s", self._folder(commit))
         return commit
 
-    def _fold(self, commits: Sequence[Commit]) -> None:
-        # A stream repeats only its last batch, so the newest label is the one to keep.
-        partition = [self.partition_by] if self.partition_by else []
-        rows = self._resolve(commits).hint("rebalance", *partition)
-        self._commit(rows, commits[0].first, commits[-1].last, commits[-1].label)
-
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The commits' rows, with a column ``commit`` that sorts in the order of writing."""
         schema = schemas.record(self.schema, commit=schemas.TEXT)
@@ -181,35 +144,52 @@ class KeyedTable(Table):
     """A table in which the rows written for a ``key`` replace all its stored rows.
 
     With ``precedence`` columns the greatest values win instead, whenever they were written. Null is
-    a key value like any other.
+    a key value like any other, but for the partition column. A row that fails the SQL condition
+    ``kept_if`` deletes its key.
     """
 
     key: Sequence[str]
     precedence: Sequence[str] = ()
+    kept_if: str = "true"
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Insert or replace the keys of ``rows``, and return those rows as written."""
-        return self.append_batch(rows, label)
+        """Insert or replace the keys of ``rows`` by writing just those; return them as written."""
+        written = self.append(rows, label)
+        if len(commits := self._filled()) % MERGE_EVERY == 0:
+            base, *changes = (folders.size(self.spark, self._folder(c)) for c in commits)
+            if sum(changes) >= base:
+                self.compact()
+        return written
+
+    def merge(self, rows: DataFrame, start: DataFrame | None = None) -> DataFrame:
+        """Upsert one row per key by writing the whole table, which begins as ``start`` if absent.
+
+        Returns the table with each row's ``outcome``: inserted, updated or kept.
+        """
+        versions = self._or_copy_of(start).withColumn("commit", F.lit(0))
+        versions = versions.union(rows.select(*self.schema.names, F.lit(1)))
+        is_updated = F.count("*").over(Window.partitionBy(*self.key)) > 1
+        outcome = F.when(is_updated, "updated").when(F.col("commit") == 1, "inserted")
+        merged = self._winners(versions.withColumn("outcome", outcome.otherwise("kept")))
+        schema = schemas.record(self.schema, outcome=schemas.TEXT)
+        return Table(self.spark, self.path, schema, self.partition_by).replace(merged)
 
     def _resolve(self, commits: Sequence[Commit]) -> DataFrame:
         if len(commits) < 2:
-            return super()._resolve(commits)
-        # The oldest commit is the large one: it is filtered by the changed keys and never ranked.
-        base, changes = self._scan(commits[:1]), self._scan(commits[1:])
-        untouched = null_safe_join(base, changes, self.key, "left_anti")
-        if self.precedence:
-            changes = changes.unionByName(null_safe_join(base, changes, self.key, "left_semi"))
-        if self.precedence or len(commits) > 2:
-            changes = self._winners(changes)
-        return untouched.unionByName(changes).select(*self.schema.names)
+            rows = self._scan(commits)
+        elif self.precedence:
+            rows = self._winners(self._scan(commits))
+        else:
+            # The oldest commit is the large one: it is filtered by the changed keys, not ranked.
+            base, changes = self._scan(commits[:1]), self._scan(commits[1:])
+            keys = changes.select(*self.key).distinct()
+            same = [base[name].eqNullSafe(keys[name]) for name in self.key]
+            same += [base[name] == keys[name] for name in self.key if name == self.partition_by]
+            rows = base.join(keys, same, "left_anti")
+            rows = rows.unionByName(self._winners(changes) if len(commits) > 2 else changes)
+        return rows.where(self.kept_if).select(*self.schema.names)
 
     def _winners(self, versions: DataFrame) -> DataFrame:
-        # Naming the partition column lets a filter on it pass through the window.
-        group = [*self.key, self.partition_by] if self.partition_by else self.key
         order = [F.desc(name) for name in (*self.precedence, "commit")]
-        rank = F.rank().over(Window.partitionBy(*group).orderBy(*order))
+        rank = F.rank().over(Window.partitionBy(*self.key).orderBy(*order))
         return versions.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
-
-
-def _next_number(live: Sequence[Commit]) -> int:
-    return live[-1].last + 1 if live else 0

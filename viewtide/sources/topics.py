@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from viewtide.functions.columns import IDS_PER_PARTITION
 from viewtide.session import limit
 from viewtide.sources.datasets import read_dataset, spread, stream_dataset
+from viewtide.sources.deliveries import deliver_once
 
 RAW_TOPIC = "raw_stats"
 PROCESSING_TOPIC = "stats_for_processing"
@@ -28,6 +29,8 @@ BROKER_TOPICS = (
     "local-connect-status",
 )
 
+_SHARDS_PER_DELIVERY = 1 << 32
+
 
 @dataclass(frozen=True)
 class FolderTopics:
@@ -53,23 +56,23 @@ class FolderTopics:
         """All other topics, from their start, as a paced stream."""
         return self.subscribe(paced=True).where(~F.col("topic").isin(*excluded))
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append ``(topic, payload)`` rows as unkeyed records; each task writes its own shard.
+    def publish(self, messages: DataFrame, topics: Sequence[str], label: str = "") -> None:
+        """Append each ``payload`` to all ``topics`` as an unkeyed record, once per ``label``.
 
-        Offsets count on from the microsecond at which the call began. No task writes a million
-        records a second, so they rise from call to call without a look at the log.
+        Each file is a new shard, and a record's offset is its row number there.
         """
-        now = F.current_timestamp()
-        place = F.monotonically_increasing_id() % IDS_PER_PARTITION
-        records = messages.select(
-            "topic",
-            F.spark_partition_id().cast("bigint").alias("shard_no"),
-            (F.unix_micros(now) + place).alias("record_offset"),
-            now.alias("appended_at"),
-            F.lit(None).cast("binary").alias("record_key"),
-            "payload",
-        )
-        records.write.parquet(f"{self.folder}/topic_records.parquet", "append", "topic")
+
+        def records(delivery_no: int) -> DataFrame:
+            placed = messages.select(
+                (F.spark_partition_id() + delivery_no * _SHARDS_PER_DELIVERY).alias("shard_no"),
+                (F.monotonically_increasing_id() % IDS_PER_PARTITION).alias("record_offset"),
+                F.current_timestamp().alias("appended_at"),
+                F.lit(None).cast("binary").alias("record_key"),
+                "payload",
+            )
+            return placed.withColumn("topic", F.explode(F.lit(list(topics))))
+
+        deliver_once(self.spark, self.folder, "topic_records", records, label, "topic")
 
     def _scan(self, topics: Sequence[str]) -> DataFrame:
         return _of_topics(read_dataset(self.spark, self.folder, "topic_records"), topics)
@@ -98,9 +101,10 @@ class KafkaTopics:
         options = self.options(paced=True) | {"subscribePattern": all_except(excluded)}
         return from_kafka(self.spark.readStream.load(format="kafka", **options))
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send ``(topic, payload)`` rows as unkeyed records."""
-        writer = messages.select("topic", F.col("payload").alias("value")).write
+    def publish(self, messages: DataFrame, topics: Sequence[str], label: str = "") -> None:
+        """Send each ``payload`` to all ``topics``, unkeyed. Kafka cannot tell a repeated label."""
+        topic = F.explode(F.lit(list(topics))).alias("topic")
+        writer = messages.select(topic, F.col("payload").alias("value")).write
         writer.format("kafka").option("kafka.bootstrap.servers", self.brokers).save()
 
     def options(

@@ -2,8 +2,7 @@
 
 A backlog is taken as one batch, before there is a watermark, so none of it is late. From then on a
 window stays open for ``lateness`` after the newest poll seen; then its state is freed and its row
-in the table is final. So a collector whose clock runs far ahead makes the polls of all others late;
-``ingest_lag`` counts such polls as ``ahead``.
+in the table is final. For this, a poll that is dated after its arrival counts as polled on arrival.
 """
 
 from collections.abc import Sequence
@@ -16,13 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from viewtide import defaults, schemas
 from viewtide.functions.times import Instant, utc_date
 from viewtide.plans import windows
-from viewtide.plans.collection import collect_snapshots
 from viewtide.plans.dashboard import rank_titles
 from viewtide.plans.messages import decode_snapshots
 from viewtide.plans.snapshots import flatten
 from viewtide.session import output_folder
 from viewtide.sources.layouts import open_table
 from viewtide.sources.topics import PROCESSING_TOPIC, Topics, open_topics
+from viewtide.streaming.collector import collect_snapshots
 from viewtide.streaming.runner import await_streams, progress_folder, start_stream, starting_point
 
 
@@ -53,7 +52,8 @@ def maintain_hourly_tables(
         table, progress_dir = open_table(spark, out_dir, name), progress_folder(out_dir, name)
         table.create_if_absent()
         records = topics.subscribe([PROCESSING_TOPIC], starting_point(spark, start, progress_dir))
-        readings = windows.with_lateness(flatten(decode_snapshots(records)), lateness)
+        readings = flatten(decode_snapshots(records), "appended_at")
+        readings = windows.with_lateness(readings, lateness, arrival="appended_at")
         changed = HOURLY_TABLES[name](readings).withColumn("window_date", utc_date("window_start"))
         return start_stream(changed, progress_dir, table.upsert, every, stateful_mode="update")
 

@@ -1,9 +1,9 @@
 """What the hourly streams return after a backlog, in DuckDB's SQL."""
 
-from viewtide.plans.collection_sql import COLLECT_SNAPSHOTS
 from viewtide.plans.dashboard_sql import ranked_titles
 from viewtide.plans.messages_sql import PARSE_SNAPSHOTS
 from viewtide.plans.windows_sql import channel_entries, video_entries
+from viewtide.streaming.collector_sql import COLLECT_SNAPSHOTS
 
 
 def _readings(snapshots: str) -> str:

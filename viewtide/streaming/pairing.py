@@ -46,17 +46,22 @@ def pair_answers(responses: DataFrame, lateness: str = defaults.LATENESS) -> Dat
     return pairs.select(*videos.columns, "channel_id", wait, "subscriber_count")
 
 
-def settle_waiting(responses: DataFrame, table: Table) -> None:
-    """Append the video answers that the stream has not: those still waiting or come too late.
+def settle_late_answers(responses: DataFrame, table: Table) -> DataFrame:
+    """Append the final rows that the stream dropped as late; return the answers that still wait.
 
-    A stream releases an unpaired answer only when later ones move the watermark past it, which
-    never happens to the last answers of a feed.
+    A row is final if it is paired, or no later than one that the stream has given up on.
     """
+    written = table.read()
     videos = responses.where(F.col("endpoint") == "videos").select("poll_id")
-    waiting = pin(videos.join(table.read(), "poll_id", "left_anti"))
-    if not waiting.isEmpty():
-        pairs = pair_answers(lookup_join(responses, waiting, "poll_id", spread_by="endpoint"))
-        table.append(pairs.withColumn("origin", F.lit(_SETTLED)))
+    unwritten = pin(videos.join(written, "poll_id", "left_anti").distinct())
+    pairs = pin(pair_answers(lookup_join(responses, unwritten, "poll_id", spread_by="endpoint")))
+
+    unpaired, polled = F.isnull("wait_us"), F.unix_micros("polled_at")
+    given_up_to = written.where(unpaired).agg(F.max(polled)).first()[0]
+    waits = unpaired if given_up_to is None else unpaired & (polled > given_up_to)
+    if not (final := pairs.where(~waits)).isEmpty():
+        table.append(final.withColumn("origin", F.lit(_SETTLED)))
+    return pairs.where(waits)
 
 
 def stream_channel_lookup(
@@ -64,24 +69,22 @@ def stream_channel_lookup(
     data_dir: str,
     out_dir: str | None = None,
     lateness: str = defaults.LATENESS,
-    settle: bool = True,
     every: str | None = None,
 ) -> DataFrame:
     """Join the two answers of each poll as they stream in, and append them to ``paired_answers``.
 
-    Every video answer gets one row, with nulls if no channel answer followed within a minute. With
-    ``settle``, a run ends by writing the answers that still wait for a partner. Turn it off when
-    more of the feed will follow, so that they can meet theirs in the next run.
+    A video answer is appended once it is paired, or with nulls once no channel answer can follow
+    within a minute. Those that still wait when a run ends are returned as unpaired but not stored,
+    so they can meet their partner in the next run.
     """
     table = open_table(spark, output_folder(spark, out_dir), "paired_answers")
     settled = table.read().where(F.col("origin") == _SETTLED)
 
     def write(batch: DataFrame, label: str) -> None:
         unwritten = batch.join(settled, "poll_id", "left_anti")
-        table.append_batch(unwritten.withColumn("origin", F.lit(_STREAMED)), label)
+        table.append(unwritten.withColumn("origin", F.lit(_STREAMED)), label)
 
     pairs = pair_answers(stream_dataset(spark, data_dir, "api_responses"), lateness)
     stream_into(pairs, table, every, write, stateful_mode="append")
-    if settle:
-        settle_waiting(read_dataset(spark, data_dir, "api_responses"), table)
-    return table.read().drop("origin")
+    waiting = settle_late_answers(read_dataset(spark, data_dir, "api_responses"), table)
+    return table.read().drop("origin").unionByName(waiting)

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from viewtide import defaults
 from viewtide.functions.times import Instant, as_instant
 from viewtide.plans import windows
+from viewtide.plans.collection import COLLECTED
 from viewtide.plans.snapshots import flatten
 from viewtide.session import output_folder
 from viewtide.sources.datasets import read_dataset, stream_dataset
 from viewtide.sources.layouts import open_table
 from viewtide.sources.topics import RAW_TOPIC, open_topics
+from viewtide.streaming.collector import recorded_polls, run_collector
 from viewtide.streaming.runner import stream_into
 from viewtide.streaming.store import run_store
 
@@ -43,7 +45,8 @@ def follow_video_windows(
     readings = flatten(stream_dataset(spark, data_dir, "snapshots"))
     hours = windows.video_hours(windows.with_lateness(readings, lateness), ["video_id"])
     table = open_table(spark, out_dir, "watermarked_windows")
-    return stream_into(hours.select(*table.schema.names), table, stateful_mode="update")
+    changed = hours.select(*table.schema.names)
+    return stream_into(changed, table, write_batch=table.upsert, stateful_mode="update")
 
 
 def stream_late_snapshots(
@@ -98,3 +101,29 @@ def store_stream_restart(
             F.col("last_updated_text").alias("last_updated"),
         )
     )
+
+
+def collect_new_responses(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    videos_until: Instant = defaults.VIDEO_ANSWERS_STOP,
+    channels_until: Instant = defaults.CHANNEL_ANSWERS_STOP,
+) -> DataFrame:
+    """Rehearse two runs of the collector, with the channel answers lagging behind in the first.
+
+    The first run gets each endpoint's answers from before its instant, the second all the rest.
+    Returns each poll's outcome (published, failed or waiting) and the run that closed it.
+    """
+    out_dir = f"{output_folder(spark, out_dir)}/collector_replay"
+    landing = f"{out_dir}/landing"
+    feed = read_dataset(spark, data_dir, "api_responses")
+    stop = F.when(F.col("endpoint") == "videos", as_instant(videos_until))
+    is_early = F.col("fetched_at") < stop.otherwise(as_instant(channels_until))
+    for rows, mode in ((feed.where(is_early), "errorifexists"), (feed.where(~is_early), "append")):
+        rows.write.parquet(f"{landing}/api_responses.parquet", mode)
+        run_collector(spark, landing, out_dir)
+
+    closing = F.when(F.col("outcome") == COLLECTED, "published").otherwise("failed")
+    outcome = F.when(F.isnull("run_no"), "waiting").otherwise(closing)
+    return recorded_polls(spark, out_dir).select("poll_id", "run_no", outcome.alias("outcome"))

@@ -1,7 +1,8 @@
 """What the replays return, in DuckDB's SQL."""
 
-from viewtide.defaults import WINDOW_STOPS
+from viewtide.defaults import CHANNEL_ANSWERS_STOP, VIDEO_ANSWERS_STOP, WINDOW_STOPS
 from viewtide.functions.fragments_sql import instant, json_counter
+from viewtide.plans.collection_sql import POLLS
 from viewtide.streaming.store_sql import RAW_MESSAGES
 
 _DELIVERY = " + ".join(f"(received_at >= {instant(stop)})::INT" for stop in WINDOW_STOPS)
@@ -30,3 +31,20 @@ LEFT JOIN (
     FROM raw WHERE fits_videos ORDER BY appended_at DESC, shard_no DESC, record_offset DESC
 ) USING (video_id)
 """
+
+COLLECT_NEW_RESPONSES = f"""
+SELECT poll_id,
+    CASE WHEN reason IN ('video_call_failed', 'video_not_found', 'missing_field') THEN video_run
+         WHEN channel_run IS NOT NULL THEN greatest(video_run, channel_run) END AS run_no,
+    CASE WHEN run_no IS NULL THEN 'waiting' WHEN reason IS NULL THEN 'published' ELSE 'failed' END
+        AS outcome
+FROM (
+    SELECT poll_id,
+        min(if(fetched_at < {instant(VIDEO_ANSWERS_STOP)}, 1, 2))
+            FILTER (endpoint = 'videos') AS video_run,
+        min(if(fetched_at < {instant(CHANNEL_ANSWERS_STOP)}, 1, 2))
+            FILTER (endpoint = 'channels') AS channel_run
+    FROM api_responses WHERE endpoint IN ('videos', 'channels') GROUP BY poll_id
+)
+JOIN ({POLLS}) USING (poll_id)
+"""

@@ -81,13 +81,21 @@ def stream_into(
     write_batch: WriteBatch | None = None,
     stateful_mode: str | None = None,
 ) -> DataFrame:
-    """Run a stream into one table, by default writing its batches as they are; return the table."""
+    """Run a stream into one table, by default appending its batches; return the table."""
     out_dir, _, name = table.path.rpartition("/")
-    write = write_batch or table.append_batch
+    write = write_batch or table.append
     await_streams([start_stream(rows, progress_folder(out_dir, name), write, every, stateful_mode)])
     return table.read()
 
 
+def count_run(spark: SparkSession, progress_dir: str) -> int:
+    """Note that a job starts once more, and return the number of this run, from 1."""
+    folder = f"{progress_dir}-runs"
+    run_no = len(folders.list_names(spark, folder)) + 1
+    folders.mark_finished(spark, f"{folder}/{run_no:010d}")
+    return run_no
+
+
 def starting_point(spark: SparkSession, start: Instant, progress_dir: str) -> datetime | None:
     """The instant from which to read a topic: ``earliest`` (None), ``latest`` or a given one.
 

@@ -77,8 +77,8 @@ def store_batch(tables: dict[str, Table], ledger: Table, batch: DataFrame, label
             batch.sparkSession,
             lambda: videos.upsert(current_videos(fit_for("videos")), label),
             lambda: channels.upsert(current_channels(fit_for("channels")), label),
-            lambda: history.append_batch(history_rows(fit_for("video_history")), label),
-            lambda: ledger.append_batch(batch.agg(F.count("*").alias("records"), *accepted), label),
+            lambda: history.append(history_rows(fit_for("video_history")), label),
+            lambda: ledger.append(batch.agg(F.count("*").alias("records"), *accepted), label),
         )
 
 

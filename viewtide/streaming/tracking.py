@@ -1,25 +1,24 @@
 """Tables that follow the snapshot feed and take in any row, however late.
 
-A watermark would have to drop late rows to keep Spark's state bounded, so these jobs use their
-result table as their state. A batch is reduced to a few rows per key, merged with the stored rows
-of those keys and written back. Batch boundaries, arrival order and restarts then change nothing.
+These streams have no watermark, so they drop nothing, and neither batch boundaries nor arrival
+order nor restarts change a result. Their state, in RocksDB, grows as the table does, but a batch
+reads and writes only its own keys.
 """
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.metrics import change
 from viewtide.functions.times import add_hours, period_start, utc_date
-from viewtide.operators.ranking import latest_per_group, top_per_group
+from viewtide.operators.ranking import latest_per_group
 from viewtide.plans import windows
 from viewtide.plans.snapshots import COUNTERS, channel_id, flatten, identified
 from viewtide.session import cached, output_folder
 from viewtide.sources.datasets import find_dataset, stream_dataset
 from viewtide.sources.layouts import open_table
-from viewtide.sources.tables import Table
 from viewtide.streaming.runner import stream_into
 
 MILESTONES = tuple(10**power for power in range(3, 10))
@@ -27,24 +26,16 @@ SLIDING_HOURS = 3
 SESSION_GAP_HOURS = 1
 
 
-def sliding_summaries(readings: DataFrame, hours: int = SLIDING_HOURS) -> DataFrame:
-    """Each video's hourly summaries, combined into windows of ``hours`` that start every hour."""
-    hourly = windows.hourly_summaries(readings, ["video_id"])
-    steps_back = F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))
-    return merge_windows(
-        hourly.repartition("video_id")
-        .withColumn("steps_back", steps_back)
-        .withColumn("window_start", add_hours("window_start", -F.col("steps_back")))
-        .withColumn("window_date", utc_date("window_start"))
+def sliding_windows(readings: DataFrame, hours: int = SLIDING_HOURS) -> DataFrame:
+    """Each video's figures in windows of ``hours`` that start every hour."""
+    repeated = readings.withColumn("shift", F.explode(F.lit(list(range(1 - hours, 1)))))
+    shifted = repeated.withColumn("event_timestamp", add_hours("event_timestamp", F.col("shift")))
+    figures = windows.with_figures(windows.hourly_summaries(shifted, ["video_id"]), hours)
+    return figures.withColumns(
+        {"window_end": add_hours("window_start", hours), "window_date": utc_date("window_start")}
     )
 
 
-def merge_windows(summaries: DataFrame) -> DataFrame:
-    """One summary per video and window."""
-    group = summaries.groupBy("video_id", "window_start", "window_date")
-    return group.agg(*windows.combine_summaries())
-
-
 def hourly_stretches(readings: DataFrame) -> DataFrame:
     """A video's readings within one clock hour, which no gap can split, as a single stretch."""
     stretches = readings.groupBy("video_id", period_start("polled_at").alias("hour")).agg(
@@ -57,74 +48,81 @@ def hourly_stretches(readings: DataFrame) -> DataFrame:
     return stretches.drop("hour")
 
 
-def merge_sessions(stretches: DataFrame) -> DataFrame:
-    """Join each video's stretches that overlap or lie no more than the gap apart."""
+def sessions_near(stretches: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The stored sessions that new stretches may touch. Earlier days are not read."""
+    spans = stretches.groupBy(F.col("video_id").alias("polled_video")).agg(
+        add_hours(F.min("first_polled_at"), -SESSION_GAP_HOURS).alias("since"),
+        add_hours(F.max("last_polled_at"), SESSION_GAP_HOURS).alias("until"),
+    )
+    first_day = F.lit(spans.agg(F.unix_date(utc_date(F.min("since")))).first()[0])
+    recent = sessions.where(F.col("end_date") >= F.date_from_unix_date(first_day))
+    touches = [
+        F.col("video_id") == F.col("polled_video"),
+        F.col("last_polled_at") >= F.col("since"),
+        F.col("first_polled_at") <= F.col("until"),
+    ]
+    return recent.join(spans, touches, "left_semi").select(*stretches.columns)
+
+
+def merge_sessions(stretches: DataFrame, stored: DataFrame) -> DataFrame:
+    """Join a video's new stretches and stored sessions that lie no more than the gap apart.
+
+    A session is known by its last poll. A stored one that now ends later is returned once more
+    under its old end, with no ``data_points``, which takes it out of the table.
+    """
     so_far = Window.partitionBy("video_id").orderBy("first_polled_at", "last_polled_at")
     reach = F.max("last_polled_at").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     is_break = F.col("first_polled_at") > add_hours(reach, SESSION_GAP_HOURS)
-    return (
-        stretches.withColumn("is_break", is_break)
+    stored = stored.withColumn("stored_end", F.col("last_polled_at"))
+    sessions = (
+        stretches.unionByName(stored, allowMissingColumns=True)
+        .withColumn("is_break", is_break)
         .withColumn("session_no", F.count_if("is_break").over(so_far))
         .groupBy("video_id", "session_no")
         .agg(
             *(F.min(name).alias(name) for name in ("first_polled_at", "least_views")),
-            *(F.max(name).alias(name) for name in ("last_polled_at", "most_views")),
-            F.sum("data_points").alias("data_points"),
+            F.max("most_views").alias("most_views"),
+            F.sum("data_points").alias("polls"),
+            F.max("last_polled_at").alias("end"),
+            F.collect_set("stored_end").alias("stored_ends"),
         )
-        .drop("session_no")
+        .withColumn("last_polled_at", F.explode(F.array_union("stored_ends", F.array("end"))))
+    )
+    return sessions.withColumns(
+        {
+            "data_points": F.when(F.col("last_polled_at") == F.col("end"), F.col("polls")),
+            "views_growth": change("least_views", "most_views"),
+            "end_date": utc_date("last_polled_at"),
+        }
     )
 
 
-def reached_milestones(readings: DataFrame, milestones: Sequence[int] = MILESTONES) -> DataFrame:
-    """Per video and milestone, the earliest reading at or above it.
+def new_milestones(readings: DataFrame, milestones: Sequence[int] = MILESTONES) -> DataFrame:
+    """Per video and milestone, the earliest reading at or above it, if this batch brought it.
 
-    Only a video's earliest reading between two milestones can win, so the rest go before a reading
-    is repeated for each milestone below it.
+    In a stream, the current time is that of the batch, and stays the same when it is replayed.
     """
-    views = F.col("view_count")
-    leveled = readings.withColumn("level", sum((views >= bar).cast("int") for bar in milestones))
-    firsts = _earliest(leveled.where(F.col("level") > 0), "level")
-    passed = F.slice(F.lit(sorted(milestones)).cast("array<bigint>"), 1, F.col("level"))
-    return merge_milestones(
-        firsts.select("video_id", F.explode(passed).alias("milestone"), "reached_at", views)
+    views, batch = F.col("view_count"), F.current_timestamp()
+    # Earlier polls come first, then greater counts. One number, unlike a struct, needs no sorting.
+    order = F.unix_micros("polled_at") * F.lit(Decimal(2**63)) - views
+    return (
+        readings.withColumn("milestone", F.explode(F.lit(list(milestones)).cast("array<bigint>")))
+        .where(views >= F.col("milestone"))
+        .withColumns({"order": order, "batch": batch})
+        .groupBy("video_id", "milestone")
+        .agg(
+            F.min("polled_at").alias("reached_at"),
+            *(F.min_by(name, "order").alias(name) for name in ("view_count", "batch")),
+        )
+        .where(F.col("batch") == batch)
+        .drop("batch")
     )
 
 
-def merge_milestones(candidates: DataFrame) -> DataFrame:
-    """The earliest candidate per video and milestone."""
-    return _earliest(candidates, "milestone")
-
-
-def _earliest(readings: DataFrame, level: str) -> DataFrame:
-    order = ["reached_at", F.desc("view_count")]
-    return top_per_group(readings, ["video_id", level], order, 1).drop("rank_no")
-
-
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified(stream_dataset(spark, data_dir, "snapshots", paced=True))
 
 
-def _merge_into(
-    readings: DataFrame,
-    table: Table,
-    key: Sequence[str],
-    summarize: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    every: str | None,
-) -> DataFrame:
-    """For each batch, write ``merge(summarize(batch), the stored rows of its keys)``."""
-
-    def write(batch: DataFrame, label: str) -> None:
-        fresh = summarize(batch)
-        with ExitStack() as stack:
-            if table.exists():
-                # Computed up front, so that Spark plans the lookup from the summary's real size.
-                stack.enter_context(cached(fresh)).count()
-            table.append_batch(merge(fresh, table.matching(fresh, key)), label)
-
-    return stream_into(readings, table, every, write)
-
-
 def stream_drop_redeliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -134,18 +132,9 @@ def stream_drop_redeliveries(
     recognized at any age.
     """
     table = open_table(spark, output_folder(spark, out_dir), "distinct_readings")
-    readings = _feed(spark, data_dir).select(
-        "video_id", "polled_at", *COUNTERS, utc_date("polled_at").alias("poll_date")
-    )
-    history = _merge_into(
-        readings,
-        table,
-        readings.columns,
-        lambda batch: batch.distinct(),
-        lambda fresh, stored: fresh.subtract(stored),
-        every,
-    )
-    return history.drop("poll_date")
+    readings = _feed(spark, data_dir).select("video_id", "polled_at", *COUNTERS)
+    unseen = readings.dropDuplicates().withColumn("poll_date", utc_date("polled_at"))
+    return stream_into(unseen, table, every, stateful_mode="append").drop("poll_date")
 
 
 def stream_newest_video_state(
@@ -175,21 +164,8 @@ def stream_sliding_growth(
     The overlap evens out the bursts in which videos are polled.
     """
     table = open_table(spark, output_folder(spark, out_dir), "sliding_growth")
-    readings = flatten(_feed(spark, data_dir)).drop("title", *windows.CHANNEL_GROUP)
-
-    def merge(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-        merged = windows.with_figures(merge_windows(fresh.union(stored)), SLIDING_HOURS)
-        return merged.withColumn("window_end", add_hours("window_start", SLIDING_HOURS))
-
-    return _merge_into(readings, table, table.key, sliding_summaries, merge, every).select(
-        "video_id",
-        "window_start",
-        "window_end",
-        "data_points",
-        "views_growth",
-        "likes_growth",
-        "engagement_rate",
-    )
+    changed = sliding_windows(flatten(_feed(spark, data_dir))).select(*table.schema.names)
+    return stream_into(changed, table, every, table.upsert, "update").drop("window_date")
 
 
 def stream_tracking_sessions(
@@ -198,17 +174,17 @@ def stream_tracking_sessions(
     """Keep ``tracking_sessions``: a video's polls grouped until one is over an hour from the next.
 
     What lies between two sessions was not watched. Open sessions are in the table too, and a late
-    row that bridges two merges them.
+    row that bridges two merges them. Spark's session windows would hold open ones back, so here the
+    table is the state.
     """
     table = open_table(spark, output_folder(spark, out_dir), "tracking_sessions")
     readings = _feed(spark, data_dir).select("video_id", "polled_at", "statistics.view_count")
 
-    def merge(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-        sessions = merge_sessions(fresh.union(stored))
-        return sessions.withColumn("views_growth", change("least_views", "most_views"))
+    def write(batch: DataFrame, label: str) -> None:
+        with cached(hourly_stretches(batch)) as stretches:
+            table.upsert(merge_sessions(stretches, sessions_near(stretches, table.read())), label)
 
-    sessions = _merge_into(readings, table, table.key, hourly_stretches, merge, every)
-    return sessions.drop("least_views", "most_views")
+    return stream_into(readings, table, every, write).drop("least_views", "most_views", "end_date")
 
 
 def stream_view_milestones(
@@ -220,12 +196,5 @@ def stream_view_milestones(
     earlier.
     """
     table = open_table(spark, output_folder(spark, out_dir), "view_milestones")
-    readings = _feed(spark, data_dir).select(
-        "video_id", F.col("polled_at").alias("reached_at"), "statistics.view_count"
-    )
-
-    def new_or_corrected(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-        return merge_milestones(fresh.union(stored)).subtract(stored)
-
-    reached = readings.where(F.col("view_count") >= min(MILESTONES))
-    return _merge_into(reached, table, table.key, reached_milestones, new_or_corrected, every)
+    readings = _feed(spark, data_dir).select("video_id", "polled_at", "statistics.view_count")
+    return stream_into(new_milestones(readings), table, every, table.upsert, "update")
