@@ -74,8 +74,9 @@ def test_odd_texts_have_their_defined_fingerprints(spark):
     assert groups[len(ODD_TEXTS)]["component_id"] == ODD_TEXTS.index("One  TWO")
 
 
-@pytest.mark.parametrize("distance", [1, 3, 4])
-def test_no_link_is_lost_between_shards(spark, distance):
+@pytest.mark.parametrize(("distance", "sample_bytes"), [(1, 1e6), (3, 1e6), (3, 1_500), (4, 1e6)])
+def test_no_link_is_lost_between_shards(spark, monkeypatch, distance, sample_bytes):
+    monkeypatch.setattr("viewtide.llm.vantage.SAMPLE_BYTES", sample_bytes)
     prints = clustered_fingerprints(random.Random(distance))
     table = spark.createDataFrame(pa.table({"fingerprint": prints.view(np.int64)}))
     links = simhash.close_links(table, distance, shard_rows=400).toArrow()

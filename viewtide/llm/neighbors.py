@@ -57,10 +57,10 @@ class VectorIndex:
             F.count("*"), F.max(F.size("vector")), F.max(square)
         ).first()
         self._sphere = _Sphere(width or 1, float(np.sqrt(most or 1)))
-        shard_rows = max(vantage.SAMPLE_PER_SHARD, shard_bytes // (8 * self._sphere.width))
-        sample = vantage.shard_sample(self._points, "id", count, shard_rows)
+        size = 8 * self._sphere.width
+        sample, fan = vantage.shard_sample(self._points, "id", count, shard_bytes // size + 1, size)
         lifted = self._sphere.points(self._sphere.matrix(sample))
-        self._map = VantageTree(lifted, _chord, vantage.SAMPLE_PER_SHARD)
+        self._map = VantageTree(lifted, _chord, vantage.SAMPLE_PER_LEAF, fan)
 
     def search(self, queries: DataFrame, k: int = NEIGHBORS, factor: float = 1.0) -> DataFrame:
         """Rows ``(query_id, rank, vec_id, score)``: each query's ``k`` nearest found, or all.

@@ -99,8 +99,9 @@ def close_links(
     gives links in proportion to its size. A shard has about ``shard_rows`` residents at most.
     """
     points = fingerprints.select("fingerprint")
-    sample = _unsigned(vantage.shard_sample(points, "fingerprint", points.count(), shard_rows))
-    maps = [_tree(sample, half, vantage.SAMPLE_PER_SHARD) for half in range(len(_HALVES))]
+    sample, fan = vantage.shard_sample(points, "fingerprint", points.count(), shard_rows, 8)
+    grow = partial(_tree, _unsigned(sample), leaf_size=vantage.SAMPLE_PER_LEAF, fan=fan)
+    maps = [grow(half) for half in range(len(_HALVES))]
     dealt = points.withColumn("salt", F.hash("fingerprint")).mapInArrow(
         partial(_deal, maps=maps, reach=max_distance // len(_HALVES)),
         "shard int, half int, visitor boolean, fingerprint bigint",
@@ -149,11 +150,11 @@ def _unsigned(rows: pa.Table) -> np.ndarray:
     return rows["fingerprint"].to_numpy().view(np.uint64)
 
 
-def _tree(points: np.ndarray, half: int, leaf_size: int) -> VantageTree:
+def _tree(points: np.ndarray, half: int, leaf_size: int, fan: int = 1) -> VantageTree:
     def distance(others: np.ndarray, point: np.ndarray) -> np.ndarray:
         return np.bitwise_count((others ^ point) & _HALVES[half])
 
-    return VantageTree(points, distance, leaf_size)
+    return VantageTree(points, distance, leaf_size, fan)
 
 
 def _deal(

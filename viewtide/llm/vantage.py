@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The tree that defines the shards is grown from this many points per shard. The sample only
-# affects how even the shards are.
-SAMPLE_PER_SHARD = 64
+# The tree that defines the shards is grown from a sample of this many points per leaf, and of about
+# this size at most. Every point is dealt to a shard; the sample only affects which.
+SAMPLE_PER_LEAF = 64
+SAMPLE_BYTES = 64 << 20
 # Shards are not made smaller than this just to keep all cores busy.
 SMALL_SHARD = 2_000
 
@@ -31,12 +32,12 @@ class VantageTree:
     """Points split again and again by their ``distance`` to one of them.
 
     ``leaves`` lists the points of each leaf. Points that distance cannot part share a branch's end
-    as several leaves, so that no leaf exceeds ``leaf_size``.
+    as several leaves, so that no leaf exceeds ``leaf_size``. ``fan`` multiplies an end's leaves.
     """
 
-    def __init__(self, points: np.ndarray, distance: Distance, leaf_size: int):
+    def __init__(self, points: np.ndarray, distance: Distance, leaf_size: int, fan: int = 1):
         self.leaves: list[np.ndarray] = []
-        self._distance = distance
+        self._distance, self._fan = distance, fan
         shuffled = np.random.default_rng(0).permutation(len(points))
         self._root = self._grow(points, shuffled, leaf_size)
 
@@ -82,16 +83,22 @@ class VantageTree:
                 outer = self._grow(points, rows[distances > radius], leaf_size)
                 return _Fork(vantage, radius, inner, outer)
         first = len(self.leaves)
-        self.leaves += np.array_split(rows, max(1, math.ceil(len(rows) / leaf_size)))
+        self.leaves += np.array_split(rows, self._fan * max(1, math.ceil(len(rows) / leaf_size)))
         return range(first, len(self.leaves))
 
 
-def shard_sample(points: DataFrame, key: str, count: int, shard_rows: int) -> pa.Table:
-    """A sample of the ``count`` points in which ``SAMPLE_PER_SHARD`` rows stand for one shard."""
+def shard_sample(
+    points: DataFrame, key: str, count: int, shard_rows: int, point_bytes: int
+) -> tuple[pa.Table, int]:
+    """A sample of the ``count`` points, and the ``fan`` with which its tree has a leaf per shard.
+
+    The fan is 1 unless the sample is too small to tell that many shards apart.
+    """
     cores = points.sparkSession.sparkContext.defaultParallelism
-    rows = min(shard_rows, max(SMALL_SHARD, count // cores))
-    chosen = F.pmod(F.xxhash64(key), F.lit(rows)) < SAMPLE_PER_SHARD
-    return points.where(chosen).toArrow().sort_by(key)
+    per_shard = min(shard_rows, max(SMALL_SHARD, count // cores))
+    fan = max(1, math.ceil(count / per_shard * SAMPLE_PER_LEAF * point_bytes / SAMPLE_BYTES))
+    chosen = F.pmod(F.xxhash64(key), F.lit(fan * per_shard)) < SAMPLE_PER_LEAF
+    return points.where(chosen).toArrow().sort_by(key), fan
 
 
 def search_shards(
