@@ -13,12 +13,16 @@ from viewtide.session import pin
 # The columns that tell documents apart, even where an id is null or used for two texts.
 IDENTITY = ("doc_key", "text_key")
 
-_AFTER_ALL_IDS = 2**63 - 1
+_GREATEST_ID = 2**63 - 1
 
 
 def identity() -> dict[str, Column]:
-    """The ``IDENTITY`` columns of a document. Neither is null, and a null id sorts last."""
-    doc_key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_AFTER_ALL_IDS))
+    """The ``IDENTITY`` columns of a document. Neither is null.
+
+    A number from the top of the range stands in for a null id, with more of the text's hash in it.
+    """
+    stand_in = _GREATEST_ID - F.shiftrightunsigned(F.xxhash64("text"), 24)
+    doc_key = F.coalesce(F.col("doc_id").cast("bigint"), stand_in)
     return dict(zip(IDENTITY, (doc_key, F.hash("text"))))
 
 
