@@ -25,6 +25,12 @@ LAYOUTS = {
     "named": f'<div id="cookieNotice"><p>{THIRD}</p></div><div class="post">{BODY}</div>'
     f'<div class="user-comments">{f"<div><p>{FIRST}</p></div>" * 9}</div>',
     "unnamed": f"<div>{LINKS}</div><div>{NOISE}</div><div>{BODY}</div><div>{NOISE}</div>",
+    "outweighed": f"<div><p>{THIRD}</p></div><h2>Site</h2><div>{BODY}</div>"
+    f"<div>{f'<div><b>Reader</b><p>{FIRST}</p></div>' * 4}</div>",
+    "untitled": f'<div id="header">{NOISE}</div><div class="with-sidebar">{LINKS}<div>'
+    f"<h2>Title</h2><div>{FIRST}<br><br>Short.<br><b>Part</b><br>{SECOND}<br>End.</div></div>",
+    "tagged": f'<main><article class="post comments-open">{BODY}</article>'
+    f"<div>{f'<article><p>{THIRD}</p></article>' * 5}</div></main>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>{NOISE}</table>",
     "flat": f"{LINKS}{BODY}{LINKS}<div>Imprint</div>",
     "wrapped": f'<form><div class="has-sidebar"><main>{BODY}</main><div class="sidebar">{NOISE}'

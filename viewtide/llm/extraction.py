@@ -13,6 +13,7 @@ the ratio. Pages are independent, so nothing is shuffled.
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 from html.parser import HTMLParser
 
 import numpy as np
@@ -57,7 +58,12 @@ FURNITURE_WORDS = frozenset(
 )
 
 _LINK_LIST_SHARE = 0.7
+# The share of the dense text that makes a container the article, without and with a title in it.
 _ROOT_SHARE = 0.6
+_TITLED_SHARE = 0.15
+# Names that tell what an element has, not what it is.
+_TRAIT = re.compile(r"(?<!\S)(has|with|no)[-_]\S+")
+_SITE_HEADER = re.compile(r"(?<!\S)((site|page|top)[-_]?)?head(er)?(?!\S)", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -124,6 +130,11 @@ class _Element:
     first: int = 0
     end: int = 0
 
+    @property
+    def kind(self) -> tuple:
+        """What siblings that play the same part have in common."""
+        return self.parent, self.tag, self.names
+
 
 @dataclass
 class _Line:
@@ -200,9 +211,10 @@ class _Page(HTMLParser):
         in_articles = _running([line.block.article is not None for line in self.lines])
         steps = np.zeros((2, len(self.lines) + 1), np.int64)
         for block in self.blocks:
-            # A form or a name like "has-sidebar" may also wrap the whole page, title and all.
-            wraps_page = _inside(titles, block) and 2 * _inside(chars, block) > chars[-1]
-            if block.tag in FURNITURE_TAGS or _is_named_furniture(block) and not wraps_page:
+            # A form or a name like "sidebar-layout" may also wrap the article, title and all.
+            is_large = block.tag == "article" or 2 * _inside(chars, block) > chars[-1]
+            wraps_article = is_large and _inside(titles, block)
+            if block.tag in FURNITURE_TAGS or _is_named_furniture(block) and not wraps_article:
                 heads_article = int(block.tag == "header" and _inside(in_articles, block) > 0)
                 steps[heads_article, block.first] += 1
                 steps[heads_article, block.end] -= 1
@@ -240,10 +252,10 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 
 
 def _is_named_furniture(block: _Element) -> bool:
-    if block.tag == "form":
-        return True
-    words = map(str.lower, _NAME_WORD.findall(block.names))
-    return block.tag not in ("html", "body", "main") and not FURNITURE_WORDS.isdisjoint(words)
+    if not block.names or block.tag in ("html", "body", "main", "form"):
+        return block.tag == "form"
+    words = map(str.lower, _NAME_WORD.findall(_TRAIT.sub("", block.names)))
+    return not FURNITURE_WORDS.isdisjoint(words) or bool(_SITE_HEADER.search(block.names))
 
 
 def _running(values) -> np.ndarray:
@@ -254,21 +266,40 @@ def _inside(running: np.ndarray, block: _Element) -> int:
     return running[block.end] - running[block.first]
 
 
-def _region(page: _Page, dense_chars: np.ndarray, is_free: np.ndarray) -> range:
-    """The lines of the innermost container that holds most of the dense text."""
+def _root(page: _Page, dense_chars: np.ndarray) -> _Element:
+    """The element that holds the article.
+
+    That is the one in which a title heads a fair share of the dense text, since comments and
+    notices may well outweigh it. Otherwise it is the innermost one with most of that text.
+    """
     dense = _running(dense_chars)
-    holders = (block for block in page.blocks if _inside(dense, block) >= _ROOT_SHARE * dense[-1])
-    *_, root = (block for block in holders if block.tag not in PROSE_TAGS)
-    if root.article:
-        return range(root.article.first, root.article.end)
+    blocks = {line.block for line, chars in zip(page.lines, dense_chars) if chars}
+    parts = {block.parent for block in blocks if block.tag == "p"}
+    containers = [block for block in page.blocks if block.tag not in PROSE_TAGS]
+
+    titled = {block.parent for block in page.blocks if block.tag == "h1"} & (parts | blocks)
+    headed = [block for block in containers if block in titled or block.tag == "article"]
+    best = max(headed, key=partial(_inside, dense), default=None)
+    if best and best.tag != "body" and _inside(dense, best) >= _TITLED_SHARE * dense[-1]:
+        root = best.article if best.article and best.article.tag == "article" else best
+    else:
+        *_, root = (part for part in containers if _inside(dense, part) >= _ROOT_SHARE * dense[-1])
+        root = root.article or root
 
     # An article may be parted into like sections, or go on in paragraphs beside its longest part.
-    paragraphs = {line.block for line, chars in zip(page.lines, dense_chars) if chars}
-    parts = {paragraph.parent for paragraph in paragraphs if paragraph.tag == "p"}
-    kinds = Counter((part.parent, part.tag, part.names) for part in parts)
-    while root.parent in parts or kinds[root.parent, root.tag, root.names] > 1:
+    kinds = Counter(part.kind for part in parts if part.names or part.tag == "section")
+    while root is not root.article and (
+        root.parent in parts and root not in titled or kinds[root.kind] > 1
+    ):
         root = root.parent
+    return root
+
 
+def _region(page: _Page, dense_chars: np.ndarray, is_free: np.ndarray) -> range:
+    """The root's lines from its first dense one to its last, and the prose that adjoins them."""
+    root = _root(page, dense_chars)
+    if root is root.article:
+        return range(root.first, root.end)
     inner = root.first + np.flatnonzero(dense_chars[root.first : root.end])
     first, end = inner[0], inner[-1] + 1
 
@@ -280,5 +311,5 @@ def _region(page: _Page, dense_chars: np.ndarray, is_free: np.ndarray) -> range:
         first -= 1
     while end < root.end and belongs(end):
         end += 1
-    has_title_before = first > 0 and page.lines[first - 1].block.tag in HEADING_TAGS
-    return range(first - has_title_before, end)
+    before, opening = (page.lines[max(0, n)].block.tag in HEADING_TAGS for n in (first - 1, first))
+    return range(first - (before and not opening), end)
