@@ -3,28 +3,25 @@
 import base64
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, SparkSession
 
 from viewtide.functions.columns import ColumnOrName
-from viewtide.llm.words import as_bytes, map_texts, raw_bytes
+from viewtide.llm.words import map_texts
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # How byte-level vocabularies split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Merging takes more than linear time, so a longer run without a space is encoded part by part.
-_PART = re.compile(r".{1,4096}", re.DOTALL)
-_REMEMBERED_PIECES = 500_000
-# The UTF-8 lead bytes of characters that are surely not white space.
-_OPENS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# Long texts are encoded in parts. A part ends before a space that opens a word, which no token
+# spans; only a longer run without such a space is cut elsewhere.
+_PART = re.compile(r".{1,10000}(?=\Z| \S)|.{10000}", re.DOTALL)
 
 
 class Tokenizer:
@@ -46,23 +43,12 @@ class Tokenizer:
 
     def count(self, text: ColumnOrName) -> Column:
         """The number of tokens in the text."""
-        return self._column(text, _Encoder.counts, "bigint")
+        return map_texts(text, lambda part: pa.array(map(len, self._ids(part)), "int64"), "bigint")
 
     def encode(self, text: ColumnOrName) -> Column:
         """The ids of the text's tokens."""
-        return self._column(text, _Encoder.ids, "array<int>")
-
-    def _column(self, text: ColumnOrName, work: Callable, result_type: str) -> Column:
-        encoder = _Encoder(self._ranks, self.end_of_text)
-        return map_texts(text, lambda texts: work(encoder, texts), result_type)
-
-
-class _Encoder:
-    """A task's copy of the vocabulary, which remembers the token counts of the words it met."""
-
-    def __init__(self, ranks, end_of_text: int):
-        self._ranks, self._end_of_text = ranks, end_of_text
-        self._known: dict[bytes, int] = {}
+        lists = pa.list_(pa.int32())
+        return map_texts(text, lambda part: pa.array(self._ids(part), lists), "array<int>")
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -70,39 +56,9 @@ class _Encoder:
             "bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks.value, special_tokens={}
         )
 
-    def counts(self, texts: pa.Array) -> pa.Array:
-        pieces, bounds = _pieces(texts)
-        distinct = as_bytes(pieces.dictionary)
-        if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        known = self._known
-        known.update({piece: len(self._encode(piece)) for piece in distinct if piece not in known})
-        sizes = np.fromiter(map(known.get, distinct), np.int64)[pieces.indices.to_numpy()]
-        return pa.array(np.diff(np.concatenate([[0], np.cumsum(sizes)])[bounds]) + 1)
-
-    def ids(self, texts: pa.Array) -> pa.Array:
-        pieces, bounds = _pieces(texts)
-        encoded = pa.array(map(self._encode, as_bytes(pieces.dictionary)), pa.list_(pa.int32()))
-        encoded = encoded.take(pieces.indices)
-        offsets = encoded.offsets.to_numpy()[bounds]
-        ids = np.insert(encoded.flatten().to_numpy(), offsets[1:], self._end_of_text)
-        return pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=np.int32), ids)
-
-    def _encode(self, piece: bytes) -> list[int]:
-        parts = map(self._encoding.encode_ordinary, _PART.findall(piece.decode()))
-        return [token for part in parts for token in part]
-
-
-def _pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts cut before each space that opens a word, and the first piece of each text.
-
-    No token spans such a cut, so each distinct piece need be encoded only once.
-    """
-    data, offsets = raw_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & _OPENS_WORD[data[1:]]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return pieces.dictionary_encode(), np.searchsorted(cuts, offsets)
+    def _ids(self, texts: pa.Array) -> Iterator[list[int]]:
+        for text in texts.to_pylist():
+            ids = []
+            for part in _PART.findall(text):
+                ids += self._encoding.encode_ordinary(part)
+            yield [*ids, self.end_of_text]
