@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.metrics import total
 from viewtide.llm.frames import IDENTITY, attach, box, identity, project, unbox
-from viewtide.llm.words import RollingHash, Words, as_bytes, covered, plain_text, raw_bytes, slices
+from viewtide.llm.words import (
+    RollingHash,
+    Words,
+    as_bytes,
+    covered,
+    plain_text,
+    prefer_small_batches,
+    raw_bytes,
+    slices,
+)
 from viewtide.session import shuffle_tasks
 
 WINDOW_WORDS = 20
@@ -63,6 +72,7 @@ def remove_repeated_passages(
     """
     if not 1 <= period <= window:
         raise ValueError(f"the period must be between 1 and the window's {window} words")
+    prefer_small_batches(docs.sparkSession)
     texts = project(docs, text=plain_text("text"), **identity())
     size = texts.agg(total(F.octet_length("text"))).first()[0]
     cores = docs.sparkSession.sparkContext.defaultParallelism

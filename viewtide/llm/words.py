@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import ColumnOrName, column
@@ -17,6 +17,7 @@ WHITE_SPACE = r"[\x20\x09-\x0D]"
 # A task works on this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -26,8 +27,18 @@ def plain_text(text: ColumnOrName) -> Column:
     return F.make_valid_utf8(F.coalesce(column(text).cast("string"), F.lit("")))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few slices at a time, unless the session has chosen a size.
+
+    Both sides keep several copies of a batch outside the heap, and do not give that memory back.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES)
+
+
 def map_texts(text: ColumnOrName, work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that ``work`` computes from slices of texts, none of them null."""
+    prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def on_texts(texts: pa.Array) -> pa.Array:
