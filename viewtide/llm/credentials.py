@@ -62,7 +62,13 @@ DETECTORS = (
     Detector("access", r"AKIA[A-Z0-9]{16,}", cues=("AKIA",), sure=True),
     Detector("hex", r"[0-9a-f]{24,}", sure=True),
     Detector("url", r"://[^\s:/@]+:([^\s:/@]+)(?=@)", group=1, min_length=6, cues=("://",)),
-    Detector("key", r"PRIVATE KEY-----\s+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", 1, 32, ("KEY-----",)),
+    Detector(
+        "key",
+        r"PRIVATE KEY-----\s++([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])",
+        group=1,
+        min_length=32,
+        cues=("KEY-----",),
+    ),
     Detector(
         "opaque",
         r"(?<![\w+-])(?=[\w+-]{24})(?=[\w+-]*?[0-9])(?=[\w+-]*?[A-Z])(?=[\w+-]*?[a-z])[\w+-]+",
