@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, records
 from viewtide.llm import jobs, packing, tokens
@@ -83,8 +84,8 @@ def test_tokens_are_those_of_the_whole_text(spark, encoding):
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(1_000)]
     tokenizer = tokens.Tokenizer(spark)
     docs = frame(spark, documents([*texts, None, "<|endoftext|>", prose(rng, 5_000)]))
-    found = docs.withColumns({"ids": tokenizer.encode("text"), "count": tokenizer.count("text")})
-    for row in records(found):
+    ids = F.flatten(tokenizer.encode("text", piece_tokens=7))
+    for row in records(docs.withColumns({"ids": ids, "count": tokenizer.count("text")})):
         expected = [*encoding.encode_ordinary(row["text"] or ""), tokenizer.end_of_text]
         assert (row["ids"], row["count"]) == (expected, len(expected))
 
@@ -94,7 +95,7 @@ def test_packed_sequences_give_the_texts_back(spark, encoding):
     texts = [prose(rng, rng.randint(1, 90)) for _ in range(60)] + ODD_TEXTS + ["copy"] * 3
     docs, tokenizer = frame(spark, documents(texts)), tokens.Tokenizer(spark)
     pieces = jobs.packing_of(docs, tokenizer, capacity=128)
-    filled = packing.packed_sequences(docs, pieces, tokenizer)
+    filled = packing.packed_sequences(docs, pieces, tokenizer, capacity=128)
     sequences = {row["bin_id"]: row["token_ids"] for row in records(filled)}
     ids = defaultdict(list)
     for piece in records(pieces.orderBy("token_start")):

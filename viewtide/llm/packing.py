@@ -73,21 +73,22 @@ def pack_documents(
     return unbox(drawn.join(pieces, "draw"), *added)
 
 
-def packed_sequences(docs: DataFrame, pieces: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def packed_sequences(
+    docs: DataFrame, pieces: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY
+) -> DataFrame:
     """Fill the bins: per ``bin_id``, its ``token_ids`` and its pieces' ``doc_ids`` and ``offsets``.
 
-    ``pieces`` carry the ``IDENTITY`` columns of their documents, whose tokens the same
-    ``tokenizer`` counted.
+    ``pieces`` carry the ``IDENTITY`` columns of their documents, and come from the same
+    ``tokenizer`` and ``capacity``.
     """
     texts = project(docs, text="text", **identity()).dropDuplicates(list(IDENTITY))
-    place = F.struct("bin_id", "bin_offset", "doc_id", "token_start", "piece_tokens")
-    places = pieces.groupBy(*IDENTITY).agg(F.collect_list(place).alias("places"))
-    ids = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("piece_tokens").cast("int"))
-    parts = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", ids.alias("ids"))))
+    encoded = texts.select(
+        *IDENTITY, F.posexplode(tokenizer.encode("text", capacity)).alias("piece_no", "ids")
+    ).withColumn("token_start", F.col("piece_no").cast("bigint") * capacity)
+    places = pieces.select(*IDENTITY, "token_start", "doc_id", "bin_id", "bin_offset")
+    parts = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "ids")))
     return (
-        texts.join(places, list(IDENTITY))
-        .select(tokenizer.encode("text").alias("ids"), "places")
-        .select("ids", F.inline("places"))
+        encoded.join(places, [*IDENTITY, "token_start"])
         .groupBy("bin_id")
         .agg(parts.alias("parts"))
         .select(

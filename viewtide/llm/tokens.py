@@ -45,10 +45,17 @@ class Tokenizer:
         """The number of tokens in the text."""
         return map_texts(text, lambda part: pa.array(map(len, self._ids(part)), "int64"), "bigint")
 
-    def encode(self, text: ColumnOrName) -> Column:
-        """The ids of the text's tokens."""
-        lists = pa.list_(pa.int32())
-        return map_texts(text, lambda part: pa.array(self._ids(part), lists), "array<int>")
+    def encode(self, text: ColumnOrName, piece_tokens: int) -> Column:
+        """The ids of the text's tokens, cut into lists of ``piece_tokens`` and a remainder."""
+
+        def pieces(texts: pa.Array) -> pa.Array:
+            cut = [
+                [ids[start : start + piece_tokens] for start in range(0, len(ids), piece_tokens)]
+                for ids in self._ids(texts)
+            ]
+            return pa.array(cut, pa.list_(pa.list_(pa.int32())))
+
+        return map_texts(text, pieces, "array<array<int>>")
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
