@@ -3,7 +3,7 @@
 import importlib.util
 import math
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -44,12 +44,12 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-def run_sql(statement: str, folder: Path | str) -> pa.Table:
-    """Run a statement in DuckDB over the plain Parquet datasets of a folder."""
+def run_sql(statement: str, folder: Path | str, also: Container[str] = ()) -> pa.Table:
+    """Run a statement in DuckDB over a folder's declared datasets, and those named in ``also``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(folder).glob("*.parquet"):
-            if path.stem in SCHEMAS:
+            if path.stem in SCHEMAS or path.stem in also:
                 files = path / "**" / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
