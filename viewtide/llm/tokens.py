@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 
 from viewtide.functions.columns import ColumnOrName
@@ -39,33 +40,42 @@ class Tokenizer:
         lines = map(bytes.split, path.read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
         self.end_of_text = max(ranks.values()) + 1
-        self._ranks = spark.sparkContext.broadcast(ranks)
+        self._encoder = _Encoder(spark.sparkContext.broadcast(ranks), self.end_of_text)
 
     def count(self, text: ColumnOrName) -> Column:
         """The number of tokens in the text."""
-        return map_texts(text, lambda part: pa.array(map(len, self._ids(part)), "int64"), "bigint")
+        encoder = self._encoder
+        return map_texts(text, lambda part: pa.array(map(len, encoder(part)), "int64"), "bigint")
 
     def encode(self, text: ColumnOrName, piece_tokens: int) -> Column:
         """The ids of the text's tokens, cut into lists of ``piece_tokens`` and a remainder."""
+        encoder = self._encoder
 
         def pieces(texts: pa.Array) -> pa.Array:
             cut = [
                 [ids[start : start + piece_tokens] for start in range(0, len(ids), piece_tokens)]
-                for ids in self._ids(texts)
+                for ids in encoder(texts)
             ]
             return pa.array(cut, pa.list_(pa.list_(pa.int32())))
 
         return map_texts(text, pieces, "array<array<int>>")
 
-    @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding(
-            "bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks.value, special_tokens={}
-        )
 
-    def _ids(self, texts: pa.Array) -> Iterator[list[int]]:
+class _Encoder:
+    """The part of a tokenizer that travels with tasks."""
+
+    def __init__(self, ranks: Broadcast, end_of_text: int):
+        self._ranks, self._end_of_text = ranks, end_of_text
+
+    def __call__(self, texts: pa.Array) -> Iterator[list[int]]:
         for text in texts.to_pylist():
             ids = []
             for part in _PART.findall(text):
                 ids += self._encoding.encode_ordinary(part)
-            yield [*ids, self.end_of_text]
+            yield [*ids, self._end_of_text]
+
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks.value, special_tokens={}
+        )
