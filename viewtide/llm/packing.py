@@ -50,7 +50,7 @@ def pack_documents(
     """
     if min(capacity, per_source, pool_rows) < 1:
         raise ValueError("capacity, per_source and pool_rows must be positive")
-    drawn, count = with_draws(pin(docs.where(F.col("n_tokens") > 0)), "doc_id", seed)
+    drawn, count = with_draws(pin(docs).where(F.col("n_tokens") > 0), "doc_id", seed)
     pools = max(1, math.ceil(count / pool_rows))
     items = project(
         drawn,
