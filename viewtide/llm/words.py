@@ -63,7 +63,7 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """Each text in UTF-8."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 class Words:
