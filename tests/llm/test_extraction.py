@@ -61,8 +61,9 @@ def test_the_article_is_found_whole(layout):
         ("<p>see <a href=x>this</a> and so on</b></i></div>", "see this and so on"),
         ("<![bogus]><p>after", "after"),
         ("<div>" * 5_000 + "deep", "deep"),
+        ("<p>cut &amp" + "<a " * 200_000, "cut &"),
     ],
-    ids=["empty", "furniture", "plain", "references", "stray", "section", "deep"],
+    ids=["empty", "furniture", "plain", "references", "stray", "section", "deep", "unfinished"],
 )
 def test_odd_pages(page, text):
     assert main_text(page) == text

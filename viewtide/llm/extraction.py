@@ -160,8 +160,9 @@ class _Page(HTMLParser):
         top.block = top
         self._open, self._open_tags = [top], Counter()
         self._begin_line()
-        self.feed(html)
-        self.close()
+        # One more tag flushes the last text. Closing the parser would instead turn unfinished
+        # markup into text, in time quadratic in its length.
+        self.feed(f"{html}<br>")
         self._end_line()
         for element in self._open:
             element.end = len(self.lines)
