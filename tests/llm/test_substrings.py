@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, prose, words_of
 from tests.support import AS_IF_LARGE, rows_of, settings
+from viewtide.llm import substrings
 from viewtide.llm.substrings import difference_cover, remove_repeated_passages
 
 
@@ -56,6 +58,16 @@ def test_the_cut_equals_a_dictionary_of_all_windows(spark, window, period):
         assert row["n_removed"] or row["text"] == text
 
 
+def test_anchors_that_agree_by_chance_hide_no_repeat(spark, monkeypatch):
+    short_key = np.dtype([("key", "<u2"), ("place", substrings._PLACE)])
+    monkeypatch.setattr(substrings, "_ANCHOR", short_key)
+    rng = random.Random(0)
+    passages = [prose(rng, 20) for _ in range(2_000)]
+    texts = [*passages, *(f"first {passage}" for passage in passages)]
+    cut = remove_repeated_passages(frame(spark, documents(texts)))
+    assert [count for _, count in rows_of(cut, "doc_id", "n_removed")] == [0] * 2_000 + [20] * 2_000
+
+
 def test_white_space_ids_and_repeated_rows(spark):
     texts = ["a b c", "a b c", "x\ty  a\nb c\n\nz ", "p q a b c\n", "a b c", "k l m"]
     cut = remove_repeated_passages(frame(spark, documents(texts, [1, 1, 2, 3, None, 2])), 3, 3)

@@ -159,7 +159,7 @@ def _repeats(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (occurrences(batch[part]) for batch in batches for part in slices(batch["text"]))
         for records, hashes in _gathered(found):
-            firsts, repeated = _compare(records, spare_first)
+            firsts, repeated = _compare(records, spare_first, hashes)
             yield settled(repeated)
             yield _pack(records.take(firsts), hashes[firsts] % buckets, settled=False)
 
@@ -171,14 +171,20 @@ def _repeats(
     return _per_bucket(docs.mapInArrow(send, _PACKED), buckets, settle, _PACKED)
 
 
-def _compare(records: np.ndarray, spare_first: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of each fingerprint's first record, and the places of the repeated records."""
+def _compare(
+    records: np.ndarray, spare_first: bool, *more_bits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each fingerprint's first record, and the places of the repeated records.
+
+    Until records are in their buckets, the bits that choose those are part of the fingerprint.
+    """
     by_key = np.argsort(records["key"])
     follows_equal = _follows_equal(records["key"][by_key])
     has_equal = follows_equal | np.roll(follows_equal, -1)
 
     rows = by_key[has_equal]
-    fingerprint = [records[name][rows] for name in records.dtype.names[:-1]]
+    parts = [*(records[name] for name in records.dtype.names[:-1]), *more_bits]
+    fingerprint = [part[rows] for part in parts]
     place = [records["place"][name][rows] for name in _PLACE.names]
     order = np.lexsort([*fingerprint, *place][::-1])
     rows = rows[order]
