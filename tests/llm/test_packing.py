@@ -78,6 +78,13 @@ def test_bins_are_full_whole_and_free_of_conflicts(spark):
     assert sum(row[3] or 0 for row in rows) > 0.97 * 100 * len(bins)
 
 
+def test_a_dominant_source_takes_no_more_bins_than_it_must(spark):
+    rng = random.Random(2)
+    rows = [(n, f"s{n % 60}" if n % 3 else "big", n, rng.randint(1, 60)) for n in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, cluster int, n_tokens int")
+    assert packing.pack_documents(docs, 100).select("bin_id").distinct().count() == 300
+
+
 def test_tokens_are_those_of_the_whole_text(spark, encoding):
     pieces = [" ", "  ", "\n", " ", " ", "\x1c", "'s", "it", "É", "42", "?!", "漢", "😀"]
     rng = random.Random(0)

@@ -2,7 +2,8 @@
 
 Only a document longer than a sequence is cut (Ding et al., "Fewer truncations improve language
 modeling", 2024). The rest are dealt at random to pools of a fixed size, which also spreads a large
-source or cluster evenly, and each pool is packed in a task, longest piece first.
+source or cluster evenly, and each pool is packed in a task: first the pieces with the most
+conflicts, and otherwise the longest.
 
 A pool's open bins are ordered by the room they have left, and each carries a bitmap of the sources
 and one of the duplicate clusters that it can take no more of. A piece starts at the tightest bin
@@ -16,6 +17,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,13 +145,15 @@ def _pack_pool(pool: pa.Table, capacity: int, per_source: int) -> pa.Table:
     rows = np.repeat(np.arange(len(pool)), counts)
     starts = (np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]) * capacity
     sizes = np.minimum(tokens[rows] - starts, capacity)
-    longest_first = np.argsort(-sizes, kind="stable")
-    rows, starts, sizes = rows[longest_first], starts[longest_first], sizes[longest_first]
 
-    sources, clusters = (
-        pool[name].combine_chunks().dictionary_encode().indices.take(rows).to_pylist()
-        for name in ("source", "cluster")
-    )
+    # A source or cluster that needs most of the bins gets them before other pieces fill them up.
+    sources, clusters = (_codes(pool[name]) for name in ("source", "cluster"))
+    bins_needed = np.maximum(_group_sizes(sources) / per_source, _group_sizes(clusters))
+    is_crowded = 2 * bins_needed > max(2, (tokens % capacity).sum() / capacity)
+    order = np.lexsort([-sizes, ~is_crowded[rows]])
+    rows, starts, sizes = rows[order], starts[order], sizes[order]
+
+    sources, clusters = sources.take(rows).to_pylist(), clusters.take(rows).to_pylist()
     bins, offsets = np.array(best_fit(sizes.tolist(), sources, clusters, capacity, per_source)).T
     return pa.table(
         {
@@ -160,3 +164,13 @@ def _pack_pool(pool: pa.Table, capacity: int, per_source: int) -> pa.Table:
             "piece_tokens": sizes,
         }
     )
+
+
+def _codes(values: pa.ChunkedArray) -> pa.Array:
+    return values.combine_chunks().dictionary_encode().indices
+
+
+def _group_sizes(codes: pa.Array) -> np.ndarray:
+    """For each row, the number of rows with its code; 1 where that is null."""
+    numbers = pc.fill_null(codes, len(codes)).to_numpy()
+    return np.where(numbers < len(codes), np.bincount(numbers)[numbers], 1)
