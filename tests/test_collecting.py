@@ -84,8 +84,8 @@ def test_a_poll_closes_in_the_run_that_completes_it(spark, tmp_path):
     rows += [answers(4, "a", between)[0] | {"body": '{"items": []}'}, answers(5, "a", before)[0]]
     rows += [*answers(6, "a", between, likes="many"), answers(7, "a", before)[1]]
     rows += [answers(8, "a", before)[0] | {"endpoint": "search"}]
-    result = replay.collect_new_responses(spark, add_rows(tmp_path, "api_responses", rows))
-    assert rows_of(result) == [
+    feed = add_rows(tmp_path, "api_responses", rows)
+    expected = [
         (1, 1, "published"),
         (2, 2, "published"),
         (3, 2, "published"),
@@ -94,6 +94,12 @@ def test_a_poll_closes_in_the_run_that_completes_it(spark, tmp_path):
         (6, 2, "failed"),
         (7, None, "waiting"),
     ]
+    assert rows_of(replay.collect_new_responses(spark, feed, tmp_path)) == expected
+
+    add_rows(feed, "api_responses", answers(7, "a", before)[:1])
+    again = replay.collect_new_responses(spark, feed, tmp_path)
+    assert rows_of(again) == [*expected[:-1], (7, 3, "published")]
+    assert len(published_videos(spark, tmp_path / "collector_replay")) == 8
 
 
 def test_published_snapshots_land_unchanged_and_leave_no_gaps(spark, rough_dir, tmp_path):

@@ -5,6 +5,8 @@ appended to ``polls``, failed ones too. The answers of open polls lie in ``waiti
 join the next batch.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from viewtide.sources.datasets import read_dataset, source_id, spread, stream_da
 from viewtide.sources.deliveries import create_dataset
 from viewtide.sources.layouts import open_table
 from viewtide.sources.topics import SNAPSHOT_TOPICS, open_topics
-from viewtide.streaming.runner import await_streams, count_run, progress_folder, start_stream
+from viewtide.streaming.runner import await_streams, counted_run, progress_folder, start_stream
 
 ENDPOINTS = ("videos", "channels")
 
@@ -33,9 +35,8 @@ def run_collector(
     topics = open_topics(spark, out_dir, brokers)
     if not brokers:
         create_dataset(spark, out_dir, "topic_records")
-    run_no = count_run(spark, progress_folder(out_dir, "polls"))
 
-    def collect(batch: DataFrame, label: str) -> None:
+    def collect(run_no: int, batch: DataFrame, label: str) -> None:
         answers = batch.unionByName(waiting.read())
         judged = judge_polls(answers).where("closed").withColumn("run_no", F.lit(run_no))
         known = polls.read().select("poll_id")
@@ -57,8 +58,9 @@ def run_collector(
     feed = stream_dataset(spark, data_dir, "api_responses", paced=True)
     feed = feed.where(F.col("endpoint").isin(*ENDPOINTS))
     feed = spread(feed, read_dataset(spark, data_dir, "api_responses"), by="poll_id")
-    progress_dir = progress_folder(out_dir, f"polls/{source_id(spark, data_dir, 'api_responses')}")
-    await_streams([start_stream(feed, progress_dir, collect, every)])
+    with counted_run(spark, progress_dir := progress_folder(out_dir, "polls")) as run_no:
+        in_this_feed = f"{progress_dir}/{source_id(spark, data_dir, 'api_responses')}"
+        await_streams([start_stream(feed, in_this_feed, partial(collect, run_no), every)])
 
 
 def recorded_polls(spark: SparkSession, out_dir: str) -> DataFrame:

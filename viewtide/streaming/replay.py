@@ -18,10 +18,11 @@ from viewtide.plans.collection import COLLECTED
 from viewtide.plans.snapshots import flatten
 from viewtide.session import output_folder
 from viewtide.sources.datasets import read_dataset, stream_dataset
+from viewtide.sources.deliveries import create_dataset, deliver_once
 from viewtide.sources.layouts import open_table
 from viewtide.sources.topics import RAW_TOPIC, open_topics
 from viewtide.streaming.collector import recorded_polls, run_collector
-from viewtide.streaming.runner import stream_into
+from viewtide.streaming.runner import await_streams, progress_folder, start_stream, stream_into
 from viewtide.streaming.store import run_store
 
 
@@ -110,18 +111,23 @@ def collect_new_responses(
     videos_until: Instant = defaults.VIDEO_ANSWERS_STOP,
     channels_until: Instant = defaults.CHANNEL_ANSWERS_STOP,
 ) -> DataFrame:
-    """Rehearse two runs of the collector, with the channel answers lagging behind in the first.
+    """Collect in two runs, with the channel answers lagging behind in the first.
 
     The first run gets each endpoint's answers from before its instant, the second all the rest.
-    Returns each poll's outcome (published, failed or waiting) and the run that closed it.
+    Returns each poll's outcome (published, failed or waiting) and the run that closed it. Called
+    again with the same ``out_dir``, it goes on with the answers that have come since.
     """
     out_dir = f"{output_folder(spark, out_dir)}/collector_replay"
-    landing = f"{out_dir}/landing"
-    feed = read_dataset(spark, data_dir, "api_responses")
+    create_dataset(spark, landing := f"{out_dir}/landing", "api_responses")
+
+    def hand_over(batch: DataFrame, label: str) -> None:
+        deliver_once(spark, landing, "api_responses", lambda _: batch, label)
+
+    feed = stream_dataset(spark, data_dir, "api_responses", paced=True)
     stop = F.when(F.col("endpoint") == "videos", as_instant(videos_until))
     is_early = F.col("fetched_at") < stop.otherwise(as_instant(channels_until))
-    for rows, mode in ((feed.where(is_early), "errorifexists"), (feed.where(~is_early), "append")):
-        rows.write.parquet(f"{landing}/api_responses.parquet", mode)
+    for part, rows in {"early": feed.where(is_early), "rest": feed.where(~is_early)}.items():
+        await_streams([start_stream(rows, progress_folder(out_dir, part), hand_over)])
         run_collector(spark, landing, out_dir)
 
     closing = F.when(F.col("outcome") == COLLECTED, "published").otherwise("failed")

@@ -88,12 +88,13 @@ def stream_into(
     return table.read()
 
 
-def count_run(spark: SparkSession, progress_dir: str) -> int:
-    """Note that a job starts once more, and return the number of this run, from 1."""
+@contextmanager
+def counted_run(spark: SparkSession, progress_dir: str) -> Iterator[int]:
+    """The number of a job's run, from 1. A run that fails leaves its number to the retry."""
     folder = f"{progress_dir}-runs"
     run_no = len(folders.list_names(spark, folder)) + 1
+    yield run_no
     folders.mark_finished(spark, f"{folder}/{run_no:010d}")
-    return run_no
 
 
 def starting_point(spark: SparkSession, start: Instant, progress_dir: str) -> datetime | None:
