@@ -16,7 +16,9 @@ def places_for(rows: int, shards: int) -> list[tuple[int, int]]:
     return sorted((place % shards, place // shards) for place in range(rows))
 
 
-@pytest.mark.parametrize(("rows", "shards"), [(1_003, 8), (5, 8), (200, 1), (500, 3), (90, 37)])
+@pytest.mark.parametrize(
+    ("rows", "shards"), [(1_003, 8), (5, 8), (200, 1), (500, 3), (90, 37), (5_000, 1_024)]
+)
 def test_shards_are_even_and_slots_gapless(spark, rows, shards):
     sharded = sharding.shuffle_into_shards(spark.range(rows), shards, key="id").toArrow()
     assert rows_of(sharded, "shard", "slot") == places_for(rows, shards)

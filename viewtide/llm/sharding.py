@@ -57,10 +57,11 @@ def shuffle_into_shards(
     ends = F.sum("count").over(Window.partitionBy("shard").orderBy("lane"))
     starts = sent.groupBy("shard", "lane").count().withColumn("start", ends - F.col("count"))
     again = Window.partitionBy("lane").orderBy(F.xxhash64(F.lit("slot"), "draw"))
+    # For an inner join, Spark would push a test of the lane down, with the whole search inlined.
     placed = (
         sent.repartitionById(shards * lanes, "lane")
         .withColumn("place", F.row_number().over(again) - 1)
-        .join(F.broadcast(starts.select("lane", "start")), "lane")
+        .join(F.broadcast(starts.select("lane", "start")), "lane", "left")
     )
     return unbox(placed, "shard", (F.col("start") + F.col("place")).alias("slot"))
 
