@@ -6,7 +6,7 @@ residues. So two equal windows share an anchor at the same offset, wherever they
 
 1. Only anchors are hashed, 4 in 13 positions by default, and those that occur twice are found.
 2. Each of these is extended to both sides, into the windows that contain it. Windows are compared
-   by 128-bit fingerprints, and all but the first of equal ones are cut out.
+   by their bucket and 96 more bits of hash, and all but the first of equal ones are cut out.
 
 Occurrences are never paired. They travel packed, in buckets sized to the corpus, and a task settles
 the repeats among its own before it sends one of each on, so a passage that is everywhere does not
@@ -48,7 +48,7 @@ _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _PLACE = np.dtype([("doc_key", "<i8"), ("text_key", "<i4"), ("start", "<i4")])
 # Anchors of a bucket that agree by chance only cost some extending, so their key is short.
 _ANCHOR = np.dtype([("key", "<u4"), ("place", _PLACE)])
-_WINDOW = np.dtype([("key", "<u8"), ("rest", "<u8"), ("place", _PLACE)])
+_WINDOW = np.dtype([("key", "<u8"), ("rest", "<u4"), ("place", _PLACE)])
 _PACKED = "bucket int, settled boolean, records binary"
 
 # A slice of documents gives records, and for each the hash that chooses its bucket.
@@ -73,8 +73,12 @@ def remove_repeated_passages(
     if not 1 <= period <= window:
         raise ValueError(f"the period must be between 1 and the window's {window} words")
     prefer_small_batches(docs.sparkSession)
-    texts = project(docs, text=plain_text("text"), **identity())
-    size = texts.agg(total(F.octet_length("text"))).first()[0]
+    keys, text_bytes = identity(), total(F.octet_length(plain_text("text")))
+    size, shared_ids = docs.agg(text_bytes, F.count("*") - F.count_distinct("doc_id")).first()
+    if not shared_ids:
+        # The ids alone tell the documents apart, and a constant takes no room once compressed.
+        keys["text_key"] = F.lit(0)
+    texts = project(docs, text=plain_text("text"), **keys)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     buckets = max(cores, math.ceil(size / bucket_bytes))
 
@@ -83,7 +87,7 @@ def remove_repeated_passages(
     candidates = attach(texts, _ranges(shared, buckets, 1 - period, 1), IDENTITY)
     windows = partial(_windows, window=window)
     later = _repeats(candidates, windows, _WINDOW, buckets, spare_first=True)
-    marked = attach(box(docs, **identity()), _ranges(later, buckets, 0, window), IDENTITY, "left")
+    marked = attach(box(docs, **keys), _ranges(later, buckets, 0, window), IDENTITY, "left")
 
     cut = F.arrow_udf(_cut, "text string, n_words bigint, removed array<struct<start:int,end:int>>")
     done = marked.withColumn("cut", cut(plain_text("row.text"), "ranges"))
@@ -131,9 +135,9 @@ def _windows(docs: pa.RecordBatch, window: int) -> Occurrences:
     edges = first_words[text_no] + data.view("<i4").clip(0, words.counts[text_no])
     starts = np.flatnonzero(covered(edges[::2], edges[1::2], len(words)) & (words.room >= window))
     records = _placed(docs, words, starts, _WINDOW)
-    for name, hashes in zip(("key", "rest"), words.hashes()):
-        records[name] = RollingHash(hashes).windows(starts, window)
-    return records, records["rest"] >> 32
+    first, second = (RollingHash(hashes).windows(starts, window) for hashes in words.hashes())
+    records["key"], records["rest"] = first, second
+    return records, second >> 32
 
 
 def _placed(docs: pa.RecordBatch, words: Words, starts: np.ndarray, kind: np.dtype) -> np.ndarray:
@@ -238,7 +242,7 @@ def _gathered(found: Iterable[Occurrences]) -> Iterator[Occurrences]:
 def _pack(records: np.ndarray, buckets: np.ndarray, settled: bool) -> pa.RecordBatch:
     """One row per bucket. A document's records stand together, which compresses well."""
     places = records if settled else records["place"]
-    order = np.argsort(buckets.astype(np.int64) << 32 | places["text_key"].view("<u4"))
+    order = np.argsort(buckets.astype(np.int64) << 32 | places["doc_key"] & 0xFFFFFFFF)
     buckets = buckets[order].astype(np.int32)
     starts = np.flatnonzero(~_follows_equal(buckets))
     return pa.record_batch(
