@@ -92,16 +92,6 @@ VIDEOS = record(VIDEO_DETAILS, last_updated=TIME)
 CHANNELS = record(all_of(TEXT, "channel_id", "title"), CHANNEL_COUNTERS, last_updated=TIME)
 VIDEO_HISTORY = record(video_id=TEXT, polled_at=TIME, statistics=STATISTICS)
 
-# What is kept of a video's readings in a time window, such that two windows can be combined.
-
-SUMMARY = record(
-    all_of(COUNT, "least_views", "least_likes", "least_comments"),
-    all_of(COUNT, "total_views", "total_likes", "total_comments"),
-    ratio_sum=FIGURE,
-    ratio_count=COUNT,
-    data_points=COUNT,
-)
-
 # Documents, whose times are still text, and the search indexes made from them.
 
 VIDEO_LABELS = all_of(TEXT, "video_id", "title", "channel_id", "channel_title", "publish_date")
