@@ -5,11 +5,13 @@ import random
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, prose, words_of, write_corpus
 from tests.support import AS_IF_LARGE, rows_of, settings
-from viewtide.llm import substrings
+from viewtide.llm import jobs, substrings
 from viewtide.llm.substrings import difference_cover, remove_repeated_passages
 
+ROWS_PER_SALT = "spark.viewtide.rowsPerSalt"
+
 
 def plainly_kept(texts: list[str | None], window: int) -> list[list[str]]:
     seen, kept = set(), []
@@ -68,9 +70,17 @@ def test_anchors_that_agree_by_chance_hide_no_repeat(spark, monkeypatch):
     assert [count for _, count in rows_of(cut, "doc_id", "n_removed")] == [0] * 2_000 + [20] * 2_000
 
 
-def test_white_space_ids_and_repeated_rows(spark):
+@pytest.mark.parametrize(
+    "limits",
+    [{}, AS_IF_LARGE | {ROWS_PER_SALT: 100}, AS_IF_LARGE | {ROWS_PER_SALT: 1}],
+    ids=["broadcast", "one shuffle", "many repeated ids"],
+)
+def test_white_space_ids_and_repeated_rows(spark, limits):
     texts = ["a b c", "a b c", "x\ty  a\nb c\n\nz ", "p q a b c\n", "a b c", "k l m"]
-    cut = remove_repeated_passages(frame(spark, documents(texts, [1, 1, 2, 3, None, 2])), 3, 3)
+    docs = frame(spark, documents(texts, [1, 1, 2, 3, None, 2]))
+    with settings(spark, limits):
+        cut = remove_repeated_passages(docs, 3, 3).toArrow()
+    assert cut.column_names == [*docs.columns, "n_words", "n_removed", "removed"]
     assert rows_of(cut, "doc_id", "text", "removed") == [
         (None, "", [{"start": 0, "end": 3}]),
         (1, "a b c", []),
@@ -81,6 +91,18 @@ def test_white_space_ids_and_repeated_rows(spark):
     ]
 
 
+@pytest.mark.parametrize("ids", [[1, 2, 3], [1, 2, 2]])
+def test_a_large_corpus_is_shuffled_once(spark, tmp_path, capsys, ids):
+    folder = write_corpus(tmp_path, documents=documents(["a b c d"] * 3, ids))
+    with settings(spark, AS_IF_LARGE):
+        cut = remove_repeated_passages(jobs.read_corpus(spark, folder), 3, 3)
+        assert sorted(row.n_removed for row in cut.collect()) == [0, 4, 4]
+        cut.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    # One scan brings the texts to both of their joins, and one the other columns.
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (2, 1)
+
+
 def test_the_period_cannot_exceed_the_window(spark):
     with pytest.raises(ValueError, match="period"):
         remove_repeated_passages(frame(spark, []), window=5, period=7)

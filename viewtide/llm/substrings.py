@@ -10,7 +10,8 @@ residues. So two equal windows share an anchor at the same offset, wherever they
 
 Occurrences are never paired. They travel packed, in buckets sized to the corpus, and a task settles
 the repeats among its own before it sends one of each on, so a passage that is everywhere does not
-crowd any bucket.
+crowd any bucket. The texts stay in place while what is found in them can be broadcast. Beyond that
+they are shuffled once, and both the extending and the cutting read that shuffle.
 """
 
 import math
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.metrics import total
-from viewtide.llm.frames import IDENTITY, attach, box, identity, project, unbox
+from viewtide.llm.frames import IDENTITY, attach, box, identity, unbox
 from viewtide.llm.words import (
     RollingHash,
     Words,
@@ -35,7 +36,8 @@ from viewtide.llm.words import (
     raw_bytes,
     slices,
 )
-from viewtide.session import shuffle_tasks
+from viewtide.operators.joins import fits_broadcast
+from viewtide.session import limit, pin, shuffle_tasks
 
 WINDOW_WORDS = 20
 PERIOD = 13
@@ -78,23 +80,22 @@ def remove_repeated_passages(
     if not shared_ids:
         # The ids alone tell the documents apart, and a constant takes no room once compressed.
         keys["text_key"] = F.lit(0)
-    texts = project(docs, text=plain_text("text"), **keys)
+    rows = box(docs, text="text", **keys)
+    rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     cores = docs.sparkSession.sparkContext.defaultParallelism
     buckets = max(cores, math.ceil(size / bucket_bytes))
 
     anchors = partial(_anchors, cover=difference_cover(period), period=period, window=window)
-    shared = _repeats(texts, anchors, _ANCHOR, buckets, spare_first=False)
-    candidates = attach(texts, _ranges(shared, buckets, 1 - period, 1), IDENTITY)
-    windows = partial(_windows, window=window)
-    later = _repeats(candidates, windows, _WINDOW, buckets, spare_first=True)
-    marked = attach(box(docs, **keys), _ranges(later, buckets, 0, window), IDENTITY, "left")
+    shared = _repeats(rows.drop("row"), anchors, _ANCHOR, buckets, spare_first=False)
+    anchored = pin(_ranges(shared, buckets, 1 - period, 1))
+    marked = _mark_repeats(rows, anchored, window, buckets, shared_ids)
 
     cut = F.arrow_udf(_cut, "text string, n_words bigint, removed array<struct<start:int,end:int>>")
-    done = marked.withColumn("cut", cut(plain_text("row.text"), "ranges"))
+    done = marked.withColumn("cut", cut(plain_text("text"), "ranges"))
     n_removed = F.aggregate("cut.removed", F.lit(0), lambda sum_, r: sum_ + r["end"] - r["start"])
     return unbox(
         done,
-        F.coalesce("cut.text", "row.text").alias("text"),
+        F.coalesce("cut.text", "text").alias("text"),
         "cut.n_words",
         n_removed.cast("bigint").alias("n_removed"),
         "cut.removed",
@@ -116,6 +117,28 @@ def difference_cover(period: int) -> tuple[int, ...]:
     return tuple(sorted({*range(step), *(k * step % period for k in range(1, step + 1))}))
 
 
+def _mark_repeats(
+    rows: DataFrame, anchored: DataFrame, window: int, buckets: int, shared_ids: int
+) -> DataFrame:
+    """Add the ``ranges`` to cut, which are found among the windows that start in ``anchored``."""
+    keys, texts = list(IDENTITY), rows.drop("row")
+
+    def cuts(candidates: DataFrame) -> DataFrame:
+        windows = partial(_windows, window=window)
+        later = _repeats(candidates, windows, _WINDOW, buckets, spare_first=True)
+        return _ranges(later, buckets, 0, window)
+
+    if fits_broadcast(anchored):
+        anchored = F.broadcast(anchored)
+    elif shared_ids <= limit(rows.sparkSession, "rowsPerSalt"):
+        # Both joins take the same columns of the texts in one plan, so Spark reuses their shuffle.
+        # It cannot split a hot key in such a chain of joins, hence the bound on repeated ids.
+        texts = texts.dropDuplicates(keys) if shared_ids else texts
+        marked = texts.join(cuts(texts.join(anchored, keys)), keys, "left")
+        return marked.join(rows.drop("text"), keys)
+    return attach(rows, cuts(texts.join(anchored, keys)), keys, "left")
+
+
 def _anchors(docs: pa.RecordBatch, cover: tuple[int, ...], period: int, window: int) -> Occurrences:
     words, length = Words(docs["text"]), window - period + 1
     on_cover = np.isin(np.arange(period), cover)[words.place % period]
@@ -172,7 +195,8 @@ def _repeats(
         places = np.concatenate([repeated, _unpack(bucket, _PLACE, settled=True)])
         return pa.table(settled(places))
 
-    return _per_bucket(docs.mapInArrow(send, _PACKED), buckets, settle, _PACKED)
+    sent = docs.withColumn("text", plain_text("text")).mapInArrow(send, _PACKED)
+    return _per_bucket(sent, buckets, settle, _PACKED)
 
 
 def _compare(
