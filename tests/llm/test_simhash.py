@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, prose, records, words_of
 from tests.support import AS_IF_LARGE, rows_of, settings
@@ -104,3 +105,12 @@ def test_one_row_of_each_group_stays(spark):
         assert kept.columns == docs.columns
         found = rows_of(kept, "doc_id", "text")
     assert found == [(None, third), (3, long), (5, lone), (8, other), (20, None)]
+
+
+def test_the_row_that_stays_does_not_depend_on_the_order(spark):
+    rows = documents(["one text under one id"] * 5 + ["quite another thing"], [7] * 5 + [8])
+    forward, backward = (
+        rows_of(simhash.drop_near_duplicates(frame(spark, rows).orderBy(order).coalesce(1)))
+        for order in (F.asc("source"), F.desc("source"))
+    )
+    assert forward == backward and [row[0] for row in forward] == [7, 8]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.columns import ColumnOrName
 from viewtide.llm import vantage
-from viewtide.llm.frames import IDENTITY, identity, project, without
+from viewtide.llm.frames import IDENTITY, attach, box, identity, project, unbox, without
 from viewtide.llm.vantage import VantageTree
 from viewtide.llm.words import as_bytes, map_texts
 from viewtide.operators.components import connected_components
@@ -80,14 +80,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``: that with the least id.
 
-    A null id comes last, and a row that is repeated stays once.
+    A null id comes last. Of rows with the same id and text, the hash of all columns picks one.
     """
     grouped = _grouped(docs, shingle_words, max_distance, shard_rows)
     grouped = pin(grouped.where(F.col("first_doc").isNotNull()))
     is_first = (F.col("doc_key") == F.col("first_doc")) & (F.col("text_key") == F.col("first_text"))
-    kept = without(docs, grouped.where(~is_first))
+    dropped = grouped.where(~is_first).select(*IDENTITY)
     repeats = grouped.where(is_first).groupBy(*IDENTITY).count().where(F.col("count") > 1)
-    return kept if repeats.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    repeats = repeats.drop("count")
+    if repeats.isEmpty():
+        return without(docs, dropped)
+    return without(docs, dropped.union(repeats)).union(_one_row_each(docs, repeats))
 
 
 def close_links(
@@ -134,6 +137,13 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, shard_rows:
     return lookup_join(prints, named, "fingerprint", "doc_key", "left")
 
 
+def _one_row_each(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """One row for each ``IDENTITY`` in ``repeats``. Tasks pick among their own rows first."""
+    rows = attach(box(docs, **identity()), repeats, IDENTITY, "left_semi")
+    picked = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+    return unbox(rows.groupBy(*IDENTITY).agg(picked.alias("row")))
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
     shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
