@@ -57,6 +57,22 @@ def test_margins_without_targets_are_flattened(docs):
     assert all(0 < row[0] <= 1 for row in rows_of(mixed.select("probability").distinct()))
 
 
+def test_stray_documents_do_not_shrink_the_mixture(spark, docs):
+    strays = [(-n, f"site{n}", "en", 0, n) for n in range(1, 50)] + [(-50, "a", "xx", 9, 1)]
+    plain = dict(rows_of(mix_to_targets(docs), "doc_id", "probability"))
+    mixed = mix_to_targets(docs.union(spark.createDataFrame(strays, COLUMNS)))
+    found = dict(rows_of(mixed, "doc_id", "probability"))
+    assert {doc_id: found[doc_id] for doc_id in plain} == pytest.approx(plain, rel=0.01)
+    assert all(0.3 < found[doc_id] <= 1 for doc_id, *_ in strays)
+
+
+def test_many_small_sources_are_still_favored(spark):
+    rows = [(n, f"site{n}", "en", 0, 10) for n in range(1_000)] + [(-1, "big", "en", 0, 100_000)]
+    mixed = mix_to_targets(spark.createDataFrame(rows, COLUMNS), exponent=0.5)
+    found = dict(rows_of(mixed, "doc_id", "probability"))
+    assert [found[-1], found[0]] == pytest.approx([0.008, 0.8])
+
+
 def test_raking_by_joins_gives_the_closed_form_of_independent_margins(spark):
     rows = [(0, "a", "en", 0, 600), (1, "a", "de", 0, 200), (2, "b", "en", 0, 300)]
     rows += [(3, "b", "de", 0, 100), (4, "b", "de", 0, None), (5, "b", "de", 0, -7)]

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.llm.frames import box, unbox
@@ -24,6 +24,9 @@ logger = logging.getLogger(__name__)
 MARGINS = ("source", "lang", "topic")
 # A margin without given targets is flattened: a level's share follows its tokens to this power.
 EXPONENT = 0.7
+# Its smallest levels, up to this share of the tokens in all, are favored no more than the next one.
+# Otherwise one stray document, as a level of its own, would shrink the budget of the whole corpus.
+RARE_SHARE = 0.01
 # The default budget takes this share of the tokens of the level that is scarcest for its target.
 HEADROOM = 0.8
 # Raking ends when the levels miss their targets by this share of the budget, all told.
@@ -114,8 +117,10 @@ def _goals(
         cells.select(F.posexplode(F.array(*names)).alias("margin", "level"), "tokens")
         .groupBy("margin", "level")
         .agg(F.sum("tokens").alias("tokens"))
-        .withColumn("weight", weight.otherwise(F.pow("tokens", exponent)))
     )
+    flattened = F.col("tokens") * F.pow(F.greatest("tokens", "least_common"), exponent - 1)
+    levels = levels.join(F.broadcast(_least_common(levels)), "margin", "left")
+    levels = levels.withColumn("weight", weight.otherwise(flattened))
     totals = levels.groupBy("margin").agg(
         F.sum("weight").alias("total"), F.min(F.try_divide("tokens", "weight")).alias("scarcest")
     )
@@ -127,6 +132,26 @@ def _goals(
     return levels.select("level", (F.col("weight") * scale).alias("goal"))
 
 
+def _least_common(levels: DataFrame) -> DataFrame:
+    """One row per margin, with the tokens of its smallest level outside the ``RARE_SHARE``.
+
+    Levels are counted in octaves of size, so a margin has 64 rows to add up at most.
+    """
+    octaves = (
+        levels.where(F.col("tokens") > 0)
+        .groupBy("margin", F.floor(F.log2("tokens")))
+        .agg(F.min("tokens").alias("least"), F.sum("tokens").alias("tokens"))
+    )
+    margin = Window.partitionBy("margin")
+    share_so_far = F.sum("tokens").over(margin.orderBy("least")) / F.sum("tokens").over(margin)
+    return (
+        octaves.withColumn("share_so_far", share_so_far)
+        .where(F.col("share_so_far") > RARE_SHARE)
+        .groupBy("margin")
+        .agg(F.min("least").alias("least_common"))
+    )
+
+
 def _sweep_until_settled(sweep: Callable[[], float], all_goals: float) -> None:
     """Repeat ``sweep``, which returns the tokens by which it found the levels off their goals."""
     before, miss = np.inf, sweep()
