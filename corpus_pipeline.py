@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the corpus folder. All
-but the last return documents with the columns they were given. Each stage treats nulls, empty texts
-and repeated rows as its operator in ``viewtide.llm`` does, and no rows give no rows.
+but the last return documents with the columns they were given, whatever their names. Texts are read
+whole, however long they are, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +16,27 @@ from viewtide.sources.datasets import write_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier of the folder's labels rejects, and so all texts without words."""
+    """Drop what the classifier of the folder's labels rejects, and so all null and empty texts.
+
+    Only the text counts, so repeated rows stay or go together. A score at the threshold stays.
+    """
     scored = classifier.score_quality(box(docs, text="text"), jobs.quality_model(spark, sf_dir))
     return unbox(scored.where(F.col("score") >= jobs.QUALITY_THRESHOLD))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates, copies and repeated rows, keep the one row with the least id."""
+    """Of near duplicates, copies and repeated rows, keep the one row with the least id.
+
+    A null id comes last, and a hash breaks ties. Null and empty texts are one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask secrets and correct ``n_chars`` to match. Documents without any stay as they are."""
+    """Mask secrets and correct ``n_chars`` to match. Documents without any stay as they are.
+
+    Every row stays, repeated or not. A null text stays null, and a null id or source owns nothing.
+    """
     scanned = credentials.scan_secrets(box(docs, text="text", doc_id="doc_id", source="source"))
     masked = scanned.withColumn("text", F.col("redacted"))
     n_chars = F.when(F.size("secrets") > 0, jobs.text_length()).otherwise(F.col("row.n_chars"))
@@ -35,12 +44,20 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a sample whose tokens meet flattened shares of source, language and topic."""
+    """Keep a sample whose tokens meet flattened shares of source, language and topic.
+
+    A null source or language is a level of its own, and a null or empty text has one token. Rows
+    with the same id and text share one random number, and stay only if it draws all of them.
+    """
     return without(docs, jobs.mixture_of(docs, Tokenizer(spark)).where(~F.col("selected")))
 
 
 def pack_into_bins(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in bins, one row per piece; ``packing.packed_sequences`` fills the bins."""
+    """Place all tokens in bins, one row per piece; ``packing.packed_sequences`` fills the bins.
+
+    A null or empty text is one token, and a null source conflicts with nothing. Each repeat of a
+    row is placed, in a bin without the others. Of equally tight bins the oldest is taken.
+    """
     return jobs.packing_of(docs, Tokenizer(spark))
 
 
