@@ -8,8 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, add_rows, assert_same_rows, rows_of, run_sql, settings
-from viewtide.operators import joins, sequences
-from viewtide.operators.components import connected_components
+from viewtide.operators import components, joins, sequences
 from viewtide.plans import networks
 from viewtide.plans.networks_sql import TAG_INFLUENCE
 
@@ -91,7 +90,25 @@ def test_broadcast_depends_on_measured_bytes(spark):
         assert not joins.fits_broadcast(spark.range(10_000))
 
 
-def test_components_of_a_long_chain_a_star_and_small_islands(spark):
+@pytest.fixture
+def steps(monkeypatch) -> list[int]:
+    """For each contraction, the bytes that Spark estimates its links to have."""
+    estimates, contract = [], components._contract
+
+    def watched(links, names):
+        estimates.append(links._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        return contract(links, names)
+
+    monkeypatch.setattr(components, "_contract", watched)
+    return estimates
+
+
+def members_of(links) -> list[list]:
+    found = rows_of(components.connected_components(links), "component", "node")
+    return sorted([node for _, node in rows] for _, rows in groupby(found, key=lambda row: row[0]))
+
+
+def test_components_of_a_long_chain_a_star_and_small_islands(spark, steps):
     chance = random.Random(5)
     chain = [f"chain{number:03d}" for number in range(300)]
     star = [f"star{number}" for number in range(200)]
@@ -99,10 +116,9 @@ def test_components_of_a_long_chain_a_star_and_small_islands(spark):
     links = [*zip(chain, chain[1:]), *((ray, star[0]) for ray in star), *map(tuple, islands * 2)]
     chance.shuffle(links)
     with settings(spark, {"spark.sql.shuffle.partitions": 4}):
-        found = connected_components(spark.createDataFrame(links, "a string, b string"))
-        members = groupby(rows_of(found, "component", "node"), key=lambda row: row[0])
-        components = sorted([node for _, node in rows] for _, rows in members)
-    assert components == sorted(map(sorted, [chain, star, *islands]))
+        found = members_of(spark.createDataFrame(links, "a string, b string"))
+    assert found == sorted(map(sorted, [chain, star, *islands]))
+    assert len(steps) > 2 and max(steps[1:]) < 1_000_000
 
 
 @pytest.mark.parametrize("tags_per_part", [40, 500])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.joins import lookup_join
-from viewtide.session import pin
+from viewtide.session import pin, spool
 
 # Bounds a task's memory: about a million links at Spark's default Arrow batch size.
 BATCHES_AT_ONCE = 100
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     renamings = []
     while not renamings or not links.isEmpty():
         renamings.append(pin(_choose_names(links, seed=len(renamings))))
-        links = pin(_contract(links, renamings[-1]))
+        links = spool(_contract(links, renamings[-1]))
 
     names = renamings.pop()
     for earlier in reversed(renamings):

@@ -89,6 +89,17 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint().toDF(*rows.columns)
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """Like ``pin``, but as Parquet, so that Spark knows their true size. For the state of a loop.
+
+    A checkpoint inherits the size estimate of its plan, and a join multiplies those of its sides.
+    Where each step joins rows to something made from them, the estimate soon has millions of
+    digits, and planning never ends.
+    """
+    rows.write.parquet(folder := output_folder(rows.sparkSession, None))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are computed again."""
