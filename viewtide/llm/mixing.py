@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from viewtide.llm.frames import box, unbox
 from viewtide.operators.joins import fits_broadcast, lookup_join
-from viewtide.session import pin
+from viewtide.session import pin, spool
 
 logger = logging.getLogger(__name__)
 
@@ -199,7 +199,7 @@ def _rake_by_joins(cells: DataFrame, names: Sequence[str], goals: DataFrame) ->
             scaled = lookup_join(cells, sums, name, spread_by="cell").withColumn(
                 "weight", F.least(F.col("weight") * factor, F.lit(_MOST_WEIGHT))
             )
-            cells = pin(scaled.select(*cells.columns))
+            cells = spool(scaled.select(*cells.columns))
         return miss
 
     _sweep_until_settled(sweep, goals.agg(F.sum("goal")).first()[0] or 0)
