@@ -121,6 +121,13 @@ def test_components_of_a_long_chain_a_star_and_small_islands(spark, steps):
     assert len(steps) > 2 and max(steps[1:]) < 1_000_000
 
 
+def test_stars_take_one_step_though_many_tasks_share_their_links(spark, steps):
+    rays = spark.range(20, 4_000).select(F.col("id").alias("a"), (F.col("id") % 20).alias("b"))
+    with settings(spark, {"spark.viewtide.broadcastBytes": 10_000}):
+        assert members_of(rays) == [list(range(hub, 4_000, 20)) for hub in range(20)]
+    assert len(steps) == 1
+
+
 @pytest.mark.parametrize("tags_per_part", [40, 500])
 def test_tag_ranks_with_long_overlapping_tag_lists(spark, tmp_path, monkeypatch, tags_per_part):
     monkeypatch.setattr(networks, "TAGS_PER_PART", tags_per_part)

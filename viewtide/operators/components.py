@@ -3,6 +3,7 @@
 Every node is renamed to a node that it is known to be connected to, and links inside the merged
 nodes disappear, until none is left. Names are chosen by hash, which shrinks even a long chain by a
 constant factor each time (Bögeholz, Brand and Todor, "In-database connected component analysis").
+Nodes with many links come first, so a star is gone at once, however many tasks share its links.
 """
 
 from collections.abc import Iterator
@@ -37,31 +38,41 @@ def connected_components(links: DataFrame) -> DataFrame:
     return names.withColumnRenamed("name", "component")
 
 
+def _with_ranks(links: DataFrame, seed: int) -> DataFrame:
+    """Add ``a_rank`` and ``b_rank``: lower with every doubling of a node's links, then by hash."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"))
+    hubs = pin(ends.groupBy("node").count().where(F.col("count") > 1))
+    doublings = F.floor(F.log2(F.coalesce("degree", F.lit(1))))
+    for end, other in ("ab", "ba"):
+        rank = F.shiftrightunsigned(F.xxhash64(F.lit(seed), end), 8) - F.shiftleft(doublings, 56)
+        links = lookup_join(links, hubs.toDF(end, "degree"), end, other, "left")
+        links = links.withColumn(f"{end}_rank", rank).drop("degree")
+    return links
+
+
 def _choose_names(links: DataFrame, seed: int) -> DataFrame:
-    """Each task proposes names from the links it holds; a node takes the one of least hash."""
+    """Each task proposes names from the links it holds; a node takes the one of least rank."""
 
     # Spark ships a nested function by value, so executors need not have this package installed.
     def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while chunk := list(islice(batches, BATCHES_AT_ONCE)):
             held = pd.concat(chunk)
             ends = np.concatenate([held["a"], held["b"]])
-            hashes = np.concatenate([held["a_hash"], held["b_hash"]])
-            nodes = pd.Index(ends[np.argsort(hashes)]).unique()
+            ranks = pd.Series(np.concatenate([held["a_rank"], held["b_rank"]]), ends)
+            ranks = ranks[~ranks.index.duplicated()].sort_values()
+            nodes = ranks.index
             a, b = np.split(nodes.get_indexer(ends), 2)
             roots = np.arange(len(nodes))
             while (roots[a] != roots[b]).any():
                 np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
                 while (roots[roots] != roots).any():
                     roots = roots[roots]
-            yield pd.DataFrame({"node": nodes, "name": nodes[roots]})
-
-    def hash_of(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
+            yield pd.DataFrame({"node": nodes, "name": nodes[roots], "rank": ranks.values[roots]})
 
-    hashed = links.withColumns({"a_hash": hash_of("a"), "b_hash": hash_of("b")})
     kind = links.schema["a"].dataType.simpleString()
-    proposals = hashed.mapInPandas(propose, f"node {kind}, name {kind}")
-    return proposals.groupBy("node").agg(F.min_by("name", hash_of("name")).alias("name"))
+    schema = f"node {kind}, name {kind}, rank bigint"
+    proposals = _with_ranks(links, seed).mapInPandas(propose, schema)
+    return proposals.groupBy("node").agg(F.min_by("name", "rank").alias("name"))
 
 
 def _contract(links: DataFrame, names: DataFrame) -> DataFrame:
