@@ -3,7 +3,7 @@
 import importlib.util
 import math
 import uuid
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -87,6 +87,18 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def working_memory(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The most bytes that the tasks of one stage of ``work`` took to sort, group and join."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    numbers = range(first, context.dagScheduler().nextStageId())
+    stages = map(spark.sparkContext.statusTracker().getStageInfo, numbers)
+    run = (stage.stageId for stage in stages if stage and stage.numCompletedTasks)
+    return max(context.statusStore().lastStageAttempt(n).peakExecutionMemory() for n in run)
+
+
 # Makes small tables take the paths of large ones: no broadcast, many slices, many batches.
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": False,

@@ -3,11 +3,12 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import snapshot
-from tests.support import add_rows, assert_same_rows, at, rows_of
+from tests.support import add_rows, assert_same_rows, at, rows_of, working_memory
 from viewtide import schemas
 from viewtide.jobs import JOBS
 from viewtide.plans import collection, dashboard, documents, history, indexes, messages, search
@@ -45,6 +46,18 @@ def test_published_records_are_unkeyed_and_never_share_a_place(spark, rough_dir,
     assert len(places) == 4 * read_dataset(spark, rough_dir, "snapshots").count()
 
 
+def test_publishing_compresses_payloads_and_does_not_sort_them(spark, tmp_path):
+    payloads = spark.range(0, 2_000, 1, 2).select(F.expr("uuid()").cast("binary").alias("payload"))
+    topics, names = open_topics(spark, tmp_path), (*SNAPSHOT_TOPICS, "odd/é=50%*")
+    assert working_memory(spark, lambda: topics.publish(payloads, names)) == 0
+
+    fields = ("shard_no", "record_offset", "appended_at", "payload")
+    first, *others = (rows_of(topics.read([name]), *fields) for name in names)
+    assert len(first) == 2_000 and others == [first, first]
+    files = (tmp_path / "topic_records.parquet").glob("*/*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(4).compression for file in files} == {"ZSTD"}
+
+
 def test_collecting_sends_whole_snapshots_once_and_records_failures(spark, rough_dir, tmp_path):
     collected = collector.collect_snapshots(spark, rough_dir, tmp_path).count()
     assert collector.collect_snapshots(spark, rough_dir, tmp_path).count() == collected

@@ -22,11 +22,12 @@ def deliver_once(
     name: str,
     rows_of: Callable[[int], DataFrame],
     label: str = "",
-    partition_by: str | None = None,
+    write: Callable[[DataFrame, str], None] = lambda rows, path: rows.write.parquet(path),
 ) -> None:
     """Add ``rows_of(number)`` to the dataset, where no other delivery has that number, from 1.
 
-    Repeating a ``label`` adds nothing more.
+    Repeating a ``label`` adds nothing more. ``write`` lays out the rows in a new folder as they are
+    to lie in the dataset.
     """
     outbox = f"{folder}/outbox/{name}"
     names = folders.list_names(spark, outbox)
@@ -35,6 +36,6 @@ def deliver_once(
     if staged is None:
         number = int(names[-1].split("-")[0]) + 1 if names else 1
         staged = f"{outbox}/{number:010d}-{label}"
-        rows_of(number).write.parquet(staged, partitionBy=partition_by)
+        write(rows_of(number), staged)
         folders.mark_finished(spark, staged)
     folders.move_data_files(spark, staged, f"{folder}/{name}.parquet")
