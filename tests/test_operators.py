@@ -153,3 +153,14 @@ def test_huge_tag_lists_are_dealt_evenly_to_tasks(spark, tmp_path, monkeypatch):
     counts = rows_of(ranked.groupBy("neighbors").count())
     assert counts == [(9_999, 8_000), (13_999, 8_000), (17_999, 2_000)]
     assert len(shares) == TASKS and max(shares) <= 2 * 30_000 / TASKS
+
+
+@pytest.mark.parametrize("room", [-1, 256, 1 << 20])
+def test_sifting_loses_no_wanted_row_however_little_room_it_has(spark, room):
+    values = [(None if n % 3 else f"k{n}", None if n % 7 else n, n, "x") for n in range(900)]
+    rows = frame(spark, values)
+    wanted = rows.where("id % 5 = 0").drop("value")
+    with settings(spark, {"spark.viewtide.broadcastBytes": room}):
+        kept = rows_of(joins.sift(rows, wanted))
+    assert set(values[::5]) <= set(kept) <= set(values) and len(set(kept)) == len(kept)
+    assert room < 1 << 20 or len(kept) < 190

@@ -4,7 +4,17 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql, settings, statement_of
+from tests.builders import snapshot
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    at,
+    rows_of,
+    run_sql,
+    settings,
+    statement_of,
+    working_memory,
+)
 from viewtide.jobs import JOBS
 
 
@@ -50,6 +60,19 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["stream_newest_video_state", "upsert_videos"])
+def test_outdated_snapshots_are_not_sorted_whole(spark, tmp_path, name):
+    polls, text = 4_000, "x" * 100_000
+    rows = (snapshot("ab"[n % 2], at("10:00"), n, description=text) for n in range(polls))
+    folder = add_rows(tmp_path, "snapshots", rows)
+
+    def run() -> None:
+        current = rows_of(JOBS[name](spark, folder), "video_id", "view_count")
+        assert current == [("a", polls - 2), ("b", polls - 1)]
+
+    assert working_memory(spark, run) < polls * len(text) / 2
+
+
 @pytest.mark.parametrize("name", ["video_window_metrics", "engagement_histogram"])
 def test_all_window_sizes_come_from_one_scan(plan_of, name):
     assert plan_of(name).count("ReadSchema") == 1

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtide import schemas
 from viewtide.functions.columns import all_present
 from viewtide.functions.metrics import change
-from viewtide.operators.ranking import latest_per_group
+from viewtide.operators.ranking import contenders, latest_per_group
 from viewtide.plans.snapshots import ARRIVAL_ORDER, COUNTERS, channel_id, identified
 from viewtide.session import output_folder
 from viewtide.sources.datasets import find_dataset, read_dataset
@@ -21,7 +21,8 @@ def current_videos(arrivals: DataFrame) -> DataFrame:
         F.col("timestamp").alias("last_updated_text"),
         *ARRIVAL.names,
     )
-    return latest_per_group(videos, ["video_id"], ARRIVAL.names)
+    recent = contenders(videos, ["video_id"], ARRIVAL.names)
+    return latest_per_group(recent, ["video_id"], ARRIVAL.names)
 
 
 def current_channels(arrivals: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.metrics import change
 from viewtide.functions.times import add_hours, period_start, utc_date
-from viewtide.operators.ranking import latest_per_group
+from viewtide.operators.ranking import contenders, latest_per_group
 from viewtide.plans import windows
 from viewtide.plans.snapshots import COUNTERS, channel_id, flatten, identified
 from viewtide.session import cached, output_folder
@@ -150,7 +150,8 @@ def stream_newest_video_state(
     videos = _feed(spark, data_dir).withColumnRenamed("polled_at", "last_updated")
 
     def write(batch: DataFrame, label: str) -> None:
-        table.upsert(latest_per_group(batch, table.key, table.precedence), label)
+        recent = contenders(batch, table.key, table.precedence)
+        table.upsert(latest_per_group(recent, table.key, table.precedence), label)
 
     current = stream_into(videos, table, every, write)
     return current.select("video_id", "title", channel_id(), *COUNTERS, "last_updated")
