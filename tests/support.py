@@ -89,6 +89,15 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 def working_memory(spark: SparkSession, work: Callable[[], object]) -> int:
     """The most bytes that the tasks of one stage of ``work`` took to sort, group and join."""
+    return max(stage.peakExecutionMemory() for stage in _stages_of(spark, work))
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that all scans of ``work`` gave. A block of cached rows counts as one."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     work()
@@ -96,7 +105,7 @@ def working_memory(spark: SparkSession, work: Callable[[], object]) -> int:
     numbers = range(first, context.dagScheduler().nextStageId())
     stages = map(spark.sparkContext.statusTracker().getStageInfo, numbers)
     run = (stage.stageId for stage in stages if stage and stage.numCompletedTasks)
-    return max(context.statusStore().lastStageAttempt(n).peakExecutionMemory() for n in run)
+    return [context.statusStore().lastStageAttempt(number) for number in run]
 
 
 # Makes small tables take the paths of large ones: no broadcast, many slices, many batches.

@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import snapshot
-from tests.support import add_rows, assert_same_rows, at, rows_of, working_memory
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    at,
+    rows_of,
+    rows_read,
+    settings,
+    working_memory,
+)
 from viewtide import schemas
 from viewtide.jobs import JOBS
 from viewtide.plans import collection, dashboard, documents, history, indexes, messages, search
@@ -58,6 +66,37 @@ def test_publishing_compresses_payloads_and_does_not_sort_them(spark, tmp_path):
     assert {pq.read_metadata(file).row_group(0).column(4).compression for file in files} == {"ZSTD"}
 
 
+def test_publishing_reads_its_messages_once_for_all_topics(spark, tmp_path):
+    payloads = spark.range(0, 2_000, 1, 2).select(F.expr("uuid()").cast("binary").alias("payload"))
+    topics = open_topics(spark, tmp_path)
+    assert rows_read(spark, lambda: topics.publish(payloads, ("a", "b", "c"))) == 2_000
+    assert topics.read().count() == 6_000
+
+
+@pytest.mark.parametrize("payloads", [[], [None, b"", b"twice", b"twice"]])
+def test_every_topic_gets_a_file_with_just_the_payloads_given(spark, tmp_path, payloads):
+    rows = spark.createDataFrame([(payload,) for payload in payloads], "payload binary")
+    topics = open_topics(spark, tmp_path)
+    topics.publish(rows.coalesce(1), SNAPSHOT_TOPICS)
+    for topic in SNAPSHOT_TOPICS:
+        assert any((tmp_path / "topic_records.parquet").glob(f"topic={topic}/*.parquet"))
+        assert rows_of(topics.read([topic]), "record_offset", "payload") == [*enumerate(payloads)]
+
+
+@pytest.mark.parametrize("chosen", [{}, {"spark.sql.maxConcurrentOutputFileWriters": 1}])
+def test_publishing_leaves_the_session_as_it_was_even_if_it_fails(spark, tmp_path, chosen):
+    def publish(payload: str) -> None:
+        rows = spark.range(1).select(F.expr(payload).cast("binary").alias("payload"))
+        open_topics(spark, tmp_path).publish(rows, SNAPSHOT_TOPICS)
+
+    with settings(spark, chosen):
+        before = spark.conf.getAll
+        with pytest.raises(Exception, match="out of disk"):
+            publish("raise_error('out of disk')")
+        publish("uuid()")
+        assert spark.conf.getAll == before
+
+
 def test_collecting_sends_whole_snapshots_once_and_records_failures(spark, rough_dir, tmp_path):
     collected = collector.collect_snapshots(spark, rough_dir, tmp_path).count()
     assert collector.collect_snapshots(spark, rough_dir, tmp_path).count() == collected
