@@ -9,9 +9,10 @@ from datetime import datetime, timezone
 import pytest
 
 from tests.builders import record, snapshot
-from tests.support import add_rows, at, rows_of
+from tests.support import add_rows, at, rows_of, rows_read
+from viewtide.session import run_together
 from viewtide.sources.datasets import read_result
-from viewtide.sources.topics import PROCESSING_TOPIC, RAW_TOPIC
+from viewtide.sources.topics import PROCESSING_TOPIC, RAW_TOPIC, open_topics
 from viewtide.streaming import analytics, pairing, replay, store, tracking
 
 
@@ -70,6 +71,49 @@ def test_the_store_replays_a_failed_batch_without_doubling(spark, deliver, out,
     assert rows_of(read_result(spark, out, "videos").select("statistics.view_count")) == [(2,)]
 
 
+def test_the_store_reads_a_batch_from_the_log_once(spark, tmp_path, out):
+    # With a file per core the log is not shuffled, which would hide a second scan.
+    files, per_file = spark.sparkContext.defaultParallelism, 200
+    for _ in range(files):
+        records = (record(RAW_TOPIC, snapshot("a", at("10:00"))) for _ in range(per_file))
+        folder = add_rows(tmp_path / "in", "topic_records", records)
+    read = rows_read(spark, lambda: store.run_store(open_topics(spark, folder), folder, out))
+    assert 1 <= read / (files * per_file) < 1.1
+
+
+def test_a_batch_is_decoded_before_its_writes_start(spark, deliver, monkeypatch):
+    def note_cache(session, *steps):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        caches = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        new = [cache for cache in caches if cache.id() > first_id]
+        is_filled.append([cache.numCachedPartitions() == cache.numPartitions() for cache in new])
+        return run_together(session, *steps)
+
+    is_filled, first_id = [], spark.sparkContext.emptyRDD().id()
+    monkeypatch.setattr(store, "run_together", note_cache)
+    records = [record(RAW_TOPIC, snapshot("a", at("10:00")))]
+    deliver(store.store_snapshot_stream, "topic_records", records)
+    assert is_filled[-1] == [True]
+
+
+def test_the_store_counts_broken_records_but_ignores_an_empty_batch(deliver, out):
+    reading = snapshot("a", at("10:00"))
+    job, broken = store.store_snapshot_stream, record(RAW_TOPIC, reading, payload=None)
+    deliver(job, "topic_records", [broken])
+    before = sorted(out.glob("*/commit=*"))
+    report = deliver(job, "topic_records", processing(reading))
+    assert sorted(out.glob("*/commit=*")) == before
+    assert rows_of(report, "accepted", "skipped", "rows_after") == [(0, 1, 0)] * 3
+
+
+def test_a_restart_keeps_repeated_records_and_skips_those_without_an_id(deliver):
+    early, late = (record(RAW_TOPIC, snapshot("a", at(f"{hour}:00"), hour)) for hour in (10, 13))
+    records = [early, early, late, late, record(RAW_TOPIC, snapshot(None, at("13:00")))]
+    stops = [at("11:00"), at("12:00")]
+    replayed = deliver(replay.store_stream_restart, "topic_records", records, stops=stops)
+    assert rows_of(replayed, "video_id", "history_rows", "view_count") == [("a", 4, 13)]
+
+
 def test_hourly_windows_take_an_hour_of_lateness_and_then_free_their_state(spark, deliver, out):
     job = analytics.stream_video_analytics
     backlog = [snapshot("a", at(clock), 100) for clock in ("13:30", "11:10", "12:10")]

Read and decode each batch of the store once

Symptom: store_stream_restart read and decoded much of every batch more than once, as did store_snapshot_stream.
Evidence: A probe for a first row opened every partition, and then four writes raced to fill the cache on different executors. Batches of 242,969 records took about 461,000 rows of scans.
Fix: The batch is counted before the writes start. That one pass fills the cache, tells whether the batch is empty and gives the ledger its figures.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 497 -> 427 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 13.84 -> 10.46 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1539 -> 1184 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 77.71 -> 62.80 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 106 -> 106 MB; with hot keys, at 1 GB of input CPU 563 -> 425 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 14.13 -> 10.46 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -39,11 +39,13 @@ def start_stream(
     write_batch: WriteBatch,
     every: str | None = None,
     stateful_mode: str | None = None,
+    skip_empty: bool = True,
 ) -> StreamingQuery:
     """Hand each non-empty batch to ``write_batch``, with a label that a replay of it bears too.
 
     Without ``every`` the stream stops when it has caught up. One that aggregates or joins names its
-    output mode in ``stateful_mode``.
+    output mode in ``stateful_mode``. Looking for a first row starts a scan of every partition, so
+    turn off ``skip_empty`` if ``write_batch`` counts its rows anyway.
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
@@ -52,9 +54,9 @@ def start_stream(
         if stateful_mode:
             # State is saved as a side effect of computing the batch, so compute all of it, once.
             with cached(batch):
-                if batch.count():
+                if batch.count() or not skip_empty:
                     write_batch(batch, label)
-        elif not batch.isEmpty():
+        elif not (skip_empty and batch.isEmpty()):
             write_batch(batch, label)
 
     writer = rows.writeStream.foreachBatch(handle).outputMode(stateful_mode or "append")

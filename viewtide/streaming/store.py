@@ -65,7 +65,9 @@ def store_batch(tables: dict[str, Table], ledger: Table, batch: DataFrame, label
     """Write one batch of routed records to every target, and its counts to the ledger.
 
     The writes are independent: if one fails the others finish, and the replay does only that one.
+    An empty batch writes nothing.
     """
+    spark = batch.sparkSession
     videos, channels, history = (tables[target] for target in STORE_TARGETS)
 
     def fit_for(target: str) -> DataFrame:
@@ -73,12 +75,18 @@ def store_batch(tables: dict[str, Table], ledger: Table, batch: DataFrame, label
 
     accepted = (F.count_if(F.col("fits")[target]).alias(target) for target in STORE_TARGETS)
     with cached(batch):
+        # Counting comes first because it fills the cache. Writes that race to fill it read and
+        # decode the same partition on several executors.
+        counts = batch.agg(F.count("*").alias("records"), *accepted).first()
+        if not counts.records:
+            return
+        entry = [F.lit(count).alias(name) for name, count in counts.asDict().items()]
         run_together(
-            batch.sparkSession,
+            spark,
             lambda: videos.upsert(current_videos(fit_for("videos")), label),
             lambda: channels.upsert(current_channels(fit_for("channels")), label),
             lambda: history.append(history_rows(fit_for("video_history")), label),
-            lambda: ledger.append(batch.agg(F.count("*").alias("records"), *accepted), label),
+            lambda: ledger.append(spark.range(1, numPartitions=1).select(*entry), label),
         )
 
 
@@ -92,7 +100,8 @@ def run_store(topics: Topics, data_dir: str, out_dir: str, every: str | None = N
 
     routed = route_records(topics.subscribe([RAW_TOPIC], paced=True))
     write = partial(store_batch, tables, open_table(spark, out_dir, "store_ledger"))
-    await_streams([start_stream(routed, progress_folder(out_dir, "store"), write, every)])
+    progress_dir = progress_folder(out_dir, "store")
+    await_streams([start_stream(routed, progress_dir, write, every, skip_empty=False)])
 
 
 def store_report(spark: SparkSession, out_dir: str) -> DataFrame:
