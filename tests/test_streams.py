@@ -11,7 +11,7 @@ import pytest
 from tests.builders import record, snapshot
 from tests.support import add_rows, at, rows_of, rows_read
 from viewtide.session import run_together
-from viewtide.sources.datasets import read_result
+from viewtide.sources.datasets import read_result, working_copy
 from viewtide.sources.topics import PROCESSING_TOPIC, RAW_TOPIC, open_topics
 from viewtide.streaming import analytics, pairing, replay, store, tracking
 
@@ -106,6 +106,36 @@ def test_the_store_counts_broken_records_but_ignores_an_empty_batch(deliver, out
     assert rows_of(report, "accepted", "skipped", "rows_after") == [(0, 1, 0)] * 3
 
 
+def test_the_store_counts_its_tables_while_it_copies_them(spark, tmp_path, out):
+    folder = add_rows(tmp_path / "in", "topic_records", [])
+    add_rows(folder, "video_history", [{"video_id": "a", "polled_at": at("10:00")}] * 1_000)
+    read = rows_read(spark, lambda: store.run_store(open_topics(spark, folder), folder, out))
+    assert 1_000 <= read < 1_100
+    assert ("video_history", 1_000, 0, 0, 1_000) in rows_of(store.store_report(spark, out))
+
+
+def test_the_report_reads_each_table_once(spark, deliver, out):
+    broken = record(RAW_TOPIC, snapshot("a", at("10:00")), payload=None)
+    report = deliver(store.store_snapshot_stream, "topic_records", [broken])
+    # The only stored rows are the opening sizes and one entry of the ledger.
+    assert rows_read(spark, report.collect) == 2
+
+
+@pytest.mark.parametrize("copied_earlier", [(), ("videos", "video_history")])
+def test_opening_sizes_include_null_and_repeated_rows(spark, tmp_path, out, copied_earlier):
+    folder = add_rows(tmp_path / "in", "channels", [])
+    add_rows(folder, "videos", [{"video_id": video_id} for video_id in (None, "a", "a", "b", "b")])
+    add_rows(folder, "video_history", [{}, {}])
+    for name in copied_earlier:
+        working_copy(spark, folder, out, name)
+    add_rows(folder, "topic_records", [record(RAW_TOPIC, snapshot("a", at("10:00")))])
+    assert rows_of(store.store_snapshot_stream(spark, folder, out)) == [
+        ("channels", 0, 1, 0, 1),
+        ("video_history", 2, 1, 0, 3),
+        ("videos", 5, 1, 0, 4),
+    ]
+
+
 def test_a_restart_keeps_repeated_records_and_skips_those_without_an_id(deliver):
     early, late = (record(RAW_TOPIC, snapshot("a", at(f"{hour}:00"), hour)) for hour in (10, 13))
     records = [early, early, late, late, record(RAW_TOPIC, snapshot(None, at("13:00")))]

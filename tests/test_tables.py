@@ -35,6 +35,17 @@ def test_a_table_reads_as_empty_until_it_has_rows(keyed):
     assert keyed.read().schema == SCHEMA
 
 
+@pytest.mark.parametrize("partition_by", [None, "key"])
+@pytest.mark.parametrize("condition, expected", [("true", 2), ("false", 0), ("value > 9", 0)])
+def test_a_copy_is_counted_as_it_is_written(
+    spark, tmp_path, rows, partition_by, condition, expected
+):
+    first, second = (Table(spark, str(tmp_path), SCHEMA, partition_by) for _ in range(2))
+    for table in (first, second):
+        table.create_if_absent(rows(("a", 1), (None, None)).where(condition).distinct())
+    assert (first.rows_copied(), second.rows_copied()) == (expected, None)
+
+
 def test_all_rows_of_a_key_replace_all_its_stored_rows(keyed, rows):
     keyed.create_if_absent(rows(("a", 1), ("a", 2), ("b", 3), (None, 4)))
     keyed.upsert(rows(("a", 5), (None, 6), ("c", 7)))

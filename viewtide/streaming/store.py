@@ -1,7 +1,7 @@
 """Consumers of the message log: the store of videos, channels and readings, and a topic viewer."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +95,7 @@ def run_store(topics: Topics, data_dir: str, out_dir: str, every: str | None = N
     spark = topics.spark
     copies = (partial(working_copy, spark, data_dir, out_dir, name) for name in STORE_TARGETS)
     tables = dict(zip(STORE_TARGETS, run_together(spark, *copies)))
-    sizes = (_size(table).alias(name) for name, table in tables.items())
+    sizes = (_opening_size(table).alias(name) for name, table in tables.items())
     open_table(spark, out_dir, "store_opening").create_if_absent(spark.range(1).select(*sizes))
 
     routed = route_records(topics.subscribe([RAW_TOPIC], paced=True))
@@ -108,17 +108,28 @@ def store_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per table: its size at the first start and now, and the records it took and skipped since."""
     opening = open_table(spark, out_dir, "store_opening").read()
     ledger = open_table(spark, out_dir, "store_ledger").read()
+    figures = ledger.agg(*(total(name).alias(name) for name in ledger.columns)).select(
+        "*",
+        opening.select(F.struct(*STORE_TARGETS)).scalar().alias("opening"),
+        *(_size(open_table(spark, out_dir, name)).alias(f"{name}_now") for name in STORE_TARGETS),
+    )
     reports = (
-        ledger.agg(total(name).alias("accepted"), total("records").alias("records")).select(
+        F.struct(
             F.lit(name).alias("target"),
-            opening.select(name).scalar().alias("rows_before"),
-            "accepted",
-            (F.col("records") - F.col("accepted")).alias("skipped"),
-            _size(open_table(spark, out_dir, name)).alias("rows_after"),
+            F.col("opening")[name].alias("rows_before"),
+            F.col(name).alias("accepted"),
+            (F.col("records") - F.col(name)).alias("skipped"),
+            F.col(f"{name}_now").alias("rows_after"),
         )
         for name in STORE_TARGETS
     )
-    return reduce(DataFrame.union, reports)
+    return figures.select(F.inline(F.array(*reports)))
+
+
+def _opening_size(table: Table) -> Column:
+    """A table that was just copied is not scanned again to count it."""
+    copied = table.rows_copied()
+    return _size(table) if copied is None else F.lit(copied)
 
 
 def _size(table: Table) -> Column:
